@@ -1,0 +1,130 @@
+"""Search-driven orders as they stream in, and the searches that preceded them."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from searchtide.functions.dates import interval_literal, time_slot
+from searchtide.marts.attribution import checkouts_with_stores, order_values, search_checkouts
+from searchtide.marts.searches import normalise_searches
+from searchtide.operators.combine import aggregate
+from searchtide.operators.lookup import lookup
+from searchtide.rules import Rules
+from searchtide.sinks.target import TableSpec, Target
+from searchtide.sinks.upsert import upsert
+from searchtide.sources.tables import Sources
+from searchtide.streaming.job import StreamJob, once_per_batch
+
+LIVE_ORDERS = TableSpec("live_attributed_orders", day_column="event_date")
+LIVE_MATCHES = TableSpec("live_search_to_checkout", day_column="dte")
+
+# How long after a search a checkout in the same session is still put down to it.
+CHECKOUT_WINDOW = timedelta(hours=1)
+
+_PAIR = ["search_event_id", "attribution_event_id"]
+
+
+def match_checkouts(
+    searches: DataFrame, checkouts: DataFrame, window: timedelta = CHECKOUT_WINDOW
+) -> DataFrame:
+    """Pair searches with their session's checkouts up to `window` later, in batches or streams.
+
+    Time slots as long as the window are part of the join key. A checkout looks into its own slot
+    and the one before, so even an endless session is spread out and meets only nearby searches.
+    """
+    session = ["device_id", "session_id"]
+    searched = (
+        searches.select(*session, "search_event_id", "search_event_start_ts", "dte")
+        .dropna()
+        .dropDuplicates()
+        .selectExpr("*", f"{time_slot('search_event_start_ts', window)} AS slot")
+    )
+    slot = time_slot("conversion_event_time", window)
+    ordered = (
+        checkouts.withColumnRenamed("conversion_event_session_id", "session_id")
+        .select(*session, "attribution_event_id", "conversion_event_time")
+        .dropna()
+        .dropDuplicates()
+        .selectExpr("*", f"explode(array({slot} - 1, {slot})) AS slot")
+    )
+    delay = "(conversion_event_time - search_event_start_ts)"
+    return (
+        searched.join(ordered, [*session, "slot"])
+        .where(f"{delay} >= INTERVAL '0' SECOND AND {delay} <= {interval_literal(window)}")
+        .selectExpr(*_PAIR, f"{delay} div INTERVAL '1' SECOND AS delay_seconds", "dte")
+    )
+
+
+def _update_orders(sources: Sources, target: Target, rules: Rules) -> DataStreamWriter:
+    """The state store sums up each order's events; a batch values the orders that changed."""
+    table = target.table(LIVE_ORDERS)
+    orders = aggregate(
+        checkouts_with_stores(sources, rules).where("order_uuid IS NOT NULL"),
+        ["order_uuid"],
+        {
+            "first_event_time": "min(conversion_event_time)",
+            "event_date": "min(event_date)",
+            "features": "CAST(size(collect_set(product_feature)) AS bigint)",
+            "is_vertical": "count(new_vertical_store_id) > 0",
+        },
+    )
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        wanted = changed.selectExpr("order_uuid AS order_cart_uuid")
+        deliveries = lookup(sources["deliveries"], wanted, ["order_cart_uuid"], "left_semi")
+        valued = changed.join(order_values(deliveries), "order_uuid", "left")
+        upsert(table, valued, ["order_uuid"], _fullest_orders, batch_id=batch_id)
+
+    return once_per_batch(orders, table, apply, "update")
+
+
+def _fullest_orders(states: DataFrame) -> DataFrame:
+    """More events only make an order earlier and give it more features, so extremes are newest."""
+    return aggregate(
+        states,
+        ["order_uuid"],
+        {
+            "first_event_time": "min(first_event_time)",
+            "event_date": "min(event_date)",
+            "features": "max(features)",
+            "gmv": "CAST(max(gmv) AS decimal(31, 2))",
+            "is_vertical": "max(is_vertical)",
+        },
+    )
+
+
+def _update_matches(sources: Sources, target: Target, rules: Rules) -> DataStreamWriter:
+    table = target.table(LIVE_MATCHES)
+    matches = match_checkouts(
+        normalise_searches(sources["search_facts"], rules),
+        search_checkouts(sources["attribution_events"], rules),
+    )
+
+    def apply(new: DataFrame, batch_id: int) -> None:
+        upsert(table, new, _PAIR, _closest_matches, batch_id=batch_id)
+
+    return once_per_batch(matches, table, apply)
+
+
+def _closest_matches(matches: DataFrame) -> DataFrame:
+    """An event that is logged again with another time can match twice; the least delay counts."""
+    return aggregate(matches, _PAIR, {"delay_seconds": "min(delay_seconds)", "dte": "min(dte)"})
+
+
+ORDERS_JOB = StreamJob(
+    "attributed_orders", ("attribution_events",), _update_orders, LIVE_ORDERS.read
+)
+MATCHES_JOB = StreamJob(
+    "search_to_checkout", ("search_facts", "attribution_events"), _update_matches, LIVE_MATCHES.read
+)
+
+
+def stream_attributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the conversion events as a stream into one row per search-driven order."""
+    return ORDERS_JOB.replay(Sources.from_folder(spark, data_dir))
+
+
+def stream_search_to_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay searches and checkouts as streams, matching those of one session within an hour."""
+    return MATCHES_JOB.replay(Sources.from_folder(spark, data_dir)).drop("dte")
