@@ -7,7 +7,7 @@ direct way and with no regard for scale. The tests hold each job to it.
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+DEFINITIONS = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
@@ -21,7 +21,7 @@ def definition_sql(name: str) -> str:
 
 
 def _steps(name: str) -> dict[str, str]:
-    text = _FILES[name].read_text(encoding="utf-8")
+    text = DEFINITIONS[name].read_text(encoding="utf-8")
     steps: dict[str, str] = {}
     for line in _USES.findall(text):
         for used in line.split(", "):

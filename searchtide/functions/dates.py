@@ -1,7 +1,7 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
 from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 
 def date_literal(day: date) -> str:
@@ -20,23 +20,24 @@ def interval_literal(span: timedelta) -> str:
 
 
 def local_date(timestamp: str, zone: str) -> str:
-    """The date of a UTC timestamp in `zone`, daylight saving observed."""
+    """The date of a UTC timestamp in `zone`, daylight saving observed.
+
+    `convert_timezone` would say this more briefly, but it looks the zone up again for every row.
+    """
     if zone == "UTC":
         return f"CAST({timestamp} AS date)"
-    return f"CAST(convert_timezone('UTC', '{zone}', {timestamp}) AS date)"
+    instant = f"timestamp_seconds({time_slot(timestamp, timedelta(seconds=1))})"
+    local_seconds = f"unix_seconds(from_utc_timestamp({instant}, '{zone}'))"
+    return f"date_from_unix_date(CAST(floor({local_seconds} / 86400) AS int))"
 
 
 def on_or_after(timestamp: str, zone: str, day: date) -> str:
     """Whether a UTC timestamp falls on `day` or later in `zone`.
 
-    A scan cannot skip data by a converted date, so the bound that it implies on the raw timestamp
-    is spelled out too: no zone is a whole day ahead of UTC.
+    The day's start is converted rather than the timestamp, so that scans can skip data by it.
     """
-    earliest = datetime.combine(day - timedelta(days=1), datetime.min.time())
-    return (
-        f"({timestamp} >= {timestamp_literal(earliest)}"
-        f" AND {local_date(timestamp, zone)} >= {date_literal(day)})"
-    )
+    midnight = timestamp_literal(datetime.combine(day, time()))
+    return f"{timestamp} >= convert_timezone('{zone}', 'UTC', {midnight})"
 
 
 def in_time_range(timestamp: str, since: datetime | None, before: datetime | None) -> str:

@@ -1,5 +1,16 @@
 """Expressions over search terms and identifiers."""
 
+import re
+
+from pyspark.sql import Column
+
+
+def matches_like(text: Column, pattern: str) -> Column:
+    """`text LIKE pattern`, sparing most rows the regular expression that a `_` compiles to."""
+    if "_" not in pattern or "\\" in pattern:
+        return text.like(pattern)
+    return text.contains(max(re.split("[%_]", pattern), key=len)) & text.like(pattern)
+
 
 def clean_term(term: str) -> str:
     """A term without outer spaces and in lower case. Tabs and other blanks are part of it."""

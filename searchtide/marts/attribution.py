@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from searchtide.functions.dates import local_date, on_or_after
 from searchtide.functions.text import joined_id, json_field
 from searchtide.operators.combine import aggregate
-from searchtide.operators.lookup import lookup
+from searchtide.operators.lookup import lookup, lookup_many
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sources.tables import Sources
 
@@ -69,9 +69,9 @@ def attribution_rows(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFram
     from `checkouts_with_stores` and `order_values` instead.
     """
     checkouts = search_checkouts(sources["attribution_events"], rules)
-    at_stores = lookup(checkouts, _vertical_store_ids(sources, rules), ["store_id"])
+    at_stores = lookup_many(checkouts, _vertical_store_ids(sources, rules), ["store_id"])
     deliveries = delivery_values(sources["deliveries"])
-    return lookup(at_stores, deliveries, ["order_uuid"], skew_of=checkouts).selectExpr(
+    return lookup_many(at_stores, deliveries, ["order_uuid"], skew_of=checkouts).selectExpr(
         "attribution_event_id",
         "conversion_event_time",
         "event_date",

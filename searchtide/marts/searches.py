@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from searchtide.functions.dates import among_days, local_date, on_or_after
 from searchtide.functions.funnel import ALL_SESSIONS
-from searchtide.functions.text import clean_term, joined_id
+from searchtide.functions.text import clean_term, joined_id, matches_like
 from searchtide.operators.distinct import count_distinct
 from searchtide.operators.lookup import lookup
 from searchtide.rules import DEFAULT_RULES, Rules
@@ -59,7 +59,7 @@ def has_reported_type(rules: Rules) -> Column:
     search_type = F.col("search_type")
     allowed = search_type.isNotNull()
     for pattern in rules.excluded_search_types:
-        allowed &= ~search_type.like(pattern)
+        allowed &= ~matches_like(search_type, pattern)
     return allowed
 
 

@@ -97,7 +97,8 @@ def search_activity(searches: DataFrame) -> DataFrame:
 def measure_usage(visits: DataFrame, activity: DataFrame, approximate: bool = False) -> DataFrame:
     """Credit activity to the groups that its device visited that day.
 
-    With `approximate`, visits and sessions are estimated; orders and positions stay exact.
+    A group is a value of all columns of `visits` but `device_id`. With `approximate`, visits and
+    sessions are estimated; orders and positions stay exact.
     """
     subtotal = _estimated_subtotals if approximate else _exact_subtotals
     subtotals = subtotal(visits.distinct(), _POSITIONS.encode(activity, "id"))
@@ -107,7 +108,11 @@ def measure_usage(visits: DataFrame, activity: DataFrame, approximate: bool = Fa
         **{name: f"sum(if(shared_id IS NULL, {name}, least({name}, 1)))" for name in _ID_COUNTS},
         **_POSITIONS.totals(),
     }
-    return aggregate(subtotals, USAGE_KEYS, {name: totals[name] for name in USAGE_MEASURES})
+    return aggregate(subtotals, _groups(visits), {name: totals[name] for name in USAGE_MEASURES})
+
+
+def _groups(visits: DataFrame) -> list[str]:
+    return [column for column in visits.columns if column != "device_id"]
 
 
 def _exact_subtotals(visits: DataFrame, activity: DataFrame) -> DataFrame:
@@ -139,7 +144,7 @@ def _subtotals(visits: DataFrame, summaries: DataFrame, estimates: dict[str, str
         **_POSITIONS.merged(),
     }
     credited = visits.join(summaries, _DEVICE_DAY, "left")
-    return aggregate(credited, [*USAGE_KEYS, *_EXCEPTIONS], measures | estimates)
+    return aggregate(credited, [*_groups(visits), *_EXCEPTIONS], measures | estimates)
 
 
 def _summarise_devices(activity: DataFrame) -> DataFrame:

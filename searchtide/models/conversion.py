@@ -20,17 +20,18 @@ from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
 
 _CATEGORIES = {
-    "search_type": "search_type",
-    "platform": "lower(platform)",
-    "origin": "origin",
-    "is_user_id_null": "is_user_id_null",
-    "num_store_results": "if(num_store_results > 0, 1 + floor(log10(num_store_results)), "
-    "greatest(num_store_results, -1))",
+    "type_feature": "search_type",
+    "platform_feature": "platform",
+    "origin_feature": "origin",
+    "guest_feature": "is_user_id_null",
+    "results_feature": "sign(num_store_results) * length(CAST(num_store_results AS string))",
 }
 _HASHED_FEATURES = 1 << 13
 _FOLDS = 5
 # A term's conversion rate is drawn towards the overall one as if by this many further searches.
 _PRIOR_SEARCHES = 40
+# Lifts are rounded to this step, so that any number of searches folds into few weighted examples.
+_LIFT_STEP = 0.05
 # The precision of the Gaussian prior on each coefficient.
 _PRIOR_PRECISION = 2.0
 
@@ -59,33 +60,45 @@ class ConversionModel:
         labelled = searches.selectExpr(
             "*", f"if({CONVERTED}, 1, 0) AS label", f"pmod(unix_date(dte), {_FOLDS}) AS fold"
         )
-        rows, conversions = labelled.selectExpr("count(*)", "count_if(label = 1)").first()
+        features = [*_CATEGORIES, "term_feature"]
+        counted = checkpoint(
+            aggregate(
+                _with_categories(labelled),
+                [*_CATEGORIES, "search_term", "fold", "label"],
+                {"searches": "count(*)"},
+            )
+        )
+        rows, conversions = counted.selectExpr(_searches("true"), _searches("label = 1")).first()
         base_rate = (conversions + 0.5) / (rows + 1)
         held_out = {f"lift_{fold}": _lift(f"fold != {fold}", base_rate) for fold in range(_FOLDS)}
         lifts = checkpoint(
-            aggregate(labelled, ["search_term"], {"lift": _lift("true", base_rate), **held_out})
+            aggregate(counted, ["search_term"], {"lift": _lift("true", base_rate), **held_out})
         )
         if conversions in (0, rows):
             return cls(base_rate, lifts, None)
 
-        hasher = FeatureHasher(
-            inputCols=["term_feature", *(f"{name}_feature" for name in _CATEGORIES)],
-            outputCol="features",
-            numFeatures=_HASHED_FEATURES,
-        )
-        regression = LogisticRegression(
-            regParam=_PRIOR_PRECISION / rows, standardization=False, maxIter=30, tol=1e-4
+        lifted = lookup(counted, lifts, ["search_term"]).selectExpr(
+            "*", f"coalesce(array({', '.join(held_out)})[fold], 0) AS term_feature"
         )
-        out_of_fold = f"array({', '.join(held_out)})[fold]"
-        training = _with_features(lookup(labelled, lifts, ["search_term"]), out_of_fold)
-        return cls(base_rate, lifts, Pipeline(stages=[hasher, regression]).fit(training))
+        training = aggregate(lifted, [*features, "label"], {"searches": "sum(searches)"})
+        stages = [
+            FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES),
+            LogisticRegression(
+                weightCol="searches",
+                regParam=_PRIOR_PRECISION / rows,
+                standardization=False,
+                tol=1e-4,
+            ),
+        ]
+        return cls(base_rate, lifts, Pipeline(stages=stages).fit(checkpoint(training)))
 
     def predict(self, searches: DataFrame) -> DataFrame:
         """Add each search's `probability` of converting. Unseen values count as average."""
         if self.regression is None:
             return searches.withColumn("probability", F.lit(self.base_rate))
         lifted = lookup(searches, self.term_lifts.select("search_term", "lift"), ["search_term"])
-        scored = self.regression.transform(_with_features(lifted, "lift"))
+        described = _with_categories(lifted).selectExpr("*", "coalesce(lift, 0) AS term_feature")
+        scored = self.regression.transform(described)
         probability = vector_to_array(F.col("probability"))[1]
         return scored.select(*searches.columns, probability.alias("probability"))
 
@@ -106,15 +119,17 @@ def search_conversion_model(
     return predict_later_conversions(read_searches(spark, data_dir), trained_before)
 
 
+def _searches(condition: str) -> str:
+    return f"coalesce(sum(searches) FILTER (WHERE {condition}), 0)"
+
+
 def _lift(included: str, base_rate: float) -> str:
-    conversions = f"count_if({included} AND label = 1) + {_PRIOR_SEARCHES * base_rate}D"
-    expected = f"(count_if({included}) + {_PRIOR_SEARCHES}) * {base_rate}D"
-    return f"ln(({conversions}) / ({expected}))"
+    conversions = f"{_searches(f'{included} AND label = 1')} + {_PRIOR_SEARCHES * base_rate}D"
+    expected = f"({_searches(included)} + {_PRIOR_SEARCHES}) * {base_rate}D"
+    return f"rint(ln(({conversions}) / ({expected})) / {_LIFT_STEP}D) * {_LIFT_STEP}D"
 
 
-def _with_features(searches: DataFrame, term_lift: str) -> DataFrame:
+def _with_categories(searches: DataFrame) -> DataFrame:
     return searches.selectExpr(
-        "*",
-        f"coalesce({term_lift}, 0) AS term_feature",
-        *(f"CAST({sql} AS string) AS {name}_feature" for name, sql in _CATEGORIES.items()),
+        "*", *(f"CAST({sql} AS string) AS {name}" for name, sql in _CATEGORIES.items())
     )

@@ -57,6 +57,29 @@ def lookup(
     return joined.drop("_salt")
 
 
+def lookup_many(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], skew_of: DataFrame | None = None
+) -> DataFrame:
+    """A left `lookup` into a table that may have hot keys of its own.
+
+    The table's rows of such a key are cut into slices, and a row meets each slice in its own task.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, on, small=True)
+    sliced = _with_splits(table, _hot_keys(table, on), on).selectExpr(
+        "*", f"pmod(xxhash64({', '.join(table.columns)}), _splits) AS _slice"
+    )
+    slices = checkpoint(sliced.where("_splits > 1").select(*on, "_slice").distinct())
+
+    def per_slice(side: DataFrame) -> DataFrame:
+        return lookup(side, slices, on).fillna({"_slice": 0})
+
+    skew_of = None if skew_of is None else per_slice(skew_of)
+    return lookup(
+        per_slice(rows), sliced.drop("_splits"), [*on, "_slice"], small=False, skew_of=skew_of
+    ).drop("_slice")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table's rows are within the session's broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

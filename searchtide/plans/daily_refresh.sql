@@ -7,6 +7,7 @@ SELECT
     NULL::DATE AS first_dte,
     NULL::DATE AS last_dte
 FROM search_volume_bucket
+HAVING EXISTS (FROM term_scores)
 UNION ALL
 SELECT
     'search_usage_daily', count(*), 15, coalesce(sum(search_sessions), 0)::BIGINT, min(dte), max(dte)
@@ -15,3 +16,4 @@ UNION ALL
 SELECT
     'search_dashboard', count(*), 27, coalesce(sum(search_sessions), 0)::BIGINT, min(dte), max(dte)
 FROM search_dashboard
+HAVING EXISTS (FROM term_scores)

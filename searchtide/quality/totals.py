@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchtide.functions.funnel import ALL_SESSIONS
 from searchtide.marts.dashboard import CELL_KEYS
 from searchtide.marts.intent import flag_scores
 from searchtide.marts.searches import (
@@ -13,9 +12,8 @@ from searchtide.marts.searches import (
 )
 from searchtide.marts.usage import measure_usage, search_activity, visit_rows
 from searchtide.operators.calendar import date_range, fill_calendar
-from searchtide.operators.combine import aggregate
+from searchtide.operators.combine import aggregate, union_all
 from searchtide.operators.lineage import checkpoint
-from searchtide.operators.lookup import lookup
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sources.tables import Sources
 
@@ -28,24 +26,24 @@ def reconcile_sessions(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFr
     """
     searches = normalise_searches(sources["search_facts"], rules)
     visits = visit_rows(sources, rules)
-    visited = checkpoint(visits.selectExpr("dte", "device_id", "true AS visited").distinct())
-    true_counts = count_sessions(
-        lookup(searches, visited, ["dte", "device_id"]),
-        ["dte"],
-        {**ALL_SESSIONS, "sessions_with_visit": "visited"},
-    )
+    # All of a day's visitors form one more group, whose sessions are those that have a visit.
+    whole_days = visits.selectExpr("dte", "device_id", "true AS is_whole_day")
     usage = aggregate(
-        measure_usage(visits, search_activity(searches)),
+        measure_usage(union_all([visits, whole_days]), search_activity(searches)),
         ["dte"],
-        {"usage_sessions": "sum(search_sessions)"},
+        {
+            "with_visit": "sum(search_sessions) FILTER (WHERE is_whole_day)",
+            "usage_sessions": "sum(search_sessions) FILTER (WHERE is_whole_day IS NULL)",
+        },
     )
     return (
-        true_counts.join(usage, "dte", "left")
+        count_sessions(searches, ["dte"])
+        .join(usage, "dte", "left")
         .join(_dashboard_sessions(sources, rules), "dte")
         .selectExpr(
             "dte",
             "search_sessions",
-            "search_sessions - sessions_with_visit AS sessions_without_visit",
+            "search_sessions - coalesce(with_visit, 0) AS sessions_without_visit",
             "coalesce(usage_sessions, 0) AS usage_sessions",
             "dashboard_sessions",
         )

@@ -5,6 +5,7 @@ distinct sessions afresh.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchtide.functions.dates import month_start, week_start
 from searchtide.functions.funnel import BASIC_FUNNEL, CLICKED, FULL_FUNNEL, POSITION_SUMS
@@ -27,25 +28,29 @@ PLACES = ("country_name", "region_name", "submarket_name", "district_name")
 def roll_up_places(search_base: DataFrame) -> DataFrame:
     """The monthly funnel for the world (`geo_level` 0) and each finer level down to districts (4).
 
-    The places of one session are brought together before the levels are laid out. So sessions are
-    made distinct at every level where they lie, rather than being shuffled once per level.
+    Nearly every session lies in one place, and such sessions simply add up from level to level.
+    Only the sessions seen in several places keep their id, to be made distinct at each level.
     """
     monthly = search_base.selectExpr("*", f"{month_start('dte')} AS month_start")
-    session = ["month_start", "search_id"]
-    steps = {name: f"max({condition})" for name, condition in BASIC_FUNNEL.items()}
-    levels = (
-        aggregate(monthly, [*session, *PLACES], steps)
-        .repartition(*session)
-        .selectExpr("*", f"explode(sequence(0, {len(PLACES)})) AS geo_level")
-        .selectExpr(
-            *session,
-            *steps,
-            "geo_level",
-            *(f"if(geo_level > {depth}, {name}, NULL) AS {name}" for depth, name in enumerate(PLACES)),
-        )
+    met = {name: f"max({condition})" for name, condition in BASIC_FUNNEL.items()}
+    places = "count(*) OVER (PARTITION BY month_start, search_id)"
+    sessions = aggregate(monthly, ["month_start", "search_id", *PLACES], met).selectExpr(
+        "*", f"if({places} > 1, search_id, NULL) AS roaming_id"
     )
+    districts = aggregate(
+        sessions,
+        ["month_start", "roaming_id", *PLACES],
+        {name: f"count(if({name}, search_id, NULL))" for name in met},
+    )
+    levels = districts.selectExpr("*", f"explode(sequence(0, {len(PLACES)})) AS geo_level")
+    named = {name: F.expr(f"if(geo_level > {at}, {name}, NULL)") for at, name in enumerate(PLACES)}
     keys = ["month_start", "geo_level", *PLACES]
-    return count_sessions(levels, keys, {name: name for name in steps})
+    subtotals = aggregate(
+        levels.withColumns(named),
+        [*keys, "roaming_id"],
+        {name: f"if(roaming_id IS NULL, sum({name}), max({name}))" for name in met},
+    )
+    return aggregate(subtotals, keys, {name: f"sum({name})" for name in met})
 
 
 def compare_buckets(searches: DataFrame, buckets: DataFrame) -> DataFrame:

@@ -74,10 +74,14 @@ def credit_last_search(
     placed = aggregate(
         checkouts.where("device_id IS NOT NULL"),
         ["order_uuid"],
-        {"placed": "min(struct(conversion_event_time AS moment, device_id))"},
-    ).where("order_uuid IS NOT NULL")
-    orders = placed.join(order_values(deliveries), "order_uuid", "left").selectExpr(
-        "placed.*", "true AS is_order", "gmv"
+        {
+            "placed": "min(struct(conversion_event_time AS moment, device_id))",
+            # As an aggregate, this test is not pushed down to where it would parse the JSON again.
+            "is_order": "count(order_uuid) > 0",
+        },
+    ).where("is_order")
+    orders = placed.join(order_values(deliveries), "order_uuid", "left").select(
+        "placed.*", "is_order", "gmv"
     )
     termed = searches.where("device_id IS NOT NULL AND search_term IS NOT NULL").selectExpr(
         "device_id",

@@ -1,5 +1,8 @@
 """The business rules that all jobs share."""
 
+from __future__ import annotations
+
+import tomllib
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -45,5 +48,16 @@ class Rules:
         if len(self.bucket_shares) != 3 or bounds != sorted(bounds):
             raise ValueError("bucket_shares must be three rising shares between 0 and 1")
 
+    @classmethod
+    def from_toml(cls, text: str) -> Rules:
+        """The default rules with the attributes that a TOML document sets."""
+        settings = tomllib.loads(text, parse_float=Decimal)
+        for name, value in settings.items():
+            if isinstance(value, list):
+                settings[name] = tuple(value)
+            elif isinstance(value, Decimal):
+                settings[name] = float(value)
+        return cls(**settings)
+
 
 DEFAULT_RULES = Rules()

@@ -50,6 +50,12 @@ class Build:
         wanted = frozenset(() if self.is_archive else days) - self.superseded
         return wanted if self.days is None else wanted & self.days
 
+    def is_current(self, day_column: str | None) -> str:
+        """The SQL condition for those of its rows that are still part of the table."""
+        if self.days is None:
+            return f"NOT {among_days(day_column, self.superseded)}"
+        return among_days(day_column, self.days - self.superseded)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -57,6 +63,7 @@ class Version:
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
+    day_column: str | None = None
     builds: tuple[Build, ...] = ()
     properties: dict[str, Any] = field(default_factory=dict)
 
@@ -78,8 +85,8 @@ class Version:
 class Table:
     """One published table, replaced whole or, if it has a `day_column`, day by day.
 
-    Files are always clustered by day. With `day_folders` each day also gets a partition folder,
-    which pays off once a day fills a file.
+    With `day_folders` each day gets a partition folder, at the cost of one more shuffle. Without,
+    each file is sorted by day, and readers skip days by Parquet's statistics.
     """
 
     def __init__(
@@ -154,6 +161,18 @@ class Table:
         archives = [build for build in version.builds if build.is_archive]
         self._commit(rows, [Build(self._write(rows)), *archives], version.properties)
 
+    def expose(self, view: str) -> None:
+        """Point a catalog view at the table as it is now, for SQL clients and BI tools."""
+        version = self.version
+        selects = [
+            f"SELECT {', '.join(version.columns)} FROM parquet.`{self._path(build)}`"
+            f" WHERE {build.is_current(version.day_column)}"
+            for build in version.builds
+            if set((self._builds / build.name).names()) - {"_SUCCESS"}
+        ]
+        query = " UNION ALL ".join(selects) or _no_rows(version)
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Build folders that none of the newest versions reads, for a retention job to expire."""
         newest = self.version.number
@@ -172,15 +191,19 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
-        if self.day_column:
-            rows = rows.hint("rebalance", self.day_column).sortWithinPartitions(self.day_column)
-        partition = self.day_column if self._day_folders else None
-        rows.write.parquet((self._builds / name).path, partitionBy=partition)
+        path = (self._builds / name).path
+        if self.day_column is None:
+            rows.write.parquet(path)
+        elif self._day_folders:
+            rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column).parquet(path)
+        else:
+            rows.sortWithinPartitions(self.day_column).write.parquet(path)
         return name
 
     def _commit(self, rows: DataFrame, builds: Iterable[Build], properties: dict) -> None:
-        version = Version(self.version.number + 1, dict(rows.dtypes), tuple(builds), properties)
-        self._versions.publish_text(_record_name(version.number), version.to_json())
+        number = self.version.number + 1
+        version = Version(number, dict(rows.dtypes), self.day_column, tuple(builds), properties)
+        self._versions.publish_text(_record_name(number), version.to_json())
         self._known = version
 
     def _load(self, number: int) -> Version:
@@ -190,19 +213,21 @@ class Table:
         if not version.number:
             raise FileNotFoundError(f"Nothing is published in {self._versions.path}")
         if not builds:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in version.columns.items()]
-            return self._spark.range(0).selectExpr(*nulls)
-        schema = ", ".join(f"{name} {kind}" for name, kind in version.columns.items())
-        rows = union_all(self._read_build(build, schema) for build in builds)
+            return self._spark.sql(_no_rows(version))
+        reader = self._spark.read.schema(", ".join(map(" ".join, version.columns.items())))
+        rows = union_all(
+            reader.parquet(self._path(build)).where(build.is_current(version.day_column))
+            for build in builds
+        )
         return rows.selectExpr(*version.columns)
 
-    def _read_build(self, build: Build, schema: str) -> DataFrame:
-        rows = self._spark.read.schema(schema).parquet((self._builds / build.name).path)
-        if build.days is not None:
-            return rows.where(among_days(self.day_column, build.days - build.superseded))
-        if build.superseded:
-            return rows.where(f"NOT {among_days(self.day_column, build.superseded)}")
-        return rows
+    def _path(self, build: Build) -> str:
+        return (self._builds / build.name).path
+
+
+def _no_rows(version: Version) -> str:
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in version.columns.items())
+    return f"SELECT {nulls} WHERE false"
 
 
 def _record_name(number: int) -> str:

@@ -29,7 +29,7 @@ class TableSpec:
 
     def read(self, target: Target) -> DataFrame:
         """The table's rows as now published in a target."""
-        return target.table(self).read()
+        return target.read(self.name)
 
 
 class Target:
@@ -53,6 +53,20 @@ class Target:
         """A table of this target, published yet or not."""
         return Table(self.folder / spec.name, spec.day_column, self._day_folders)
 
+    def published(self) -> dict[str, Table]:
+        """All tables that have been published here, by name."""
+        tables = {name: Table(self.folder / name) for name in self.folder.names()}
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a published table."""
+        return Table(self.folder / name).read()
+
+    def expose(self, namespace: str) -> None:
+        """Make each published table available as the catalog view `<namespace>.<table>`."""
+        for name, table in self.published().items():
+            table.expose(f"{namespace}.{name}")
+
     @contextmanager
     def exclusive(self, lease: timedelta = LEASE) -> Iterator[None]:
         """Keep other runs out of the target, or raise `TargetBusyError` if one is in it.

@@ -60,7 +60,7 @@ def _update_orders(sources: Sources, target: Target, rules: Rules) -> DataStream
     """The state store sums up each order's events; a batch values the orders that changed."""
     table = target.table(LIVE_ORDERS)
     orders = aggregate(
-        checkouts_with_stores(sources, rules).where("order_uuid IS NOT NULL"),
+        checkouts_with_stores(sources, rules),
         ["order_uuid"],
         {
             "first_event_time": "min(conversion_event_time)",
@@ -70,7 +70,8 @@ def _update_orders(sources: Sources, target: Target, rules: Rules) -> DataStream
         },
     )
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.where("order_uuid IS NOT NULL")
         wanted = changed.selectExpr("order_uuid AS order_cart_uuid")
         deliveries = lookup(sources["deliveries"], wanted, ["order_cart_uuid"], "left_semi")
         valued = changed.join(order_values(deliveries), "order_uuid", "left")

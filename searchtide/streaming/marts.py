@@ -71,14 +71,14 @@ USAGE_JOB = StreamJob("usage_daily", USAGE_SOURCES, _update_usage, LIVE_USAGE.re
 
 def stream_search_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the searches as a stream, appending each to the search base exactly once."""
-    return SEARCH_BASE_JOB.replay(Sources.from_folder(spark, data_dir))
+    return SEARCH_BASE_JOB.replay(Sources.from_folder(spark, data_dir), batches_per_run=(1, 2))
 
 
 def stream_volume_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the searches as a stream, publishing term volumes and buckets after each batch."""
-    return BUCKET_JOB.replay(Sources.from_folder(spark, data_dir))
+    return BUCKET_JOB.replay(Sources.from_folder(spark, data_dir), batches_per_run=(1, 2))
 
 
 def stream_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay visits, searches and conversions as three streams into the daily usage table."""
-    return USAGE_JOB.replay(Sources.from_folder(spark, data_dir))
+    return USAGE_JOB.replay(Sources.from_folder(spark, data_dir), batches_per_run=(1, 2))
