@@ -68,7 +68,7 @@ def _roll_forward(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     job = STREAM_JOBS[args.job]
-    sources = _sources(args).streaming(job.streamed, args.landing, args.batch_files)
+    sources = _sources(args).streaming(job.streamed, args.landing, args.batch_bytes)
     job.start(sources, _target(args), args.rules, args.every).awaitTermination()
 
 
@@ -160,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=STREAM_JOBS)
     option("--landing", required=True, help="folder in whose <table>.parquet/ new files arrive")
     option("--every", help='run for good at this interval, such as "10 minutes"')
-    option("--batch-files", type=int, help="most files of a table in one batch")
+    option("--batch-bytes", type=int, help="most bytes of a table in one batch")
 
     option = add("query", _query)
     option("name", choices=QUERIES, metavar="name")

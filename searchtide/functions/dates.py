@@ -3,6 +3,8 @@
 from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
+EPOCH = datetime(1970, 1, 1)
+
 
 def date_literal(day: date) -> str:
     """A day as a SQL literal."""
@@ -67,4 +69,4 @@ def month_start(day: str) -> str:
 
 def time_slot(timestamp: str, width: timedelta) -> str:
     """The number of whole slots of `width` between 1970 and a timestamp."""
-    return f"(({timestamp} - TIMESTAMP_NTZ'1970-01-01') div {interval_literal(width)})"
+    return f"(({timestamp} - {timestamp_literal(EPOCH)}) div {interval_literal(width)})"

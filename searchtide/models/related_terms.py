@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtide.functions.funnel import ALL_SESSIONS, NO_RESULTS
 from searchtide.functions.text import character_grams
 from searchtide.marts.searches import count_sessions, read_searches
-from searchtide.operators.combine import aggregate, top_per_group
+from searchtide.operators.combine import aggregate, shuffle_tasks, top_per_group
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
 from searchtide.terms.journeys import session_steps
@@ -96,9 +96,9 @@ def _moves(searches: DataFrame) -> DataFrame:
 
 def _with_decoys(moves: DataFrame) -> DataFrame:
     """Add to each move one that leads to another's destination, its neighbour in hashed order."""
-    tasks = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = 16 * shuffle_tasks(moves)
     draw = "xxhash64(device_id, origin, destination)"
-    decoy = f"lag(destination) OVER (PARTITION BY pmod({draw}, {4 * tasks}) ORDER BY {draw})"
+    decoy = f"lag(destination) OVER (PARTITION BY pmod({draw}, {lots}) ORDER BY {draw})"
     return moves.selectExpr("*", f"{decoy} AS decoy").selectExpr(
         "device_id", "origin", "stack(2, false, destination, true, decoy) AS (is_decoy, destination)"
     )

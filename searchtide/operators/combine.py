@@ -27,3 +27,8 @@ def top_per_group(
     """
     number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {count}")
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -50,7 +50,7 @@ def merge_usage(
     with target.exclusive():
         table = target.table(USAGE_TABLE)
         since = loaded_so_far(table, rules)
-        before = loaded_before or after_last_load(sources, USAGE_SOURCES)
+        before = loaded_before or after_last_load(sources, USAGE_SOURCES, since)
         known = sources.loaded(USAGE_SOURCES, before=before)
         if since is None:
             return publish_usage(known, target, rules, **progress(before, rules))
@@ -76,7 +76,8 @@ def merge_buckets(
     """Add newly loaded sessions to their terms and bucket all terms again."""
     with target.exclusive():
         sources, rules = dashboard_period(sources, target, rules)
-        before = loaded_before or after_last_load(sources, ["search_facts"])
+        since = loaded_so_far(target.table(BUCKET_TABLE), rules)
+        before = loaded_before or after_last_load(sources, ["search_facts"], since)
         return _advance_buckets(sources, target, rules, before)
 
 
@@ -95,7 +96,7 @@ def merge_dashboard(
         sources, rules = dashboard_period(sources, target, rules)
         table = target.table(DASHBOARD_TABLE)
         since = loaded_so_far(table, rules)
-        before = loaded_before or after_last_load(sources, _DASHBOARD_SOURCES)
+        before = loaded_before or after_last_load(sources, _DASHBOARD_SOURCES, since)
         known = sources.loaded(_DASHBOARD_SOURCES, before=before)
         buckets = _advance_buckets(sources, target, rules, before)
         properties = {**progress(before, rules), "bucket_version": buckets.version.number}

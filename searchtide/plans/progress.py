@@ -1,8 +1,9 @@
 """How far loading has got, as recorded with a published table."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
+from searchtide.functions.dates import EPOCH
 from searchtide.operators.combine import union_all
 from searchtide.rules import Rules
 from searchtide.sinks.table import Table
@@ -25,8 +26,9 @@ def loaded_so_far(table: Table, rules: Rules) -> datetime | None:
     return datetime.fromisoformat(properties["loaded_before"])
 
 
-def after_last_load(sources: Sources, names: Iterable[str]) -> datetime:
-    """The first moment after everything that the named tables now hold."""
-    loads = union_all(sources[name].select("loaded_at") for name in names)
+def after_last_load(sources: Sources, names: Sequence[str], since: datetime | None) -> datetime:
+    """The first moment after all that the named tables hold, looking only at loads from `since`."""
+    new = sources.loaded(names, since=since)
+    loads = union_all(new[name].select("loaded_at") for name in names)
     newest = loads.selectExpr("max(loaded_at)").first()[0]
-    return newest + timedelta(microseconds=1) if newest else datetime(1970, 1, 1)
+    return newest + timedelta(microseconds=1) if newest else since or EPOCH

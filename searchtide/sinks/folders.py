@@ -32,6 +32,10 @@ class Folder:
         """When each visible entry was last written, in seconds on the file system's clock."""
         return {name: entry.getModificationTime() / 1000 for name, entry in self._entries().items()}
 
+    def size(self) -> int:
+        """The bytes in the visible files that lie directly in the folder."""
+        return sum(entry.getLen() for entry in self._entries().values() if entry.isFile())
+
     def has(self, name: str) -> bool:
         """Whether an entry of that name exists."""
         return self._file_system.exists(self._path(name))

@@ -26,7 +26,8 @@ from searchtide.functions.dates import among_days
 from searchtide.operators.combine import union_all
 from searchtide.sinks.folders import Folder
 
-MAX_BUILDS = 64
+# Beyond this many builds for single days, some are merged so that reading stays quick.
+MAX_BUILDS = 16
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,14 @@ class Build:
         days: the days that it was written for, or None if it was written for the whole table.
         superseded: days for which a later build has taken its place.
         is_archive: whether it holds history that replacing a day must leave alone.
+        writes: how many writes have been merged into it.
     """
 
     name: str
     days: frozenset[date] | None = None
     superseded: frozenset[date] = frozenset()
     is_archive: bool = False
+    writes: int = 1
 
     def serves(self, days: Iterable[date]) -> frozenset[date]:
         """Those of the days for which the table's computed rows may lie in this build."""
@@ -155,12 +158,6 @@ class Table:
         """Add `rows`, which fall on `days`."""
         self._add(rows, days, list(self.version.builds), properties)
 
-    def compact(self) -> None:
-        """Rewrite the computed rows as one build, so that reading opens fewer folders."""
-        version, rows = self.version, self.read_computed()
-        archives = [build for build in version.builds if build.is_archive]
-        self._commit(rows, [Build(self._write(rows)), *archives], version.properties)
-
     def expose(self, view: str) -> None:
         """Point a catalog view at the table as it is now, for SQL clients and BI tools."""
         version = self.version
@@ -186,8 +183,20 @@ class Table:
         if days:
             builds.append(Build(self._write(rows), frozenset(days)))
         self._commit(rows, _in_use(builds), {**self.properties, **properties})
-        if len(self._known.builds) > MAX_BUILDS:
-            self.compact()
+        self._compact()
+
+    def _compact(self) -> None:
+        """Only the smaller half is merged, so a row is rewritten a few times at most."""
+        version = self.version
+        partial = [build for build in version.builds if build.days is not None]
+        if len(partial) <= MAX_BUILDS:
+            return
+        small = sorted(partial, key=lambda build: build.writes)[: MAX_BUILDS // 2 + 1]
+        rows = self._read(version, small)
+        days = frozenset().union(*(build.days - build.superseded for build in small))
+        merged = Build(self._write(rows), days, writes=sum(build.writes for build in small))
+        others = [build for build in version.builds if build not in small]
+        self._commit(rows, [*others, merged], version.properties)
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex

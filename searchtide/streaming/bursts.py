@@ -17,6 +17,7 @@ from searchtide.sinks.table import Table
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sources.tables import Sources
 from searchtide.streaming.job import StreamJob, holds_batch, once_per_batch
+from searchtide.streaming.replay import replay
 
 LIVE_BURSTS = TableSpec("live_search_bursts", day_column="end_date")
 # The narrow searches from which a burst can be counted again when a late one extends it.
@@ -111,4 +112,4 @@ BURSTS_JOB = StreamJob("search_bursts", ("search_facts",), _update_bursts, LIVE_
 
 def stream_search_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the searches as a stream into bursts: runs without a pause of over 30 minutes."""
-    return BURSTS_JOB.replay(Sources.from_folder(spark, data_dir)).drop("end_date")
+    return replay(BURSTS_JOB, Sources.from_folder(spark, data_dir)).drop("end_date")

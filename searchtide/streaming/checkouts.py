@@ -15,6 +15,7 @@ from searchtide.sinks.target import TableSpec, Target
 from searchtide.sinks.upsert import upsert
 from searchtide.sources.tables import Sources
 from searchtide.streaming.job import StreamJob, once_per_batch
+from searchtide.streaming.replay import replay
 
 LIVE_ORDERS = TableSpec("live_attributed_orders", day_column="event_date")
 LIVE_MATCHES = TableSpec("live_search_to_checkout", day_column="dte")
@@ -123,9 +124,9 @@ MATCHES_JOB = StreamJob(
 
 def stream_attributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the conversion events as a stream into one row per search-driven order."""
-    return ORDERS_JOB.replay(Sources.from_folder(spark, data_dir))
+    return replay(ORDERS_JOB, Sources.from_folder(spark, data_dir))
 
 
 def stream_search_to_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay searches and checkouts as streams, matching those of one session within an hour."""
-    return MATCHES_JOB.replay(Sources.from_folder(spark, data_dir)).drop("dte")
+    return replay(MATCHES_JOB, Sources.from_folder(spark, data_dir)).drop("dte")

@@ -1,17 +1,12 @@
-"""What all streaming jobs share: starting and resuming, exactly-once output, and replay."""
+"""What all streaming jobs share: starting, resuming and exactly-once output."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from searchtide.operators.combine import union_all
 from searchtide.rules import DEFAULT_RULES, Rules
-from searchtide.sinks.folders import Folder
 from searchtide.sinks.table import Table
 from searchtide.sinks.target import Target
 from searchtide.sources.tables import Sources
@@ -50,37 +45,6 @@ class StreamJob:
         writer = self.define(sources, target, rules)
         return writer.trigger(**trigger).start(checkpointLocation=progress.path)
 
-    def replay(
-        self,
-        sources: Sources,
-        rules: Rules = DEFAULT_RULES,
-        batches_per_run: Sequence[int] = (3,),
-    ) -> DataFrame:
-        """Run static tables through the job in the order they were loaded, and return its output.
-
-        The load history is cut into one period per batch, and each lands as files in a temporary
-        target. With `batches_per_run=(1, 2)` the job works off the first period and stops, and is
-        then resumed for the other two.
-        """
-        target = Target.at(sources.spark, None)
-        landing = target.folder / "_landing"
-        periods = pairwise([None, *self._cuts(sources, sum(batches_per_run)), None])
-        for batches in batches_per_run:
-            deliveries = [sources.loaded(self.streamed, *next(periods)) for _ in range(batches)]
-            streams = sources
-            for name in self.streamed:
-                files = _land([each[name] for each in deliveries], landing / f"{name}.parquet")
-                streams = streams.streaming([name], landing.path, math.ceil(files / batches))
-            self.start(streams, target, rules).awaitTermination()
-        return self.read(target)
-
-    def _cuts(self, sources: Sources, periods: int) -> list[datetime]:
-        loads = union_all(sources[name].select("loaded_at") for name in self.streamed)
-        first, last = loads.selectExpr("min(loaded_at)", "max(loaded_at)").first()
-        if first is None:
-            first = last = datetime(1970, 1, 1)
-        return [first + (last - first) * cut / periods for cut in range(1, periods)]
-
 
 def once_per_batch(
     changes: DataFrame, table: Table, apply: Callable[[DataFrame, int], None], mode: str = "append"
@@ -113,11 +77,3 @@ def holds_batch(table: Table, batch_id: int) -> bool:
             " has replaced the table, or the stream's saved progress was lost"
         )
     return published == batch_id
-
-
-def _land(deliveries: Sequence[DataFrame], folder: Folder) -> int:
-    """Append the deliveries to a folder in turn, and return how many files that made."""
-    earlier = set(folder.names())
-    for rows in deliveries:
-        rows.write.parquet(folder.path, mode="append")
-    return sum(name.endswith(".parquet") for name in set(folder.names()) - earlier)

@@ -12,6 +12,7 @@ from searchtide.rules import Rules
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sources.tables import Sources
 from searchtide.streaming.job import StreamJob, holds_batch, once_per_batch
+from searchtide.streaming.replay import replay
 from searchtide.streaming.sessions import first_occurrences
 
 LIVE_SEARCH_BASE = "live_search_base"
@@ -71,14 +72,14 @@ USAGE_JOB = StreamJob("usage_daily", USAGE_SOURCES, _update_usage, LIVE_USAGE.re
 
 def stream_search_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the searches as a stream, appending each to the search base exactly once."""
-    return SEARCH_BASE_JOB.replay(Sources.from_folder(spark, data_dir), batches_per_run=(1, 2))
+    return replay(SEARCH_BASE_JOB, Sources.from_folder(spark, data_dir), restart=True)
 
 
 def stream_volume_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the searches as a stream, publishing term volumes and buckets after each batch."""
-    return BUCKET_JOB.replay(Sources.from_folder(spark, data_dir), batches_per_run=(1, 2))
+    return replay(BUCKET_JOB, Sources.from_folder(spark, data_dir), restart=True)
 
 
 def stream_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay visits, searches and conversions as three streams into the daily usage table."""
-    return USAGE_JOB.replay(Sources.from_folder(spark, data_dir), batches_per_run=(1, 2))
+    return replay(USAGE_JOB, Sources.from_folder(spark, data_dir), restart=True)

@@ -12,6 +12,7 @@ from searchtide.sinks.target import TableSpec, Target
 from searchtide.sinks.upsert import upsert
 from searchtide.sources.tables import Sources
 from searchtide.streaming.job import StreamJob, once_per_batch
+from searchtide.streaming.replay import replay
 from searchtide.streaming.sessions import first_occurrences
 
 LIVE_NULL_RATE = TableSpec("live_null_result_rate", day_column="dte")
@@ -53,4 +54,4 @@ NULL_RATE_JOB = StreamJob(
 
 def stream_null_result_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the searches as a stream into empty-result rates per platform and sliding window."""
-    return NULL_RATE_JOB.replay(Sources.from_folder(spark, data_dir)).drop("dte")
+    return replay(NULL_RATE_JOB, Sources.from_folder(spark, data_dir)).drop("dte")

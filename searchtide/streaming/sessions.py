@@ -16,16 +16,14 @@ def first_occurrences(
     before the shuffle, and tells first from later batches by `current_timestamp()`, which a stream
     fixes per batch and keeps when it repeats one.
     """
-    entered = {name: f"min(if({test}, batch_time, NULL))" for name, test in counts.items()}
+    seen = {name: f"if({condition}, batch_time, NULL)" for name, condition in counts.items()}
     sessions = aggregate(
         searches.selectExpr("*", "current_timestamp() AS batch_time"),
         [*keys, "search_id"],
-        entered,
-    )
-    return sessions.selectExpr(
-        *keys,
-        *(
-            f"if(search_id IS NOT NULL AND {name} = current_timestamp(), 1L, 0L) AS {name}"
-            for name in counts
-        ),
+        {name: f"if(min({time}) = max({time}), min({time}), NULL)" for name, time in seen.items()},
     )
+    only_in_this_batch = [
+        f"if(search_id IS NOT NULL AND {name} = current_timestamp(), 1L, 0L) AS {name}"
+        for name in counts
+    ]
+    return sessions.selectExpr(*keys, *only_in_this_batch)

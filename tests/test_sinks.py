@@ -61,16 +61,16 @@ def test_failed_write_leaves_rows_and_properties(target, notes):
     assert target.table(SPEC).properties == {"step": 1}
 
 
-def test_many_builds_are_compacted_and_reported_unused(target, notes, monkeypatch):
+def test_smaller_builds_are_merged_and_reported_unused(target, notes, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_BUILDS", 2)
     table = target.table(SPEC)
     for step, day in enumerate([MON, TUE, WED]):
         table.append(notes("note", day), [day], step=step)
     assert contents(target) == [(MON, "note"), (TUE, "note"), (WED, "note")]
-    assert (len(table.version.builds), table.properties) == (1, {"step": 2})
+    assert (len(table.version.builds), table.properties) == (2, {"step": 2})
     assert table.unused_folders(keep_versions=2) == []
     unused = table.unused_folders(keep_versions=1)
-    assert len(unused) == 3 and all(Path(folder).is_dir() for folder in unused)
+    assert len(unused) == 2 and all(Path(folder).is_dir() for folder in unused)
 
 
 def test_views_show_the_current_rows(spark, target, notes):
