@@ -36,7 +36,7 @@ def local_date(timestamp: str, zone: str) -> str:
 def on_or_after(timestamp: str, zone: str, day: date) -> str:
     """Whether a UTC timestamp falls on `day` or later in `zone`.
 
-    The day's start is converted rather than the timestamp, so that scans can skip data by it.
+    The day's start is converted rather than the timestamp, so that the test reaches the source.
     """
     midnight = timestamp_literal(datetime.combine(day, time()))
     return f"{timestamp} >= convert_timezone('{zone}', 'UTC', {midnight})"

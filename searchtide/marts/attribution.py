@@ -86,7 +86,10 @@ def attribution_rows(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def attribution_base(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Checkouts credited to search, with local date, order, value and vertical store."""
+    """Every checkout that a search feature led to, with its order, value and store.
+
+    One row per checkout, delivery and store listing; see `attribution_rows`.
+    """
     return attribution_rows(Sources.from_folder(spark, data_dir), rules)
 
 

@@ -1,6 +1,7 @@
 -- uses: search_base, attribution_base
 WITH visits AS (
-    SELECT DISTINCT event_date AS dte, platform, district_name, submarket_name, region_name, device_id
+    SELECT DISTINCT
+        event_date AS dte, platform, district_name, submarket_name, region_name, device_id
     FROM daily_visitors
     WHERE event_date >= DATE '2023-11-01'
 ),

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from searchtide.functions.funnel import FULL_FUNNEL, POSITION_SUMS
 from searchtide.marts.intent import FLAG_COLUMNS, UNSCORED_FLAGS, flag_scores
 from searchtide.marts.searches import count_sessions
-from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import fits_broadcast, lookup
 from searchtide.rules import DEFAULT_RULES, Rules
 
@@ -29,7 +28,7 @@ DASHBOARD_MEASURES = (*FULL_FUNNEL, *POSITION_SUMS)
 def term_labels(buckets: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each known term's bucket with each of its sets of intent flags; either may be missing."""
     bucketed = buckets.where("search_term IS NOT NULL").select("search_term", "volume_bucket")
-    return checkpoint(bucketed.join(flag_scores(scores, rules).distinct(), "search_term", "full"))
+    return bucketed.join(flag_scores(scores, rules).distinct(), "search_term", "full")
 
 
 def dashboard_rows(searches: DataFrame, labels: DataFrame, approximate: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What a search term asks for, judged by its scores."""
+"""What a search term asks for, according to its scores."""
 
 from collections.abc import Sequence
 
@@ -89,7 +89,10 @@ def explode_intents(rows: DataFrame, intents: str, among: Sequence[str] = INTENT
 def term_intent_flags(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Item-or-store and vertical intent flags of every searched term."""
+    """Whether each searched term means an item or a store, and in which verticals.
+
+    One row per term and distinct set of flags. A term without scores means a store, in no vertical.
+    """
     sources = Sources.from_folder(spark, data_dir)
     terms = normalise_searches(sources["search_facts"], rules).select("search_term").distinct()
     return flag_terms(terms, sources["term_scores"], rules)

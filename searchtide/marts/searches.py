@@ -131,5 +131,8 @@ def count_sessions(
 
 
 def search_base(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Filtered and normalised searches, one row per logged search."""
+    """The searches that count, under the names and terms that all reports use.
+
+    One row per logged search from the cutoff on; copies are not removed.
+    """
     return search_base_rows(Sources.from_folder(spark, data_dir), rules)

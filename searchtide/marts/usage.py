@@ -121,7 +121,10 @@ def _exact_subtotals(visits: DataFrame, activity: DataFrame) -> DataFrame:
 
 def _estimated_subtotals(visits: DataFrame, activity: DataFrame) -> DataFrame:
     """Searches are summarised as sketches, whose union needs no care for shared ids."""
-    sketches = {f"{name}_sketch": sketch("id", flag) for name, flag in _SESSION_COUNTS.items()}
+    sketches = {
+        f"{name}_sketch": f"if(max({flag}), {sketch('id', flag)}, NULL)"
+        for name, flag in _SESSION_COUNTS.items()
+    }
     searches = aggregate(
         activity.where("searched"),
         [*_DEVICE_DAY, *_POSITIONS.outliers],

@@ -27,7 +27,7 @@ def bucket_terms(
 def add_sessions(
     buckets: DataFrame | None, increments: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add further `search_sessions` to the terms of a bucket table, if any, and bucket them again."""
+    """Add further `search_sessions` to a bucket table, if there is one, and bucket it again."""
     volumes = increments if buckets is None else union_all([buckets, increments])
     totals = aggregate(volumes, ["search_term"], {"search_sessions": "sum(search_sessions)"})
     return assign_buckets(totals, rules)

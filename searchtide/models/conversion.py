@@ -30,7 +30,7 @@ _HASHED_FEATURES = 1 << 13
 _FOLDS = 5
 # A term's conversion rate is drawn towards the overall one as if by this many further searches.
 _PRIOR_SEARCHES = 40
-# Lifts are rounded to this step, so that any number of searches folds into few weighted examples.
+# Lifts come in steps of this size, so that any number of searches folds into few examples.
 _LIFT_STEP = 0.05
 # The precision of the Gaussian prior on each coefficient.
 _PRIOR_PRECISION = 2.0

@@ -40,7 +40,7 @@ def average_scores(scores: DataFrame) -> DataFrame:
 
 
 def train_clues(terms: DataFrame) -> DataFrame:
-    """The model: per clue and score, the mean over the scored `terms` and the weight of its vote."""
+    """The model: per clue and score, the mean over the scored `terms` and the vote's weight."""
     votes = {}
     for name in SCORE_COLUMNS:
         variance = f"var_pop({name}) + {_PRIOR_VARIANCE} / count(*)"

@@ -100,7 +100,9 @@ def _with_decoys(moves: DataFrame) -> DataFrame:
     draw = "xxhash64(device_id, origin, destination)"
     decoy = f"lag(destination) OVER (PARTITION BY pmod({draw}, {lots}) ORDER BY {draw})"
     return moves.selectExpr("*", f"{decoy} AS decoy").selectExpr(
-        "device_id", "origin", "stack(2, false, destination, true, decoy) AS (is_decoy, destination)"
+        "device_id",
+        "origin",
+        "stack(2, false, destination, true, decoy) AS (is_decoy, destination)",
     )
 
 

@@ -93,7 +93,7 @@ def count_distinct(
 
 
 def sketch(value: str, condition: str = "true") -> str:
-    """An aggregate: a mergeable summary of the distinct values in the rows that meet a condition."""
+    """An aggregate: a mergeable summary of the distinct values that meet a condition."""
     return f"hll_sketch_agg(if({condition}, {sketch_input(value)}, NULL), {SKETCH_PRECISION})"
 
 

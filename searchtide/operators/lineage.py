@@ -1,4 +1,4 @@
-"""Keep intermediate results in the cluster's shared folder, where losing an executor is harmless."""
+"""Keep intermediate results in the cluster's shared folder, safe from the loss of an executor."""
 
 from pyspark.sql import DataFrame
 

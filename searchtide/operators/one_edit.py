@@ -13,14 +13,16 @@ from searchtide.operators.lookup import lookup
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links (`node`, `neighbour`) that connect distinct short texts (`node`, `text`) one edit apart.
+    """Links (`node`, `neighbour`) between distinct short texts (`node`, `text`) one edit apart.
 
     All texts with a common pattern are each other's neighbours, but each is linked only to the
     least of them. That connects the same texts with no more links than patterns. At most one text
     per code point and position shrinks to the same rest, which bounds the windows.
     """
     shortened = texts.selectExpr("*", "explode(sequence(0, length(text))) AS gap").selectExpr(
-        "node", "if(gap < length(text), gap, NULL) AS gap", f"{_without('text', 'gap', '1')} AS rest"
+        "node",
+        "if(gap < length(text), gap, NULL) AS gap",
+        f"{_without('text', 'gap', '1')} AS rest",
     )
     linked = shortened.selectExpr(
         "node",

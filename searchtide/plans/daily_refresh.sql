@@ -10,10 +10,12 @@ FROM search_volume_bucket
 HAVING EXISTS (FROM term_scores)
 UNION ALL
 SELECT
-    'search_usage_daily', count(*), 15, coalesce(sum(search_sessions), 0)::BIGINT, min(dte), max(dte)
+    'search_usage_daily', count(*), 15, coalesce(sum(search_sessions), 0)::BIGINT,
+    min(dte), max(dte)
 FROM search_usage_daily
 UNION ALL
 SELECT
-    'search_dashboard', count(*), 27, coalesce(sum(search_sessions), 0)::BIGINT, min(dte), max(dte)
+    'search_dashboard', count(*), 27, coalesce(sum(search_sessions), 0)::BIGINT,
+    min(dte), max(dte)
 FROM search_dashboard
 HAVING EXISTS (FROM term_scores)

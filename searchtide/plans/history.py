@@ -5,16 +5,16 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.functions.dates import date_literal
-from searchtide.marts.dashboard import dashboard_rows, term_labels
+from searchtide.marts.dashboard import dashboard_rows
 from searchtide.marts.searches import search_base_rows
-from searchtide.plans.progress import NO_PROGRESS
+from searchtide.plans.progress import days_out_of_step, out_of_step
 from searchtide.plans.publish import (
-    BUCKET_TABLE,
     DASHBOARD_TABLE,
     ROLLED_ARCHIVE,
     dashboard_period,
     publish_buckets,
     publish_dashboard,
+    published_labels,
 )
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.table import Table
@@ -33,15 +33,13 @@ def backfill_dashboard(
         raise ValueError(f"The range ends on {last}, before it begins on {first}")
     with target.exclusive():
         sources, rules = dashboard_period(sources, target, rules)
-        buckets, dashboard = target.table(BUCKET_TABLE), target.table(DASHBOARD_TABLE)
+        dashboard = target.table(DASHBOARD_TABLE)
         if not dashboard.exists():
             raise FileNotFoundError(f"{target.folder.path} has no dashboard to backfill")
-        days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-        labels = term_labels(buckets.read(), sources["term_scores"], rules)
+        days = {first + timedelta(days=offset) for offset in range((last - first).days + 1)}
+        labels = published_labels(sources, target, rules)
         rows = dashboard_rows(search_base_rows(sources, rules, days), labels)
-        # A later merge relies on all days being labelled from one version of the buckets.
-        in_step = dashboard.properties.get("bucket_version") == buckets.version.number
-        dashboard.replace_days(rows, days, **({} if in_step else NO_PROGRESS))
+        dashboard.replace_days(rows, days, **out_of_step(days | days_out_of_step(dashboard)))
         return dashboard
 
 

@@ -17,16 +17,21 @@ from searchtide.marts.dashboard import dashboard_rows, relabel, relabelled_terms
 from searchtide.marts.searches import normalise_searches, search_base_rows
 from searchtide.marts.usage import USAGE_SOURCES, usage_rows, visit_rows
 from searchtide.marts.volume import add_sessions
-from searchtide.operators.combine import aggregate, union_all
+from searchtide.operators.combine import aggregate
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
-from searchtide.plans.progress import after_last_load, loaded_so_far, progress
+from searchtide.plans.progress import (
+    after_last_load,
+    days_out_of_step,
+    loaded_so_far,
+    out_of_step,
+    progress,
+)
 from searchtide.plans.publish import (
     BUCKET_TABLE,
     DASHBOARD_TABLE,
     USAGE_TABLE,
     dashboard_period,
-    publish_dashboard,
     publish_usage,
 )
 from searchtide.rules import DEFAULT_RULES, Rules
@@ -36,6 +41,8 @@ from searchtide.sources.tables import Sources
 
 # Every pair of term and search id that the bucket table has counted, with its first load time.
 COUNTED_SESSIONS = TableSpec("counted_sessions", day_column="load_date")
+# The labels that a merge gave each term, against which the next merge finds the changed ones.
+DASHBOARD_LABELS = TableSpec("dashboard_labels")
 
 _DASHBOARD_SOURCES = ("search_facts", "term_scores")
 
@@ -97,32 +104,19 @@ def merge_dashboard(
         table = target.table(DASHBOARD_TABLE)
         since = loaded_so_far(table, rules)
         before = loaded_before or after_last_load(sources, _DASHBOARD_SOURCES, since)
+        if since is not None and since >= before:
+            return table
         known = sources.loaded(_DASHBOARD_SOURCES, before=before)
         buckets = _advance_buckets(sources, target, rules, before)
-        properties = {**progress(before, rules), "bucket_version": buckets.version.number}
+        labels = target.table(DASHBOARD_LABELS)
+        labels.replace(term_labels(buckets.read(), known["term_scores"], rules))
+        properties = {**progress(before, rules), "labels_version": labels.version.number}
         if since is None:
-            return publish_dashboard(known, target, rules, **properties)
-        if since < before:
-            labels = term_labels(buckets.read(), known["term_scores"], rules)
-            earlier_labels = term_labels(
-                buckets.read(table.properties["bucket_version"]),
-                sources.loaded(["term_scores"], before=since)["term_scores"],
-                rules,
-            )
-            changed = checkpoint(relabelled_terms(earlier_labels, labels))
-
-            batch = known.loaded(["search_facts"], since=since)["search_facts"]
-            recount = table.days_of(normalise_searches(batch, rules))
-            searches = search_base_rows(known, rules, days=recount)
-            stale = lookup(table.read_computed(), changed, ["search_term"], "left_semi")
-            restamp = table.days_of(stale) - recount
-            rows = union_all(
-                [
-                    dashboard_rows(searches, labels),
-                    relabel(table.read_computed(restamp), labels, changed),
-                ]
-            )
-            table.replace_days(rows, recount | restamp, **properties)
+            rows = dashboard_rows(search_base_rows(known, rules), labels.read())
+            table.replace(rows, known["dashboard_archive"], **properties)
+        else:
+            rows, days = _restate_dashboard(table, labels, known, rules, since)
+            table.replace_days(rows, days, **properties, **out_of_step([]))
         return table
 
 
@@ -173,10 +167,26 @@ def dashboard_incremental_merge(
 
 
 def _from_first_of(days: Collection[date], rules: Rules) -> Rules:
-    """Rules whose cutoff lets the scans skip everything before the days to restate."""
+    """Rules whose cutoff drops everything before the days to restate right at the scans."""
     return replace(rules, cutoff=min(days, default=rules.cutoff))
 
 
+def _restate_dashboard(
+    table: Table, labels: Table, sources: Sources, rules: Rules, since: datetime
+) -> tuple[DataFrame, set[date]]:
+    """The new rows of all days that the loads from `since` on affect, and those days."""
+    batch = sources.loaded(["search_facts"], since=since)["search_facts"]
+    recounted_days = table.days_of(normalise_searches(batch, rules)) | days_out_of_step(table)
+    recounted = dashboard_rows(search_base_rows(sources, rules, recounted_days), labels.read())
+
+    earlier_labels = labels.read(table.properties["labels_version"])
+    terms = checkpoint(relabelled_terms(earlier_labels, labels.read()))
+    stale = lookup(table.read_computed(), terms, ["search_term"], "left_semi")
+    relabelled_days = table.days_of(stale) - recounted_days
+    relabelled = relabel(table.read_computed(relabelled_days), labels.read(), terms)
+    return recounted.unionByName(relabelled), recounted_days | relabelled_days
+
+
 def _advance_buckets(sources: Sources, target: Target, rules: Rules, before: datetime) -> Table:
     """Each of the two tables moves on from its own progress, so a stop between them is safe."""
     table = target.table(BUCKET_TABLE)

@@ -1,7 +1,7 @@
 """How far loading has got, as recorded with a published table."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime, timedelta
 
 from searchtide.functions.dates import EPOCH
 from searchtide.operators.combine import union_all
@@ -9,9 +9,6 @@ from searchtide.rules import Rules
 from searchtide.sinks.table import Table
 from searchtide.sources.tables import Sources
 
-# Table properties that make the next merge start from scratch.
-NO_PROGRESS = {"loaded_before": None, "under_rules": None}
-
 
 def progress(loaded_before: datetime, rules: Rules) -> dict[str, str]:
     """Table properties saying that all rows loaded before a moment are in, under these rules."""
@@ -26,6 +23,16 @@ def loaded_so_far(table: Table, rules: Rules) -> datetime | None:
     return datetime.fromisoformat(properties["loaded_before"])
 
 
+def out_of_step(days: Iterable[date]) -> dict[str, list[str]]:
+    """Table properties naming the days that were rewritten since the last merge."""
+    return {"out_of_step": sorted(day.isoformat() for day in days)}
+
+
+def days_out_of_step(table: Table) -> set[date]:
+    """The days that a merge must count again because it cannot tell what they were built from."""
+    return {date.fromisoformat(day) for day in table.properties.get("out_of_step", [])}
+
+
 def after_last_load(sources: Sources, names: Sequence[str], since: datetime | None) -> datetime:
     """The first moment after all that the named tables hold, looking only at loads from `since`."""
     new = sources.loaded(names, since=since)

@@ -10,6 +10,7 @@ from searchtide.marts.dashboard import dashboard_rows, term_labels
 from searchtide.marts.searches import normalise_searches, search_base_rows
 from searchtide.marts.usage import usage_rows
 from searchtide.marts.volume import bucket_terms
+from searchtide.operators.lineage import checkpoint
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.table import Table
 from searchtide.sinks.target import TableSpec, Target
@@ -30,6 +31,11 @@ def dashboard_period(sources: Sources, target: Target, rules: Rules) -> tuple[So
     return sources.replacing(dashboard_archive=archive.read()), replace(rules, cutoff=cutoff)
 
 
+def published_labels(sources: Sources, target: Target, rules: Rules) -> DataFrame:
+    """The dashboard's labels for each term, with the buckets that are published in the target."""
+    return checkpoint(term_labels(BUCKET_TABLE.read(target), sources["term_scores"], rules))
+
+
 def publish_buckets(
     sources: Sources,
     target: Target,
@@ -67,7 +73,7 @@ def publish_dashboard(
 ) -> Table:
     """Replace the dashboard, with buckets as published in the target and the archive appended."""
     sources, rules = dashboard_period(sources, target, rules)
-    labels = term_labels(target.table(BUCKET_TABLE).read(), sources["term_scores"], rules)
+    labels = published_labels(sources, target, rules)
     rows = dashboard_rows(search_base_rows(sources, rules), labels, approximate)
     table = target.table(DASHBOARD_TABLE)
     table.replace(rows, sources["dashboard_archive"], **properties)
@@ -77,7 +83,10 @@ def publish_dashboard(
 def search_volume_bucket(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish every term with its sessions and its bucket: head, torso, tail or long tail."""
+    """Publish how popular each term is: its sessions, and its bucket from head to long tail.
+
+    One row per term, the null and the empty one included. Tied terms share a bucket.
+    """
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     return publish_buckets(sources, target).read()
 
@@ -85,7 +94,7 @@ def search_volume_bucket(
 def search_volume_bucket_approx(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish the bucket table from estimated session counts."""
+    """Publish the buckets with sessions counted by sketches, so that no search id is shuffled."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     return publish_buckets(sources, target, approximate=True).read()
 
@@ -93,7 +102,10 @@ def search_volume_bucket_approx(
 def search_usage_daily(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish daily visits, search reach, funnel and orders by platform and place."""
+    """Publish how much each day's visitors searched, clicked and ordered.
+
+    One row per day, platform and place of the visits, followed by the whole usage archive.
+    """
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     return publish_usage(sources, target).read()
 
@@ -101,7 +113,7 @@ def search_usage_daily(
 def search_usage_daily_approx(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish the usage table with estimated visits and sessions, and exact orders."""
+    """Publish daily usage with visits and sessions counted by sketches; orders stay exact."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     return publish_usage(sources, target, approximate=True).read()
 
@@ -109,7 +121,11 @@ def search_usage_daily_approx(
 def search_dashboard(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish the buckets, then the funnel by day, place, type, term, bucket and intent."""
+    """Publish the buckets and then the finest-grained funnel, the table behind the dashboard.
+
+    One row per day, platform, place, search type, origin, term, kind of user and set of intent
+    flags, followed by the whole dashboard archive.
+    """
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     publish_buckets(sources, target)
     return publish_dashboard(sources, target).read()
@@ -118,7 +134,7 @@ def search_dashboard(
 def search_dashboard_approx(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish exact buckets, then the dashboard with estimated session counts."""
+    """Publish exact buckets and then the dashboard with sessions counted by sketches."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     publish_buckets(sources, target)
     return publish_dashboard(sources, target, approximate=True).read()

@@ -4,14 +4,13 @@ import logging
 import time
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.operators.combine import union_all
+from searchtide.operators.concurrency import map_concurrently
 from searchtide.plans.publish import (
     BUCKET_TABLE,
     DASHBOARD_TABLE,
@@ -75,11 +74,8 @@ class Refresh:
                 chains.append([BUCKET_TABLE, DASHBOARD_TABLE])
             else:
                 log.warning("%s has no rows: buckets and dashboard are left as is", GATE_TABLE)
-            in_session = inheritable_thread_target(self.sources.spark)
-            with ThreadPoolExecutor(len(chains) if self.concurrent else 1) as pool:
-                outcomes = [pool.submit(in_session(self._build_all), chain) for chain in chains]
-            for outcome in outcomes:
-                outcome.result()
+            threads = len(chains) if self.concurrent else 1
+            map_concurrently(self.sources.spark, self._build_all, chains, threads)
         return ready
 
     def report(self) -> DataFrame:
@@ -133,7 +129,10 @@ class Refresh:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Rebuild and publish the bucket, usage and dashboard tables, and describe each."""
+    """Run the whole daily refresh and report on what it published.
+
+    One row per table with its size, its sum of sessions and its range of days.
+    """
     refresh = Refresh(Sources.from_folder(spark, data_dir), Target.at(spark, target_dir))
     refresh.run()
     return refresh.report().drop("status", "attempts")

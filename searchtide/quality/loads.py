@@ -67,7 +67,10 @@ def measure_lateness(
 
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check both archives per day for repeats and for overlap with the live period."""
+    """Whether appending the archives would count anything twice.
+
+    One row per archive and day: repeated rows, repeated keys, and overlap with live days.
+    """
     sources = Sources.from_folder(spark, data_dir)
     return union_all(
         audit_archive(sources[name], key).selectExpr(f"'{name}' AS table_name", "*")
@@ -76,7 +79,10 @@ def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows miss their day's refresh, and so how far back a merge must reach."""
+    """How late events are loaded, and so how many past days a merge has to restate.
+
+    One row per event table and day.
+    """
     sources = Sources.from_folder(spark, data_dir)
     return union_all(
         measure_lateness(sources[name], event_time).selectExpr(f"'{name}' AS table_name", "*")

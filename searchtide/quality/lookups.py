@@ -90,15 +90,24 @@ def find_unscored_terms(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each lookup of the refresh leaves unmatched or multiplies."""
+    """How well the district, delivery, store and score tables fit the events.
+
+    One row per lookup: rows without a key, without a match and with several.
+    """
     return measure_lookups(Sources.from_folder(spark, data_dir))
 
 
 def term_score_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Searched terms whose scores disagree, with the sessions that are counted again for it."""
+    """The terms that appear several times in the dashboard because their scores conflict.
+
+    One row per term, with the `extra_sessions` that this adds to sums over the dashboard.
+    """
     return find_score_conflicts(Sources.from_folder(spark, data_dir))
 
 
 def unscored_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Searched terms that have no scores and so default to store intent, with their volume."""
+    """The backlog for the next scoring run: terms that are searched but were never scored.
+
+    One row per term, with its sessions, its bucket and its first and last day.
+    """
     return find_unscored_terms(Sources.from_folder(spark, data_dir))

@@ -90,14 +90,20 @@ def find_id_collisions(searches: DataFrame) -> DataFrame:
 
 
 def search_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw search: dropped by which filter, kept, or kept without an id."""
+    """Where the raw searches go that the reports do not show.
+
+    One row per day and outcome. The counts add up to all rows of the source.
+    """
     return count_filter_outcomes(Sources.from_folder(spark, data_dir)["search_facts"])
 
 
 def search_facts_validation(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the raw searches that would distort the funnel, and list them with reasons."""
+    """Publish implausible raw searches to a quarantine table, and list what is wrong with each.
+
+    One row per faulty source row. The reports themselves still count these rows.
+    """
     sources = Sources.from_folder(spark, data_dir)
     quarantine = Target.at(spark, target_dir).table(QUARANTINE)
     quarantine.replace(find_faulty_searches(sources["search_facts"], sources["districts"]))
@@ -105,5 +111,8 @@ def search_facts_validation(
 
 
 def search_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search ids that merge different searches because their parts have no separator."""
+    """The search ids under which different searches are counted as one session.
+
+    One row per such id, with how many triples and events it covers and on which days.
+    """
     return find_id_collisions(read_searches(spark, data_dir))

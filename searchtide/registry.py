@@ -3,7 +3,7 @@
 from searchtide.marts import attribution, intent, searches
 from searchtide.models import conversion, forecast, intent_scores, related_terms
 from searchtide.plans import current_rows, history, incremental, publish, refresh
-from searchtide.quality import loads, lookups, raw_searches, totals
+from searchtide.quality import estimates, loads, lookups, raw_searches, totals
 from searchtide.reports import funnels, orders, reach, sketches
 from searchtide.sources import readiness
 from searchtide.streaming import bursts, checkouts, marts, outages
@@ -28,6 +28,7 @@ _QUERIES = (
     publish.search_dashboard_approx,
     refresh.daily_refresh,
     readiness.source_readiness,
+    estimates.bucket_estimate_drift,
     loads.archive_audit,
     loads.source_lateness,
     lookups.join_coverage,
@@ -43,6 +44,7 @@ _QUERIES = (
     funnels.funnel_by_volume_bucket,
     funnels.funnel_by_intent,
     funnels.click_position_stats,
+    funnels.app_session_outcomes,
     orders.attributed_gmv_daily,
     orders.vertical_traffic_by_line,
     orders.term_gmv_last_search,
@@ -78,7 +80,7 @@ _QUERIES = (
     outages.stream_null_result_rate,
 )
 _STREAM_JOBS = (
-    marts.SEARCH_BASE_JOB,
+    marts.BASE_JOB,
     marts.BUCKET_JOB,
     marts.USAGE_JOB,
     checkouts.ORDERS_JOB,

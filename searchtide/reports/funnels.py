@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtide.functions.dates import month_start, week_start
-from searchtide.functions.funnel import BASIC_FUNNEL, CLICKED, FULL_FUNNEL, POSITION_SUMS
+from searchtide.functions.funnel import (
+    BASIC_FUNNEL,
+    CLICKED,
+    CONVERTED,
+    FULL_FUNNEL,
+    NO_RESULTS,
+    POSITION_SUMS,
+)
 from searchtide.marts.intent import explode_intents, with_intents
 from searchtide.marts.searches import (
     count_sessions,
@@ -122,29 +129,75 @@ def summarise_click_positions(searches: DataFrame) -> DataFrame:
     )
 
 
+def classify_app_sessions(searches: DataFrame) -> DataFrame:
+    """Count each day's app sessions by the furthest that any of their searches got.
+
+    The funnel takes every reworded search as a miss of its own. Here a session that needed three
+    tries and then ordered is one success, with the tries as its effort.
+    """
+    keys, session = ["dte", "platform"], ["device_id", "session_id"]
+    stage = f"max(if({CONVERTED}, 3, if({CLICKED}, 2, if({NO_RESULTS}, 0, 1))))"
+    terms = aggregate(
+        searches.dropna(subset=session), [*keys, *session, "search_term"], {"stage": stage}
+    )
+    sessions = aggregate(
+        terms,
+        [*keys, *session],
+        {
+            "outcome": "array('nothing_found', 'abandoned', 'clicked', 'converted')[max(stage)]",
+            "terms": "count(search_term)",
+        },
+    )
+    outcomes = aggregate(
+        sessions, [*keys, "outcome"], {"app_sessions": "count(*)", "mean_terms": "avg(terms)"}
+    )
+    day_total = f"sum(app_sessions) OVER (PARTITION BY {', '.join(keys)})"
+    return outcomes.selectExpr("*", f"app_sessions / {day_total} AS session_share")
+
+
 def funnel_by_search_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily search funnel per platform and search type."""
+    """How each type of search performs: sessions, clicks, conversions and empty results.
+
+    One row per day, platform and search type.
+    """
     keys = ["dte", "platform", "search_type"]
     return count_sessions(read_searches(spark, data_dir), keys, FULL_FUNNEL, POSITION_SUMS)
 
 
 def funnel_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly search funnel at every level from district to world, with exact subtotals."""
+    """How search performs by place, from single districts up to the whole world.
+
+    One row per month and place at each `geo_level`. A session counts once at every level.
+    """
     return roll_up_places(search_base_rows(Sources.from_folder(spark, data_dir)))
 
 
 def funnel_by_volume_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly clicks, conversions and empty results of head, torso, tail and long-tail terms."""
+    """Whether popular terms perform better than rare ones.
+
+    One row per week and bucket; searches without a term have a null bucket.
+    """
     searches = read_searches(spark, data_dir)
     return compare_buckets(searches, bucket_terms(searches))
 
 
 def funnel_by_intent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly demand and funnel for each search intent."""
+    """How much people search for items, stores and each vertical, and how well that converts.
+
+    One row per week and intent.
+    """
     sources = Sources.from_folder(spark, data_dir)
     return compare_intents(normalise_searches(sources["search_facts"]), sources["term_scores"])
 
 
 def click_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far down the results people click, per month, platform and search type."""
+    """How far down the results people have to look before they click.
+
+    One row per month, platform and search type.
+    """
     return summarise_click_positions(read_searches(spark, data_dir))
+
+
+def app_session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How app sessions with a search end, per day and platform, and how many terms they took."""
+    return classify_app_sessions(read_searches(spark, data_dir))

@@ -100,18 +100,27 @@ def credit_last_search(
 
 
 def attributed_gmv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily orders and order value per search feature."""
+    """What each search feature earns.
+
+    One row per local day and feature. An order credited to two features counts for both.
+    """
     sources = Sources.from_folder(spark, data_dir)
     return value_by_feature(checkouts_with_stores(sources), sources["deliveries"])
 
 
 def vertical_traffic_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search-driven checkouts at stores other than restaurants, by business line and week."""
+    """How much business search brings to grocery, retail and the other lines.
+
+    One row per week and business line.
+    """
     return traffic_by_line(Sources.from_folder(spark, data_dir))
 
 
 def term_gmv_last_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and value per term, each order credited to its device's last search before it."""
+    """What each term earns when the last search before an order gets all the credit.
+
+    One row per term, and one with a null term for orders without a search in the last day.
+    """
     sources = Sources.from_folder(spark, data_dir)
     return credit_last_search(
         normalise_searches(sources["search_facts"]),

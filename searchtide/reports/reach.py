@@ -66,23 +66,36 @@ def trailing_reach(searches: DataFrame, windows: Sequence[int] = (1, 7, 28)) ->
 
 
 def usage_history_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usage table with no day counted twice where the archive overlaps the live period."""
+    """The usage table with no day counted twice where the archive overlaps the live period.
+
+    The rows of `search_usage_daily` but for archived ones from the cutoff on, plus `row_source`.
+    """
     sources = Sources.from_folder(spark, data_dir)
     return append_earlier_history(usage_rows(sources), sources["usage_archive"])
 
 
 def usage_by_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily usage with searches dated in local time, so that evening searches meet their visit."""
+    """Daily usage with all three sources on the local calendar.
+
+    The published table dates searches in UTC, which parts an evening search from its visit. This
+    one has the same computed rows without that gap, and no archive.
+    """
     rules = replace(DEFAULT_RULES, search_zone=DEFAULT_RULES.local_zone)
     return usage_rows(Sources.from_folder(spark, data_dir), rules)
 
 
 def usage_rate_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly search and order rates by platform, across archived and live usage."""
+    """What share of visitors search, and order through search, week after week.
+
+    One row per week and platform, over the live and the archived rows of the usage table.
+    """
     sources = Sources.from_folder(spark, data_dir)
     return weekly_usage_rates(usage_rows(sources).unionByName(sources["usage_archive"]))
 
 
 def rolling_search_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices that searched on each day and in the trailing 7 and 28 days."""
+    """Daily, weekly and four-weekly active searchers.
+
+    One row per calendar day, with exact counts of devices.
+    """
     return trailing_reach(read_searches(spark, data_dir))

@@ -121,7 +121,10 @@ def estimate_audience_overlap(
 def session_sketch_rollup(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish daily sketches, and estimate monthly sessions and devices per region from them."""
+    """Publish daily sketches, and estimate monthly sessions and devices from them alone.
+
+    One row per month and region.
+    """
     table = Target.at(spark, target_dir).table(DAILY_SKETCHES)
     table.replace(sketch_days(read_searches(spark, data_dir)))
     monthly = table.read().selectExpr("*", f"{month_start('dte')} AS month_start")
@@ -129,18 +132,27 @@ def session_sketch_rollup(
 
 
 def heavy_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that dominate search traffic, found in memory that does not grow with the tail."""
+    """The terms with at least half a percent of all searches, without counting every term.
+
+    One row per term with its estimated searches and the exact total.
+    """
     return find_heavy_terms(read_searches(spark, data_dir))
 
 
 def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper percentiles of search-driven order value."""
+    """How large the orders are that search leads to, as estimated percentiles.
+
+    One row per feature and kind of store, restaurant or vertical.
+    """
     sources = Sources.from_folder(spark, data_dir)
     return estimate_order_value_quantiles(checkouts_with_stores(sources), sources["deliveries"])
 
 
 def intent_audience_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of devices that search in both of two verticals."""
+    """How far the verticals share their searchers, as estimated numbers of devices.
+
+    One row for each of the fifteen pairs of verticals.
+    """
     sources = Sources.from_folder(spark, data_dir)
     searches = normalise_searches(sources["search_facts"])
     return estimate_audience_overlap(searches, sources["term_scores"])

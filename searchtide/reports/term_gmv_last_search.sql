@@ -3,7 +3,8 @@ WITH placed AS (
     SELECT order_uuid, conversion_event_time, device_id
     FROM attribution_base
     WHERE order_uuid IS NOT NULL AND device_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_uuid ORDER BY conversion_event_time, device_id) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY order_uuid ORDER BY conversion_event_time, device_id) = 1
 ),
 credited AS (
     SELECT order_uuid, search_term

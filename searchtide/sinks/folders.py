@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import cache, cached_property
 
@@ -32,9 +33,11 @@ class Folder:
         """When each visible entry was last written, in seconds on the file system's clock."""
         return {name: entry.getModificationTime() / 1000 for name, entry in self._entries().items()}
 
-    def size(self) -> int:
-        """The bytes in the visible files that lie directly in the folder."""
-        return sum(entry.getLen() for entry in self._entries().values() if entry.isFile())
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Make some files look as if they had just been written in this order."""
+        now = time.time_ns() // 1_000_000
+        for position, name in enumerate(names):
+            self._file_system.setTimes(self._path(name), now - 1000 * (len(names) - position), -1)
 
     def has(self, name: str) -> bool:
         """Whether an entry of that name exists."""

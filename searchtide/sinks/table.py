@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 
 from searchtide.functions.dates import among_days
 from searchtide.operators.combine import union_all
+from searchtide.operators.concurrency import map_concurrently
 from searchtide.sinks.folders import Folder
 
 # Beyond this many builds for single days, some are merged so that reading stays quick.
@@ -140,23 +141,21 @@ class Table:
 
     def replace(self, rows: DataFrame, archive: DataFrame | None = None, **properties: Any) -> None:
         """Make `rows` the table, followed by `archive` with the columns that it lacks as null."""
-        builds = [Build(self._write(rows))]
-        if archive is not None:
+        if archive is None:
+            builds = [Build(self._write(rows))]
+        else:
             widened = rows.limit(0).unionByName(archive, allowMissingColumns=True)
-            builds.append(Build(self._write(widened), is_archive=True))
-        self._commit(rows, builds, properties)
+            computed, archived = map_concurrently(self._spark, self._write, [rows, widened])
+            builds = [Build(computed), Build(archived, is_archive=True)]
+        self._commit(self.version, rows, builds, properties)
 
     def replace_days(self, rows: DataFrame, days: Collection[date], **properties: Any) -> None:
         """Make `rows` the computed rows of `days`. Files of other days are not touched."""
-        earlier = [
-            replace(build, superseded=build.superseded | build.serves(days))
-            for build in self.version.builds
-        ]
-        self._add(rows, days, earlier, properties)
+        self._add(rows, days, days, properties)
 
     def append(self, rows: DataFrame, days: Collection[date], **properties: Any) -> None:
         """Add `rows`, which fall on `days`."""
-        self._add(rows, days, list(self.version.builds), properties)
+        self._add(rows, days, (), properties)
 
     def expose(self, view: str) -> None:
         """Point a catalog view at the table as it is now, for SQL clients and BI tools."""
@@ -178,11 +177,16 @@ class Table:
         return [(self._builds / name).path for name in self._builds.names() if name not in used]
 
     def _add(
-        self, rows: DataFrame, days: Collection[date], builds: list[Build], properties: dict
+        self, rows: DataFrame, days: Collection[date], replaced: Collection[date], properties: dict
     ) -> None:
+        version = self.version
+        builds = [
+            replace(build, superseded=build.superseded | build.serves(replaced))
+            for build in version.builds
+        ]
         if days:
             builds.append(Build(self._write(rows), frozenset(days)))
-        self._commit(rows, _in_use(builds), {**self.properties, **properties})
+        self._commit(version, rows, _in_use(builds), version.properties | properties)
         self._compact()
 
     def _compact(self) -> None:
@@ -196,7 +200,7 @@ class Table:
         days = frozenset().union(*(build.days - build.superseded for build in small))
         merged = Build(self._write(rows), days, writes=sum(build.writes for build in small))
         others = [build for build in version.builds if build not in small]
-        self._commit(rows, [*others, merged], version.properties)
+        self._commit(version, rows, [*others, merged], version.properties)
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
@@ -209,8 +213,11 @@ class Table:
             rows.sortWithinPartitions(self.day_column).write.parquet(path)
         return name
 
-    def _commit(self, rows: DataFrame, builds: Iterable[Build], properties: dict) -> None:
-        number = self.version.number + 1
+    def _commit(
+        self, base: Version, rows: DataFrame, builds: Iterable[Build], properties: dict
+    ) -> None:
+        """Fails rather than lose an update if another writer has moved on from `base`."""
+        number = base.number + 1
         version = Version(number, dict(rows.dtypes), self.day_column, tuple(builds), properties)
         self._versions.publish_text(_record_name(number), version.to_json())
         self._known = version

@@ -41,5 +41,8 @@ def check_sources(sources: Sources, tables: Sequence[str] = SOURCE_TABLES) -> Da
 def source_readiness(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = SOURCE_TABLES
 ) -> DataFrame:
-    """Return code 0 for each source table that has data, -1 for an empty or missing one."""
+    """Which source tables can be built from yet.
+
+    One row per table: return code 0 if it has data, -1 if it is empty or missing.
+    """
     return check_sources(Sources.from_folder(spark, data_dir), tables)

@@ -50,17 +50,17 @@ class Sources:
         return Sources(self.spark, lambda name: tables[name] if name in tables else self[name])
 
     def streaming(
-        self, names: Iterable[str], folder: str, batch_bytes: int | None = None
+        self, names: Iterable[str], folder: str, batch_files: int | None = None
     ) -> Sources:
         """The same sources with the named tables as streams of the files that land in `folder`.
 
-        `batch_bytes` limits how much of each stream one micro-batch takes.
+        `batch_files` limits how many files of each stream one micro-batch takes.
         """
 
         def read(name: str) -> DataFrame:
             reader = self.spark.readStream.schema(SCHEMAS[name])
-            if batch_bytes:
-                reader = reader.option("maxBytesPerTrigger", batch_bytes)
+            if batch_files:
+                reader = reader.option("maxFilesPerTrigger", batch_files)
             return reader.parquet(f"{folder}/{name}.parquet")
 
         return self.replacing(**{name: read(name) for name in names})

@@ -99,12 +99,12 @@ def _restate(
     resumed = union_all([arrived, reopened.selectExpr("device_id", "burst_start AS since")])
     resumed = checkpoint(aggregate(resumed, device, {"since": "min(since)"}))
     first_day = resumed.selectExpr("CAST(min(since) AS date)").first()[0]
-    reread = history.where(f"dte >= {date_literal(first_day)}")
-    found = find_bursts(lookup(reread, resumed, device, "inner", small=small).where("moment >= since"))
+    history = history.where(f"dte >= {date_literal(first_day)}")
+    reread = lookup(history, resumed, device, "inner", small=small).where("moment >= since")
 
     days = batch_days | bursts.days_of(reopened)
     standing = marked.where(f"{among_days('end_date', days)} AND {is_reopened} IS NOT TRUE")
-    return found.unionByName(standing.drop("since")), days
+    return find_bursts(reread).unionByName(standing.drop("since")), days
 
 
 BURSTS_JOB = StreamJob("search_bursts", ("search_facts",), _update_bursts, LIVE_BURSTS.read)
@@ -112,4 +112,4 @@ BURSTS_JOB = StreamJob("search_bursts", ("search_facts",), _update_bursts, LIVE_
 
 def stream_search_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the searches as a stream into bursts: runs without a pause of over 30 minutes."""
-    return replay(BURSTS_JOB, Sources.from_folder(spark, data_dir)).drop("end_date")
+    return replay(BURSTS_JOB, spark, data_dir).drop("end_date")

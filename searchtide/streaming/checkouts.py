@@ -124,9 +124,9 @@ MATCHES_JOB = StreamJob(
 
 def stream_attributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the conversion events as a stream into one row per search-driven order."""
-    return replay(ORDERS_JOB, Sources.from_folder(spark, data_dir))
+    return replay(ORDERS_JOB, spark, data_dir)
 
 
 def stream_search_to_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay searches and checkouts as streams, matching those of one session within an hour."""
-    return replay(MATCHES_JOB, Sources.from_folder(spark, data_dir)).drop("dte")
+    return replay(MATCHES_JOB, spark, data_dir).drop("dte")

@@ -65,21 +65,21 @@ def _update_usage(sources: Sources, target: Target, rules: Rules) -> DataStreamW
     return once_per_batch(arrivals, table, apply)
 
 
-SEARCH_BASE_JOB = StreamJob("search_base", ("search_facts",), _append_search_base, _read_search_base)
+BASE_JOB = StreamJob("search_base", ("search_facts",), _append_search_base, _read_search_base)
 BUCKET_JOB = StreamJob("volume_bucket", ("search_facts",), _update_buckets, LIVE_BUCKETS.read)
 USAGE_JOB = StreamJob("usage_daily", USAGE_SOURCES, _update_usage, LIVE_USAGE.read)
 
 
 def stream_search_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the searches as a stream, appending each to the search base exactly once."""
-    return replay(SEARCH_BASE_JOB, Sources.from_folder(spark, data_dir), restart=True)
+    return replay(BASE_JOB, spark, data_dir, restart=True)
 
 
 def stream_volume_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the searches as a stream, publishing term volumes and buckets after each batch."""
-    return replay(BUCKET_JOB, Sources.from_folder(spark, data_dir), restart=True)
+    return replay(BUCKET_JOB, spark, data_dir, restart=True)
 
 
 def stream_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay visits, searches and conversions as three streams into the daily usage table."""
-    return replay(USAGE_JOB, Sources.from_folder(spark, data_dir), restart=True)
+    return replay(USAGE_JOB, spark, data_dir, restart=True)

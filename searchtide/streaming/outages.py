@@ -54,4 +54,4 @@ NULL_RATE_JOB = StreamJob(
 
 def stream_null_result_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the searches as a stream into empty-result rates per platform and sliding window."""
-    return replay(NULL_RATE_JOB, Sources.from_folder(spark, data_dir)).drop("dte")
+    return replay(NULL_RATE_JOB, spark, data_dir).drop("dte")

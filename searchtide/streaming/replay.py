@@ -1,13 +1,9 @@
 """Run history through a streaming job, to try the job out or to check it against a batch job."""
 
-from collections.abc import Sequence
-from datetime import datetime
-from itertools import pairwise
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from searchtide.functions.dates import EPOCH
-from searchtide.operators.combine import union_all
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.folders import Folder
 from searchtide.sinks.target import Target
@@ -20,46 +16,38 @@ _NEVER_AGAIN = "100000 days"
 
 def replay(
     job: StreamJob,
-    sources: Sources,
+    spark: SparkSession,
+    data_dir: str,
     rules: Rules = DEFAULT_RULES,
     batches: int = 3,
     restart: bool = False,
 ) -> DataFrame:
-    """Stream static tables through a job in the order they were loaded, and return its output.
+    """Stream the tables of a source folder through a job in `batches`, and return its output.
 
-    The load history is cut into one period per batch, and each lands as files in a temporary
-    target. With `restart` the job is stopped after its first batch and resumed for the rest.
+    A stream takes whole files, so a table in too few of them is first copied into smaller ones.
+    With `restart` the job is stopped after its first batch and resumed for the rest.
     """
-    target = Target.at(sources.spark, None)
-    landing = target.folder / "_landing"
-    periods = list(pairwise([None, *_cuts(sources, job.streamed, batches), None]))
-    streams = sources
+    sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, None)
+    copies = target.folder / "_copies"
     for name in job.streamed:
-        deliveries = [sources.loaded([name], *period)[name] for period in periods]
-        largest = _land(deliveries, landing / f"{name}.parquet")
-        streams = streams.streaming([name], landing.path, batch_bytes=largest)
+        folder, files = data_dir, len(sources[name].inputFiles())
+        if files < batches * batches:
+            folder = copies.path
+            files = _split(sources[name], copies / f"{name}.parquet", batches * batches)
+        sources = sources.streaming([name], folder, batch_files=math.ceil(files / batches))
 
     if restart:
-        first_run = job.start(streams, target, rules, every=_NEVER_AGAIN)
+        first_run = job.start(sources, target, rules, every=_NEVER_AGAIN)
         while first_run.lastProgress is None and not first_run.awaitTermination(0.05):
             continue
         first_run.stop()
-    job.start(streams, target, rules).awaitTermination()
+    job.start(sources, target, rules).awaitTermination()
     return job.read(target)
 
 
-def _cuts(sources: Sources, names: Sequence[str], periods: int) -> list[datetime]:
-    """The moments that cut the time in which the tables were loaded into equal periods."""
-    loads = union_all(sources[name].select("loaded_at") for name in names)
-    first, last = loads.selectExpr("min(loaded_at)", "max(loaded_at)").first()
-    first, last = first or EPOCH, last or EPOCH
-    return [first + (last - first) * cut / periods for cut in range(1, periods)]
-
-
-def _land(deliveries: Sequence[DataFrame], folder: Folder) -> int:
-    """Append the deliveries to a new folder in turn, and return the bytes of the largest."""
-    sizes = [0]
-    for rows in deliveries:
-        rows.write.parquet(folder.path, mode="append")
-        sizes.append(folder.size())
-    return max(after - before for before, after in pairwise(sizes))
+def _split(rows: DataFrame, folder: Folder, files: int) -> int:
+    """Copy rows into about so many files, which a stream will take in order; return how many."""
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder.path)
+    names = [name for name in folder.names() if name.endswith(".parquet")]
+    folder.date_in_order(names)
+    return len(names)

@@ -50,10 +50,16 @@ def count_bucket_moves(searches: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 
 
 def volume_bucket_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each term's bucket in each region beside its overall one, to find local head terms."""
+    """Regional favourites: terms that rank differently in a region than overall.
+
+    One row per region and term, with both buckets.
+    """
     return compare_regional_buckets(read_searches(spark, data_dir))
 
 
 def volume_bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many terms move between head, torso, tail and long tail from month to month."""
+    """How stable the buckets are from one month to the next.
+
+    One row per month, earlier bucket and later bucket.
+    """
     return count_bucket_moves(read_searches(spark, data_dir))

@@ -64,15 +64,25 @@ def find_unmet_demand(searches: DataFrame) -> DataFrame:
 
 
 def top_terms_by_submarket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each submarket's ten most searched terms per month, with their conversions."""
+    """The monthly top ten of search terms in every submarket.
+
+    One row per month, submarket and rank.
+    """
     return rank_terms_by_submarket(read_searches(spark, data_dir))
 
 
 def trending_terms_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's twenty fastest-rising terms, with the new ones marked."""
+    """What is catching on: the twenty terms with the largest gain in sessions each week.
+
+    One row per week and rank; `is_new` marks a term never searched before.
+    """
     return rank_rising_terms(read_searches(spark, data_dir))
 
 
 def null_result_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unmet demand: the terms whose store searches return nothing, per submarket."""
+    """Gaps in supply: what people look for in a submarket without finding a store.
+
+    One row per submarket and term with an empty search; `found_elsewhere` tells a local gap from a
+    general one.
+    """
     return find_unmet_demand(read_searches(spark, data_dir))

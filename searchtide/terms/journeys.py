@@ -77,10 +77,16 @@ def estimate_eventual_conversion(steps: DataFrame, horizon: int = 10) -> DataFra
 
 
 def term_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which term people search next in a session, and how often that next search converts."""
+    """How people reword or change their search within a session, and whether it helps.
+
+    One row per pair of different terms that were searched in direct succession.
+    """
     return count_reformulations(session_steps(read_searches(spark, data_dir)))
 
 
 def term_eventual_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each term's chance of leading to a conversion within ten searches."""
+    """What a term is worth once the searches that follow it are counted in.
+
+    One row per term: its own conversion rate, and its rate within ten searches.
+    """
     return estimate_eventual_conversion(session_steps(read_searches(spark, data_dir)))

@@ -56,12 +56,18 @@ def group_spellings(volumes: DataFrame, min_length: int = 6, max_length: int = 6
 
 
 def misspelled_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tail and long-tail terms with the head or torso term that they most likely misspell."""
+    """Candidates for spelling correction: rare terms one edit away from a popular one.
+
+    One row per rare term that has such a neighbour.
+    """
     return match_misspellings(bucket_terms(read_searches(spark, data_dir)))
 
 
 def term_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every term with its group of near-identical terms, and that group's size and volume."""
+    """Terms grouped with their spelling variants, to count demand per group instead.
+
+    One row per term, with its group's leading term, size and sessions.
+    """
     return group_spellings(count_sessions(read_searches(spark, data_dir), ["search_term"]))
 
 

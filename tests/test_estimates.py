@@ -51,6 +51,16 @@ def test_approximate_buckets_follow_from_their_estimates(spark, folder):
         assert total == sum(row[1] for row in rows if row[1] >= sessions)
 
 
+def test_drift_accounts_for_every_term_of_both_bucket_tables(spark, folder):
+    estimated = QUERIES["search_volume_bucket_approx"](spark, folder).collect()
+    exact = {row["search_term"]: row for row in expected(folder, "search_volume_bucket")}
+    moves = [(exact[row.search_term]["volume_bucket"], row.volume_bucket) for row in estimated]
+    drift = QUERIES["bucket_estimate_drift"](spark, folder).collect()
+    assert {row[:2]: row.terms for row in drift} == Counter(moves)
+    assert sum(row.estimated_sessions for row in drift) == sum(row[1] for row in estimated)
+    assert all(row.max_relative_error < 0.1 for row in drift)
+
+
 def test_monthly_rollup_of_daily_sketches(spark, folder):
     seen = defaultdict(lambda: (set(), set()))
     for row in expected(folder, "search_base", columns="dte, region_name, search_id, device_id"):

@@ -96,7 +96,7 @@ def test_rules_come_from_toml():
         replace(rules, bucket_shares=shares[::-1])
 
 
-def test_scans_read_only_needed_columns_and_skip_by_the_cutoff(spark, sample_dir, capsys):
+def test_scans_get_the_cutoff_and_read_only_needed_columns(spark, sample_dir, capsys):
     count_sessions(read_searches(spark, sample_dir), ["search_term"]).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(search_event_start_ts,2023-11-01T00:00)" in plan

@@ -60,6 +60,16 @@ def test_dashboard_merge_restates_only_the_days_of_a_newly_scored_term(spark, tm
     assert merge_dashboard(sources, target).version.number == 2
 
 
+def test_merge_recounts_days_that_a_backfill_built_from_other_scores(spark, tmp_path, target):
+    folder = write_tables(tmp_path, search_facts=[search()])
+    sources = Sources.from_folder(spark, folder)
+    merge_dashboard(sources, target)
+    trial = spark.createDataFrame([("pizza", *[1.0] * 7, NOON)], sources["term_scores"].schema)
+    backfill_dashboard(sources.replacing(term_scores=trial), target, NOON.date(), NOON.date())
+    table = merge_dashboard(sources, target, loaded_before=MARCH)
+    assert_same_rows(table.read(), expected(folder, "search_dashboard"))
+
+
 def test_bucket_merge_shows_previous_values(spark, awkward_dir):
     first = expected(awkward_dir, "search_volume_bucket", search_facts="loaded_at < '2024-03-01'")
     previous = {row["search_term"]: row for row in first}
