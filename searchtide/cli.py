@@ -1,6 +1,7 @@
 """Build search analytics tables with Spark, keep them current, and run reports."""
 
 import argparse
+import inspect
 import logging
 import os
 import uuid
@@ -14,11 +15,11 @@ from searchtide.plans.refresh import Refresh
 from searchtide.registry import QUERIES, STREAM_JOBS
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.session import build_session
-from searchtide.sinks.target import Target
+from searchtide.sinks.target import Target, TargetBusyError
 from searchtide.sources.tables import Sources
 
 # The conventional exit code for "try again later", so that a scheduler can tell it from a failure.
-EXIT_NOT_READY = 75
+EXIT_TRY_LATER = 75
 
 _MERGES = {"usage": merge_usage, "buckets": merge_buckets, "dashboard": merge_dashboard}
 
@@ -28,7 +29,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("searchtide").setLevel(logging.INFO)
-    exit_code = args.command(args)
+    try:
+        exit_code = args.command(args)
+    except TargetBusyError as error:
+        logging.getLogger(__name__).error("%s", error)
+        return EXIT_TRY_LATER
     if getattr(args, "views", None):
         _target(args).expose(args.views)
     return exit_code or 0
@@ -47,7 +52,7 @@ def _refresh(args: argparse.Namespace) -> int:
     )
     ready = refresh.run()
     refresh.report().show(truncate=False)
-    return 0 if ready else EXIT_NOT_READY
+    return 0 if ready else EXIT_TRY_LATER
 
 
 def _merge(args: argparse.Namespace) -> None:
@@ -74,7 +79,11 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a query by name."""
-    rows = QUERIES[args.name](build_session(), args.sources)
+    query = QUERIES[args.name]
+    if args.target and "target_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} publishes no table; use --output to keep its result")
+    options = {"target_dir": args.target} if args.target else {}
+    rows = query(build_session(), args.sources, **options)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -83,8 +92,7 @@ def _query(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     """List the queries and what each is for."""
-    for name, query in QUERIES.items():
-        print(f"{name}: {_summary(query)}")
+    print("\n".join(f"{name}: {_summary(query)}" for name, query in QUERIES.items()))
 
 
 def _unused(args: argparse.Namespace) -> None:
@@ -165,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add("query", _query)
     option("name", choices=QUERIES, metavar="name")
     option("--sources", required=True, help="folder with one <table>.parquet per source table")
+    option("--target", type=_location, help="where a query that publishes tables puts them")
     option("--output", help="new folder for the result; without it, the first rows are shown")
 
     option = add("unused", _unused)

@@ -1,9 +1,8 @@
 """What a search term asks for, according to its scores."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
+from searchtide.functions.bits import BitSet
 from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate
 from searchtide.operators.lineage import checkpoint
@@ -32,7 +31,7 @@ _SHOWN_BY = {
     "store": "item_store_intention = 'store'",
     **{intent: f"{flag} = 1" for intent, flag in _FLAG_OF.items()},
 }
-INTENTS = tuple(_SHOWN_BY)
+INTENTS = BitSet(_SHOWN_BY)
 
 
 def scores_by_term(scores: DataFrame) -> DataFrame:
@@ -64,26 +63,13 @@ def flag_terms(terms: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES
 
 
 def with_intents(searches: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add `intents`, the bit set of all intents that any score row gives the search's term.
+    """Add `intents`, the set of all `INTENTS` that any score row gives the search's term.
 
-    Unlike a join to the flags this never repeats a search. Read the set with `has_intent` or
-    `explode_intents`.
+    Unlike a join to the flags this never repeats a search.
     """
-    bits = " | ".join(f"if({shown}, {_bit(intent)}, 0)" for intent, shown in _SHOWN_BY.items())
-    terms = aggregate(flag_scores(scores, rules), ["search_term"], {"intents": f"bit_or({bits})"})
-    return lookup(searches, checkpoint(terms), ["search_term"]).fillna({"intents": _bit("store")})
-
-
-def has_intent(intents: str, intent: str) -> str:
-    """Whether a bit set of intents holds the given one."""
-    return f"({intents} & {_bit(intent)}) != 0"
-
-
-def explode_intents(rows: DataFrame, intents: str, among: Sequence[str] = INTENTS) -> DataFrame:
-    """Repeat each row for every intent in its bit set, as `intent` and `intent_bit`."""
-    listed = ", ".join(f"struct('{intent}', {_bit(intent)})" for intent in among)
-    repeated = rows.selectExpr("*", f"inline(array({listed})) AS (intent, intent_bit)")
-    return repeated.where(f"({intents} & intent_bit) != 0")
+    shown = {"intents": f"bit_or({INTENTS.pack(_SHOWN_BY)})"}
+    terms = checkpoint(aggregate(flag_scores(scores, rules), ["search_term"], shown))
+    return lookup(searches, terms, ["search_term"]).fillna({"intents": INTENTS.bits["store"]})
 
 
 def term_intent_flags(
@@ -96,7 +82,3 @@ def term_intent_flags(
     sources = Sources.from_folder(spark, data_dir)
     terms = normalise_searches(sources["search_facts"], rules).select("search_term").distinct()
     return flag_terms(terms, sources["term_scores"], rules)
-
-
-def _bit(intent: str) -> int:
-    return 1 << INTENTS.index(intent)

@@ -11,6 +11,7 @@ rows of their own, to be counted once per group.
 
 from pyspark.sql import DataFrame
 
+from searchtide.functions.bits import BitSet
 from searchtide.functions.dates import date_literal
 from searchtide.functions.funnel import (
     CLICKED,
@@ -25,23 +26,27 @@ from searchtide.operators.distinct import DistinctSums, estimate, sketch
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sources.tables import Sources
 
-# Counts of devices, and of ids, with the flag of the activity rows that each one needs.
+# What a search or order shows its device to have done.
+_STEPS = BitSet(["searched", "clicked", "converted", "found_nothing", "ordered"])
+_SEARCHED, _ORDERED = _STEPS.holds("steps", "searched"), _STEPS.holds("steps", "ordered")
+
+# Counts of devices, and of ids, with the condition that each puts on their activity.
 _DEVICE_COUNTS = {
     "daily_visits": "true",
-    "visit_w_search_session": "searched",
-    "daily_search_order_devices": "ordered",
+    "visit_w_search_session": _SEARCHED,
+    "daily_search_order_devices": _ORDERED,
 }
 _SESSION_COUNTS = {
-    "search_sessions": "searched",
-    "search_clicked_sessions": "clicked",
-    "search_converted_sessions": "converted",
-    "search_null_sessions": "found_nothing",
+    "search_sessions": _SEARCHED,
+    "search_clicked_sessions": _STEPS.holds("steps", "clicked"),
+    "search_converted_sessions": _STEPS.holds("steps", "converted"),
+    "search_null_sessions": _STEPS.holds("steps", "found_nothing"),
 }
-_ID_COUNTS = {**_SESSION_COUNTS, "nv_search_traffic": "ordered"}
+_ID_COUNTS = {**_SESSION_COUNTS, "nv_search_traffic": _ORDERED}
 _POSITIONS = DistinctSums(POSITION_SUMS)
 
 _DEVICE_DAY = ["dte", "device_id"]
-_DEVICE_FLAGS = {"searched": "max(searched)", "ordered": "max(ordered)"}
+_MERGED_SETS = {"steps": "bit_or(steps)", **_POSITIONS.merged()}
 # Values that cannot be added up. All are null on a device's one summary row.
 _EXCEPTIONS = ["shared_id", *_POSITIONS.outliers]
 
@@ -74,7 +79,10 @@ def activity_rows(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One narrow row per search or search-driven order of a known device."""
     orders = checkouts_with_stores(sources, rules).where("device_id IS NOT NULL")
     order_activity = orders.selectExpr(
-        "event_date AS dte", "device_id", f"{STORE_VISIT_ID} AS id", "true AS ordered"
+        "event_date AS dte",
+        "device_id",
+        f"{STORE_VISIT_ID} AS id",
+        f"{_STEPS.bits['ordered']} AS steps",
     )
     searches = normalise_searches(sources["search_facts"], rules)
     return union_all([search_activity(searches), order_activity])
@@ -82,14 +90,16 @@ def activity_rows(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def search_activity(searches: DataFrame) -> DataFrame:
     """The activity rows of searches alone."""
+    steps = {
+        "searched": "true",
+        "clicked": CLICKED,
+        "converted": CONVERTED,
+        "found_nothing": STORE_SEARCH_WITHOUT_RESULTS,
+    }
     return searches.where("device_id IS NOT NULL").selectExpr(
         *_DEVICE_DAY,
         "search_id AS id",
-        "true AS searched",
-        "false AS ordered",
-        f"{CLICKED} AS clicked",
-        f"{CONVERTED} AS converted",
-        f"{STORE_SEARCH_WITHOUT_RESULTS} AS found_nothing",
+        f"{_STEPS.pack(steps)} AS steps",
         *(f"{position} AS {name}" for name, position in POSITION_SUMS.items()),
     )
 
@@ -122,27 +132,25 @@ def _exact_subtotals(visits: DataFrame, activity: DataFrame) -> DataFrame:
 def _estimated_subtotals(visits: DataFrame, activity: DataFrame) -> DataFrame:
     """Searches are summarised as sketches, whose union needs no care for shared ids."""
     sketches = {
-        f"{name}_sketch": f"if(max({flag}), {sketch('id', flag)}, NULL)"
-        for name, flag in _SESSION_COUNTS.items()
+        f"{name}_sketch": f"if(max({test}), {sketch('id', test)}, NULL)"
+        for name, test in _SESSION_COUNTS.items()
     }
     searches = aggregate(
-        activity.where("searched"),
-        [*_DEVICE_DAY, *_POSITIONS.outliers],
-        _DEVICE_FLAGS | sketches | _POSITIONS.merged(),
+        activity.where(_SEARCHED), [*_DEVICE_DAY, *_POSITIONS.outliers], sketches | _MERGED_SETS
     )
     estimates = {
         "daily_visits": estimate(sketch("device_id")),
-        "visit_w_search_session": estimate(sketch("device_id", "searched")),
+        "visit_w_search_session": estimate(sketch("device_id", _SEARCHED)),
         **{name: estimate(f"hll_union_agg({name}_sketch)") for name in _SESSION_COUNTS},
     }
-    orders = _summarise_devices(activity.where("ordered"))
+    orders = _summarise_devices(activity.where(_ORDERED))
     return _subtotals(visits, union_all([searches, orders]), estimates)
 
 
 def _subtotals(visits: DataFrame, summaries: DataFrame, estimates: dict[str, str]) -> DataFrame:
     """Per group, one row that adds up its devices' summaries and one per exceptional value."""
     measures = {
-        **{name: f"count(if({flag}, device_id, NULL))" for name, flag in _DEVICE_COUNTS.items()},
+        **{name: f"count(if({test}, device_id, NULL))" for name, test in _DEVICE_COUNTS.items()},
         **{name: f"coalesce(sum({name}), 0)" for name in _ID_COUNTS},
         **_POSITIONS.merged(),
     }
@@ -152,20 +160,14 @@ def _subtotals(visits: DataFrame, summaries: DataFrame, estimates: dict[str, str
 
 def _summarise_devices(activity: DataFrame) -> DataFrame:
     """Per device and day, one summary row and one row per shared id or outlying position."""
-    met = {name: f"max({flag})" for name, flag in _ID_COUNTS.items()}
-    ids = aggregate(
-        activity,
-        [*_DEVICE_DAY, "id", *_POSITIONS.outliers],
-        _DEVICE_FLAGS | met | _POSITIONS.merged(),
-    )
+    ids = aggregate(activity, [*_DEVICE_DAY, "id", *_POSITIONS.outliers], _MERGED_SETS)
     # An id contains its device, so few devices can share it. Rows without id spread by device.
     devices = "count(id) OVER (PARTITION BY dte, coalesce(id, device_id))"
     marked = ids.selectExpr("*", f"id IS NOT NULL AND {devices} > 1 AS is_shared")
+    # A shared id is counted on its own row, but still marks its device's summary row as active.
     routed = marked.selectExpr(
         "*", "explode(if(is_shared, array(NULL, id), array(NULL))) AS shared_id"
     )
-    counts_here = "is_shared = (shared_id IS NOT NULL)"
-    counts = {name: f"count(if({name} AND {counts_here}, id, NULL))" for name in _ID_COUNTS}
-    return aggregate(
-        routed, [*_DEVICE_DAY, *_EXCEPTIONS], _DEVICE_FLAGS | counts | _POSITIONS.merged()
-    )
+    here = "is_shared = (shared_id IS NOT NULL)"
+    counts = {name: f"count(if({test} AND {here}, id, NULL))" for name, test in _ID_COUNTS.items()}
+    return aggregate(routed, [*_DEVICE_DAY, *_EXCEPTIONS], counts | _MERGED_SETS)

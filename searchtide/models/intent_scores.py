@@ -49,12 +49,18 @@ def train_clues(terms: DataFrame) -> DataFrame:
 
 
 def predict_scores(terms: DataFrame, clues: DataFrame) -> DataFrame:
-    """Add the seven predicted scores to distinct terms."""
+    """Add the seven predicted scores to rows that have a `search_term`.
+
+    Clues are tied to their row by a number, since a long text would be copied to each of them.
+    """
+    numbered = checkpoint(terms.selectExpr("*", "monotonically_increasing_id() AS term_number"))
     predictions = {
         name: f"least(coalesce(sum({name} * {name}_weight) / sum({name}_weight), {default}D), 1)"
         for name, default in _UNINFORMED.items()
     }
-    return aggregate(lookup(_with_clues(terms), clues, ["clue"]), terms.columns, predictions)
+    votes = lookup(_with_clues(numbered).select("term_number", "clue"), clues, ["clue"])
+    scores = aggregate(votes, ["term_number"], predictions)
+    return numbered.join(scores, "term_number").drop("term_number")
 
 
 def score_new_terms(searches: DataFrame, scores: DataFrame, trained_before: datetime) -> DataFrame:

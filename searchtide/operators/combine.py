@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
@@ -31,4 +33,4 @@ def top_per_group(
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_TASKS_SETTING))

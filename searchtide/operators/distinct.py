@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtide.functions.bits import BitSet
 from searchtide.functions.text import sketch_input
 from searchtide.operators.combine import aggregate
 
@@ -77,18 +78,23 @@ def count_distinct(
         approximate: whether to estimate the counts.
     """
     sums = sums or {}
-    values = DistinctSums(sums)
-    flags = [f"({condition}) AS {name}" for name, condition in counts.items()]
-    terms = [f"{sql} AS {name}" for name, sql in sums.items()]
-    narrow = values.encode(rows.selectExpr(*keys, f"{id_column} AS _id", *flags, *terms), "_id")
+    values, conditions = DistinctSums(sums), BitSet(counts)
+    met = {name: conditions.holds("_met", name) for name in counts}
+    narrow = rows.selectExpr(
+        *keys,
+        f"{id_column} AS _id",
+        f"{conditions.pack(counts)} AS _met",
+        *(f"{value} AS {name}" for name, value in sums.items()),
+    )
     if approximate:
-        estimates = {name: estimate(sketch("_id", name)) for name in counts}
-        partial = aggregate(narrow, [*keys, *values.outliers], estimates | values.merged())
+        grain = [*keys, *values.outliers]
+        subtotals = {name: estimate(sketch("_id", met[name])) for name in counts}
         totals = {name: f"sum({name})" for name in counts}
     else:
-        met = {name: f"max({name})" for name in counts}
-        partial = aggregate(narrow, [*keys, "_id", *values.outliers], met | values.merged())
-        totals = {name: f"count(if({name}, _id, NULL))" for name in counts}
+        grain = [*keys, "_id", *values.outliers]
+        subtotals = {"_met": "bit_or(_met)"}
+        totals = {name: f"count(if({met[name]}, _id, NULL))" for name in counts}
+    partial = aggregate(values.encode(narrow, "_id"), grain, subtotals | values.merged())
     return aggregate(partial, keys, totals | values.totals())
 
 

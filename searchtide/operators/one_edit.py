@@ -5,6 +5,8 @@ position, made by removing the code point there or by removing nothing. Two diff
 edit apart exactly if they have a gap pattern in common, so neighbours meet by grouping.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from searchtide.operators.combine import aggregate
@@ -41,29 +43,28 @@ def least_neighbours(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     are cut into about sqrt(n) blocks, and a block is kept only if all around it equals all around
     a candidate's block. Patterns are then listed for the kept blocks alone.
     """
-    offered = checkpoint(_blocks(candidates.selectExpr("*", "length(text) AS size")))
-    sizes = "explode(sequence(greatest(length(text) - 1, 1), length(text) + 1)) AS size"
-    sought = lookup(
-        _blocks(texts.selectExpr("*", sizes)),
-        offered.select("context").distinct(),
-        ["context"],
-        "left_semi",
-    )
+    offered = checkpoint(_blocks(candidates, excesses=[0]))
+    contexts = offered.select("context").distinct()
+    sought = lookup(_blocks(texts, excesses=[-1, 0, 1]), contexts, ["context"], "left_semi")
     pattern = ["context", "gap", "rest"]
     least = aggregate(_patterns(offered), pattern, {"neighbour": "min(node)"})
     matches = _patterns(sought).join(least, pattern)
     return aggregate(matches, ["node"], {"neighbour": "min(neighbour)"})
 
 
-def _blocks(texts: DataFrame) -> DataFrame:
-    """Cut each text as a candidate of `size` code points is cut, counting from both ends.
+def _blocks(texts: DataFrame, excesses: Sequence[int]) -> DataFrame:
+    """Cut each text as a candidate would be cut that it exceeds by so many code points.
 
-    The block takes up any difference in length. `context` is a digest of all that is outside it.
+    The block takes up the difference in length. `context` is a digest of all that is outside it.
     """
-    cuts = texts.selectExpr("*", "CAST(ceil(sqrt(size)) AS int) AS width").selectExpr(
-        "*", "explode(sequence(0, size - 1, width)) AS start"
+    sizes = ", ".join(f"struct({excess}, length(text) - ({excess}))" for excess in excesses)
+    cuts = (
+        texts.selectExpr("*", f"inline(array({sizes})) AS (excess, size)")
+        .where("size > 0")
+        .selectExpr("*", "CAST(ceil(sqrt(size)) AS int) AS width")
+        .selectExpr("*", "explode(sequence(0, size - 1, width)) AS start")
     )
-    span = "least(width, size - start) + length(text) - size"
+    span = "least(width, size - start) + excess"
     outside = f"concat_ws(':', size, start, {_without('text', 'start', span)})"
     return cuts.selectExpr(
         "node",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from searchtide.operators.combine import aggregate, shuffle_tasks
+from searchtide.operators.combine import aggregate
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
 
@@ -39,7 +39,7 @@ def with_previous(
         f" OVER (PARTITION BY {key_list}, _slice ORDER BY {ordering} {_EARLIER_ROWS})"
     )
     handed_on = f"if(_handed._keys = struct({key_list}), _handed.{value}, NULL)"
-    task_per_slice = sliced.repartitionById(shuffle_tasks(rows), "_slice")
+    task_per_slice = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     windowed = task_per_slice.selectExpr("*", f"{in_slice} AS _in_slice")
     return lookup(windowed, checkpoint(handovers), ["_slice"], skew_of=sliced).selectExpr(
         *rows.columns, f"coalesce(_in_slice, {handed_on}) AS previous"

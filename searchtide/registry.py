@@ -4,7 +4,7 @@ from searchtide.marts import attribution, intent, searches
 from searchtide.models import conversion, forecast, intent_scores, related_terms
 from searchtide.plans import current_rows, history, incremental, publish, refresh
 from searchtide.quality import estimates, loads, lookups, raw_searches, totals
-from searchtide.reports import funnels, orders, reach, sketches
+from searchtide.reports import funnels, guarded, orders, reach, sketches
 from searchtide.sources import readiness
 from searchtide.streaming import bursts, checkouts, marts, outages
 from searchtide.terms import buckets, demand, journeys, narrowing, spelling
@@ -45,10 +45,11 @@ _QUERIES = (
     funnels.funnel_by_intent,
     funnels.click_position_stats,
     funnels.app_session_outcomes,
+    guarded.usage_history_guarded,
+    guarded.dashboard_history_guarded,
     orders.attributed_gmv_daily,
     orders.vertical_traffic_by_line,
     orders.term_gmv_last_search,
-    reach.usage_history_guarded,
     reach.usage_by_local_day,
     reach.usage_rate_weekly,
     reach.rolling_search_reach,

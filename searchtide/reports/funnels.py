@@ -16,7 +16,7 @@ from searchtide.functions.funnel import (
     NO_RESULTS,
     POSITION_SUMS,
 )
-from searchtide.marts.intent import explode_intents, with_intents
+from searchtide.marts.intent import INTENTS, with_intents
 from searchtide.marts.searches import (
     count_sessions,
     normalise_searches,
@@ -90,10 +90,12 @@ def compare_intents(
     steps = {name: f"bit_or(if({test}, intents, 0))" for name, test in BASIC_FUNNEL.items()}
     sessions = aggregate(weekly, ["week_start", "search_id"], steps)
     alike = aggregate(sessions, ["week_start", *steps], {"sessions": "count(search_id)"})
+    intents = ", ".join(f"struct('{intent}', {bit})" for intent, bit in INTENTS.bits.items())
+    unpacked = alike.selectExpr("*", f"inline(array({intents})) AS (intent, bit)")
     funnel = aggregate(
-        explode_intents(alike, "search_sessions"),
+        unpacked.where("(search_sessions & bit) != 0"),
         ["week_start", "intent"],
-        {name: f"sum(if(({name} & intent_bit) != 0, sessions, 0))" for name in steps},
+        {name: f"sum(if(({name} & bit) != 0, sessions, 0))" for name in steps},
     )
     return funnel.selectExpr(
         "*", "try_divide(search_converted_sessions, search_sessions) AS conversion_rate"

@@ -1,30 +1,20 @@
-"""How many visitors search: variants of the usage table, and trends over it."""
+"""How many visitors search: usage by local day, its weekly trend and rolling reach."""
 
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchtide.functions.dates import date_literal, week_start
+from searchtide.functions.dates import week_start
 from searchtide.marts.searches import read_searches
 from searchtide.marts.usage import usage_rows
 from searchtide.operators.calendar import date_range, fill_calendar
 from searchtide.operators.combine import aggregate
 from searchtide.operators.lineage import checkpoint
-from searchtide.rules import DEFAULT_RULES, Rules
+from searchtide.rules import DEFAULT_RULES
 from searchtide.sources.tables import Sources
 
 
-def append_earlier_history(
-    live: DataFrame, archive: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Live rows plus only those archived before the cutoff, marked by `row_source`."""
-    earlier = archive.where(f"dte < {date_literal(rules.cutoff)}")
-    return live.selectExpr("*", "'live' AS row_source").unionByName(
-        earlier.selectExpr("*", "'archive' AS row_source"), allowMissingColumns=True
-    )
-
-
 def weekly_usage_rates(usage: DataFrame) -> DataFrame:
     """The share of visits with a search and with a search order, per week and platform."""
     totals = aggregate(
@@ -65,15 +55,6 @@ def trailing_reach(searches: DataFrame, windows: Sequence[int] = (1, 7, 28)) ->
     return fill_calendar(covered, [], list(columns), *date_range(counted))
 
 
-def usage_history_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usage table with no day counted twice where the archive overlaps the live period.
-
-    The rows of `search_usage_daily` but for archived ones from the cutoff on, plus `row_source`.
-    """
-    sources = Sources.from_folder(spark, data_dir)
-    return append_earlier_history(usage_rows(sources), sources["usage_archive"])
-
-
 def usage_by_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily usage with all three sources on the local calendar.
 

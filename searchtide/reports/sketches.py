@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtide.functions.dates import month_start
 from searchtide.functions.text import sketch_input
 from searchtide.marts.attribution import checkouts_with_stores, delivery_values
-from searchtide.marts.intent import has_intent, with_intents
+from searchtide.marts.intent import INTENTS, with_intents
 from searchtide.marts.searches import normalise_searches, read_searches
 from searchtide.operators.combine import aggregate
 from searchtide.operators.distinct import estimate, sketch
@@ -100,7 +100,7 @@ def estimate_audience_overlap(
     devices = with_intents(searches, scores, rules).selectExpr(
         "intents", f"{sketch_input('device_id')} AS device", _SHARD
     )
-    members = {name: f"if({has_intent('intents', name)}, device, NULL)" for name in VERTICALS}
+    members = {name: f"if({INTENTS.holds('intents', name)}, device, NULL)" for name in VERTICALS}
     shards = aggregate(
         devices,
         ["shard"],

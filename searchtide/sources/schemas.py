@@ -52,3 +52,4 @@ SCHEMAS = {
 }
 
 SOURCE_TABLES = tuple(SCHEMAS)
+COLUMNS = {name: [field.split()[0] for field in ddl.split(",")] for name, ddl in SCHEMAS.items()}

@@ -6,11 +6,15 @@ from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from searchtide.functions.dates import in_time_range
-from searchtide.sources.schemas import SCHEMAS
+from searchtide.sources.schemas import COLUMNS, SCHEMAS
+
+# By default a stream ignores a new file that is dated over a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 
 
 class Sources:
@@ -26,19 +30,15 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Read each table from the Parquet file or folder `<folder>/<name>.parquet`."""
-
-        def read(name: str) -> DataFrame:
-            return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-
-        return cls(spark, read)
+        return cls(spark, lambda name: _read_parquet(spark.read, folder, name))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Sources:
         """Read each table from the catalog as `<namespace>.<name>`."""
 
         def read(name: str) -> DataFrame:
-            schema = StructType.fromDDL(SCHEMAS[name])
-            return spark.table(f"{namespace}.{name}").select(*schema.names).to(schema)
+            rows = spark.table(f"{namespace}.{name}").selectExpr(*COLUMNS[name])
+            return rows.to(StructType.fromDDL(SCHEMAS[name]))
 
         return cls(spark, read)
 
@@ -58,10 +58,10 @@ class Sources:
         """
 
         def read(name: str) -> DataFrame:
-            reader = self.spark.readStream.schema(SCHEMAS[name])
+            reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
             if batch_files:
                 reader = reader.option("maxFilesPerTrigger", batch_files)
-            return reader.parquet(f"{folder}/{name}.parquet")
+            return _read_parquet(reader, folder, name)
 
         return self.replacing(**{name: read(name) for name in names})
 
@@ -71,3 +71,9 @@ class Sources:
         """The same sources with the named tables narrowed to `since <= loaded_at < before`."""
         in_range = in_time_range("loaded_at", since, before)
         return self.replacing(**{name: self[name].where(in_range) for name in names})
+
+
+def _read_parquet(reader: DataFrameReader | DataStreamReader, folder: str, name: str) -> DataFrame:
+    rows = reader.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    partition_columns = set(rows.columns) - set(COLUMNS[name])
+    return rows.drop(*partition_columns) if partition_columns else rows

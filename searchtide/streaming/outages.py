@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from searchtide.functions.funnel import NO_RESULTS, STORE_SEARCH
 from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate
+from searchtide.operators.lineage import checkpoint
 from searchtide.rules import Rules
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sinks.upsert import upsert
@@ -34,7 +35,7 @@ def _update_null_rate(sources: Sources, target: Target, rules: Rules) -> DataStr
     )
 
     def apply(increments: DataFrame, batch_id: int) -> None:
-        upsert(table, _add_up(increments), _KEYS, _add_up, batch_id=batch_id)
+        upsert(table, checkpoint(_add_up(increments)), _KEYS, _add_up, batch_id=batch_id)
 
     return once_per_batch(first_occurrences(windowed, _KEYS, _COUNTS), table, apply, "update")
 

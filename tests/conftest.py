@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from searchtide import Sources, Target, build_session
-from searchtide.operators.lookup import BROADCAST_BYTES_SETTING
 from tests.made_up import awkward_tables, write_tables
-from tests.support import settings
+from tests.support import NO_BROADCAST, settings
 
 
 @pytest.fixture(scope="session")
@@ -16,12 +15,12 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -62,7 +61,5 @@ def target(spark, tmp_path):
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Makes every lookup take the path that it takes for tables too large to broadcast."""
-    limits = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    with settings(spark, NO_BROADCAST):
         yield

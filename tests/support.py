@@ -7,8 +7,12 @@ from contextlib import contextmanager
 import duckdb
 
 from searchtide.definitions import definition_sql
+from searchtide.operators.lookup import BROADCAST_BYTES_SETTING
 from searchtide.sources.schemas import SOURCE_TABLES
 
+# Makes every lookup take the path that it takes for tables too large to broadcast.
+NO_BROADCAST = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def connect(folder, **filters):
     """A DuckDB connection with a view per source table, each narrowed by its filter if given."""
@@ -30,10 +34,14 @@ def records(frame):
 
 
 def assert_same_rows(frame, wanted):
-    """The frame has the wanted columns in order, and the wanted rows as often, in any order."""
-    if wanted:
-        assert frame.columns == list(wanted[0])
-    got, want = _bag(records(frame)), _bag(wanted)
+    assert_same_records(records(frame), wanted)
+
+
+def assert_same_records(rows, wanted):
+    """The rows have the wanted columns in order, and are the wanted ones as often, in any order."""
+    if rows and wanted:
+        assert list(rows[0]) == list(wanted[0])
+    got, want = _bag(rows), _bag(wanted)
     assert (list(got - want)[:3], list(want - got)[:3]) == ([], [])
 
 

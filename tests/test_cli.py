@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
-from searchtide.cli import EXIT_NOT_READY, main
+import pytest
+
+from searchtide.cli import EXIT_TRY_LATER, main
 from searchtide.registry import QUERIES
 from tests.made_up import search, visit, write_table, write_tables
 
@@ -10,7 +12,7 @@ from tests.made_up import search, visit, write_table, write_tables
 def test_refresh_without_scores_exposes_usage_and_asks_for_a_retry(spark, tmp_path, target):
     folder = write_tables(tmp_path, daily_visitors=[visit()])
     options = ["--sources", folder, "--target", target.folder.path, "--views", "default"]
-    assert main(["refresh", *options, "--retries", "0"]) == EXIT_NOT_READY
+    assert main(["refresh", *options, "--retries", "0"]) == EXIT_TRY_LATER
     assert spark.table("default.search_usage_daily").first().daily_visits == 1
 
 
@@ -43,6 +45,20 @@ def test_query_writes_its_result(spark, tmp_path, empty_dir):
     assert spark.read.parquet(output).count() == 9
 
 
+def test_only_a_publishing_query_takes_a_target(empty_dir, target):
+    options = ["--sources", empty_dir, "--target", target.folder.path]
+    assert main(["query", "search_facts_validation", *options]) == 0
+    assert list(target.published()) == ["search_facts_quarantine"]
+    with pytest.raises(SystemExit, match="publishes no table"):
+        main(["query", "search_base", *options])
+
+
+def test_busy_target_asks_for_a_retry(empty_dir, target):
+    options = ["--sources", empty_dir, "--target", target.folder.path]
+    with target.exclusive():
+        assert main(["merge", "usage", *options]) == EXIT_TRY_LATER
+
+
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -1,10 +1,12 @@
 """Every query that SQL can state returns exactly the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from searchtide.definitions import DEFINITIONS
 from searchtide.registry import QUERIES
-from tests.support import assert_same_rows, expected
+from tests.support import NO_BROADCAST, assert_same_records, expected, records, settings
 
 # Queries that must end up with the rows of a definition of another name.
 SAME_ROWS_AS = {
@@ -21,27 +23,54 @@ SAME_ROWS_AS = {
 DEFINED = [name for name in QUERIES if name in DEFINITIONS or name in SAME_ROWS_AS]
 
 
-def check(spark, folder, name):
-    wanted = expected(folder, SAME_ROWS_AS.get(name, name))
-    assert_same_rows(QUERIES[name](spark, folder), wanted)
-    return wanted
+def definition_rows(folder, name):
+    return expected(folder, SAME_ROWS_AS.get(name, name))
+
+
+def run_selected(request, spark, folder):
+    """Run the queries of the selected tests side by side, since each leaves most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda query: records(query(spark, folder)), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINED if name not in SAME_ROWS_AS])
-def test_sample_tables(spark, sample_dir, name):
-    assert check(spark, sample_dir, name)
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with settings(spark, NO_BROADCAST):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_sample_tables(sample_results, sample_dir, name):
+    rows = sample_results[name].result()
+    assert rows
+    assert_same_records(rows, definition_rows(sample_dir, name))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.usefixtures("no_broadcast")
-def test_awkward_tables_without_broadcasts(spark, awkward_dir, name):
-    assert check(spark, awkward_dir, name)
+def test_awkward_tables_without_broadcasts(awkward_results, awkward_dir, name):
+    rows = awkward_results[name].result()
+    assert rows
+    assert_same_records(rows, definition_rows(awkward_dir, name))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
+def test_empty_tables(empty_results, empty_dir, name):
+    rows = empty_results[name].result()
     if name in DEFINED:
-        check(spark, empty_dir, name)
+        assert_same_records(rows, definition_rows(empty_dir, name))
     else:
-        rows = QUERIES[name](spark, empty_dir).collect()
         assert len(rows) == (15 if name == "intent_audience_overlap_approx" else 0)

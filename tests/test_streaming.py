@@ -1,5 +1,7 @@
 """Streams lose no late row, and apply each batch once across failures."""
 
+import os
+from dataclasses import replace
 from datetime import timedelta
 from itertools import count
 
@@ -10,8 +12,9 @@ from searchtide import Sources
 from searchtide.sinks.table import Table
 from searchtide.streaming.bursts import BURSTS_JOB
 from searchtide.streaming.checkouts import MATCHES_JOB, ORDERS_JOB
-from searchtide.streaming.marts import BUCKET_JOB, LIVE_BUCKETS, USAGE_JOB
+from searchtide.streaming.marts import BASE_JOB, BUCKET_JOB, LIVE_BUCKETS, USAGE_JOB
 from searchtide.streaming.outages import NULL_RATE_JOB
+from searchtide.streaming.replay import replay
 from tests.made_up import NOON, checkout, search, visit, write_table
 
 
@@ -94,3 +97,29 @@ def test_stream_refuses_a_table_that_another_job_replaced(feed, target):
     target.table(LIVE_BUCKETS).replace(buckets)
     with pytest.raises(StreamingQueryException, match="another job"):
         feed(BUCKET_JOB, search_facts=[search()])
+
+
+def test_file_with_an_old_date_is_still_taken(feed, tmp_path):
+    feed(BUCKET_JOB, search_facts=[search()])
+    restored = tmp_path / "landing" / "search_facts.parquet" / "restored.parquet"
+    write_table(restored, "search_facts", [search(session_id="second")])
+    os.utime(restored, (NOON.timestamp(), NOON.timestamp()))
+    assert feed(BUCKET_JOB).first().search_sessions == 2
+
+
+def test_replay_streams_a_partitioned_table_in_place_and_stops_midway(spark, tmp_path):
+    write_table(tmp_path / "districts.parquet", "districts", [])
+    for load in range(9):
+        folder = tmp_path / "search_facts.parquet" / f"load={load}"
+        folder.mkdir(parents=True)
+        write_table(folder / "rows.parquet", "search_facts", [search(search_event_id=load)])
+    rows_at_start = []
+
+    def define(sources, target, rules):
+        assert not target.folder.has("_copies")
+        rows_at_start.append(BASE_JOB.read(target).count() if rows_at_start else 0)
+        return BASE_JOB.define(sources, target, rules)
+
+    rows = replay(replace(BASE_JOB, define=define), spark, str(tmp_path), restart=True).collect()
+    assert rows_at_start == [0, 3]
+    assert sorted(row.search_event_id for row in rows) == list(range(9))
