@@ -80,9 +80,10 @@ def _stream(args: argparse.Namespace) -> None:
 def _query(args: argparse.Namespace) -> None:
     """Run a query by name."""
     query = QUERIES[args.name]
-    if args.target and "target_dir" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} publishes no table; use --output to keep its result")
-    options = {"target_dir": args.target} if args.target else {}
+    given = {"rules": args.rules, "target_dir": args.target}
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} has no use for {' or '.join(sorted(unknown))}")
     rows = query(build_session(), args.sources, **options)
     if args.output:
         rows.write.parquet(args.output)
@@ -174,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=QUERIES, metavar="name")
     option("--sources", required=True, help="folder with one <table>.parquet per source table")
     option("--target", type=_location, help="where a query that publishes tables puts them")
+    option("--rules", type=_rules_file, help="TOML file of rules")
     option("--output", help="new folder for the result; without it, the first rows are shown")
 
     option = add("unused", _unused)

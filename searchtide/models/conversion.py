@@ -18,6 +18,7 @@ from searchtide.marts.searches import read_searches
 from searchtide.operators.combine import aggregate
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
+from searchtide.rules import DEFAULT_RULES, Rules
 
 _CATEGORIES = {
     "type_feature": "search_type",
@@ -113,10 +114,13 @@ def predict_later_conversions(searches: DataFrame, trained_before: date) -> Data
 
 
 def search_conversion_model(
-    spark: SparkSession, data_dir: str, trained_before: date = date(2024, 3, 1)
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    trained_before: date = date(2024, 3, 1),
 ) -> DataFrame:
     """Expected beside actual conversion for the searches that the model was not trained on."""
-    return predict_later_conversions(read_searches(spark, data_dir), trained_before)
+    return predict_later_conversions(read_searches(spark, data_dir, rules), trained_before)
 
 
 def _searches(condition: str) -> str:

@@ -14,6 +14,7 @@ from searchtide.marts.searches import count_sessions, read_searches
 from searchtide.operators.calendar import date_range, fill_calendar
 from searchtide.operators.combine import aggregate
 from searchtide.operators.lineage import checkpoint
+from searchtide.rules import DEFAULT_RULES, Rules
 
 # The weight of a day in a region's share halves with every so many days of age.
 _SHARE_HALF_LIFE = 42
@@ -56,10 +57,13 @@ def forecast_volume(
 
 
 def search_volume_forecast(
-    spark: SparkSession, data_dir: str, start: date = date(2024, 3, 18)
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    start: date = date(2024, 3, 18),
 ) -> DataFrame:
     """Each region's forecast and actual search sessions for the two weeks from `start`."""
-    return forecast_volume(read_searches(spark, data_dir), start)
+    return forecast_volume(read_searches(spark, data_dir, rules), start)
 
 
 def _baseline(daily: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
+from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sources.tables import Sources
 
 _GRAM_SIZE = 4
@@ -82,11 +83,14 @@ def score_new_terms(searches: DataFrame, scores: DataFrame, trained_before: date
 
 
 def term_score_model(
-    spark: SparkSession, data_dir: str, trained_before: datetime = datetime(2024, 3, 1)
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    trained_before: datetime = datetime(2024, 3, 1),
 ) -> DataFrame:
     """Predicted intent scores for unscored searched terms, and for held-out scored ones."""
     sources = Sources.from_folder(spark, data_dir)
-    searches = normalise_searches(sources["search_facts"])
+    searches = normalise_searches(sources["search_facts"], rules)
     return score_new_terms(searches, sources["term_scores"], trained_before)
 
 

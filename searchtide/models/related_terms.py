@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtide.functions.funnel import ALL_SESSIONS, NO_RESULTS
 from searchtide.functions.text import character_grams
 from searchtide.marts.searches import count_sessions, read_searches
-from searchtide.operators.combine import aggregate, shuffle_tasks, top_per_group
+from searchtide.operators.combine import aggregate, top_per_group
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
+from searchtide.operators.sequence import with_previous
+from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.terms.journeys import session_steps
 
-_LIKENESS_GRADES = 5
+_GRADES = 5
 
 
 def learn_related_terms(searches: DataFrame) -> DataFrame:
@@ -26,27 +28,7 @@ def learn_related_terms(searches: DataFrame) -> DataFrame:
     Each pair is listed once. A device counts once per pair, so one busy client proves nothing.
     """
     pairs = checkpoint(_count_pairs(_with_decoys(_moves(searches))))
-    ends = pairs.where("NOT is_decoy").selectExpr("explode(array(term, other)) AS term", "devices")
-    popularity = checkpoint(aggregate(ends, ["term"], {"term_moves": "sum(devices)"}))
-    all_ends = popularity.selectExpr("coalesce(sum(term_moves), 1)").first()[0]
-    counted = lookup(pairs, popularity, ["term"])
-    counted = lookup(counted, popularity.toDF("other", "other_moves"), ["other"], skew_of=pairs)
-
-    # The log-likelihood ratio of a Poisson count. One device is what it takes to be listed at all.
-    expected = f"(CAST(term_moves AS double) * other_moves / {all_ends})"
-    surprise = f"(devices - 1) * ln((devices - 1) / {expected}) - (devices - 1) + {expected}"
-    graded = counted.selectExpr(
-        *pairs.columns,
-        f"if(devices - 1 > {expected}, floor(log2(1 + {surprise})), 0) AS surprise",
-        f"{character_grams('term', 3)} AS grams",
-        f"{character_grams('other', 3)} AS other_grams",
-    ).selectExpr(
-        *pairs.columns,
-        "least(surprise, 4) AS surprise",
-        f"floor({_LIKENESS_GRADES} * size(array_intersect(grams, other_grams))"
-        " / size(array_union(grams, other_grams))) AS likeness",
-    )
-    graded = checkpoint(graded)
+    graded = checkpoint(_with_likeness(_with_surprise(pairs)))
     grade = ["surprise", "likeness"]
     confidence = "greatest(1 - (count_if(is_decoy) + 0.5D) / (count_if(NOT is_decoy) + 1), 0)"
     grades = checkpoint(aggregate(graded, grade, {"confidence": confidence}))
@@ -81,9 +63,11 @@ def suggest_substitutes(
     )
 
 
-def related_terms_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_terms_model(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Up to three substitutes, learnt from sessions, for each term that has returned nothing."""
-    searches = read_searches(spark, data_dir)
+    searches = read_searches(spark, data_dir, rules)
     return suggest_substitutes(searches, learn_related_terms(searches))
 
 
@@ -96,13 +80,11 @@ def _moves(searches: DataFrame) -> DataFrame:
 
 def _with_decoys(moves: DataFrame) -> DataFrame:
     """Add to each move one that leads to another's destination, its neighbour in hashed order."""
-    lots = 16 * shuffle_tasks(moves)
-    draw = "xxhash64(device_id, origin, destination)"
-    decoy = f"lag(destination) OVER (PARTITION BY pmod({draw}, {lots}) ORDER BY {draw})"
-    return moves.selectExpr("*", f"{decoy} AS decoy").selectExpr(
+    drawn = moves.selectExpr("*", "1 AS urn", "xxhash64(device_id, origin, destination) AS draw")
+    return with_previous(drawn, ["urn"], ["draw"], "destination").selectExpr(
         "device_id",
         "origin",
-        "stack(2, false, destination, true, decoy) AS (is_decoy, destination)",
+        "stack(2, false, destination, true, previous) AS (is_decoy, destination)",
     )
 
 
@@ -111,3 +93,30 @@ def _count_pairs(moves: DataFrame) -> DataFrame:
         "*", "least(origin, destination) AS term", "greatest(origin, destination) AS other"
     )
     return aggregate(pairs, ["is_decoy", "term", "other"], {"devices": "count(DISTINCT device_id)"})
+
+
+def _with_surprise(pairs: DataFrame) -> DataFrame:
+    """Grade how far a pair's count exceeds what the popularity of its two terms would give.
+
+    The measure is the log-likelihood ratio of a Poisson count, less the one device that it takes
+    for a pair to be listed at all.
+    """
+    ends = pairs.where("NOT is_decoy").selectExpr("explode(array(term, other)) AS term", "devices")
+    popularity = checkpoint(aggregate(ends, ["term"], {"term_moves": "sum(devices)"}))
+    all_ends = popularity.selectExpr("coalesce(sum(term_moves), 1)").first()[0]
+    counted = lookup(pairs, popularity, ["term"])
+    counted = lookup(counted, popularity.toDF("other", "other_moves"), ["other"], skew_of=pairs)
+
+    seen, expected = "(devices - 1)", f"(CAST(term_moves AS double) * other_moves / {all_ends})"
+    ratio = f"{seen} * ln({seen} / {expected}) - {seen} + {expected}"
+    grade = f"if({seen} > {expected}, least(floor(log2(1 + {ratio})), {_GRADES - 1}), 0)"
+    return counted.selectExpr(*pairs.columns, f"{grade} AS surprise")
+
+
+def _with_likeness(pairs: DataFrame) -> DataFrame:
+    """Grade the share of three-letter runs that a pair's terms have in common."""
+    spelled = pairs.selectExpr(
+        "*", f"{character_grams('term', 3)} AS ours", f"{character_grams('other', 3)} AS theirs"
+    )
+    share = "size(array_intersect(ours, theirs)) / size(array_union(ours, theirs))"
+    return spelled.selectExpr(*pairs.columns, f"floor({_GRADES} * {share}) AS likeness")

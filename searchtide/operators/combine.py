@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
@@ -29,8 +27,3 @@ def top_per_group(
     """
     number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {count}")
-
-
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get(SHUFFLE_TASKS_SETTING))

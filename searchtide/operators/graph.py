@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         small = small or fits_broadcast(leaders)
         merges.append((leaders, small))
-        for _ in ("one end", "the other end"):
+        # Replace one end by its leader and turn the link around, twice.
+        for _ in range(2):
             led = lookup(links, leaders, ["node"], "inner", small=small)
             links = led.selectExpr("neighbour AS node", "leader AS neighbour")
         links = stage(_normalised(links))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from searchtide.operators.combine import shuffle_tasks
 from searchtide.operators.lineage import checkpoint
+from searchtide.session import SHUFFLE_TASKS_SETTING
 
 BROADCAST_BYTES_SETTING = "spark.searchtide.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -98,9 +98,10 @@ def _field_bytes(field: StructField) -> str:
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """At most `HOT_KEYS` key hashes, each with splits enough to fill a quarter of a task apiece."""
+    tasks = int(rows.sparkSession.conf.get(SHUFFLE_TASKS_SETTING))
     counts = rows.groupBy(F.xxhash64(*on).alias("_key")).count()
     frequent = counts.orderBy(F.desc("count")).limit(HOT_KEYS)
-    splits = f"CAST(ceil({4 * shuffle_tasks(rows)} * count / sum(count) OVER ()) AS int) AS _splits"
+    splits = f"CAST(ceil({4 * tasks} * count / sum(count) OVER ()) AS int) AS _splits"
     return checkpoint(frequent.selectExpr("_key", splits).where("_splits > 1"))
 
 

@@ -65,6 +65,7 @@ def roll_archive_forward(
 def dashboard_backfill(
     spark: SparkSession,
     data_dir: str,
+    rules: Rules = DEFAULT_RULES,
     target_dir: str | None = None,
     first: date = date(2024, 1, 25),
     last: date = date(2024, 2, 7),
@@ -73,20 +74,21 @@ def dashboard_backfill(
     """Publish the dashboard as it stood at `published_at`, then backfill a range of days."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     known_then = sources.loaded(["search_facts"], before=published_at)
-    publish_buckets(known_then, target)
-    publish_dashboard(known_then, target)
-    return backfill_dashboard(sources, target, first, last).read()
+    publish_buckets(known_then, target, rules)
+    publish_dashboard(known_then, target, rules)
+    return backfill_dashboard(sources, target, first, last, rules).read()
 
 
 def archive_roll_forward(
     spark: SparkSession,
     data_dir: str,
+    rules: Rules = DEFAULT_RULES,
     target_dir: str | None = None,
     cutoff: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Move the dashboard's cutoff forward, publishing it first if the target has none yet."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     if not target.table(DASHBOARD_TABLE).exists():
-        publish_buckets(sources, target)
-        publish_dashboard(sources, target)
-    return roll_archive_forward(sources, target, cutoff).read()
+        publish_buckets(sources, target, rules)
+        publish_dashboard(sources, target, rules)
+    return roll_archive_forward(sources, target, cutoff, rules).read()

@@ -131,39 +131,42 @@ def bucket_changes(buckets: DataFrame, earlier: DataFrame) -> DataFrame:
 def usage_incremental_merge(
     spark: SparkSession,
     data_dir: str,
+    rules: Rules = DEFAULT_RULES,
     target_dir: str | None = None,
     loads: Sequence[datetime] = (datetime(2024, 3, 1), datetime(2024, 3, 16)),
 ) -> DataFrame:
     """Build the usage table load by load: up to each moment of `loads`, then the rest."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     for moment in loads:
-        merge_usage(sources, target, loaded_before=moment)
-    return merge_usage(sources, target).read()
+        merge_usage(sources, target, rules, loaded_before=moment)
+    return merge_usage(sources, target, rules).read()
 
 
 def volume_bucket_incremental(
     spark: SparkSession,
     data_dir: str,
+    rules: Rules = DEFAULT_RULES,
     target_dir: str | None = None,
     first_load: datetime = datetime(2024, 3, 1),
 ) -> DataFrame:
     """Bucket the searches loaded before `first_load`, merge the rest, and show what moved."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
-    earlier = merge_buckets(sources, target, loaded_before=first_load).read()
-    return bucket_changes(merge_buckets(sources, target).read(), earlier)
+    earlier = merge_buckets(sources, target, rules, loaded_before=first_load).read()
+    return bucket_changes(merge_buckets(sources, target, rules).read(), earlier)
 
 
 def dashboard_incremental_merge(
     spark: SparkSession,
     data_dir: str,
+    rules: Rules = DEFAULT_RULES,
     target_dir: str | None = None,
     loads: Sequence[datetime] = (datetime(2024, 3, 1),),
 ) -> DataFrame:
     """Build the dashboard load by load: up to each moment of `loads`, then the rest."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     for moment in loads:
-        merge_dashboard(sources, target, loaded_before=moment)
-    return merge_dashboard(sources, target).read()
+        merge_dashboard(sources, target, rules, loaded_before=moment)
+    return merge_dashboard(sources, target, rules).read()
 
 
 def _from_first_of(days: Collection[date], rules: Rules) -> Rules:

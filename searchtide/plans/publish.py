@@ -81,45 +81,45 @@ def publish_dashboard(
 
 
 def search_volume_bucket(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, target_dir: str | None = None
 ) -> DataFrame:
     """Publish how popular each term is: its sessions, and its bucket from head to long tail.
 
     One row per term, the null and the empty one included. Tied terms share a bucket.
     """
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
-    return publish_buckets(sources, target).read()
+    return publish_buckets(sources, target, rules).read()
 
 
 def search_volume_bucket_approx(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the buckets with sessions counted by sketches, so that no search id is shuffled."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
-    return publish_buckets(sources, target, approximate=True).read()
+    return publish_buckets(sources, target, rules, approximate=True).read()
 
 
 def search_usage_daily(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, target_dir: str | None = None
 ) -> DataFrame:
     """Publish how much each day's visitors searched, clicked and ordered.
 
     One row per day, platform and place of the visits, followed by the whole usage archive.
     """
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
-    return publish_usage(sources, target).read()
+    return publish_usage(sources, target, rules).read()
 
 
 def search_usage_daily_approx(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, target_dir: str | None = None
 ) -> DataFrame:
     """Publish daily usage with visits and sessions counted by sketches; orders stay exact."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
-    return publish_usage(sources, target, approximate=True).read()
+    return publish_usage(sources, target, rules, approximate=True).read()
 
 
 def search_dashboard(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the buckets and then the finest-grained funnel, the table behind the dashboard.
 
@@ -127,14 +127,14 @@ def search_dashboard(
     flags, followed by the whole dashboard archive.
     """
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
-    publish_buckets(sources, target)
-    return publish_dashboard(sources, target).read()
+    publish_buckets(sources, target, rules)
+    return publish_dashboard(sources, target, rules).read()
 
 
 def search_dashboard_approx(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, target_dir: str | None = None
 ) -> DataFrame:
     """Publish exact buckets and then the dashboard with sessions counted by sketches."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
-    publish_buckets(sources, target)
-    return publish_dashboard(sources, target, approximate=True).read()
+    publish_buckets(sources, target, rules)
+    return publish_dashboard(sources, target, rules, approximate=True).read()

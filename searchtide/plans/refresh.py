@@ -128,11 +128,13 @@ class Refresh:
         )
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, target_dir: str | None = None
+) -> DataFrame:
     """Run the whole daily refresh and report on what it published.
 
     One row per table with its size, its sum of sessions and its range of days.
     """
-    refresh = Refresh(Sources.from_folder(spark, data_dir), Target.at(spark, target_dir))
+    refresh = Refresh(Sources.from_folder(spark, data_dir), Target.at(spark, target_dir), rules)
     refresh.run()
     return refresh.report().drop("status", "attempts")

@@ -6,6 +6,7 @@ from searchtide.marts.searches import read_searches
 from searchtide.marts.volume import bucket_terms
 from searchtide.operators.combine import aggregate
 from searchtide.operators.lookup import lookup
+from searchtide.rules import DEFAULT_RULES, Rules
 
 
 def compare_bucket_tables(exact: DataFrame, estimated: DataFrame) -> DataFrame:
@@ -26,7 +27,10 @@ def compare_bucket_tables(exact: DataFrame, estimated: DataFrame) -> DataFrame:
     )
 
 
-def bucket_estimate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_estimate_drift(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How many terms change bucket, and how far counts are off, when sessions are estimated."""
-    searches = read_searches(spark, data_dir)
-    return compare_bucket_tables(bucket_terms(searches), bucket_terms(searches, approximate=True))
+    searches = read_searches(spark, data_dir, rules)
+    estimated = bucket_terms(searches, rules, approximate=True)
+    return compare_bucket_tables(bucket_terms(searches, rules), estimated)

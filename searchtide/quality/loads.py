@@ -66,14 +66,14 @@ def measure_lateness(
     )
 
 
-def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether appending the archives would count anything twice.
 
     One row per archive and day: repeated rows, repeated keys, and overlap with live days.
     """
     sources = Sources.from_folder(spark, data_dir)
     return union_all(
-        audit_archive(sources[name], key).selectExpr(f"'{name}' AS table_name", "*")
+        audit_archive(sources[name], key, rules).selectExpr(f"'{name}' AS table_name", "*")
         for name, key in ARCHIVE_KEYS.items()
     )
 

@@ -89,25 +89,27 @@ def find_unscored_terms(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_coverage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How well the district, delivery, store and score tables fit the events.
 
     One row per lookup: rows without a key, without a match and with several.
     """
-    return measure_lookups(Sources.from_folder(spark, data_dir))
+    return measure_lookups(Sources.from_folder(spark, data_dir), rules)
 
 
-def term_score_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_score_conflicts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The terms that appear several times in the dashboard because their scores conflict.
 
     One row per term, with the `extra_sessions` that this adds to sums over the dashboard.
     """
-    return find_score_conflicts(Sources.from_folder(spark, data_dir))
+    return find_score_conflicts(Sources.from_folder(spark, data_dir), rules)
 
 
-def unscored_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def unscored_terms(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The backlog for the next scoring run: terms that are searched but were never scored.
 
     One row per term, with its sessions, its bucket and its first and last day.
     """
-    return find_unscored_terms(Sources.from_folder(spark, data_dir))
+    return find_unscored_terms(Sources.from_folder(spark, data_dir), rules)

@@ -89,12 +89,14 @@ def find_id_collisions(searches: DataFrame) -> DataFrame:
     )
 
 
-def search_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_filter_audit(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Where the raw searches go that the reports do not show.
 
     One row per day and outcome. The counts add up to all rows of the source.
     """
-    return count_filter_outcomes(Sources.from_folder(spark, data_dir)["search_facts"])
+    return count_filter_outcomes(Sources.from_folder(spark, data_dir)["search_facts"], rules)
 
 
 def search_facts_validation(
@@ -110,9 +112,11 @@ def search_facts_validation(
     return quarantine.read().select("search_event_id", "loaded_at", "reasons")
 
 
-def search_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_id_collisions(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The search ids under which different searches are counted as one session.
 
     One row per such id, with how many triples and events it covers and on which days.
     """
-    return find_id_collisions(read_searches(spark, data_dir))
+    return find_id_collisions(read_searches(spark, data_dir, rules))

@@ -78,20 +78,24 @@ def flag_volume_anomalies(searches: DataFrame, weeks: int = 4, deviations: float
     )
 
 
-def session_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_reconciliation(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Why summing the usage table or the dashboard does not give the number of sessions.
 
     One row per day with the true count and both sums; see `reconcile_sessions`.
     """
-    return reconcile_sessions(Sources.from_folder(spark, data_dir))
+    return reconcile_sessions(Sources.from_folder(spark, data_dir), rules)
 
 
-def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_anomalies(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Spikes and drops in search volume, such as holidays or lost logs.
 
     One row per region and day from the fifth week on, with the volume to be expected.
     """
-    return flag_volume_anomalies(read_searches(spark, data_dir))
+    return flag_volume_anomalies(read_searches(spark, data_dir, rules))
 
 
 def _dashboard_sessions(sources: Sources, rules: Rules) -> DataFrame:

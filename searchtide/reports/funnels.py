@@ -157,49 +157,60 @@ def classify_app_sessions(searches: DataFrame) -> DataFrame:
     return outcomes.selectExpr("*", f"app_sessions / {day_total} AS session_share")
 
 
-def funnel_by_search_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_by_search_type(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How each type of search performs: sessions, clicks, conversions and empty results.
 
     One row per day, platform and search type.
     """
     keys = ["dte", "platform", "search_type"]
-    return count_sessions(read_searches(spark, data_dir), keys, FULL_FUNNEL, POSITION_SUMS)
+    return count_sessions(read_searches(spark, data_dir, rules), keys, FULL_FUNNEL, POSITION_SUMS)
 
 
-def funnel_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_geo_rollup(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How search performs by place, from single districts up to the whole world.
 
     One row per month and place at each `geo_level`. A session counts once at every level.
     """
-    return roll_up_places(search_base_rows(Sources.from_folder(spark, data_dir)))
+    return roll_up_places(search_base_rows(Sources.from_folder(spark, data_dir), rules))
 
 
-def funnel_by_volume_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_by_volume_bucket(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Whether popular terms perform better than rare ones.
 
     One row per week and bucket; searches without a term have a null bucket.
     """
-    searches = read_searches(spark, data_dir)
-    return compare_buckets(searches, bucket_terms(searches))
+    searches = read_searches(spark, data_dir, rules)
+    return compare_buckets(searches, bucket_terms(searches, rules))
 
 
-def funnel_by_intent(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_by_intent(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How much people search for items, stores and each vertical, and how well that converts.
 
     One row per week and intent.
     """
     sources = Sources.from_folder(spark, data_dir)
-    return compare_intents(normalise_searches(sources["search_facts"]), sources["term_scores"])
+    searches = normalise_searches(sources["search_facts"], rules)
+    return compare_intents(searches, sources["term_scores"], rules)
 
 
-def click_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_position_stats(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How far down the results people have to look before they click.
 
     One row per month, platform and search type.
     """
-    return summarise_click_positions(read_searches(spark, data_dir))
+    return summarise_click_positions(read_searches(spark, data_dir, rules))
 
 
-def app_session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_session_outcomes(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How app sessions with a search end, per day and platform, and how many terms they took."""
-    return classify_app_sessions(read_searches(spark, data_dir))
+    return classify_app_sessions(read_searches(spark, data_dir, rules))

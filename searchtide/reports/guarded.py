@@ -22,22 +22,26 @@ def append_earlier_history(
     )
 
 
-def usage_history_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_history_guarded(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The usage table with no day counted twice where the archive overlaps the live period.
 
     The rows of `search_usage_daily` but for archived ones from the cutoff on, plus `row_source`.
     """
     sources = Sources.from_folder(spark, data_dir)
-    return append_earlier_history(usage_rows(sources), sources["usage_archive"])
+    return append_earlier_history(usage_rows(sources, rules), sources["usage_archive"], rules)
 
 
-def dashboard_history_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_history_guarded(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The dashboard with no day counted twice where the archive overlaps the live period.
 
     The rows of `search_dashboard` but for archived ones from the cutoff on, plus `row_source`.
     """
     sources = Sources.from_folder(spark, data_dir)
-    buckets = bucket_terms(normalise_searches(sources["search_facts"]))
-    labels = checkpoint(term_labels(buckets, sources["term_scores"]))
-    live = dashboard_rows(search_base_rows(sources), labels)
-    return append_earlier_history(live, sources["dashboard_archive"])
+    buckets = bucket_terms(normalise_searches(sources["search_facts"], rules), rules)
+    labels = checkpoint(term_labels(buckets, sources["term_scores"], rules))
+    live = dashboard_rows(search_base_rows(sources, rules), labels)
+    return append_earlier_history(live, sources["dashboard_archive"], rules)

@@ -99,31 +99,37 @@ def credit_last_search(
     return aggregate(credited, ["search_term"], {"order_count": "count(*)", "gmv": total_value()})
 
 
-def attributed_gmv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def attributed_gmv_daily(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """What each search feature earns.
 
     One row per local day and feature. An order credited to two features counts for both.
     """
     sources = Sources.from_folder(spark, data_dir)
-    return value_by_feature(checkouts_with_stores(sources), sources["deliveries"])
+    return value_by_feature(checkouts_with_stores(sources, rules), sources["deliveries"])
 
 
-def vertical_traffic_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def vertical_traffic_by_line(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How much business search brings to grocery, retail and the other lines.
 
     One row per week and business line.
     """
-    return traffic_by_line(Sources.from_folder(spark, data_dir))
+    return traffic_by_line(Sources.from_folder(spark, data_dir), rules)
 
 
-def term_gmv_last_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_gmv_last_search(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """What each term earns when the last search before an order gets all the credit.
 
     One row per term, and one with a null term for orders without a search in the last day.
     """
     sources = Sources.from_folder(spark, data_dir)
     return credit_last_search(
-        normalise_searches(sources["search_facts"]),
-        search_checkouts(sources["attribution_events"]),
+        normalise_searches(sources["search_facts"], rules),
+        search_checkouts(sources["attribution_events"], rules),
         sources["deliveries"],
     )

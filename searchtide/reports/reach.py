@@ -11,7 +11,7 @@ from searchtide.marts.usage import usage_rows
 from searchtide.operators.calendar import date_range, fill_calendar
 from searchtide.operators.combine import aggregate
 from searchtide.operators.lineage import checkpoint
-from searchtide.rules import DEFAULT_RULES
+from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sources.tables import Sources
 
 
@@ -55,28 +55,34 @@ def trailing_reach(searches: DataFrame, windows: Sequence[int] = (1, 7, 28)) ->
     return fill_calendar(covered, [], list(columns), *date_range(counted))
 
 
-def usage_by_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_by_local_day(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Daily usage with all three sources on the local calendar.
 
     The published table dates searches in UTC, which parts an evening search from its visit. This
     one has the same computed rows without that gap, and no archive.
     """
-    rules = replace(DEFAULT_RULES, search_zone=DEFAULT_RULES.local_zone)
-    return usage_rows(Sources.from_folder(spark, data_dir), rules)
+    local = replace(rules, search_zone=rules.local_zone)
+    return usage_rows(Sources.from_folder(spark, data_dir), local)
 
 
-def usage_rate_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_rate_weekly(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """What share of visitors search, and order through search, week after week.
 
     One row per week and platform, over the live and the archived rows of the usage table.
     """
     sources = Sources.from_folder(spark, data_dir)
-    return weekly_usage_rates(usage_rows(sources).unionByName(sources["usage_archive"]))
+    return weekly_usage_rates(usage_rows(sources, rules).unionByName(sources["usage_archive"]))
 
 
-def rolling_search_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_search_reach(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Daily, weekly and four-weekly active searchers.
 
     One row per calendar day, with exact counts of devices.
     """
-    return trailing_reach(read_searches(spark, data_dir))
+    return trailing_reach(read_searches(spark, data_dir, rules))

@@ -119,40 +119,47 @@ def estimate_audience_overlap(
 
 
 def session_sketch_rollup(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, target_dir: str | None = None
 ) -> DataFrame:
     """Publish daily sketches, and estimate monthly sessions and devices from them alone.
 
     One row per month and region.
     """
     table = Target.at(spark, target_dir).table(DAILY_SKETCHES)
-    table.replace(sketch_days(read_searches(spark, data_dir)))
+    table.replace(sketch_days(read_searches(spark, data_dir, rules)))
     monthly = table.read().selectExpr("*", f"{month_start('dte')} AS month_start")
     return roll_up_sketches(monthly, ["month_start", "region_name"])
 
 
-def heavy_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_terms_approx(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The terms with at least half a percent of all searches, without counting every term.
 
     One row per term with its estimated searches and the exact total.
     """
-    return find_heavy_terms(read_searches(spark, data_dir))
+    return find_heavy_terms(read_searches(spark, data_dir, rules))
 
 
-def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_value_quantiles_approx(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How large the orders are that search leads to, as estimated percentiles.
 
     One row per feature and kind of store, restaurant or vertical.
     """
     sources = Sources.from_folder(spark, data_dir)
-    return estimate_order_value_quantiles(checkouts_with_stores(sources), sources["deliveries"])
+    checkouts = checkouts_with_stores(sources, rules)
+    return estimate_order_value_quantiles(checkouts, sources["deliveries"])
 
 
-def intent_audience_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def intent_audience_overlap_approx(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How far the verticals share their searchers, as estimated numbers of devices.
 
     One row for each of the fifteen pairs of verticals.
     """
     sources = Sources.from_folder(spark, data_dir)
-    searches = normalise_searches(sources["search_facts"])
-    return estimate_audience_overlap(searches, sources["term_scores"])
+    searches = normalise_searches(sources["search_facts"], rules)
+    return estimate_audience_overlap(searches, sources["term_scores"], rules)

@@ -12,7 +12,7 @@ from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate, union_all
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import fits_broadcast, lookup
-from searchtide.rules import Rules
+from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.table import Table
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sources.tables import Sources
@@ -110,6 +110,8 @@ def _restate(
 BURSTS_JOB = StreamJob("search_bursts", ("search_facts",), _update_bursts, LIVE_BURSTS.read)
 
 
-def stream_search_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_bursts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay the searches as a stream into bursts: runs without a pause of over 30 minutes."""
-    return replay(BURSTS_JOB, spark, data_dir).drop("end_date")
+    return replay(BURSTS_JOB, spark, data_dir, rules).drop("end_date")

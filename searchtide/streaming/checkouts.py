@@ -10,7 +10,7 @@ from searchtide.marts.attribution import checkouts_with_stores, order_values, se
 from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate
 from searchtide.operators.lookup import lookup
-from searchtide.rules import Rules
+from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sinks.upsert import upsert
 from searchtide.sources.tables import Sources
@@ -122,11 +122,15 @@ MATCHES_JOB = StreamJob(
 )
 
 
-def stream_attributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attributed_orders(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay the conversion events as a stream into one row per search-driven order."""
-    return replay(ORDERS_JOB, spark, data_dir)
+    return replay(ORDERS_JOB, spark, data_dir, rules)
 
 
-def stream_search_to_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_to_checkout(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay searches and checkouts as streams, matching those of one session within an hour."""
-    return replay(MATCHES_JOB, spark, data_dir).drop("dte")
+    return replay(MATCHES_JOB, spark, data_dir, rules).drop("dte")

@@ -8,7 +8,7 @@ from searchtide.marts.searches import normalise_searches, search_base_rows
 from searchtide.marts.usage import USAGE_SOURCES, activity_rows, measure_usage, visit_rows
 from searchtide.marts.volume import add_sessions
 from searchtide.operators.combine import union_all
-from searchtide.rules import Rules
+from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sources.tables import Sources
 from searchtide.streaming.job import StreamJob, holds_batch, once_per_batch
@@ -70,16 +70,22 @@ BUCKET_JOB = StreamJob("volume_bucket", ("search_facts",), _update_buckets, LIVE
 USAGE_JOB = StreamJob("usage_daily", USAGE_SOURCES, _update_usage, LIVE_USAGE.read)
 
 
-def stream_search_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_base(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay the searches as a stream, appending each to the search base exactly once."""
-    return replay(BASE_JOB, spark, data_dir, restart=True)
+    return replay(BASE_JOB, spark, data_dir, rules, restart=True)
 
 
-def stream_volume_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_volume_bucket(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay the searches as a stream, publishing term volumes and buckets after each batch."""
-    return replay(BUCKET_JOB, spark, data_dir, restart=True)
+    return replay(BUCKET_JOB, spark, data_dir, rules, restart=True)
 
 
-def stream_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_usage_daily(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay visits, searches and conversions as three streams into the daily usage table."""
-    return replay(USAGE_JOB, spark, data_dir, restart=True)
+    return replay(USAGE_JOB, spark, data_dir, rules, restart=True)

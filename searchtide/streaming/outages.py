@@ -8,7 +8,7 @@ from searchtide.functions.funnel import NO_RESULTS, STORE_SEARCH
 from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate
 from searchtide.operators.lineage import checkpoint
-from searchtide.rules import Rules
+from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sinks.upsert import upsert
 from searchtide.sources.tables import Sources
@@ -53,6 +53,8 @@ NULL_RATE_JOB = StreamJob(
 )
 
 
-def stream_null_result_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_null_result_rate(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay the searches as a stream into empty-result rates per platform and sliding window."""
-    return replay(NULL_RATE_JOB, spark, data_dir).drop("dte")
+    return replay(NULL_RATE_JOB, spark, data_dir, rules).drop("dte")

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchtide.operators.combine import SHUFFLE_TASKS_SETTING
 from searchtide.rules import DEFAULT_RULES, Rules
+from searchtide.session import SHUFFLE_TASKS_SETTING
 from searchtide.sinks.folders import Folder
 from searchtide.sinks.target import Target
 from searchtide.sources.tables import Sources

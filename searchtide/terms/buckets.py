@@ -49,17 +49,21 @@ def count_bucket_moves(searches: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     return moves.selectExpr("*", f"{compared} AS compared").where("compared").drop("compared")
 
 
-def volume_bucket_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_bucket_by_region(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Regional favourites: terms that rank differently in a region than overall.
 
     One row per region and term, with both buckets.
     """
-    return compare_regional_buckets(read_searches(spark, data_dir))
+    return compare_regional_buckets(read_searches(spark, data_dir, rules), rules)
 
 
-def volume_bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_bucket_migration(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How stable the buckets are from one month to the next.
 
     One row per month, earlier bucket and later bucket.
     """
-    return count_bucket_moves(read_searches(spark, data_dir))
+    return count_bucket_moves(read_searches(spark, data_dir, rules), rules)

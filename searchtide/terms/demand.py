@@ -6,6 +6,7 @@ from searchtide.functions.dates import month_start, week_start
 from searchtide.functions.funnel import ALL_SESSIONS, CONVERTED, NO_RESULTS, STORE_SEARCH
 from searchtide.marts.searches import count_sessions, read_searches
 from searchtide.operators.combine import top_per_group
+from searchtide.rules import DEFAULT_RULES, Rules
 
 _RANKABLE = "search_id IS NOT NULL AND search_term != ''"
 
@@ -63,26 +64,32 @@ def find_unmet_demand(searches: DataFrame) -> DataFrame:
     ).where("store_search_null_sessions > 0")
 
 
-def top_terms_by_submarket(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_terms_by_submarket(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The monthly top ten of search terms in every submarket.
 
     One row per month, submarket and rank.
     """
-    return rank_terms_by_submarket(read_searches(spark, data_dir))
+    return rank_terms_by_submarket(read_searches(spark, data_dir, rules))
 
 
-def trending_terms_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_terms_weekly(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """What is catching on: the twenty terms with the largest gain in sessions each week.
 
     One row per week and rank; `is_new` marks a term never searched before.
     """
-    return rank_rising_terms(read_searches(spark, data_dir))
+    return rank_rising_terms(read_searches(spark, data_dir, rules))
 
 
-def null_result_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_result_terms(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Gaps in supply: what people look for in a submarket without finding a store.
 
     One row per submarket and term with an empty search; `found_elsewhere` tells a local gap from a
     general one.
     """
-    return find_unmet_demand(read_searches(spark, data_dir))
+    return find_unmet_demand(read_searches(spark, data_dir, rules))

@@ -8,6 +8,7 @@ from searchtide.operators.combine import aggregate, union_all
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import fits_broadcast, lookup
 from searchtide.operators.sequence import with_previous
+from searchtide.rules import DEFAULT_RULES, Rules
 
 _SESSION = ["device_id", "session_id"]
 _STEP_ORDER = ["search_event_start_ts", "search_event_id"]
@@ -76,17 +77,21 @@ def estimate_eventual_conversion(steps: DataFrame, horizon: int = 10) -> DataFra
     )
 
 
-def term_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_reformulations(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How people reword or change their search within a session, and whether it helps.
 
     One row per pair of different terms that were searched in direct succession.
     """
-    return count_reformulations(session_steps(read_searches(spark, data_dir)))
+    return count_reformulations(session_steps(read_searches(spark, data_dir, rules)))
 
 
-def term_eventual_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_eventual_conversion(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """What a term is worth once the searches that follow it are counted in.
 
     One row per term: its own conversion rate, and its rate within ten searches.
     """
-    return estimate_eventual_conversion(session_steps(read_searches(spark, data_dir)))
+    return estimate_eventual_conversion(session_steps(read_searches(spark, data_dir, rules)))

@@ -10,6 +10,7 @@ from searchtide.operators.graph import connected_components
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
 from searchtide.operators.one_edit import least_neighbours, one_edit_links
+from searchtide.rules import DEFAULT_RULES, Rules
 
 _IS_POPULAR = "volume_bucket IN ('head', 'torso')"
 
@@ -55,20 +56,24 @@ def group_spellings(volumes: DataFrame, min_length: int = 6, max_length: int = 6
     )
 
 
-def misspelled_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def misspelled_term_matches(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Candidates for spelling correction: rare terms one edit away from a popular one.
 
     One row per rare term that has such a neighbour.
     """
-    return match_misspellings(bucket_terms(read_searches(spark, data_dir)))
+    return match_misspellings(bucket_terms(read_searches(spark, data_dir, rules), rules))
 
 
-def term_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_spelling_groups(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Terms grouped with their spelling variants, to count demand per group instead.
 
     One row per term, with its group's leading term, size and sessions.
     """
-    return group_spellings(count_sessions(read_searches(spark, data_dir), ["search_term"]))
+    return group_spellings(count_sessions(read_searches(spark, data_dir, rules), ["search_term"]))
 
 
 def _numbered_by_volume(volumes: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def test_only_a_publishing_query_takes_a_target(empty_dir, target):
     options = ["--sources", empty_dir, "--target", target.folder.path]
     assert main(["query", "search_facts_validation", *options]) == 0
     assert list(target.published()) == ["search_facts_quarantine"]
-    with pytest.raises(SystemExit, match="publishes no table"):
+    with pytest.raises(SystemExit, match="no use for target_dir"):
         main(["query", "search_base", *options])
 
 

@@ -1,11 +1,14 @@
 """Every query that SQL can state returns exactly the rows of that SQL."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from searchtide.definitions import DEFINITIONS
 from searchtide.registry import QUERIES
+from searchtide.rules import DEFAULT_RULES, Rules
+from tests.made_up import awkward_tables, write_tables
 from tests.support import NO_BROADCAST, assert_same_records, expected, records, settings
 
 # Queries that must end up with the rows of a definition of another name.
@@ -27,14 +30,17 @@ def definition_rows(folder, name):
     return expected(folder, SAME_ROWS_AS.get(name, name))
 
 
-def run_selected(request, spark, folder):
+def run_selected(request, spark, folder, rules=DEFAULT_RULES):
     """Run the queries of the selected tests side by side, since each leaves most cores idle."""
+
+    def run(query):
+        options = {"rules": rules} if "rules" in inspect.signature(query).parameters else {}
+        return records(query(spark, folder, **options))
+
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
     with ThreadPoolExecutor(4) as pool:
-        return {
-            name: pool.submit(lambda query: records(query(spark, folder)), QUERIES[name])
-            for name in (test.callspec.params["name"] for test in tests)
-        }
+        return {name: pool.submit(run, QUERIES[name]) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +54,18 @@ def awkward_results(request, spark, awkward_dir):
         return run_selected(request, spark, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def renamed_results(request, spark, tmp_path_factory):
+    """Results for the awkward tables with other names in the data, and rules that follow suit."""
+    tables = awkward_tables()
+    renamed = {"search_facts": "experience", "attribution_events": "conversion_event_label"}
+    for table, column in renamed.items():
+        tables[table] = [{**row, column: f"other {row[column]}"} for row in tables[table]]
+    folder = write_tables(tmp_path_factory.mktemp("renamed"), **tables)
+    rules = Rules(experience="other primary", checkout_label="other checkout_success")
+    return run_selected(request, spark, folder, rules)
+
+
 @pytest.fixture(scope="module")
 def empty_results(request, spark, empty_dir):
     return run_selected(request, spark, empty_dir)
@@ -67,6 +85,15 @@ def test_awkward_tables_without_broadcasts(awkward_results, awkward_dir, name):
     assert_same_records(rows, definition_rows(awkward_dir, name))
 
 
+@pytest.mark.parametrize("name", DEFINED)
+def test_awkward_tables_under_other_rules(renamed_results, awkward_dir, name):
+    wanted = definition_rows(awkward_dir, name)
+    for row in wanted:
+        if "experience" in row:
+            row["experience"] = f"other {row['experience']}"
+    assert_same_records(renamed_results[name].result(), wanted)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(empty_results, empty_dir, name):
     rows = empty_results[name].result()

@@ -97,6 +97,20 @@ def test_a_record_is_never_written_twice(target):
     assert target.folder.read_text("record") == "first"
 
 
+def test_write_that_another_has_overtaken_is_refused(target, notes, monkeypatch):
+    slow, quick = target.table(SPEC), target.table(SPEC)
+    write = slow._write
+
+    def overtaken(rows):
+        quick.append(notes("quick", MON), [MON])
+        return write(rows)
+
+    monkeypatch.setattr(slow, "_write", overtaken)
+    with pytest.raises(FileExistsError):
+        slow.append(notes("slow", TUE), [TUE])
+    assert contents(target) == [(MON, "quick")]
+
+
 def test_second_run_is_kept_out_while_the_first_renews_its_claim(spark, tmp_path):
     first, second = Target(spark, str(tmp_path)), Target(spark, str(tmp_path))
     lease = timedelta(seconds=2)
@@ -122,3 +136,8 @@ def test_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
     assert shared_folder(named).path == "hdfs:///shared"
+
+
+def test_single_machine_without_a_shared_folder_gets_a_temporary_one():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context)).path).is_dir()

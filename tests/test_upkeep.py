@@ -113,7 +113,7 @@ def test_backfill_keeps_the_buckets_and_other_days(spark, awkward, awkward_dir,
         *({**row, "volume_bucket": buckets.get(row["search_term"])} for row in recomputed),
         *expected(awkward_dir, "search_dashboard", search_facts="false"),
     ]
-    assert_same_rows(dashboard_backfill(spark, awkward_dir, target.folder.path), wanted)
+    assert_same_rows(dashboard_backfill(spark, awkward_dir, target_dir=target.folder.path), wanted)
     again = backfill_dashboard(awkward, target, date(2024, 1, 25), date(2024, 2, 7))
     assert_same_rows(again.read(), wanted)
 
@@ -132,7 +132,8 @@ def test_rolled_archive_and_cutoff_hold_for_later_runs(spark, awkward, awkward_d
         *expected(awkward_dir, "computed_dashboard", search_facts=live),
     ]
     for _ in range(2):
-        assert_same_rows(archive_roll_forward(spark, awkward_dir, target.folder.path), wanted)
+        rolled = archive_roll_forward(spark, awkward_dir, target_dir=target.folder.path)
+        assert_same_rows(rolled, wanted)
     assert_same_rows(merge_dashboard(awkward, target).read(), wanted)
     with pytest.raises(ValueError, match="cannot move back"):
         roll_archive_forward(awkward, target, date(2023, 12, 1))
