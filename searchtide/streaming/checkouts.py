@@ -8,55 +8,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from searchtide.functions.dates import interval_literal, time_slot
 from searchtide.marts.attribution import checkouts_with_stores, order_values, search_checkouts
 from searchtide.marts.searches import normalise_searches
-from searchtide.operators.combine import aggregate
-from searchtide.operators.lookup import lookup
+from searchtide.operators.combine import aggregate, union_all
+from searchtide.operators.lineage import checkpoint
+from searchtide.operators.lookup import lookup, lookup_many
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sinks.upsert import upsert
 from searchtide.sources.tables import Sources
-from searchtide.streaming.job import StreamJob, once_per_batch
+from searchtide.streaming.job import StreamJob, holds_batch, once_per_batch
 from searchtide.streaming.replay import replay
 
 LIVE_ORDERS = TableSpec("live_attributed_orders", day_column="event_date")
 LIVE_MATCHES = TableSpec("live_search_to_checkout", day_column="dte")
+# The narrow searches and checkouts that a later arrival may still have to be matched with.
+SESSION_EVENTS = TableSpec("live_session_events", day_column="dte")
 
 # How long after a search a checkout in the same session is still put down to it.
 CHECKOUT_WINDOW = timedelta(hours=1)
 
+_SESSION = ["device_id", "session_id"]
 _PAIR = ["search_event_id", "attribution_event_id"]
 
 
-def match_checkouts(
-    searches: DataFrame, checkouts: DataFrame, window: timedelta = CHECKOUT_WINDOW
-) -> DataFrame:
-    """Pair searches with their session's checkouts up to `window` later, in batches or streams.
-
-    Time slots as long as the window are part of the join key. A checkout looks into its own slot
-    and the one before, so even an endless session is spread out and meets only nearby searches.
-    """
-    session = ["device_id", "session_id"]
-    searched = (
-        searches.select(*session, "search_event_id", "search_event_start_ts", "dte")
-        .dropna()
-        .dropDuplicates()
-        .selectExpr("*", f"{time_slot('search_event_start_ts', window)} AS slot")
-    )
-    slot = time_slot("conversion_event_time", window)
-    ordered = (
-        checkouts.withColumnRenamed("conversion_event_session_id", "session_id")
-        .select(*session, "attribution_event_id", "conversion_event_time")
-        .dropna()
-        .dropDuplicates()
-        .selectExpr("*", f"explode(array({slot} - 1, {slot})) AS slot")
-    )
-    delay = "(conversion_event_time - search_event_start_ts)"
-    return (
-        searched.join(ordered, [*session, "slot"])
-        .where(f"{delay} >= INTERVAL '0' SECOND AND {delay} <= {interval_literal(window)}")
-        .selectExpr(*_PAIR, f"{delay} div INTERVAL '1' SECOND AS delay_seconds", "dte")
-    )
-
-
 def _update_orders(sources: Sources, target: Target, rules: Rules) -> DataStreamWriter:
     """The state store sums up each order's events; a batch values the orders that changed."""
     table = target.table(LIVE_ORDERS)
@@ -97,16 +70,65 @@ def _fullest_orders(states: DataFrame) -> DataFrame:
 
 
 def _update_matches(sources: Sources, target: Target, rules: Rules) -> DataStreamWriter:
-    table = target.table(LIVE_MATCHES)
-    matches = match_checkouts(
-        normalise_searches(sources["search_facts"], rules),
-        search_checkouts(sources["attribution_events"], rules),
+    """Each batch is matched with the events of its own and the adjoining days.
+
+    A join of the two streams would fix a session to one task for good. Joining batch by batch
+    lets copies be folded first, and whichever sessions are hot at the time be split.
+    """
+    table, events = target.table(LIVE_MATCHES), target.table(SESSION_EVENTS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = events.days_of(batch)
+        if not holds_batch(events, batch_id):
+            stamped = batch.distinct().selectExpr("*", f"{batch_id}L AS batch_id")
+            events.append(stamped, days, batch_id=batch_id)
+        near = events.read_computed({day + timedelta(step) for day in days for step in (-1, 0, 1)})
+        searches, checkouts = near.where("is_search"), near.where("NOT is_search")
+        is_new = f"batch_id = {batch_id}"
+        matches = _match(searches.where(is_new), checkouts).unionByName(
+            _match(searches.where(f"NOT {is_new}"), checkouts.where(is_new))
+        )
+        upsert(table, checkpoint(matches), _PAIR, _closest_matches, batch_id=batch_id)
+
+    return once_per_batch(_session_events(sources, rules), table, apply)
+
+
+def _session_events(sources: Sources, rules: Rules) -> DataFrame:
+    searches = normalise_searches(sources["search_facts"], rules).selectExpr(
+        *_SESSION, "search_event_id AS id", "search_event_start_ts AS moment", "true AS is_search"
     )
+    checkouts = search_checkouts(sources["attribution_events"], rules).selectExpr(
+        "device_id",
+        "conversion_event_session_id AS session_id",
+        "attribution_event_id AS id",
+        "conversion_event_time AS moment",
+        "false AS is_search",
+    )
+    return union_all([searches, checkouts]).dropna().selectExpr("*", "date(moment) AS dte")
+
 
-    def apply(new: DataFrame, batch_id: int) -> None:
-        upsert(table, new, _PAIR, _closest_matches, batch_id=batch_id)
+def _match(searches: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """Pair searches with their session's checkouts up to `CHECKOUT_WINDOW` later.
 
-    return once_per_batch(matches, table, apply)
+    Time slots as long as the window are part of the join key. A checkout looks into its own slot
+    and the one before, so even in an endless session it meets only nearby searches.
+    """
+    slot = time_slot("moment", CHECKOUT_WINDOW)
+    searched = searches.selectExpr(
+        *_SESSION, f"{slot} AS slot", "id AS search_event_id", "moment AS searched_at", "dte"
+    )
+    ordered = checkouts.selectExpr(
+        *_SESSION,
+        f"explode(array({slot} - 1, {slot})) AS slot",
+        "id AS attribution_event_id",
+        "moment AS ordered_at",
+    )
+    delay = "(ordered_at - searched_at)"
+    return (
+        lookup_many(searched, ordered, [*_SESSION, "slot"])
+        .where(f"ordered_at >= searched_at AND {delay} <= {interval_literal(CHECKOUT_WINDOW)}")
+        .selectExpr(*_PAIR, f"{delay} div INTERVAL '1' SECOND AS delay_seconds", "dte")
+    )
 
 
 def _closest_matches(matches: DataFrame) -> DataFrame:

@@ -63,6 +63,12 @@ def test_search_still_meets_a_checkout_that_came_months_before_it(feed):
     assert feed(MATCHES_JOB, search_facts=[search()]).drop("dte").collect() == [(1, 1, 3600)]
 
 
+def test_checkout_after_midnight_meets_a_search_of_an_earlier_batch(feed):
+    feed(MATCHES_JOB, search_facts=[search(search_event_start_ts=later(hours=11, minutes=50))])
+    events = [checkout(conversion_event_time=later(hours=12, minutes=5))] * 2
+    assert feed(MATCHES_JOB, attribution_events=events).drop("dte").collect() == [(1, 1, 900)]
+
+
 def test_visit_that_comes_last_is_credited_with_earlier_activity(feed):
     assert feed(USAGE_JOB, search_facts=[search()], attribution_events=[checkout()]).count() == 0
     usage = feed(USAGE_JOB, daily_visitors=[visit()])
