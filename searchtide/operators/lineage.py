@@ -1,8 +1,15 @@
 """Keep intermediate results in the cluster's shared folder, safe from the loss of an executor."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
-from searchtide.sinks.folders import scratch_folder, shared_folder
+from pyspark.sql import DataFrame, SparkSession
+
+from searchtide.sinks.folders import Folder, scratch_folder, shared_folder
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -19,7 +26,17 @@ def stage(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. Self-joins square that estimate on every
     pass until planning takes longer than the work; a written table has a true size.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
+    return _stage_in(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function like `stage` whose tables give up their space at the end of the block."""
+    with shared_folder(spark).working_subfolder() as folder:
+        yield partial(_stage_in, folder)
+
+
+def _stage_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = (folder / uuid.uuid4().hex).path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

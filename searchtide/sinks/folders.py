@@ -77,6 +77,15 @@ class Folder:
         self._file_system.deleteOnExit(self._path(name))
         return self / name
 
+    @contextmanager
+    def working_subfolder(self) -> Iterator[Folder]:
+        """Keep a subfolder under a new name, which is yielded, for the length of a block."""
+        folder = self.temporary_subfolder()
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._path("."), True)
+
     def _entries(self) -> dict[str, JavaObject]:
         if not self.has("."):
             return {}
