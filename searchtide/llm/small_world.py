@@ -38,9 +38,7 @@ class Graph:
         graph = cls(vectors, [])
         for size in reversed(sizes):
             graph = cls(vectors, [graph._layer_below(size, links, beam), *graph.layers])
-        # Pruning can leave a node without a way in. A ring through each layer rules that out.
-        rings = [np.roll(np.arange(size, dtype=np.int32), -1) for size in sizes]
-        return cls(vectors, [np.column_stack(both) for both in zip(graph.layers, rings)])
+        return cls(vectors, [_with_ring(layer) for layer in graph.layers])
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """Per query, the `beam` best nodes found, in no order; `NO_NODE` where there are fewer."""
@@ -140,6 +138,13 @@ class Graph:
         return nodes, scores
 
 
+def _with_ring(layer: np.ndarray) -> np.ndarray:
+    """Link every node to the next as well, since pruning can leave one without a way in."""
+    following = np.roll(np.arange(len(layer), dtype=np.int32), -1)[:, None]
+    is_linked = (layer == following).any(axis=1, keepdims=True)
+    return np.hstack([layer, np.where(is_linked, NO_NODE, following)])
+
+
 def _best(scores: np.ndarray, count: int) -> np.ndarray:
     """The places of each row's `count` greatest scores, in no order."""
     return np.argpartition(scores, -count, axis=1)[:, -count:]
