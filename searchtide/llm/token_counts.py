@@ -46,8 +46,9 @@ class UnigramCounter(dict):
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
-        # If no piece reaches from one word into the next, every cut passes between the words.
-        self._by_word = all(_WORD.fullmatch(piece) for piece in scores)
+        # If no piece or unknown run reaches from a word into the next, words are cut on their own.
+        ends_unknown_runs = byte_fallback or SPACE_MARK in scores
+        self._by_word = ends_unknown_runs and all(_WORD.fullmatch(piece) for piece in scores)
 
     def count(self, text: str) -> int:
         """The number of tokens in a text whose spaces are already `SPACE_MARK`."""
