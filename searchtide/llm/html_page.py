@@ -98,13 +98,7 @@ class Page:
 
     def best_path(self) -> str | None:
         """The path of the container that looks most like the article; None without any prose."""
-
-        def score(container: Element) -> float:
-            bonus = _ARTICLE_BONUS if container.tag == "article" else 1
-            headed = container.has_headline and container.parent
-            return container.credit * bonus * (_HEADLINE_BONUS if headed else 1)
-
-        best = max(self._containers(), key=score)
+        best = max(self._containers(), key=_score)
         return ">".join(best.path) if best.credit else None
 
     def paths(self) -> set[str]:
@@ -113,7 +107,10 @@ class Page:
 
     def text(self, path: str | None) -> str:
         """The blocks of the containers at a path, without furniture, parted by empty lines."""
-        inside = {container for container in self._containers() if ">".join(container.path) == path}
+        found = [container for container in self._containers() if ">".join(container.path) == path]
+        # Layout cells without a class or id share a path by accident, so only the best one counts.
+        is_nameless = bool(found) and found[0].path[-1] in ("div", "td")
+        inside = {max(found, key=_score)} if is_nameless else set(found)
         for element in self._readable:
             if element.parent in inside:
                 inside.add(element)
@@ -134,15 +131,15 @@ class Page:
         parts = [None] * 4 + _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         for slash, name, attributes, text in zip(*(parts[start::5] for start in range(1, 5))):
             if name:
-                tag = name.lower()
-                if tag in _BLOCKS:
-                    self._pieces.append(None)
-                elif tag == "br":
-                    text = " " + text
+                tag, depth = name.lower(), len(stack)
                 if slash:
-                    _close(stack, {tag}, () if tag in _BLOCKS or tag in _FURNITURE else _CONTAINERS)
+                    _close(stack, {tag}, () if tag in _BLOCKS or tag in _FURNITURE else _BLOCKS)
                 else:
                     self._open(stack, tag, attributes)
+                if tag in _BLOCKS and (not slash or len(stack) < depth):
+                    self._pieces.append(None)
+                elif tag == "br":
+                    text = " " + text
             if text:
                 self._pieces.append((text, stack[-1]))
                 stack[-1].chars += len(text.strip())
@@ -178,6 +175,12 @@ class Page:
                 parent.has_headline |= element.has_headline
 
 
+def _score(container: Element) -> float:
+    bonus = _ARTICLE_BONUS if container.tag == "article" else 1
+    headed = container.has_headline and container.parent
+    return container.credit * bonus * (_HEADLINE_BONUS if headed else 1)
+
+
 def _is_furniture(element: Element, page_prose: int) -> bool:
     """Second thoughts on an element's name, now that its content is known."""
     if not element.furniture:
