@@ -21,6 +21,7 @@ INDEX_SCHEMA = (
     "dimensions int, shard int, vectors array<double>, ids array<long>, id_bounds array<long>,"
     " neighbours array<int>, layer_sizes array<long>"
 )
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _QUERIES_AT_ONCE = 256
 
 
@@ -153,6 +154,8 @@ def _search_shard(
     shard: pa.Table, block: pa.Table, count: int, beam: int, exclude_own: bool
 ) -> pa.Table:
     """Search in single precision, score the beam exactly, and list the best nodes' ids."""
+    if not (len(shard) and len(block)):
+        return _FOUND.empty_table()
     vectors, ids, id_bounds, neighbours, layer_sizes = (
         pc.list_flatten(shard[name]).to_numpy()
         for name in ("vectors", "ids", "id_bounds", "neighbours", "layer_sizes")
