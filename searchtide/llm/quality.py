@@ -115,8 +115,8 @@ def fit_quality_model(
     statistics: DataFrame,
     labels: DataFrame,
     feature_count: int = 384,
-    bandwidth: float = 4.0,
-    ridge: float = 0.05,
+    bandwidth: float = 12.0,
+    ridge: float = 0.01,
     seed: int = 0,
 ) -> QualityModel:
     """Fit a model to `statistics` (`doc_id`, `statistics`) and `labels` (`doc_id`, `quality`).
