@@ -6,7 +6,7 @@ rows but lets fewer pairs through to verification, so each document chooses its
 estimate of both costs (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -25,7 +25,12 @@ from searchtide.operators.graph import connected_components
 from searchtide.operators.lineage import Stage, stage, staging
 from searchtide.operators.lookup import lookup
 
-_POSTINGS = "shingle long, doc_id long, size long, rank long, needed long, typicality float"
+# A document's shared shingles each flip one of these 512 bits. Two sets differ in at least as many
+# shingles as bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+_PARITY = [f"parity_{word}" for word in range(8)]
+_POSTINGS = ", ".join(
+    f"{name} long" for name in ("shingle", "doc_id", "size", "unshared", "rank", "needed", *_PARITY)
+)
 # How many leaders a document is tried against before the exhaustive round takes the rest.
 _LEADERS_TRIED = 3
 
@@ -142,7 +147,7 @@ class _Join:
         threshold, max_matches = self.threshold, self.max_matches
         return rarest_first.mapInArrow(
             lambda batches: (_prefixes(batch, threshold, max_matches) for batch in batches),
-            _POSTINGS,
+            f"{_POSTINGS}, typicality float",
         )
 
     def _leader_pairs(self, postings: DataFrame) -> DataFrame:
@@ -167,23 +172,25 @@ class _Join:
         A probe first meets one summary row per class and size in a posting list, and is shown a
         summary's documents only if the best of them could pass.
         """
+        described = ["component", "size", "unshared", "rank", *_PARITY]
         index = postings.where(
             f"rank <= size - {self._overlap('size', 'size')} + {self.max_matches}"
-        ).selectExpr(
-            "shingle",
-            "doc_id AS other",
-            "component AS other_component",
-            "size AS other_size",
-            "rank AS other_rank",
-        )
+        ).selectExpr("shingle", "doc_id AS other", *(f"{it} AS other_{it}" for it in described))
         cell = ["shingle", "other_component", "other_size"]
-        cells = self.keep(aggregate(index, cell, {"other_rank": "min(other_rank)"}))
-        probes = postings.join(cells, "shingle").where(
+        summary = {
+            **{name: f"min({name})" for name in ("other_rank", "other_unshared")},
+            **{f"all_{word}": f"bit_and(other_{word})" for word in _PARITY},
+            **{f"any_{word}": f"bit_or(other_{word})" for word in _PARITY},
+        }
+        probes = postings.join(self.keep(aggregate(index, cell, summary)), "shingle").where(
             F.expr("component != other_component")
             & F.expr("other_size < size OR other_size = size AND other_component < component")
             & self._in_both_prefixes()
+            & self._near_enough(f"{word} & ~any_{word} | ~{word} & all_{word}" for word in _PARITY)
         )
-        return self._candidates(probes.drop("other_rank").join(index, cell))
+        matches = probes.drop(*summary).join(index, cell)
+        near = self._near_enough(f"{word} ^ other_{word}" for word in _PARITY)
+        return self._candidates(matches.where(near))
 
     def _candidates(self, matches: DataFrame) -> DataFrame:
         """The pairs whose prefixes share as many shingles as the probing document asks for."""
@@ -206,6 +213,12 @@ class _Join:
             f" AND other_rank <= other_size - {overlap} + needed"
         )
 
+    def _near_enough(self, differing_bits: Iterable[str]) -> Column:
+        """Whether the shingles that two sets certainly do not share leave room for a link."""
+        differing = " + ".join(f"bit_count({bits})" for bits in differing_bits)
+        allowed = f"size + other_size - 2 * {self._overlap('size', 'other_size')}"
+        return F.expr(f"unshared + other_unshared + {differing} <= {allowed}")
+
     def _reaches(self, part: str, whole: str) -> str:
         return f"{self.threshold.denominator} * ({part}) >= {self.threshold.numerator} * {whole}"
 
@@ -252,13 +265,22 @@ def _prefixes(batch: pa.RecordBatch, threshold: Fraction, max_matches: int) -> p
             "shingle": shingles[starts[owners] + places],
             "doc_id": batch["doc_id"].take(owners),
             "size": sizes[owners],
+            "unshared": (sizes - listed)[owners],
             "rank": (sizes - listed)[owners] + places + 1,
             "needed": needed[owners],
+            **dict(zip(_PARITY, _parities(shingles, listed)[:, owners])),
             "typicality": typicality[owners].astype(np.float32),
         }
     )
 
 
+def _parities(shingles: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    words = np.zeros((len(_PARITY), len(listed)), np.int64)
+    places = ((shingles >> 6) % len(_PARITY), spread(listed)[0])
+    np.bitwise_xor.at(words, places, 1 << (shingles & 63))
+    return words
+
+
 def _set_digests(texts: DataFrame, width: int) -> DataFrame:
     """The size and a 128-bit digest of each row's shingle set."""
 
