@@ -7,8 +7,10 @@ estimate of both costs (Wang, Li and Feng, "Can we beat the prefix filtering?",
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -55,12 +57,31 @@ def similarity_classes(
         threshold: the least Jaccard similarity of two linked shingle sets.
         max_matches: the most shared prefix shingles that a document may ask of a candidate.
     """
-    if not 0 < threshold <= 1 or min(shingle_words, max_matches) < 1:
-        raise ValueError("The threshold must be in (0, 1], and the other settings at least 1")
-    texts = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text").dropna(subset="doc_id")
-    with staging(documents.sparkSession) as keep:
-        exact_threshold = Fraction(threshold).limit_denominator(10**6)
-        return stage(_Join(shingle_words, exact_threshold, max_matches, keep).classes(texts))
+    with _running(documents.sparkSession, shingle_words, threshold, max_matches) as join:
+        sets, linkable = join.fold_copies(documents)
+        members = join.linked_members(linkable)
+        return stage(
+            sets.join(members, F.col("original") == F.col("node"), "left").selectExpr(
+                "doc_id",
+                "size AS n_shingles",
+                "if(size = 0, doc_id, coalesce(least_id, original)) AS component_id",
+            )
+        )
+
+
+def similar_pairs(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, max_matches: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `similarity_classes` between different shingle sets, and who has which set.
+
+    The links are `doc_id`, a greater `other` and their `similarity`. The memberships are each
+    `doc_id` and its `original`, the least id with an equal set that is not empty. The links within
+    a group of near copies grow with its square, which the classes alone avoid.
+    """
+    with _running(documents.sparkSession, shingle_words, threshold, max_matches) as join:
+        sets, linkable = join.fold_copies(documents)
+        memberships = sets.selectExpr("doc_id", "if(size = 0, doc_id, original) AS original")
+        return stage(join.all_links(linkable)), stage(memberships)
 
 
 def drop_near_duplicates(
@@ -91,17 +112,41 @@ class _Join:
     max_matches: int
     keep: Stage
 
-    def classes(self, texts: DataFrame) -> DataFrame:
-        """Fold equal sets, link the distinct ones, and give every document its class."""
-        sets = self.keep(aggregate(_set_digests(texts, self.width), ["doc_id"], _ONE_SET_PER_ID))
+    def fold_copies(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each id's set `size` and `original`, and the texts of the originals that might link."""
+        texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text").dropna(subset="doc_id")
+        one_per_id = {name: f"max_by({name}, version)" for name in ("size", "digest")}
+        sets = self.keep(aggregate(_set_digests(texts, self.width), ["doc_id"], one_per_id))
         sets = self.keep(with_group_extreme(sets, "digest", F.min, "doc_id", "original"))
-        members = self._linked_members(self._linkable_texts(texts, sets))
-        return sets.join(members, F.col("original") == F.col("node"), "left").selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "if(size = 0, doc_id, coalesce(least_id, original)) AS component_id",
+        return sets, self._linkable_texts(texts, sets)
+
+    def linked_members(self, texts: DataFrame) -> DataFrame:
+        """`node` and its class's `least_id`, for each document that has a link.
+
+        A first round, linear in the index, ties near copies to their most typical member. The
+        exhaustive round then skips all pairs inside the classes so found, which could add nothing.
+        """
+        postings = self.keep(self._postings(texts))
+        early = self._components(self._verified(self._leader_pairs(postings), texts))
+        labelled = postings.join(early, F.col("doc_id") == F.col("node"), "left").select(
+            *postings.columns, F.coalesce("component", "doc_id").alias("component")
+        )
+        rest = self._verified(self._pairs_between_classes(self.keep(labelled)), texts)
+        members = self._components(rest.drop("similarity").union(early))
+        members = with_group_extreme(members, "component", F.min, "node", "least_id")
+        return self.keep(members.select("node", "least_id"))
+
+    def all_links(self, texts: DataFrame) -> DataFrame:
+        """The exhaustive round alone, with every document as a class of its own."""
+        postings = self.keep(self._postings(texts).withColumn("component", F.col("doc_id")))
+        return self._verified(self._pairs_between_classes(postings), texts).selectExpr(
+            "least(doc_id, other) AS doc_id", "greatest(doc_id, other) AS other", "similarity"
         )
 
+    def _components(self, links: DataFrame) -> DataFrame:
+        ends = links.selectExpr("doc_id AS node", "other AS neighbour")
+        return self.keep(connected_components(ends).select("node", "component"))
+
     def _linkable_texts(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """One text per distinct set, less those with a whole prefix that nobody else has.
 
@@ -118,23 +163,6 @@ class _Join:
         chosen = lookup(texts, self.keep(linkable.select("doc_id")), ["doc_id"], "left_semi")
         return self.keep(aggregate(chosen, ["doc_id"], {"text": "max_by(text, xxhash64(text))"}))
 
-    def _linked_members(self, texts: DataFrame) -> DataFrame:
-        """`node` and its class's `least_id`, for each document that has a link.
-
-        A first round, linear in the index, ties near copies to their most typical member. The
-        exhaustive round then skips all pairs inside the classes so found, which could add nothing.
-        """
-        postings = self.keep(self._postings(texts))
-        led = self._verified(self._leader_pairs(postings), texts)
-        early = self.keep(connected_components(led))
-        labelled = postings.join(early, F.col("doc_id") == F.col("node"), "left").select(
-            *postings.columns, F.coalesce("component", "doc_id").alias("component")
-        )
-        rest = self._verified(self._pairs_between_classes(self.keep(labelled)), texts)
-        members = self.keep(connected_components(rest.union(early.select("node", "component"))))
-        members = with_group_extreme(members, "component", F.min, "node", "least_id")
-        return self.keep(members.select("node", "least_id"))
-
     def _postings(self, texts: DataFrame) -> DataFrame:
         """The prefix shingles of each document that some other document has too."""
         shingles = _shingles(texts, self.width)
@@ -198,11 +226,11 @@ class _Join:
         return per_pair.count().where("count >= needed")
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs whose whole sets reach the threshold, as `node` and `neighbour`."""
+        """The pairs whose whole sets reach the threshold, with their `similarity`."""
         others = texts.selectExpr("doc_id AS other", "text AS other_text")
         both = pairs.select("doc_id", "other").join(texts, "doc_id").join(others, "other")
-        similar = both.where(_are_similar("text", "other_text", self.width, self.threshold))
-        return similar.selectExpr("doc_id AS node", "other AS neighbour")
+        verify = partial(_similar_rows, width=self.width, threshold=self.threshold)
+        return both.mapInArrow(verify, "doc_id long, other long, similarity double")
 
     def _in_both_prefixes(self) -> Column:
         """The length filter, and both prefixes cut to what this pair of sizes requires."""
@@ -228,7 +256,12 @@ class _Join:
         return f"(({above} * ({size} + {other_size}) + {below - 1}) DIV {below})"
 
 
-_ONE_SET_PER_ID = {"size": "max_by(size, version)", "digest": "max_by(digest, version)"}
+@contextmanager
+def _running(spark: SparkSession, width: int, threshold: float, matches: int) -> Iterator[_Join]:
+    if not 0 < threshold <= 1 or min(width, matches) < 1:
+        raise ValueError("The threshold must be in (0, 1], and the other settings at least 1")
+    with staging(spark) as keep:
+        yield _Join(width, Fraction(threshold).limit_denominator(10**6), matches, keep)
 
 
 def cheapest_match_count(rows_met: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -311,18 +344,20 @@ def _shingles(texts: DataFrame, width: int, part: float = 1.0) -> DataFrame:
     return sets.select("doc_id", "size", F.explode("set").alias("shingle"))
 
 
-def _are_similar(text: str, other_text: str, width: int, threshold: Fraction) -> Column:
+def _similar_rows(
+    batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
     def sets(texts: pa.Array) -> list[np.ndarray]:
         hashes, bounds = Words(texts).shingle_sets(width)
         return [hashes[start:end] for start, end in pairwise(bounds.tolist())]
 
-    @F.arrow_udf("boolean")
-    def are_similar(texts: pa.Array, others: pa.Array) -> pa.Array:
-        verdicts = []
-        for part in text_slices(texts, others):
-            for one, other in zip(sets(texts[part]), sets(others[part])):
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                verdicts.append(shared >= threshold * (len(one) + len(other) - shared))
-        return pa.array(verdicts, pa.bool_())
+    def similarity(one: np.ndarray, other: np.ndarray) -> float | None:
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        exact = Fraction(shared, len(one) + len(other) - shared)
+        return float(exact) if exact >= threshold else None
 
-    return are_similar(text, other_text)
+    for batch in batches:
+        for pairs in (batch[part] for part in text_slices(batch["text"], batch["other_text"])):
+            found = map(similarity, sets(pairs["text"]), sets(pairs["other_text"]))
+            ids = pairs.select(["doc_id", "other"])
+            yield ids.append_column("similarity", pa.array(found, pa.float64())).drop_null()
