@@ -24,13 +24,11 @@ _TREND_HALF_TRUST = 21
 _ODD_SHARE, _ODD_DEVIATIONS = 0.1, 3
 
 
-def forecast_volume(
-    searches: DataFrame, start: date, days: int = 14, history_days: int = 140
-) -> DataFrame:
-    """Forecast `days` from `start` out of the searches before it, beside what then happened."""
+def forecast_volume(searches: DataFrame, start: date, days: int = 14) -> DataFrame:
+    """Forecast `days` from `start` out of all searches before it, beside what then happened."""
     counts = checkpoint(count_sessions(searches, ["region_name", "dte"]))
     past = counts.where(f"dte < {date_literal(start)}")
-    first = max(date_range(past)[0] or start, start - timedelta(days=history_days))
+    first = date_range(past)[0] or start
     seen = counts.selectExpr("*", "min(dte) OVER (PARTITION BY region_name) AS first_seen")
     daily = fill_calendar(
         seen.where(f"first_seen < {date_literal(start)}"),

@@ -118,6 +118,20 @@ def test_forecast_from_sparse_days_is_sane_and_ignores_the_future(spark, awkward
     assert informed == pytest.approx(forecasts(searches.where(F.col("dte") < FORECAST_START)))
 
 
+def test_the_oldest_days_of_a_long_history_affect_the_forecast(spark):
+    def total(searches):
+        return forecast_volume(searches, FORECAST_START).agg(F.sum("forecast_sessions")).first()[0]
+
+    searches = spark.range(1, 301).selectExpr(
+        "id AS age",
+        "'North' AS region_name",
+        f"date_sub('{FORECAST_START}', int(id)) AS dte",
+        "explode(sequence(1, if(id > 200, 40, 50))) AS search_id",
+    )
+    assert total(searches.where("age <= 200")) == pytest.approx(14 * 50)
+    assert total(searches) > 14 * 51
+
+
 def test_confident_pairs_recur_in_held_out_sessions(spark, data_root):
     folder = str(data_root / "sf0.1")
     pairs = learn_related_terms(read_searches(spark, folder).where("dte < '2024-02-01'")).collect()
