@@ -1,13 +1,10 @@
 """Run history through a streaming job, to try the job out or to check it against a batch job."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.rules import DEFAULT_RULES, Rules
-from searchtide.session import SHUFFLE_TASKS_SETTING
 from searchtide.sinks.folders import Folder
 from searchtide.sinks.target import Target
 from searchtide.sources.tables import Sources
@@ -25,42 +22,29 @@ def replay(
     batches: int = 3,
     restart: bool = False,
 ) -> DataFrame:
-    """Stream the tables of a source folder through a job in `batches`, and return its output.
+    """Stream the tables of a source folder through a job in about `batches`; return its output.
 
-    A stream takes whole files, so a table in too few of them is first copied into smaller ones.
+    A stream takes whole files, so a table in fewer files than batches is first copied into more.
     With `restart` the job is stopped after its first batch and resumed for the rest.
     """
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, None)
     copies = target.folder / "_copies"
-    splits = sum(sources[name].rdd.getNumPartitions() for name in job.streamed)
     for name in job.streamed:
         folder, files = data_dir, len(sources[name].inputFiles())
-        if files < batches * batches:
+        if files < batches:
             folder = copies.path
-            files = _split(sources[name], copies / f"{name}.parquet", batches * batches)
-        sources = sources.streaming([name], folder, batch_files=math.ceil(files / batches))
-
-    with _shuffle_tasks_at_most(spark, max(splits, spark.sparkContext.defaultParallelism)):
-        if restart:
-            first_run = job.start(sources, target, rules, every=_NEVER_AGAIN)
-            while first_run.lastProgress is None and not first_run.awaitTermination(0.05):
-                continue
-            first_run.stop()
-        job.start(sources, target, rules).awaitTermination()
+            files = _split(sources[name], copies / f"{name}.parquet", batches)
+        sources = sources.streaming([name], folder, batch_files=max(files // batches, 1))
+
+    if restart:
+        first_run = job.start(sources, target, rules, every=_NEVER_AGAIN)
+        while first_run.lastProgress is None and not first_run.awaitTermination(0.05):
+            continue
+        first_run.stop()
+    job.start(sources, target, rules).awaitTermination()
     return job.read(target)
 
 
-@contextmanager
-def _shuffle_tasks_at_most(spark: SparkSession, tasks: int) -> Iterator[None]:
-    """A stream commits a state store per shuffle task and batch, however little each one holds."""
-    configured = spark.conf.get(SHUFFLE_TASKS_SETTING)
-    spark.conf.set(SHUFFLE_TASKS_SETTING, min(int(configured), tasks))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_TASKS_SETTING, configured)
-
-
 def _split(rows: DataFrame, folder: Folder, files: int) -> int:
     """Copy rows into about so many files, which a stream will take in order; return how many."""
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder.path)
