@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh or micro-batch generates more classes than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Published tables have a folder per day. Listing a few years of them needs no Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import cache, cached_property
 
@@ -21,6 +21,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._own_names: set[str] = set()
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -60,6 +61,18 @@ class Folder:
         if self.has(name) or not self._file_system.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def new_name(self) -> str:
+        """A name for a new entry, which `remove_own` may later remove."""
+        name = uuid.uuid4().hex
+        self._own_names.add(name)
+        return name
+
+    def remove_own(self, unwanted: Container[str]) -> None:
+        """Remove the entries that this object has named and whose paths are unwanted; no others."""
+        for name in [name for name in self._own_names if (self / name).path in unwanted]:
+            self._file_system.delete(self._path(name), True)
+            self._own_names.remove(name)
+
     @contextmanager
     def marker(self) -> Iterator[str]:
         """Keep an empty file under a new name, which is yielded, for the length of a block."""

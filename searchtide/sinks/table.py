@@ -14,7 +14,6 @@ progress (its *properties*), so data and progress can never disagree.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -89,15 +88,14 @@ class Version:
 class Table:
     """One published table, replaced whole or, if it has a `day_column`, day by day.
 
-    With `day_folders` each day gets a partition folder, at the cost of one more shuffle. Without,
-    each file is sorted by day, and readers skip days by Parquet's statistics.
+    If it has a `view`, every write ends by pointing that catalog name at the new rows.
     """
 
     def __init__(
-        self, folder: Folder, day_column: str | None = None, day_folders: bool = True
+        self, folder: Folder, day_column: str | None = None, view: str | None = None
     ) -> None:
         self.day_column = day_column
-        self._day_folders = day_folders
+        self._view = view
         self._spark = folder.spark
         self._builds = folder / "builds"
         self._versions = folder / "versions"
@@ -157,17 +155,22 @@ class Table:
         """Add `rows`, which fall on `days`."""
         self._add(rows, days, (), properties)
 
-    def expose(self, view: str) -> None:
-        """Point a catalog view at the table as it is now, for SQL clients and BI tools."""
+    def expose(self) -> None:
+        """Point the table's view, if it has one, at the table as it is now."""
+        if self._view is None:
+            return
         version = self.version
+        columns = ", ".join(f"CAST({n} AS {kind}) AS {n}" for n, kind in version.columns.items())
         selects = [
-            f"SELECT {', '.join(version.columns)} FROM parquet.`{self._path(build)}`"
+            f"SELECT {columns} FROM parquet.`{self._path(build)}`"
             f" WHERE {build.is_current(version.day_column)}"
             for build in version.builds
             if set((self._builds / build.name).names()) - {"_SUCCESS"}
         ]
+        # Replacing a view drops it first. Altering it leaves readers no moment without one.
+        verb = "ALTER" if self._spark.catalog.tableExists(self._view) else "CREATE"
         query = " UNION ALL ".join(selects) or _no_rows(version)
-        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        self._spark.sql(f"{verb} VIEW {self._view} AS {query}")
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Build folders that none of the newest versions reads, for a retention job to expire."""
@@ -176,6 +179,10 @@ class Table:
         used = {build.name for number in kept for build in self._load(number).builds}
         return [(self._builds / name).path for name in self._builds.names() if name not in used]
 
+    def tidy(self, keep_versions: int) -> None:
+        """Remove those of the `unused_folders` that were written through this very object."""
+        self._builds.remove_own(self.unused_folders(keep_versions))
+
     def _add(
         self, rows: DataFrame, days: Collection[date], replaced: Collection[date], properties: dict
     ) -> None:
@@ -203,14 +210,12 @@ class Table:
         self._commit(version, rows, [*others, merged], version.properties)
 
     def _write(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
+        name = self._builds.new_name()
         path = (self._builds / name).path
         if self.day_column is None:
             rows.write.parquet(path)
-        elif self._day_folders:
-            rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column).parquet(path)
         else:
-            rows.sortWithinPartitions(self.day_column).write.parquet(path)
+            rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column).parquet(path)
         return name
 
     def _commit(
@@ -221,6 +226,7 @@ class Table:
         version = Version(number, dict(rows.dtypes), self.day_column, tuple(builds), properties)
         self._versions.publish_text(_record_name(number), version.to_json())
         self._known = version
+        self.expose()
 
     def _load(self, number: int) -> Version:
         return Version.from_json(self._versions.read_text(_record_name(number)))

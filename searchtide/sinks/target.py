@@ -22,10 +22,17 @@ class TargetBusyError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A published table's name and, if it is kept by day, the never-null date column for that."""
+    """A published table.
+
+    Attributes:
+        name: its name in the target.
+        day_column: the never-null date column by which it is kept, if any.
+        internal: whether it is a job's own state, which gets no name in the catalog.
+    """
 
     name: str
     day_column: str | None = None
+    internal: bool = False
 
     def read(self, target: Target) -> DataFrame:
         """The table's rows as now published in a target."""
@@ -33,39 +40,43 @@ class TableSpec:
 
 
 class Target:
-    """A folder with one subfolder per published table, plus the records of runs and streams."""
+    """A folder with one subfolder per published table, plus the state of runs, merges and streams.
+
+    With a catalog `schema`, each table can be read as `<schema>.<table>` from the moment that it is
+    published, and that name always gives the last finished write.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, day_folders: bool = True) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.folder = Folder(spark, path)
-        self._day_folders = day_folders
+        self.schema = schema
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str | None) -> Target:
-        """The target at `path` or, without one, a temporary target in the shared folder.
-
-        Nobody browses a temporary target by date, so it goes without day folders.
-        """
-        if path is None:
-            return cls(spark, scratch_folder(spark).path, day_folders=False)
-        return cls(spark, path)
+    def at(cls, spark: SparkSession, path: str | None, schema: str | None = None) -> Target:
+        """The target at `path` or, without one, a temporary target in the shared folder."""
+        return cls(spark, path or scratch_folder(spark).path, schema)
 
     def table(self, spec: TableSpec) -> Table:
         """A table of this target, published yet or not."""
-        return Table(self.folder / spec.name, spec.day_column, self._day_folders)
+        if spec.internal:
+            return Table(self.folder / f"_{spec.name}", spec.day_column)
+        return Table(self.folder / spec.name, spec.day_column, self._view(spec.name))
 
     def published(self) -> dict[str, Table]:
-        """All tables that have been published here, by name."""
-        tables = {name: Table(self.folder / name) for name in self.folder.names()}
+        """All tables that have been published here, by name. Internal ones begin with `_`."""
+        tables = {name: self.table(TableSpec(name)) for name in self.folder.names()}
         return {name: table for name, table in tables.items() if table.exists()}
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a published table."""
-        return Table(self.folder / name).read()
+        """The rows of a published table, by its catalog name if it has one."""
+        view = self._view(name)
+        return self.folder.spark.table(view) if view else Table(self.folder / name).read()
 
-    def expose(self, namespace: str) -> None:
-        """Make each published table available as the catalog view `<namespace>.<table>`."""
-        for name, table in self.published().items():
-            table.expose(f"{namespace}.{name}")
+    def expose(self) -> None:
+        """Bring the catalog up to date, if it is new or a run was killed right after a write."""
+        if self.schema:
+            self.folder.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema}")
+            for table in self.published().values():
+                table.expose()
 
     @contextmanager
     def exclusive(self, lease: timedelta = LEASE) -> Iterator[None]:
@@ -89,7 +100,11 @@ class Target:
             renewer = threading.Thread(target=renew, daemon=True)
             renewer.start()
             try:
+                self.expose()
                 yield
             finally:
                 finished.set()
                 renewer.join()
+
+    def _view(self, name: str) -> str | None:
+        return f"{self.schema}.{name}" if self.schema and not name.startswith("_") else None
