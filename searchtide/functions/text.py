@@ -32,19 +32,23 @@ def joined_id(*parts: str) -> str:
     return "concat(" + ", ".join(f"CAST({part} AS string)" for part in parts) + ")"
 
 
-def sketch_input(value: str) -> str:
-    """A value in the form to feed to a sketch, which would otherwise skip the empty text."""
+def fingerprint(value: str) -> str:
+    """A 64-bit stand-in for a value, null for null. Sketches skip the empty text, but not this."""
     return f"if({value} IS NULL, NULL, xxhash64({value}))"
 
 
 def json_field(document: str, key: str) -> str:
     """A top-level key of a JSON object as text; null unless the whole text is such an object.
 
-    Spark's JSON reader stops at the closing brace. Reading the text as the only element of an
-    array makes it reject whatever follows as well.
+    Spark's JSON reader stops at the closing brace. To make it read on, the text is followed by a
+    second object in an array. That one holds the text's own digest, which no text can contain, so
+    it arrives in second place only if the text is exactly one value.
     """
+    seal = f"md5({document})"
+    sealed = f"""concat('[', {document}, ', {{"{key}": "', {seal}, '"}}]')"""
     objects = (
-        f"from_json(concat('[', {document}, ', {{}}]'), 'array<struct<{key}: string>>',"
+        f"from_json({sealed}, 'array<struct<{key}: string>>',"
         " map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
     )
-    return f"transform(array({objects}), read -> if(size(read) = 2, read[0].{key}, NULL))[0]"
+    is_whole = f"get(read, 1).{key} = {seal}"
+    return f"transform(array({objects}), read -> if({is_whole}, read[0].{key}, NULL))[0]"

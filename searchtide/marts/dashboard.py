@@ -1,12 +1,17 @@
 """The search funnel by day, platform, place, search type, term, volume bucket and intent."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from searchtide.functions.funnel import FULL_FUNNEL, POSITION_SUMS
+from searchtide.functions.text import fingerprint
 from searchtide.marts.intent import FLAG_COLUMNS, UNSCORED_FLAGS, flag_scores
-from searchtide.marts.searches import count_sessions
-from searchtide.operators.lookup import fits_broadcast, lookup
+from searchtide.marts.searches import count_sessions, normalise_searches, search_base_rows
+from searchtide.marts.volume import bucket_terms
+from searchtide.operators.lineage import checkpoint
+from searchtide.operators.lookup import lookup
 from searchtide.rules import DEFAULT_RULES, Rules
+from searchtide.sources.tables import Sources
 
 _SEARCH_KEYS = (
     "dte",
@@ -24,10 +29,15 @@ CELL_KEYS = (*_SEARCH_KEYS, "is_user_id_null")
 DASHBOARD_KEYS = (*_SEARCH_KEYS, "volume_bucket", "is_user_id_null", *FLAG_COLUMNS)
 DASHBOARD_MEASURES = (*FULL_FUNNEL, *POSITION_SUMS)
 
+_VOLUME = "term_sessions"
+
 
 def term_labels(buckets: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each known term's bucket with each of its sets of intent flags; either may be missing."""
-    bucketed = buckets.where("search_term IS NOT NULL").select("search_term", "volume_bucket")
+    """Each known term's bucket with each of its sets of intent flags; either may be missing.
+
+    `term_sessions` tells which terms are hot. The null term is listed only for that.
+    """
+    bucketed = buckets.selectExpr("search_term", "volume_bucket", f"search_sessions AS {_VOLUME}")
     return bucketed.join(flag_scores(scores, rules).distinct(), "search_term", "full")
 
 
@@ -35,27 +45,33 @@ def dashboard_rows(searches: DataFrame, labels: DataFrame, approximate: bool = F
     """The computed dashboard rows for some rows of the search base.
 
     Searches are counted into cells first and labelled afterwards, so labels never pass through
-    the counting shuffles and conflicting scores repeat cells rather than searches.
+    the counting shuffles and conflicting scores repeat cells rather than searches. Most cells hold
+    one session, too few for a sketch to pay, so `approximate` counts short fingerprints of the ids.
     """
-    cells = count_sessions(searches, CELL_KEYS, FULL_FUNNEL, POSITION_SUMS, approximate)
-    return _label(cells, labels, skew_of=searches)
+    if approximate:
+        searches = searches.withColumn("search_id", F.expr(fingerprint("search_id")))
+    return _label(count_sessions(searches, CELL_KEYS, FULL_FUNNEL, POSITION_SUMS), labels)
+
+
+def computed_dashboard(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The computed dashboard rows under the sources' own buckets, with nothing published."""
+    buckets = bucket_terms(normalise_searches(sources["search_facts"], rules), rules)
+    labels = checkpoint(term_labels(buckets, sources["term_scores"], rules))
+    return dashboard_rows(search_base_rows(sources, rules), labels)
 
 
 def relabelled_terms(earlier: DataFrame, labels: DataFrame) -> DataFrame:
     """The terms whose labels differ between two results of `term_labels`."""
-    both = earlier.unionByName(labels).fillna(UNSCORED_FLAGS)
-    return both.groupBy(*both.columns).count().where("count = 1").select("search_term").distinct()
+    both = earlier.unionByName(labels).where("search_term IS NOT NULL").drop(_VOLUME)
+    counted = both.fillna(UNSCORED_FLAGS).groupBy(*both.columns).count()
+    return counted.where("count = 1").select("search_term")
 
 
-def relabel(rows: DataFrame, labels: DataFrame, terms: DataFrame) -> DataFrame:
-    """Give the published dashboard rows of some terms new labels; all counts stay as they are."""
-    small = fits_broadcast(terms)
-    stale = lookup(rows, terms, ["search_term"], "left_semi", small=small)
-    others = lookup(rows, terms, ["search_term"], "left_anti", small=small)
-    cells = stale.selectExpr(*CELL_KEYS, *DASHBOARD_MEASURES).distinct()
-    return others.unionByName(_label(cells, labels, skew_of=rows))
+def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give published dashboard rows new labels; all counts stay as they are."""
+    return _label(rows.selectExpr(*CELL_KEYS, *DASHBOARD_MEASURES).distinct(), labels)
 
 
-def _label(cells: DataFrame, labels: DataFrame, skew_of: DataFrame) -> DataFrame:
-    labelled = lookup(cells, labels, ["search_term"], skew_of=skew_of).fillna(UNSCORED_FLAGS)
-    return labelled.selectExpr(*DASHBOARD_KEYS, *DASHBOARD_MEASURES)
+def _label(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = lookup(cells, labels.drop(_VOLUME), ["search_term"], skew_of=labels, weight=_VOLUME)
+    return labelled.fillna(UNSCORED_FLAGS).selectExpr(*DASHBOARD_KEYS, *DASHBOARD_MEASURES)

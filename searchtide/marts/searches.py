@@ -124,10 +124,9 @@ def count_sessions(
     keys: Sequence[str],
     counts: Mapping[str, str] = ALL_SESSIONS,
     sums: Mapping[str, str] | None = None,
-    approximate: bool = False,
 ) -> DataFrame:
     """Count each group's distinct search sessions at the given steps of the funnel."""
-    return count_distinct(searches, keys, "search_id", counts, sums, approximate)
+    return count_distinct(searches, keys, "search_id", counts, sums)
 
 
 def search_base(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

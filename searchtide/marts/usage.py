@@ -9,7 +9,10 @@ separator, so two devices can share one. Such *shared ids* stay out of the summa
 rows of their own, to be counted once per group.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from searchtide.functions.bits import BitSet
 from searchtide.functions.dates import date_literal
@@ -19,10 +22,11 @@ from searchtide.functions.funnel import (
     POSITION_SUMS,
     STORE_SEARCH_WITHOUT_RESULTS,
 )
+from searchtide.functions.text import fingerprint
 from searchtide.marts.attribution import STORE_VISIT_ID, checkouts_with_stores
 from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate, union_all
-from searchtide.operators.distinct import DistinctSums, estimate, sketch
+from searchtide.operators.distinct import DistinctSums
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sources.tables import Sources
 
@@ -45,7 +49,7 @@ _SESSION_COUNTS = {
 _ID_COUNTS = {**_SESSION_COUNTS, "nv_search_traffic": _ORDERED}
 _POSITIONS = DistinctSums(POSITION_SUMS)
 
-_DEVICE_DAY = ["dte", "device_id"]
+DEVICE_DAY = ["dte", "device_id"]
 _MERGED_SETS = {"steps": "bit_or(steps)", **_POSITIONS.merged()}
 # Values that cannot be added up. All are null on a device's one summary row.
 _EXCEPTIONS = ["shared_id", *_POSITIONS.outliers]
@@ -97,7 +101,7 @@ def search_activity(searches: DataFrame) -> DataFrame:
         "found_nothing": STORE_SEARCH_WITHOUT_RESULTS,
     }
     return searches.where("device_id IS NOT NULL").selectExpr(
-        *_DEVICE_DAY,
+        *DEVICE_DAY,
         "search_id AS id",
         f"{_STEPS.pack(steps)} AS steps",
         *(f"{position} AS {name}" for name, position in POSITION_SUMS.items()),
@@ -107,60 +111,54 @@ def search_activity(searches: DataFrame) -> DataFrame:
 def measure_usage(visits: DataFrame, activity: DataFrame, approximate: bool = False) -> DataFrame:
     """Credit activity to the groups that its device visited that day.
 
-    A group is a value of all columns of `visits` but `device_id`. With `approximate`, visits and
-    sessions are estimated; orders and positions stay exact.
+    A group is a value of all columns of `visits` but `device_id`. A device has too few sessions in
+    a day for a sketch to pay, so `approximate` counts short fingerprints of the search ids. Orders
+    and positions stay exact.
     """
-    subtotal = _estimated_subtotals if approximate else _exact_subtotals
-    subtotals = subtotal(visits.distinct(), _POSITIONS.encode(activity, "id"))
+    if approximate:
+        short_id = f"conv({fingerprint('id')}, 10, 36)"
+        activity = activity.withColumn("id", F.expr(f"if({_SEARCHED}, {short_id}, id)"))
+    return usage_totals(usage_subtotals(visits, activity), _groups(visits))
+
+
+def usage_subtotals(visits: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per group, one row that adds up its devices' summaries and one per exceptional value."""
+    measures = {
+        **{name: f"count(if({test}, device_id, NULL))" for name, test in _DEVICE_COUNTS.items()},
+        **{name: f"coalesce(sum({name}), 0)" for name in _ID_COUNTS},
+        **_POSITIONS.merged(),
+    }
+    summaries = _summarise_devices(_POSITIONS.encode(activity, "id"))
+    credited = visits.distinct().join(summaries, DEVICE_DAY, "left")
+    return aggregate(credited, [*_groups(visits), *_EXCEPTIONS], measures)
+
+
+def amend_subtotals(subtotals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Swap what some devices contributed to the subtotals for what they do with more events."""
+    counts = [*_DEVICE_COUNTS, *_ID_COUNTS]
+    withdrawn = before.withColumns({name: -F.col(name) for name in counts})
+    sums = {name: f"sum({name})" for name in counts} | _POSITIONS.merged()
+    return aggregate(union_all([subtotals, withdrawn, after]), [*USAGE_KEYS, *_EXCEPTIONS], sums)
+
+
+def usage_totals(subtotals: DataFrame, groups: Sequence[str] = USAGE_KEYS) -> DataFrame:
+    """The measures of each group."""
     is_summary = " AND ".join(f"{column} IS NULL" for column in _EXCEPTIONS)
     totals = {
         **{name: f"sum(if({is_summary}, {name}, 0))" for name in _DEVICE_COUNTS},
         **{name: f"sum(if(shared_id IS NULL, {name}, least({name}, 1)))" for name in _ID_COUNTS},
         **_POSITIONS.totals(),
     }
-    return aggregate(subtotals, _groups(visits), {name: totals[name] for name in USAGE_MEASURES})
+    return aggregate(subtotals, groups, {name: totals[name] for name in USAGE_MEASURES})
 
 
 def _groups(visits: DataFrame) -> list[str]:
     return [column for column in visits.columns if column != "device_id"]
 
 
-def _exact_subtotals(visits: DataFrame, activity: DataFrame) -> DataFrame:
-    return _subtotals(visits, _summarise_devices(activity), {})
-
-
-def _estimated_subtotals(visits: DataFrame, activity: DataFrame) -> DataFrame:
-    """Searches are summarised as sketches, whose union needs no care for shared ids."""
-    sketches = {
-        f"{name}_sketch": f"if(max({test}), {sketch('id', test)}, NULL)"
-        for name, test in _SESSION_COUNTS.items()
-    }
-    searches = aggregate(
-        activity.where(_SEARCHED), [*_DEVICE_DAY, *_POSITIONS.outliers], sketches | _MERGED_SETS
-    )
-    estimates = {
-        "daily_visits": estimate(sketch("device_id")),
-        "visit_w_search_session": estimate(sketch("device_id", _SEARCHED)),
-        **{name: estimate(f"hll_union_agg({name}_sketch)") for name in _SESSION_COUNTS},
-    }
-    orders = _summarise_devices(activity.where(_ORDERED))
-    return _subtotals(visits, union_all([searches, orders]), estimates)
-
-
-def _subtotals(visits: DataFrame, summaries: DataFrame, estimates: dict[str, str]) -> DataFrame:
-    """Per group, one row that adds up its devices' summaries and one per exceptional value."""
-    measures = {
-        **{name: f"count(if({test}, device_id, NULL))" for name, test in _DEVICE_COUNTS.items()},
-        **{name: f"coalesce(sum({name}), 0)" for name in _ID_COUNTS},
-        **_POSITIONS.merged(),
-    }
-    credited = visits.join(summaries, _DEVICE_DAY, "left")
-    return aggregate(credited, [*_groups(visits), *_EXCEPTIONS], measures | estimates)
-
-
 def _summarise_devices(activity: DataFrame) -> DataFrame:
     """Per device and day, one summary row and one row per shared id or outlying position."""
-    ids = aggregate(activity, [*_DEVICE_DAY, "id", *_POSITIONS.outliers], _MERGED_SETS)
+    ids = aggregate(activity, [*DEVICE_DAY, "id", *_POSITIONS.outliers], _MERGED_SETS)
     # An id contains its device, so few devices can share it. Rows without id spread by device.
     devices = "count(id) OVER (PARTITION BY dte, coalesce(id, device_id))"
     marked = ids.selectExpr("*", f"id IS NOT NULL AND {devices} > 1 AS is_shared")
@@ -170,4 +168,4 @@ def _summarise_devices(activity: DataFrame) -> DataFrame:
     )
     here = "is_shared = (shared_id IS NOT NULL)"
     counts = {name: f"count(if({test} AND {here}, id, NULL))" for name, test in _ID_COUNTS.items()}
-    return aggregate(routed, [*_DEVICE_DAY, *_EXCEPTIONS], counts | _MERGED_SETS)
+    return aggregate(routed, [*DEVICE_DAY, *_EXCEPTIONS], counts | _MERGED_SETS)

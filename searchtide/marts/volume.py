@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from searchtide.marts.searches import count_sessions
 from searchtide.operators.combine import aggregate, union_all
+from searchtide.operators.distinct import estimate_distinct
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
 from searchtide.rules import DEFAULT_RULES, Rules
@@ -20,7 +21,11 @@ def bucket_terms(
     approximate: bool = False,
 ) -> DataFrame:
     """Count each term's sessions and bucket it, overall or inside each group of `within`."""
-    volumes = count_sessions(searches, [*within, "search_term"], approximate=approximate)
+    keys = [*within, "search_term"]
+    if approximate:
+        volumes = estimate_distinct(searches, keys, "search_id", "search_sessions")
+    else:
+        volumes = count_sessions(searches, keys)
     return assign_buckets(volumes, rules, within)
 
 
@@ -57,4 +62,7 @@ def assign_buckets(
     buckets = levels.selectExpr(
         *level, "volume_cum_sum", f"CASE {bands} ELSE '{BUCKETS[-1]}' END AS volume_bucket"
     )
+    if not within:
+        return lookup(volumes, buckets, level, small=True)
+    # The bound holds per group, and nothing bounds the number of groups.
     return lookup(volumes, checkpoint(buckets), level, null_safe=True)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions.bits import BitSet
-from searchtide.functions.text import sketch_input
+from searchtide.functions.text import fingerprint
 from searchtide.operators.combine import aggregate
 
-# 2^13 registers: a standard error of 1.2%, and next to none for small groups.
-SKETCH_PRECISION = 13
+# 2^16 registers give a standard error of 0.4%. Ranks end where a sum of 2^-rank stays exact.
+_REGISTER_BITS, _MAX_RANK = 16, 46
 # The values 0 to 62 each have a bit in a positive bigint.
 SET_BITS = 63
 
@@ -62,12 +62,11 @@ def count_distinct(
     id_column: str,
     counts: Mapping[str, str],
     sums: Mapping[str, str] | None = None,
-    approximate: bool = False,
 ) -> DataFrame:
     """Per group, count the distinct non-null ids that meet each condition.
 
-    Exact counts first group by keys and id, which spreads a hot group over all tasks and folds
-    copies before the shuffle. Estimates keep one HyperLogLog sketch per group and count instead.
+    Rows are first grouped by keys and id, which spreads a hot group over all tasks and folds copies
+    before the shuffle.
 
     Args:
         rows: the input.
@@ -75,7 +74,6 @@ def count_distinct(
         id_column: the identifier to count.
         counts: output column -> SQL condition that one of an id's rows must meet.
         sums: output column -> SQL integer whose distinct values are added, always exactly.
-        approximate: whether to estimate the counts.
     """
     sums = sums or {}
     values, conditions = DistinctSums(sums), BitSet(counts)
@@ -86,26 +84,32 @@ def count_distinct(
         f"{conditions.pack(counts)} AS _met",
         *(f"{value} AS {name}" for name, value in sums.items()),
     )
-    if approximate:
-        grain = [*keys, *values.outliers]
-        subtotals = {name: estimate(sketch("_id", met[name])) for name in counts}
-        totals = {name: f"sum({name})" for name in counts}
-    else:
-        grain = [*keys, "_id", *values.outliers]
-        subtotals = {"_met": "bit_or(_met)"}
-        totals = {name: f"count(if({met[name]}, _id, NULL))" for name in counts}
+    grain, subtotals = [*keys, "_id", *values.outliers], {"_met": "bit_or(_met)"}
+    totals = {name: f"count(if({met[name]}, _id, NULL))" for name in counts}
     partial = aggregate(values.encode(narrow, "_id"), grain, subtotals | values.merged())
     return aggregate(partial, keys, totals | values.totals())
 
 
-def sketch(value: str, condition: str = "true") -> str:
-    """An aggregate: a mergeable summary of the distinct values that meet a condition."""
-    return f"hll_sketch_agg(if({condition}, {sketch_input(value)}, NULL), {SKETCH_PRECISION})"
+def estimate_distinct(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
+    """Per group, estimate the distinct non-null ids by HyperLogLog, with a row per used register.
 
-
-def estimate(summary: str) -> str:
-    """The number of distinct values that a sketch has seen."""
-    return f"hll_sketch_estimate({summary})"
+    A task shuffles at most 2^16 short rows for a huge group and a single one for a tiny group, all
+    in generated code. The estimate depends on the set of ids alone, not on repeats or order.
+    """
+    registers = 1 << _REGISTER_BITS
+    rest = f"(shiftright(_hash, {_REGISTER_BITS}) | {1 << _MAX_RANK - 1}L)"
+    ranked = rows.selectExpr(*keys, f"{fingerprint(id_column)} AS _hash").selectExpr(
+        *keys, f"_hash & {registers - 1} AS _register", f"bit_count({rest} ^ ({rest} - 1)) AS _rank"
+    )
+    used = aggregate(ranked, [*keys, "_register"], {"_rank": "max(_rank)"})
+    unused = f"({registers} - count(_rank))"
+    harmonic = f"({unused} + sum(shiftleft(1L, {_MAX_RANK} - _rank)) / {1 << _MAX_RANK}D)"
+    # While a fiftieth of the registers are unused, their number is the better guide.
+    estimate = (
+        f"if({unused} > {registers // 50}, ln({registers} / {unused}),"
+        f" {registers} / (2 * ln(2) * {harmonic}))"
+    )
+    return aggregate(used, keys, {name: f"CAST(rint({registers} * {estimate}) AS bigint)"})
 
 
 def _sum_of_bit_numbers(bits: str) -> str:

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from searchtide.operators.combine import aggregate, union_all
 from searchtide.operators.lineage import checkpoint
 from searchtide.session import SHUFFLE_TASKS_SETTING
 
@@ -16,6 +18,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 1000
 # A stream's hot keys cannot be known beforehand, so all its keys are split this many ways.
 STREAM_SPLITS = 16
+# Hot keys are looked for in the first rows of some files. That steers the plan, not the result.
+_SAMPLED_FILES, _SAMPLED_ROWS = 32, 1000
 
 
 def lookup(
@@ -27,6 +31,7 @@ def lookup(
     null_safe: bool = False,
     small: bool | None = None,
     skew_of: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join `table` onto `rows` without sending a hot key of `rows` to a single task.
 
@@ -41,6 +46,7 @@ def lookup(
         null_safe: whether null keys match each other.
         small: the outcome of `fits_broadcast`, for loops that already know it.
         skew_of: rows with the same hot keys that are cheaper to evaluate than `rows`.
+        weight: the column of `skew_of` that says how many rows each stands for, if it is a summary.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in on):
@@ -48,7 +54,8 @@ def lookup(
     if fits_broadcast(table) if small is None else small:
         return _join(rows, F.broadcast(table), on, how, null_safe)
 
-    hot = None if rows.isStreaming else _hot_keys(rows if skew_of is None else skew_of, on)
+    uneven = rows if skew_of is None else skew_of
+    hot = None if rows.isStreaming else _hot_hashes(uneven, on, weight)
     # The input partition is a salt that parts even exact copies and is the same on a retry.
     salted = _with_splits(rows, hot, on).selectExpr("*", "spark_partition_id() % _splits AS _salt")
     repeated = _with_splits(table, hot, on).selectExpr(
@@ -65,27 +72,70 @@ def lookup_many(
 
     The table's rows of such a key are cut into slices, and a row meets each slice in its own task.
     """
-    if fits_broadcast(table):
+    if not _is_large_on_disk(table) and fits_broadcast(table):
         return lookup(rows, table, on, small=True)
-    sliced = _with_splits(table, _hot_keys(table, on), on).selectExpr(
-        "*", f"pmod(xxhash64({', '.join(table.columns)}), _splits) AS _slice"
-    )
-    slices = checkpoint(sliced.where("_splits > 1").select(*on, "_slice").distinct())
+    table = table.dropna(subset=list(on))
+    hot = _hot_keys(_sample(table), on)
+
+    def with_slice(side: DataFrame, number: str) -> DataFrame:
+        return lookup(side, hot, on).fillna({"_splits": 1}).selectExpr("*", f"{number} AS _slice")
 
     def per_slice(side: DataFrame) -> DataFrame:
-        return lookup(side, slices, on).fillna({"_slice": 0})
+        repeated = with_slice(side, "explode(sequence(0, _splits - 1))")
+        return repeated.withColumnRenamed("_splits", "_slices")
+
+    sliced = with_slice(table, f"pmod(hash({', '.join(table.columns)}), _splits)")
+    joined = lookup(
+        per_slice(rows),
+        sliced.drop("_splits").withColumn("_found", F.lit(True)),
+        [*on, "_slice"],
+        small=False,
+        skew_of=per_slice(_sample(rows if skew_of is None else skew_of)),
+        weight="1",
+    )
+    # A hot key is certainly in the table, so its rows need no trace of a slice that is empty.
+    return joined.where("_found OR _slices = 1").drop("_slice", "_slices", "_found")
+
+
+class KeySet:
+    """The keys of a few rows, by which a large table is split without shuffling it if they fit.
+
+    Keys are compared by hash, nulls being equal. So `within` may also take all rows of a few other
+    keys, and `without` always takes exactly the rest.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+        self._hash = f"xxhash64({', '.join(on)}) AS _hash"
+        self._hashes = checkpoint(rows.selectExpr(self._hash).distinct())
+        self._small = fits_broadcast(self._hashes)
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._filter(rows, "left_semi")
 
-    skew_of = None if skew_of is None else per_slice(skew_of)
-    return lookup(
-        per_slice(rows), sliced.drop("_splits"), [*on, "_slice"], small=False, skew_of=skew_of
-    ).drop("_slice")
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The other rows."""
+        return self._filter(rows, "left_anti")
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        hashed = rows.selectExpr("*", self._hash)
+        return lookup(hashed, self._hashes, ["_hash"], how, small=self._small).drop("_hash")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table's rows are within the session's broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = " + ".join(["16L", *(_field_bytes(field) for field in table.schema)])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] < limit
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] < _limit(table)
+
+
+def _is_large_on_disk(table: DataFrame) -> bool:
+    """Whether the files behind a table, as far as it reads them, make measuring it pointless."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) > _limit(table) and bool(table.inputFiles())
+
+
+def _limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _field_bytes(field: StructField) -> str:
@@ -96,13 +146,31 @@ def _field_bytes(field: StructField) -> str:
     return f"64 + coalesce(octet_length(CAST({field.name} AS string)), 0)"
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At most `HOT_KEYS` key hashes, each with splits enough to fill a quarter of a task apiece."""
+def _sample(rows: DataFrame) -> DataFrame:
+    """The first rows of a few files picked at random; all, unless they come straight from files."""
+    try:
+        path = rows.metadataColumn("_metadata").file_path
+        rows.select(path)
+    except AnalysisException:
+        return rows
+    files = max(len(rows.inputFiles()), 1)
+    lot = F.pmod(F.xxhash64(path), F.lit(files))
+    drawn = range(min(files, _SAMPLED_FILES))
+    return union_all(rows.where(lot == number).limit(_SAMPLED_ROWS) for number in drawn)
+
+
+def _hot_hashes(rows: DataFrame, on: Sequence[str], weight: str | None) -> DataFrame:
+    hashed = (rows if weight else _sample(rows)).withColumn("_key", F.xxhash64(*on))
+    return _hot_keys(hashed, ["_key"], weight or "1")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str], weight: str = "1") -> DataFrame:
+    """At most `HOT_KEYS` keys, each with splits enough to fill a quarter of a task apiece."""
     tasks = int(rows.sparkSession.conf.get(SHUFFLE_TASKS_SETTING))
-    counts = rows.groupBy(F.xxhash64(*on).alias("_key")).count()
-    frequent = counts.orderBy(F.desc("count")).limit(HOT_KEYS)
-    splits = f"CAST(ceil({4 * tasks} * count / sum(count) OVER ()) AS int) AS _splits"
-    return checkpoint(frequent.selectExpr("_key", splits).where("_splits > 1"))
+    counts = aggregate(rows, on, {"_rows": f"sum({weight})"})
+    frequent = counts.orderBy(F.desc("_rows")).limit(HOT_KEYS)
+    splits = f"CAST(ceil({4 * tasks} * try_divide(_rows, sum(_rows) OVER ())) AS int) AS _splits"
+    return checkpoint(frequent.selectExpr(*on, splits).where("_splits > 1"))
 
 
 def _with_splits(rows: DataFrame, hot: DataFrame | None, on: Sequence[str]) -> DataFrame:

@@ -113,7 +113,7 @@ def search_usage_daily(
 def search_usage_daily_approx(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish daily usage with visits and sessions counted by sketches; orders stay exact."""
+    """Publish daily usage with sessions told apart by short fingerprints; orders stay exact."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     return publish_usage(sources, target, rules, approximate=True).read()
 
@@ -134,7 +134,7 @@ def search_dashboard(
 def search_dashboard_approx(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish exact buckets and then the dashboard with sessions counted by sketches."""
+    """Publish exact buckets and then the dashboard with sessions told apart by fingerprints."""
     sources, target = Sources.from_folder(spark, data_dir), Target.at(spark, target_dir)
     publish_buckets(sources, target, rules)
     return publish_dashboard(sources, target, rules, approximate=True).read()

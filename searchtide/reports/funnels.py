@@ -4,6 +4,8 @@ A session can lie in many dashboard rows, so adding those up overcounts. These r
 distinct sessions afresh.
 """
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ from searchtide.marts.searches import (
     read_searches,
     search_base_rows,
 )
-from searchtide.marts.volume import bucket_terms
-from searchtide.operators.combine import aggregate
+from searchtide.marts.volume import assign_buckets
+from searchtide.operators.combine import aggregate, union_all
+from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sources.tables import Sources
@@ -33,45 +36,30 @@ PLACES = ("country_name", "region_name", "submarket_name", "district_name")
 
 
 def roll_up_places(search_base: DataFrame) -> DataFrame:
-    """The monthly funnel for the world (`geo_level` 0) and each finer level down to districts (4).
-
-    Nearly every session lies in one place, and such sessions simply add up from level to level.
-    Only the sessions seen in several places keep their id, to be made distinct at each level.
-    """
+    """The monthly funnel for the world (`geo_level` 0) and each level down to districts (4)."""
     monthly = search_base.selectExpr("*", f"{month_start('dte')} AS month_start")
-    met = {name: f"max({condition})" for name, condition in BASIC_FUNNEL.items()}
-    places = "count(*) OVER (PARTITION BY month_start, search_id)"
-    sessions = aggregate(monthly, ["month_start", "search_id", *PLACES], met).selectExpr(
-        "*", f"if({places} > 1, search_id, NULL) AS roaming_id"
-    )
-    districts = aggregate(
-        sessions,
-        ["month_start", "roaming_id", *PLACES],
-        {name: f"count(if({name}, search_id, NULL))" for name in met},
-    )
+    districts = _subtotals(monthly, ["month_start"], PLACES)
     levels = districts.selectExpr("*", f"explode(sequence(0, {len(PLACES)})) AS geo_level")
     named = {name: F.expr(f"if(geo_level > {at}, {name}, NULL)") for at, name in enumerate(PLACES)}
-    keys = ["month_start", "geo_level", *PLACES]
-    subtotals = aggregate(
-        levels.withColumns(named),
-        [*keys, "roaming_id"],
-        {name: f"if(roaming_id IS NULL, sum({name}), max({name}))" for name in met},
-    )
-    return aggregate(subtotals, keys, {name: f"sum({name})" for name in met})
-
-
-def compare_buckets(searches: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The weekly funnel per volume bucket, with its terms and its share of the week's sessions."""
-    bucketed = lookup(searches, buckets.select("search_term", "volume_bucket"), ["search_term"])
-    sessions = {
-        name: f"count(DISTINCT search_id) FILTER (WHERE {condition})"
-        for name, condition in BASIC_FUNNEL.items()
-    }
-    weekly = aggregate(
-        bucketed.selectExpr("*", f"{week_start('dte')} AS week_start"),
-        ["week_start", "volume_bucket"],
-        {"terms": "count(DISTINCT search_term)", **sessions},
-    )
+    return _totals(levels.withColumns(named), ["month_start", "geo_level", *PLACES])
+
+
+def compare_buckets(searches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The weekly funnel per volume bucket, with its terms and its share of the week's sessions.
+
+    One pass reduces the searches to subtotals per week and term, which give both the buckets and
+    the funnel.
+    """
+    dated = searches.selectExpr("*", f"{week_start('dte')} AS week_start")
+    terms = checkpoint(_subtotals(dated, [], ["week_start", "search_term"]))
+    volumes = _totals(terms, ["search_term"]).select("search_term", "search_sessions")
+    buckets = checkpoint(assign_buckets(volumes, rules).select("search_term", "volume_bucket"))
+    keys = ["week_start", "volume_bucket"]
+    # Each week and term gets a row of its own, to be counted among the bucket's terms.
+    listed = terms.select("week_start", "search_term").distinct().selectExpr("*", "1L AS terms")
+    bucketed = lookup(union_all([terms, listed]), buckets, ["search_term"], skew_of=terms)
+    is_term = F.expr("if(search_term IS NULL, 0L, coalesce(terms, 0L))")
+    weekly = _totals(bucketed.withColumn("terms", is_term), keys, ["terms", *BASIC_FUNNEL])
     week_total = "sum(search_sessions) OVER (PARTITION BY week_start)"
     return weekly.selectExpr("*", f"try_divide(search_sessions, {week_total}) AS session_share")
 
@@ -185,8 +173,7 @@ def funnel_by_volume_bucket(
 
     One row per week and bucket; searches without a term have a null bucket.
     """
-    searches = read_searches(spark, data_dir, rules)
-    return compare_buckets(searches, bucket_terms(searches, rules))
+    return compare_buckets(read_searches(spark, data_dir, rules), rules)
 
 
 def funnel_by_intent(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -214,3 +201,28 @@ def app_session_outcomes(
 ) -> DataFrame:
     """How app sessions with a search end, per day and platform, and how many terms they took."""
     return classify_app_sessions(read_searches(spark, data_dir, rules))
+
+
+def _subtotals(searches: DataFrame, fixed: Sequence[str], mergeable: Sequence[str]) -> DataFrame:
+    """The funnel by all these columns, in a form that `_totals` can add up over the mergeable ones.
+
+    Nearly every session lies in one group, and such sessions simply add up. Only those seen in
+    several groups keep their id, as `roaming_id`, to be made distinct again later.
+    """
+    met = {name: f"max({condition})" for name, condition in BASIC_FUNNEL.items()}
+    # Rows without an id spread by their group.
+    session = [*fixed, "search_id", f"if(search_id IS NULL, hash({', '.join(mergeable)}), 0)"]
+    groups = f"count(*) OVER (PARTITION BY {', '.join(session)})"
+    sessions = aggregate(searches, [*fixed, "search_id", *mergeable], met).selectExpr(
+        "*", f"if({groups} > 1, search_id, NULL) AS roaming_id"
+    )
+    counts = {name: f"count(if({name}, search_id, NULL))" for name in met}
+    return aggregate(sessions, [*fixed, "roaming_id", *mergeable], counts)
+
+
+def _totals(
+    subtotals: DataFrame, keys: Sequence[str], counts: Collection[str] = tuple(BASIC_FUNNEL)
+) -> DataFrame:
+    once = {name: f"if(roaming_id IS NULL, sum({name}), max({name}))" for name in counts}
+    distinct = aggregate(subtotals, [*keys, "roaming_id"], once)
+    return aggregate(distinct, keys, {name: f"sum({name})" for name in counts})

@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.functions.dates import date_literal
-from searchtide.marts.dashboard import dashboard_rows, term_labels
-from searchtide.marts.searches import normalise_searches, search_base_rows
+from searchtide.marts.dashboard import computed_dashboard
 from searchtide.marts.usage import usage_rows
-from searchtide.marts.volume import bucket_terms
-from searchtide.operators.lineage import checkpoint
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sources.tables import Sources
 
@@ -41,7 +38,5 @@ def dashboard_history_guarded(
     The rows of `search_dashboard` but for archived ones from the cutoff on, plus `row_source`.
     """
     sources = Sources.from_folder(spark, data_dir)
-    buckets = bucket_terms(normalise_searches(sources["search_facts"], rules), rules)
-    labels = checkpoint(term_labels(buckets, sources["term_scores"], rules))
-    live = dashboard_rows(search_base_rows(sources, rules), labels)
+    live = computed_dashboard(sources, rules)
     return append_earlier_history(live, sources["dashboard_archive"], rules)

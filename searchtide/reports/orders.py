@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchtide.functions.dates import interval_literal, week_start
+from searchtide.functions.dates import interval_literal, time_slot, week_start
 from searchtide.marts.attribution import (
     STORE_VISIT_ID,
     checkouts_with_stores,
@@ -16,10 +16,12 @@ from searchtide.marts.attribution import (
 from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate, union_all
 from searchtide.operators.lookup import lookup
-from searchtide.operators.sequence import with_previous
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sources.tables import Sources
 
+# More slots split a busy device further, and copy each order more often.
+_SLOTS_PER_LOOKBACK = 6
+
 
 def value_by_feature(checkouts: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Orders, devices and value per day and feature, from the rows of `checkouts_with_stores`."""
@@ -68,8 +70,9 @@ def credit_last_search(
 ) -> DataFrame:
     """Total orders and value under the term that their device last searched within `lookback`.
 
-    Searches and orders are put on one timeline per device, so they are never paired up. Orders
-    without such a search are totalled under a null term.
+    Searches and orders are put on one timeline per device and time slot, so they are never paired
+    up and a busy device spreads over many tasks. Each order looks into every slot that its lookback
+    reaches. Orders without such a search are totalled under a null term.
     """
     placed = aggregate(
         checkouts.where("device_id IS NOT NULL"),
@@ -80,8 +83,9 @@ def credit_last_search(
             "is_order": "count(order_uuid) > 0",
         },
     ).where("is_order")
-    orders = placed.join(order_values(deliveries), "order_uuid", "left").select(
-        "placed.*", "is_order", "gmv"
+    slot = time_slot("moment", lookback / _SLOTS_PER_LOOKBACK + timedelta.resolution)
+    orders = placed.select("placed.*", "is_order", "order_uuid").selectExpr(
+        "*", f"explode(sequence({slot} - {_SLOTS_PER_LOOKBACK}, {slot})) AS slot"
     )
     termed = searches.where("device_id IS NOT NULL AND search_term IS NOT NULL").selectExpr(
         "device_id",
@@ -89,12 +93,14 @@ def credit_last_search(
         "false AS is_order",
         "struct(search_event_start_ts AS moment, search_event_id, search_term) AS search",
     )
-    timeline = with_previous(
-        union_all([termed, orders]), ["device_id"], ["moment", "is_order"], "search"
+    so_far = "PARTITION BY device_id, slot ORDER BY moment, is_order ROWS UNBOUNDED PRECEDING"
+    timeline = union_all([termed.selectExpr("*", f"{slot} AS slot"), orders]).selectExpr(
+        "*", f"max(search) OVER ({so_far}) AS previous"
     )
     is_recent = f"previous.moment >= moment - {interval_literal(lookback)}"
-    credited = timeline.where("is_order").selectExpr(
-        f"if({is_recent}, previous.search_term, NULL) AS search_term", "gmv"
+    last_term = {"search_term": f"max(if({is_recent}, previous, NULL)).search_term"}
+    credited = aggregate(timeline.where("is_order"), ["order_uuid"], last_term).join(
+        order_values(deliveries), "order_uuid", "left"
     )
     return aggregate(credited, ["search_term"], {"order_count": "count(*)", "gmv": total_value()})
 

@@ -6,12 +6,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.functions.dates import month_start
-from searchtide.functions.text import sketch_input
+from searchtide.functions.text import fingerprint
 from searchtide.marts.attribution import checkouts_with_stores, delivery_values
 from searchtide.marts.intent import INTENTS, with_intents
 from searchtide.marts.searches import normalise_searches, read_searches
 from searchtide.operators.combine import aggregate
-from searchtide.operators.distinct import estimate, sketch
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
 from searchtide.rules import DEFAULT_RULES, Rules
@@ -25,23 +24,30 @@ VERTICALS = ("alc", "conv", "groc", "other_vertical", "pet", "rx")
 _SHARD = "spark_partition_id() % 128 AS shard"
 # Counters of the frequent-terms sketch. Its counts are off by under 0.04% of all searches.
 _TRACKED_TERMS = 10_000
-# 2^14 hashes per audience: a standard error of 0.8%.
-_AUDIENCE_PRECISION = 14
+# 2^14 hashes per audience and 2^13 per daily sketch: standard errors of 0.8% and 1.1%.
+_AUDIENCE_PRECISION, _DAILY_PRECISION = 14, 13
 # Quantiles are off by at most one part in this many of a group's values.
 _QUANTILE_ACCURACY = 2_000
+_QUANTILES = {"gmv_p50": "0.5", "gmv_p90": "0.9", "gmv_p99": "0.99"}
 
 
 def sketch_days(searches: DataFrame) -> DataFrame:
-    """Sketches, of at most 8 KB each, of the sessions and devices per day, platform and region."""
-    sketches = {"session_sketch": sketch("search_id"), "device_sketch": sketch("device_id")}
+    """Theta sketches, of 128 KB at most, of sessions and devices per day, platform and region."""
+    sketches = {
+        name: f"theta_sketch_agg({fingerprint(value)}, {_DAILY_PRECISION})"
+        for name, value in {"session_sketch": "search_id", "device_sketch": "device_id"}.items()
+    }
     return aggregate(searches, ["dte", "platform", "region_name"], sketches)
 
 
 def roll_up_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Estimate distinct sessions and devices for any grouping of the rows of `sketch_days`."""
+    """Estimate distinct sessions and devices for any grouping of the rows of `sketch_days`.
+
+    A union keeps just the least hashes, so the estimate does not depend on repeats or order.
+    """
     counts = {
-        "search_sessions": estimate("hll_union_agg(session_sketch)"),
-        "devices": estimate("hll_union_agg(device_sketch)"),
+        name: f"theta_sketch_estimate(theta_union_agg({of}, {_DAILY_PRECISION}))"
+        for name, of in {"search_sessions": "session_sketch", "devices": "device_sketch"}.items()
     }
     return aggregate(sketches, keys, counts)
 
@@ -80,17 +86,18 @@ def estimate_order_value_quantiles(checkouts: DataFrame, deliveries: DataFrame)
         "order_uuid", "product_feature", "new_vertical_store_id IS NOT NULL AS is_vertical"
     )
     values = delivery_values(deliveries).where("gmv IS NOT NULL")
-    groups = aggregate(
-        lookup(values, checkpoint(credits.distinct()), ["order_uuid"], "inner"),
-        keys,
-        {
-            "delivery_count": "count(*)",
-            "gmv": f"approx_percentile(gmv, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
-        },
-    )
-    return groups.selectExpr(
-        *keys, "delivery_count", "gmv[0] AS gmv_p50", "gmv[1] AS gmv_p90", "gmv[2] AS gmv_p99"
-    )
+    credited = lookup(values, checkpoint(credits.distinct()), ["order_uuid"], "inner")
+    credited = checkpoint(credited.select(*keys, "gmv"))
+    shares = ", ".join(_QUANTILES.values())
+    percentiles = f"approx_percentile(gmv, array({shares}), {_QUANTILE_ACCURACY})"
+    estimates = checkpoint(aggregate(credited, keys, {"estimates": percentiles}))
+    # Estimates pass through doubles, so each is taken back to the nearest real value.
+    nearest = {
+        name: f"min(struct(abs(gmv - estimates[{place}]), gmv)).gmv"
+        for place, name in enumerate(_QUANTILES)
+    }
+    measures = {"delivery_count": "count(*)", **nearest}
+    return aggregate(lookup(credited, estimates, keys), keys, measures)
 
 
 def estimate_audience_overlap(
@@ -98,7 +105,7 @@ def estimate_audience_overlap(
 ) -> DataFrame:
     """For every two verticals, the devices that search in each and in both, by theta sketches."""
     devices = with_intents(searches, scores, rules).selectExpr(
-        "intents", f"{sketch_input('device_id')} AS device", _SHARD
+        "intents", f"{fingerprint('device_id')} AS device", _SHARD
     )
     members = {name: f"if({INTENTS.holds('intents', name)}, device, NULL)" for name in VERTICALS}
     shards = aggregate(

@@ -45,6 +45,18 @@ def assert_same_records(rows, wanted):
     assert (list(got - want)[:3], list(want - got)[:3]) == ([], [])
 
 
+def counting(monkeypatch, module, name, argument=0):
+    """Let a function note, in the returned list, how many rows each call gets in an argument."""
+    function, counts = getattr(module, name), []
+
+    def counted(*arguments):
+        counts.append(arguments[argument].count())
+        return function(*arguments)
+
+    monkeypatch.setattr(module, name, counted)
+    return counts
+
+
 def plan_of(frame, capsys):
     frame.explain()
     return capsys.readouterr().out

@@ -1,7 +1,7 @@
 """The business rules on hand-made rows, and the plans that the core tables run as."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -13,7 +13,9 @@ from searchtide.marts.intent import term_intent_flags
 from searchtide.marts.searches import count_sessions, read_searches, search_base
 from searchtide.marts.usage import usage_rows
 from searchtide.marts.volume import assign_buckets, bucket_terms
-from tests.made_up import checkout, search, visit, write_tables
+from searchtide.operators.lineage import checkpoint
+from searchtide.reports.orders import term_gmv_last_search
+from tests.made_up import NOON, checkout, search, visit, write_tables
 from tests.support import plan_of
 
 
@@ -31,6 +33,55 @@ def test_term_is_the_cleaned_parent_but_id_keeps_the_raw_term(spark, tmp_path):
     assert (row.search_term, row.search_id) == ("phở\t", "s Beef Phởd")
 
 
+def test_core_search_is_renamed_before_a_cuisine_suggestion_counts(spark, tmp_path):
+    kinds = ["core_search", "vertical_search"]
+    facts = [search(search_type=kind, suggestion_type="cuisine_filter") for kind in kinds]
+    facts.append(search(search_type="vertical_search", suggestion_type="recent"))
+    base = search_base(spark, write_tables(tmp_path, search_facts=facts)).collect()
+    assert [row.search_type for row in base] == ["store_search", "cuisine_filter", kinds[1]]
+
+
+def test_a_checkout_stays_when_its_business_line_is_excluded_or_null(spark, tmp_path):
+    lines = ["Grocery", "packages", "Packages", "Cannabis", None]
+    folder = write_tables(
+        tmp_path,
+        attribution_events=[checkout(store_id=store) for store in range(6)],
+        vertical_stores=[{"store_id": n, "business_line": line} for n, line in enumerate(lines)],
+    )
+    stores = [row.new_vertical_store_id for row in attribution_base(spark, folder).collect()]
+    assert stores == [0, 1, None, None, None, None]
+
+
+def test_an_order_id_comes_only_from_a_text_that_is_one_json_object(spark, tmp_path):
+    whole = '{"order_uuid":"x"}'
+    # Deliberately malformed.
+    broken = [whole + rest for rest in (",{}] junk", "]", ",{}", whole, ',{"order_uuid":null}]')]
+    events = [checkout(conversion_event_properties=text) for text in (f" {whole}\n", *broken)]
+    base = attribution_base(spark, write_tables(tmp_path, attribution_events=events))
+    assert [row.order_uuid for row in base.collect()] == ["x", *[None] * 5]
+
+
+def test_last_search_counts_from_24_hours_before_up_to_the_order_with_ties_broken(spark, tmp_path):
+    day, instant = timedelta(days=1), timedelta.resolution
+    searches = [
+        ("edge", -day, 1, "a day before"),
+        ("outside", -day - instant, 1, "too early"),
+        ("outside", instant, 1, "too late"),
+        ("tied", -instant, 9, "earlier"),
+        ("tied", timedelta(), 1, "z: lower id"),
+        ("tied", timedelta(), 2, "a: lower term"),
+        ("tied", timedelta(), 2, "b: wins"),
+    ]
+    facts = [
+        search(device_id=of, search_event_start_ts=NOON + at, search_event_id=n, search_term=term)
+        for of, at, n, term in searches
+    ]
+    events = [checkout(device, device_id=device) for device in ("edge", "outside", "tied")]
+    folder = write_tables(tmp_path, search_facts=facts, attribution_events=events)
+    credited = dict(term_gmv_last_search(spark, folder).drop("gmv").collect())
+    assert credited == {"a day before": 1, None: 1, "b: wins": 1}
+
+
 def test_checkouts_are_dated_in_local_time_across_clock_changes(spark, tmp_path):
     dates = {
         datetime(2023, 11, 1, 7): date(2023, 11, 1),
@@ -111,9 +162,9 @@ def test_usage_neither_copies_rows_per_measure_nor_parses_orders(spark, sample_d
     assert not any(step in plan for step in ("Expand", "from_json", "SinglePartition"))
 
 
-def test_dashboard_scans_the_searches_once(spark, sample_dir, capsys):
+def test_dashboard_counts_in_one_scan_without_copying_or_sorting(spark, sample_dir, capsys):
     base = search_base(spark, sample_dir)
     labels = term_labels(bucket_terms(base), Sources.from_folder(spark, sample_dir)["term_scores"])
-    plan = plan_of(dashboard_rows(base, labels), capsys)
+    plan = plan_of(dashboard_rows(base, checkpoint(labels)), capsys)
     assert plan.count("FileScan parquet [search_event_start_ts") == 1
     assert not any(step in plan for step in ("Expand", "SortAggregate", "SinglePartition"))

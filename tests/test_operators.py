@@ -68,6 +68,17 @@ def test_lookup_many_spreads_a_hot_key_of_the_table(spark, table):
         assert largest_share(joined) < 0.2
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_hot_keys_are_found_in_a_sample_of_many_files(spark, table, tmp_path):
+    skewed(spark, 20_000).write.parquet(str(tmp_path / "many"))
+    many = spark.read.parquet(str(tmp_path / "many"))
+    with settings(spark, {**MANY_TASKS, "spark.sql.files.maxPartitionBytes": "1m"}):
+        assert largest_share(lookup(many, table, ["key"])) < 0.2
+        joined = lookup_many(table, many, ["key"])
+        assert_same_rows(joined, records(table.join(many, "key", "left")))
+        assert largest_share(joined) < 0.2
+
+
 def test_broadcast_check_measures_text(spark):
     with settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):
         assert fits_broadcast(spark.range(10).selectExpr("'x' AS text"))
