@@ -1,50 +1,56 @@
 """Keep the reporting tables current by merging the rows loaded since the last run.
 
-Every merge takes the rows loaded before `loaded_before` (by default all) that its table has not
-seen. Progress is published in one step with the rows, so a repeated or interrupted merge does no
-harm. A table without recorded progress is built from scratch.
+Every merge enters the new loads before `loaded_before` (by default all) into a ledger of narrow,
+distinct rows, and then brings its table level with that ledger. So earlier loads are not read
+again, and a repeated or interrupted merge does no harm. A table without recorded progress is built
+from scratch.
 """
 
-from collections.abc import Collection, Sequence
-from dataclasses import replace
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchtide.functions.dates import among_days, in_time_range
-from searchtide.marts.attribution import search_checkouts
-from searchtide.marts.dashboard import dashboard_rows, relabel, relabelled_terms, term_labels
-from searchtide.marts.searches import normalise_searches, search_base_rows
-from searchtide.marts.usage import USAGE_SOURCES, usage_rows, visit_rows
+from searchtide.functions.dates import among_days
+from searchtide.marts.dashboard import (
+    CELL_KEYS,
+    dashboard_rows,
+    relabel,
+    relabelled_terms,
+    term_labels,
+)
+from searchtide.marts.searches import normalise_searches
+from searchtide.marts.usage import USAGE_SOURCES
 from searchtide.marts.volume import add_sessions
-from searchtide.operators.combine import aggregate
+from searchtide.operators.combine import union_all
 from searchtide.operators.lineage import checkpoint
-from searchtide.operators.lookup import lookup
-from searchtide.plans.progress import (
-    after_last_load,
-    days_out_of_step,
-    loaded_so_far,
-    out_of_step,
-    progress,
-)
-from searchtide.plans.publish import (
-    BUCKET_TABLE,
-    DASHBOARD_TABLE,
-    USAGE_TABLE,
-    dashboard_period,
-    publish_usage,
-)
+from searchtide.operators.lookup import KeySet, lookup
+from searchtide.plans.progress import as_taken, days_out_of_step, out_of_step, take_loads
+from searchtide.plans.publish import BUCKET_TABLE, DASHBOARD_TABLE, USAGE_TABLE, dashboard_period
+from searchtide.plans.running_usage import RunningUsage, usage_events
 from searchtide.rules import DEFAULT_RULES, Rules
+from searchtide.sinks.ledger import Ledger
 from searchtide.sinks.table import Table
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sources.tables import Sources
 
-# Every pair of term and search id that the bucket table has counted, with its first load time.
-COUNTED_SESSIONS = TableSpec("counted_sessions", day_column="load_date")
+# Every pair of term and search id that the bucket table has counted.
+COUNTED_SESSIONS = TableSpec("counted_sessions", day_column="load_date", internal=True)
+# The searches from which a cell of the dashboard can be counted again.
+DASHBOARD_SEARCHES = TableSpec("dashboard_searches", day_column="dte", internal=True)
 # The labels that a merge gave each term, against which the next merge finds the changed ones.
-DASHBOARD_LABELS = TableSpec("dashboard_labels")
+DASHBOARD_LABELS = TableSpec("dashboard_labels", internal=True)
 
 _DASHBOARD_SOURCES = ("search_facts", "term_scores")
+# Districts are named only when a cell is counted, and two of them may share a name.
+_CELLS = [key for key in CELL_KEYS if key != "district_name"]
+_OUTCOME = (
+    "is_search_clicked",
+    "first_clicked_position",
+    "is_search_converted",
+    "first_converted_position",
+    "num_store_results",
+)
 
 
 def merge_usage(
@@ -53,24 +59,12 @@ def merge_usage(
     rules: Rules = DEFAULT_RULES,
     loaded_before: datetime | None = None,
 ) -> Table:
-    """Restate the days of the usage table that got new visits, searches or orders."""
+    """Add new visits, searches and orders to the usage groups that their devices visited."""
     with target.exclusive():
-        table = target.table(USAGE_TABLE)
-        since = loaded_so_far(table, rules)
-        before = loaded_before or after_last_load(sources, USAGE_SOURCES, since)
-        known = sources.loaded(USAGE_SOURCES, before=before)
-        if since is None:
-            return publish_usage(known, target, rules, **progress(before, rules))
-        if since < before:
-            batch = known.loaded(USAGE_SOURCES, since=since)
-            checkouts = search_checkouts(batch["attribution_events"], rules)
-            days = table.days_of(
-                visit_rows(batch, rules),
-                normalise_searches(batch["search_facts"], rules),
-                checkouts.withColumnRenamed("event_date", "dte"),
-            )
-            rows = usage_rows(known, _from_first_of(days, rules)).where(among_days("dte", days))
-            table.replace_days(rows, days, **progress(before, rules))
+        usage = RunningUsage(target, USAGE_TABLE)
+        events, table = usage.events, usage.table
+        take_loads(events, table, sources, USAGE_SOURCES, usage_events, rules, loaded_before)
+        usage.publish(sources["usage_archive"])
         return table
 
 
@@ -83,9 +77,7 @@ def merge_buckets(
     """Add newly loaded sessions to their terms and bucket all terms again."""
     with target.exclusive():
         sources, rules = dashboard_period(sources, target, rules)
-        since = loaded_so_far(target.table(BUCKET_TABLE), rules)
-        before = loaded_before or after_last_load(sources, ["search_facts"], since)
-        return _advance_buckets(sources, target, rules, before)
+        return _advance_buckets(sources, target, rules, loaded_before)
 
 
 def merge_dashboard(
@@ -94,29 +86,26 @@ def merge_dashboard(
     rules: Rules = DEFAULT_RULES,
     loaded_before: datetime | None = None,
 ) -> Table:
-    """Bring the buckets up to date, then restate the dashboard's affected days and terms.
+    """Bring the buckets up to date, then restate the dashboard's affected cells and terms.
 
-    Days with new searches are counted again. On all other days the counts stand, and only terms
-    whose bucket or flags changed are given their new labels, without reading any search.
+    Only cells with new searches are counted again. All other counts stand, and terms whose bucket
+    or flags changed are given their new labels without reading any search.
     """
     with target.exclusive():
         sources, rules = dashboard_period(sources, target, rules)
-        table = target.table(DASHBOARD_TABLE)
-        since = loaded_so_far(table, rules)
-        before = loaded_before or after_last_load(sources, _DASHBOARD_SOURCES, since)
-        if since is not None and since >= before:
-            return table
-        known = sources.loaded(_DASHBOARD_SOURCES, before=before)
-        buckets = _advance_buckets(sources, target, rules, before)
-        labels = target.table(DASHBOARD_LABELS)
-        labels.replace(term_labels(buckets.read(), known["term_scores"], rules))
-        properties = {**progress(before, rules), "labels_version": labels.version.number}
-        if since is None:
-            rows = dashboard_rows(search_base_rows(known, rules), labels.read())
-            table.replace(rows, known["dashboard_archive"], **properties)
+        buckets = _advance_buckets(sources, target, rules, loaded_before)
+        table, searches = target.table(DASHBOARD_TABLE), Ledger(target.table(DASHBOARD_SEARCHES))
+        take_loads(searches, table, sources, _DASHBOARD_SOURCES, _searches, rules, loaded_before)
+        known = as_taken(searches, sources, _DASHBOARD_SOURCES)
+        labels = checkpoint(term_labels(buckets.read(), known["term_scores"], rules))
+        recorded = target.table(DASHBOARD_LABELS)
+        if searches.accounted_in(table):
+            if days := days_out_of_step(table):
+                searches.restate(_searches(known, rules).where(among_days("dte", days)), days)
+            _restate_dashboard(table, searches, sources, recorded, labels)
         else:
-            rows, days = _restate_dashboard(table, labels, known, rules, since)
-            table.replace_days(rows, days, **properties, **out_of_step([]))
+            rows = _count_cells(searches.since(0), sources, labels)
+            table.replace(rows, sources["dashboard_archive"], **_record(searches, recorded, labels))
         return table
 
 
@@ -169,59 +158,53 @@ def dashboard_incremental_merge(
     return merge_dashboard(sources, target, rules).read()
 
 
-def _from_first_of(days: Collection[date], rules: Rules) -> Rules:
-    """Rules whose cutoff drops everything before the days to restate right at the scans."""
-    return replace(rules, cutoff=min(days, default=rules.cutoff))
+def _searches(sources: Sources, rules: Rules) -> DataFrame:
+    searches = normalise_searches(sources["search_facts"], rules)
+    return searches.select(*_CELLS, "district_id", "search_id", *_OUTCOME)
+
+
+def _count_cells(searches: DataFrame, sources: Sources, labels: DataFrame) -> DataFrame:
+    return dashboard_rows(lookup(searches, sources["districts"], ["district_id"]), labels)
+
+
+def _record(searches: Ledger, recorded: Table, labels: DataFrame) -> dict[str, int]:
+    """Keep the labels, and return the properties of a dashboard made of them and the ledger."""
+    recorded.replace(labels)
+    return {**searches.receipt, "labels_version": recorded.version.number}
 
 
 def _restate_dashboard(
-    table: Table, labels: Table, sources: Sources, rules: Rules, since: datetime
-) -> tuple[DataFrame, set[date]]:
-    """The new rows of all days that the loads from `since` on affect, and those days."""
-    batch = sources.loaded(["search_facts"], since=since)["search_facts"]
-    recounted_days = table.days_of(normalise_searches(batch, rules)) | days_out_of_step(table)
-    recounted = dashboard_rows(search_base_rows(sources, rules, recounted_days), labels.read())
-
-    earlier_labels = labels.read(table.properties["labels_version"])
-    terms = checkpoint(relabelled_terms(earlier_labels, labels.read()))
-    stale = lookup(table.read_computed(), terms, ["search_term"], "left_semi")
-    relabelled_days = table.days_of(stale) - recounted_days
-    relabelled = relabel(table.read_computed(relabelled_days), labels.read(), terms)
-    return recounted.unionByName(relabelled), recounted_days | relabelled_days
-
-
-def _advance_buckets(sources: Sources, target: Target, rules: Rules, before: datetime) -> Table:
-    """Each of the two tables moves on from its own progress, so a stop between them is safe."""
+    table: Table, searches: Ledger, sources: Sources, recorded: Table, labels: DataFrame
+) -> None:
+    """Recount the cells with new searches, relabel the changed terms, and carry over the rest."""
+    entry = searches.accounted_in(table)
+    recounted_days, cells = searches.days_since(entry), KeySet(searches.since(entry), _CELLS)
+    earlier_labels = recorded.read(table.properties["labels_version"])
+    terms = KeySet(relabelled_terms(earlier_labels, labels), ["search_term"])
+    days = recounted_days | table.days_of(terms.within(table.read_computed()))
+    if not days:
+        return
+    recounted = _count_cells(cells.within(searches.on_days(recounted_days)), sources, labels)
+    standing = cells.without(table.read_computed(days - days_out_of_step(table)))
+    rows = union_all([recounted, relabel(terms.within(standing), labels), terms.without(standing)])
+    table.replace_days(rows, days, **_record(searches, recorded, labels), **out_of_step([]))
+
+
+def _advance_buckets(
+    sources: Sources, target: Target, rules: Rules, before: datetime | None
+) -> Table:
     table = target.table(BUCKET_TABLE)
-    since = loaded_so_far(table, rules)
-    if since is not None and since >= before:
-        return table
-    counted = _record_sessions(sources, target, rules, before).read()
-    new = counted.where(in_time_range("first_loaded_at", since, before)).selectExpr(
-        "search_term", "if(search_id IS NULL, 0L, 1L) AS search_sessions"
-    )
-    rows = add_sessions(None if since is None else table.read(), new, rules)
-    table.replace(rows, **progress(before, rules))
+    counted = Ledger(target.table(COUNTED_SESSIONS), ["search_term", "search_id"])
+    take_loads(counted, table, sources, ["search_facts"], _sessions, rules, before)
+    entry = counted.accounted_in(table)
+    if not entry or counted.days_since(entry):
+        new = counted.since(entry).selectExpr(
+            "search_term", "if(search_id IS NULL, 0L, 1L) AS search_sessions"
+        )
+        table.replace(add_sessions(table.read() if entry else None, new, rules), **counted.receipt)
     return table
 
 
-def _record_sessions(sources: Sources, target: Target, rules: Rules, before: datetime) -> Table:
-    """Append the batch's pairs of term and search id that no earlier load brought."""
-    table = target.table(COUNTED_SESSIONS)
-    since = loaded_so_far(table, rules)
-    if since is not None and since >= before:
-        return table
-    batch = sources.loaded(["search_facts"], since, before)["search_facts"]
-    sessions = aggregate(
-        normalise_searches(batch, rules),
-        ["search_term", "search_id"],
-        {"first_loaded_at": "min(loaded_at)", "load_date": "CAST(min(loaded_at) AS date)"},
-    )
-    if since is None:
-        table.replace(sessions, **progress(before, rules))
-        return table
-    counted = table.read()
-    same = [sessions[key].eqNullSafe(counted[key]) for key in ("search_term", "search_id")]
-    days = table.days_of(batch.selectExpr("CAST(loaded_at AS date) AS load_date"))
-    table.append(sessions.join(counted, same, "left_anti"), days, **progress(before, rules))
-    return table
+def _sessions(sources: Sources, rules: Rules) -> DataFrame:
+    searches = normalise_searches(sources["search_facts"], rules)
+    return searches.selectExpr("search_term", "search_id", "date(loaded_at) AS load_date")

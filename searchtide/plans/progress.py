@@ -1,26 +1,54 @@
-"""How far loading has got, as recorded with a published table."""
+"""How far loading has got in each source, as recorded with a merge's ledger."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import DataFrame
+
 from searchtide.functions.dates import EPOCH
 from searchtide.operators.combine import union_all
 from searchtide.rules import Rules
+from searchtide.sinks.ledger import Ledger
 from searchtide.sinks.table import Table
 from searchtide.sources.tables import Sources
 
+# Rows of one load become visible one file at a time, and loads can overtake each other. So a merge
+# takes again all loads back to this long before the newest that it has seen in the same source.
+LOAD_OVERLAP = timedelta(hours=3)
+
+
+def take_loads(
+    ledger: Ledger,
+    table: Table,
+    sources: Sources,
+    names: Sequence[str],
+    extract: Callable[[Sources, Rules], DataFrame],
+    rules: Rules,
+    before: datetime | None,
+) -> None:
+    """Enter what `extract` makes of the named sources' new loads, with a mark for each source.
 
-def progress(loaded_before: datetime, rules: Rules) -> dict[str, str]:
-    """Table properties saying that all rows loaded before a moment are in, under these rules."""
-    return {"loaded_before": loaded_before.isoformat(), "under_rules": repr(rules)}
+    The ledger starts over if the rules have changed or another job has replaced the table.
+    """
+    resumes = ledger.accounted_in(table) and ledger.table.properties["under_rules"] == repr(rules)
+    marks = _load_marks(ledger) if resumes else {}
+    for name in names:
+        since = marks[name] - LOAD_OVERLAP if name in marks else None
+        sources = sources.loaded([name], since, before)
+    newest = union_all(sources[n].selectExpr(f"'{n}' AS name", "max(loaded_at)") for n in names)
+    marks |= {name: max(at, marks.get(name, at)) for name, at in newest.collect() if at}
+    enter = ledger.add if resumes else ledger.restart
+    loaded_until = {name: moment.isoformat() for name, moment in marks.items()}
+    enter(extract(sources, rules), loaded_until=loaded_until, under_rules=repr(rules))
 
 
-def loaded_so_far(table: Table, rules: Rules) -> datetime | None:
-    """Where a merge can take up; None if that is unknown or the rules have changed since."""
-    properties = table.properties
-    if properties.get("under_rules") != repr(rules):
-        return None
-    return datetime.fromisoformat(properties["loaded_before"])
+def as_taken(ledger: Ledger, sources: Sources, names: Sequence[str]) -> Sources:
+    """The sources with the named ones cut off after the newest load that has been taken."""
+    marks = _load_marks(ledger)
+    for name in names:
+        before = marks[name] + timedelta.resolution if name in marks else EPOCH
+        sources = sources.loaded([name], before=before)
+    return sources
 
 
 def out_of_step(days: Iterable[date]) -> dict[str, list[str]]:
@@ -33,9 +61,7 @@ def days_out_of_step(table: Table) -> set[date]:
     return {date.fromisoformat(day) for day in table.properties.get("out_of_step", [])}
 
 
-def after_last_load(sources: Sources, names: Sequence[str], since: datetime | None) -> datetime:
-    """The first moment after all that the named tables hold, looking only at loads from `since`."""
-    new = sources.loaded(names, since=since)
-    loads = union_all(new[name].select("loaded_at") for name in names)
-    newest = loads.selectExpr("max(loaded_at)").first()[0]
-    return newest + timedelta(microseconds=1) if newest else since or EPOCH
+def _load_marks(ledger: Ledger) -> dict[str, datetime]:
+    """The newest load time that has been taken from each source that had rows."""
+    marks = ledger.table.properties["loaded_until"]
+    return {name: datetime.fromisoformat(moment) for name, moment in marks.items()}

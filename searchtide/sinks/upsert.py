@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from searchtide.operators.lookup import KeySet
 from searchtide.sinks.table import Table
 
 
@@ -18,15 +19,17 @@ def upsert(
     """Update the keys that the table knows and insert the others.
 
     `resolve` gets stored and changed rows together and returns one row per key. In a table kept by
-    day only those days are rewritten that receive a change or now hold one of the changed keys,
-    so a row may also move to another day.
+    day only those days are rewritten that receive a change or now hold one of the changed keys.
+    Finding the latter takes a pass over the table's keys, unless the day is part of the key.
     """
     if not table.exists():
         table.replace(resolve(changes), **properties)
     elif table.day_column is None:
         table.replace(resolve(table.read().unionByName(changes)), **properties)
     else:
-        known = table.read().join(changes.select(*key).distinct(), list(key), "left_semi")
-        days = table.days_of(known, changes)
-        merged = resolve(table.read_computed(days).unionByName(changes))
-        table.replace_days(merged, days, **properties)
+        changed = KeySet(changes, key)
+        elsewhere = [] if table.day_column in key else [changed.within(table.read())]
+        days = table.days_of(changes, *elsewhere)
+        stored = table.read_computed(days)
+        merged = resolve(changed.within(stored).unionByName(changes))
+        table.replace_days(merged.unionByName(changed.without(stored)), days, **properties)

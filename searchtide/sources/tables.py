@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from searchtide.functions.dates import in_time_range
+from searchtide.functions.dates import date_literal, in_time_range
 from searchtide.sources.schemas import COLUMNS, SCHEMAS
 
 # By default a stream ignores a new file that is dated over a week before the newest one.
 _ANY_FILE_AGE = "36500d"
+# The date of `loaded_at`. A source that is partitioned by it is read only where loads are wanted.
+LOAD_DATE = "load_date"
 
 
 class Sources:
@@ -37,17 +39,24 @@ class Sources:
         """Read each table from the catalog as `<namespace>.<name>`."""
 
         def read(name: str) -> DataFrame:
-            rows = spark.table(f"{namespace}.{name}").selectExpr(*COLUMNS[name])
-            return rows.to(StructType.fromDDL(SCHEMAS[name]))
+            rows, schema = spark.table(f"{namespace}.{name}"), StructType.fromDDL(SCHEMAS[name])
+            return rows.to(schema.add(rows.schema[LOAD_DATE]) if _by_load_date(rows) else schema)
 
         return cls(spark, read)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name)
+        rows = self._read(name)
+        return rows.drop(LOAD_DATE) if _by_load_date(rows) else rows
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables taken from elsewhere."""
-        return Sources(self.spark, lambda name: tables[name] if name in tables else self[name])
+        read = self._read
+        return Sources(self.spark, lambda name: tables[name] if name in tables else read(name))
+
+    def landed(self, names: Iterable[str], folder: str) -> Sources:
+        """The same sources with the named tables read from another folder."""
+        tables = {name: _read_parquet(self.spark.read, folder, name) for name in names}
+        return self.replacing(**tables)
 
     def streaming(
         self, names: Iterable[str], folder: str, batch_files: int | None = None
@@ -59,6 +68,7 @@ class Sources:
 
         def read(name: str) -> DataFrame:
             reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+            reader = reader.option("recursiveFileLookup", True)
             if batch_files:
                 reader = reader.option("maxFilesPerTrigger", batch_files)
             return _read_parquet(reader, folder, name)
@@ -69,11 +79,22 @@ class Sources:
         self, names: Iterable[str], since: datetime | None = None, before: datetime | None = None
     ) -> Sources:
         """The same sources with the named tables narrowed to `since <= loaded_at < before`."""
-        in_range = in_time_range("loaded_at", since, before)
-        return self.replacing(**{name: self[name].where(in_range) for name in names})
+        return self.replacing(**{name: _loads(self._read(name), since, before) for name in names})
+
+
+def _loads(rows: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
+    if _by_load_date(rows):
+        last = before - timedelta.resolution if before else datetime.max
+        bounds = [date_literal(moment.date()) for moment in (since or datetime.min, last)]
+        rows = rows.where(f"{LOAD_DATE} BETWEEN {' AND '.join(bounds)}")
+    return rows.where(in_time_range("loaded_at", since, before))
+
+
+def _by_load_date(rows: DataFrame) -> bool:
+    return LOAD_DATE in rows.columns
 
 
 def _read_parquet(reader: DataFrameReader | DataStreamReader, folder: str, name: str) -> DataFrame:
     rows = reader.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    partition_columns = set(rows.columns) - set(COLUMNS[name])
+    partition_columns = set(rows.columns) - {*COLUMNS[name], LOAD_DATE}
     return rows.drop(*partition_columns) if partition_columns else rows

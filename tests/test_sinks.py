@@ -11,15 +11,16 @@ import pytest
 from searchtide import Target
 from searchtide.sinks import table as table_module
 from searchtide.sinks.folders import shared_folder
+from searchtide.sinks.ledger import Ledger
 from searchtide.sinks.target import TableSpec, TargetBusyError
 
 SPEC = TableSpec("notes", day_column="dte")
 MON, TUE, WED = (date(2024, 1, day) for day in (1, 2, 3))
 
 
-@pytest.fixture(params=[True, False], ids=["day folders", "sorted files"])
-def target(request, spark, tmp_path):
-    return Target(spark, str(tmp_path), day_folders=request.param)
+@pytest.fixture
+def target(spark, tmp_path):
+    return Target(spark, str(tmp_path))
 
 
 @pytest.fixture
@@ -73,17 +74,53 @@ def test_smaller_builds_are_merged_and_reported_unused(target, notes, monkeypatc
     assert len(unused) == 2 and all(Path(folder).is_dir() for folder in unused)
 
 
-def test_views_show_the_current_rows(spark, target, notes):
-    table = target.table(SPEC)
+def test_a_catalog_name_follows_every_finished_write(spark, tmp_path, notes):
+    table = Target(spark, str(tmp_path), "default").table(SPEC)
     table.replace(notes("none"))
-    target.expose("default")
     assert spark.table("default.notes").dtypes == [("dte", "date"), ("note", "string")]
     table.replace_days(notes("first", MON, TUE), [MON, TUE])
     table.replace_days(notes("second", TUE), [TUE])
-    target.expose("default")
+    with pytest.raises(Exception, match="made-up fault"):
+        table.replace(notes("", MON).selectExpr("dte", "string(raise_error('made-up fault')) note"))
     assert sorted(spark.table("default.notes").collect()) == [(MON, "first"), (TUE, "second")]
 
 
+def test_a_new_schema_gets_the_published_tables_but_no_state(spark, target, notes):
+    target.table(SPEC).replace(notes("note", MON))
+    target.table(TableSpec("state", internal=True)).replace(notes("state", MON))
+    Target(spark, target.folder.path, "added_later").expose()
+    assert [table.name for table in spark.catalog.listTables("added_later")] == ["notes"]
+
+
+def test_temporary_and_named_targets_have_one_layout(spark, target, notes):
+    for each in (target, Target.at(spark, None)):
+        each.table(SPEC).replace(notes("note", MON))
+        assert [Path(file).parent.name for file in SPEC.read(each).inputFiles()] == [f"dte={MON}"]
+
+
+def test_tidying_removes_only_a_writers_own_old_builds(target, notes):
+    target.table(SPEC).replace(notes("an earlier run", MON))
+    table = target.table(SPEC)
+    for note in ("old", "recent", "current"):
+        table.replace(notes(note, MON))
+    table.tidy(keep_versions=2)
+    assert len(table.unused_folders(keep_versions=2)) == 1
+    assert [table.read(number).first().note for number in (1, 3)] == ["an earlier run", "recent"]
+
+
+def test_a_ledger_owes_a_table_each_distinct_row_once(target, notes):
+    ledger, derived = Ledger(target.table(SPEC)), target.table(TableSpec("derived"))
+    ledger.add(notes("first", MON, MON))
+    derived.replace(ledger.since(ledger.accounted_in(derived)), **ledger.receipt)
+    for batch in (notes("first", MON, TUE), notes("first", TUE), notes("second", WED)):
+        ledger.add(batch)
+    owed = ledger.since(ledger.accounted_in(derived)).drop("entry")
+    assert derived.read().count() == 1
+    assert sorted(owed.collect()) == [(TUE, "first"), (WED, "second")]
+    ledger.restart(notes("anew", MON))
+    assert ledger.accounted_in(derived) == 0
+
+
 def test_unpublished_table_cannot_be_read(target):
     assert target.published() == {}
     with pytest.raises(FileNotFoundError):
