@@ -1,4 +1,9 @@
-"""Group a device's searches into bursts, to measure effort per attempt without session ids."""
+"""Group a device's searches into bursts, to measure effort per attempt without session ids.
+
+A stored burst is an interval with counts. A batch's intervals are merged into the stored ones, and
+only the event ids and terms that are new to a burst are added to its counts. No search is counted
+again, except that those of the smaller bursts pass to the largest when a late search fuses some.
+"""
 
 from collections.abc import Set
 from datetime import date, timedelta
@@ -6,105 +11,128 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from searchtide.functions.dates import among_days, date_literal, interval_literal, time_slot
+from searchtide.functions.dates import date_literal, interval_literal, time_slot
 from searchtide.functions.funnel import CONVERTED
 from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate, union_all
 from searchtide.operators.lineage import checkpoint
-from searchtide.operators.lookup import fits_broadcast, lookup
+from searchtide.operators.lookup import KeySet, lookup
 from searchtide.rules import DEFAULT_RULES, Rules
+from searchtide.sinks.ledger import Ledger
 from searchtide.sinks.table import Table
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sources.tables import Sources
-from searchtide.streaming.job import StreamJob, holds_batch, once_per_batch
+from searchtide.streaming.job import StreamJob, once_per_batch
 from searchtide.streaming.replay import replay
 
+# A burst is known by its device and its `origin`, a moment in it that stays while the burst grows.
 LIVE_BURSTS = TableSpec("live_search_bursts", day_column="end_date")
-# The narrow searches from which a burst can be counted again when a late one extends it.
-BURST_SEARCHES = TableSpec("live_burst_searches", day_column="dte")
+# The event ids and the terms that each burst has counted, kept on the day of its origin.
+BURST_MEMBERS = TableSpec("live_burst_members", day_column="dte", internal=True)
 
 # The longest pause within a burst.
 BURST_GAP = timedelta(minutes=30)
 _GAP = interval_literal(BURST_GAP)
-
-
-def find_bursts(searches: DataFrame) -> DataFrame:
-    """One row per burst in the rows of `BURST_SEARCHES`.
-
-    Searches in one time slot as long as the gap are always in one burst. So burst borders are
-    found among a device's slots, of which there are 48 a day however much it searches.
-    """
-    slotted = searches.selectExpr("*", f"{time_slot('moment', BURST_GAP)} AS slot")
-    slot = ["device_id", "slot"]
-    in_order = "OVER (PARTITION BY device_id ORDER BY slot)"
-    starts = (
-        aggregate(slotted, slot, {"opens": "min(moment)", "closes": "max(moment)"})
-        .selectExpr(*slot, f"if(opens - lag(closes) {in_order} <= {_GAP}, NULL, opens) AS start")
-        .selectExpr(*slot, f"max(start) {in_order} AS burst_start")
-    )
-    return aggregate(
-        lookup(slotted, checkpoint(starts), slot, "inner"),
-        ["device_id", "burst_start"],
-        {
-            "burst_end": "max(moment)",
-            "searches": "count(DISTINCT search_event_id)",
-            "terms": "count(DISTINCT search_term)",
-            "converted": "count_if(converted) > 0",
-            "end_date": "CAST(max(moment) AS date)",
-        },
-    )
+_BURST = ["device_id", "origin"]
+_SLOT = ["device_id", "slot"]
 
 
 def _update_bursts(sources: Sources, target: Target, rules: Rules) -> DataStreamWriter:
-    bursts, history = target.table(LIVE_BURSTS), target.table(BURST_SEARCHES)
+    bursts, members = target.table(LIVE_BURSTS), Ledger(target.table(BURST_MEMBERS))
     searches = normalise_searches(sources["search_facts"], rules).where("device_id IS NOT NULL")
     arrivals = searches.selectExpr(
         "device_id",
         "search_event_start_ts AS moment",
-        "CAST(search_event_start_ts AS date) AS dte",
+        f"{time_slot('search_event_start_ts', BURST_GAP)} AS slot",
         "search_event_id",
         "search_term",
         f"{CONVERTED} AS converted",
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = history.days_of(batch)
-        if not holds_batch(history, batch_id):
-            history.append(batch, days, batch_id=batch_id)
-        if days and bursts.exists():
-            rows, days = _restate(bursts, history.read(), batch, days)
-        else:
-            rows = find_bursts(batch)
-        bursts.replace_days(rows, days, batch_id=batch_id)
+        batch_days = bursts.days_of(batch.selectExpr("date(moment) AS end_date"))
+        parts = checkpoint(_merge_intervals(_intervals(batch, batch_days, bursts)))
+        members.add(_candidate_members(batch, parts, members))
+        rows = _grown_bursts(parts, members.since(members.accounted_in(bursts)))
+        days = bursts.days_of(parts.selectExpr("date(burst_end) AS end_date"))
+        if bursts.exists():
+            reopened = parts.where("slot IS NULL").select(*_BURST)
+            standing = lookup(bursts.read_computed(days), reopened, _BURST, "left_anti")
+            rows = rows.unionByName(standing)
+        bursts.replace_days(rows, days, batch_id=batch_id, **members.receipt)
 
     return once_per_batch(arrivals, bursts, apply)
 
 
-def _restate(
-    bursts: Table, history: DataFrame, batch: DataFrame, batch_days: Set[date]
-) -> tuple[DataFrame, set[date]]:
-    """The days on which a batch changes the bursts, and all bursts that now end on those days.
+def _intervals(batch: DataFrame, batch_days: Set[date], bursts: Table) -> DataFrame:
+    """The batch as one interval per `slot`, and the stored bursts that these might reach.
 
-    A device's bursts are reopened from the first one that its earliest new search can reach, and
-    found again in its history from that burst's start. Earlier bursts and other devices stand.
+    Searches in one time slot as long as the gap are always in one burst, so a device has at most
+    48 intervals a day however much it searches.
     """
-    device = ["device_id"]
-    arrived = checkpoint(aggregate(batch, device, {"since": "min(moment)"}))
-    small = fits_broadcast(arrived)
+    extent = {"burst_start": "min(moment)", "burst_end": "max(moment)", "origin": "min(moment)"}
+    slots = aggregate(batch, _SLOT, {**extent, "converted": "count_if(converted) > 0"})
+    slots = slots.selectExpr("*", "0L AS searches", "0L AS terms")
+    if not (batch_days and bursts.exists()):
+        return slots
     recent = bursts.read().where(f"end_date >= date({date_literal(min(batch_days))} - {_GAP})")
-    marked = lookup(recent, arrived, device, small=small)
-    is_reopened = f"(burst_end >= since - {_GAP})"
-    reopened = marked.where(is_reopened)
+    return union_all([slots, KeySet(batch, ["device_id"]).within(recent).drop("end_date")])
+
+
+def _merge_intervals(intervals: DataFrame) -> DataFrame:
+    """The intervals of the bursts that a batch touches, with the origin that stays as `heir`."""
+    in_order = "PARTITION BY device_id ORDER BY burst_start, slot ROWS BETWEEN UNBOUNDED PRECEDING"
+    pause = f"burst_start - max(burst_end) OVER ({in_order} AND 1 PRECEDING)"
+    burst = "OVER (PARTITION BY device_id, burst)"
+    return (
+        intervals.selectExpr("*", f"if({pause} <= {_GAP}, 0, 1) AS opens")
+        .selectExpr("*", f"sum(opens) OVER ({in_order} AND CURRENT ROW) AS burst")
+        .selectExpr(
+            *intervals.columns,
+            f"max_by(origin, struct(slot IS NULL, searches, origin)) {burst} AS heir",
+            f"count(slot) {burst} > 0 AS is_touched",
+        )
+        .where("is_touched")
+    )
 
-    resumed = union_all([arrived, reopened.selectExpr("device_id", "burst_start AS since")])
-    resumed = checkpoint(aggregate(resumed, device, {"since": "min(since)"}))
-    first_day = resumed.selectExpr("CAST(min(since) AS date)").first()[0]
-    history = history.where(f"dte >= {date_literal(first_day)}")
-    reread = lookup(history, resumed, device, "inner", small=small).where("moment >= since")
 
-    days = batch_days | bursts.days_of(reopened)
-    standing = marked.where(f"{among_days('end_date', days)} AND {is_reopened} IS NOT TRUE")
-    return find_bursts(reread).unionByName(standing.drop("since")), days
+def _candidate_members(batch: DataFrame, parts: DataFrame, members: Ledger) -> DataFrame:
+    """The batch's event ids and terms, and those of absorbed bursts, under their heirs."""
+    heirs = parts.where("slot IS NOT NULL").select(*_SLOT, "heir")
+    candidates = (
+        lookup(batch, heirs, _SLOT, "inner")
+        .selectExpr("*", "explode(array(true, false)) AS is_id")
+        .selectExpr(
+            "device_id",
+            "heir",
+            "if(is_id, search_event_id, NULL) AS search_event_id",
+            "if(is_id, NULL, search_term) AS search_term",
+        )
+    )
+    absorbed = parts.where("slot IS NULL AND origin != heir").select(*_BURST, "heir")
+    if days := members.table.days_of(absorbed.selectExpr("date(origin) AS dte")):
+        inherited = lookup(members.on_days(days), absorbed, _BURST, "inner")
+        candidates = candidates.unionByName(inherited.select(*candidates.columns))
+    return candidates.withColumnRenamed("heir", "origin").selectExpr("*", "date(origin) AS dte")
+
+
+def _grown_bursts(parts: DataFrame, new_members: DataFrame) -> DataFrame:
+    """Each touched burst, with its heir's counts raised by the members that are new to it."""
+    gains = new_members.selectExpr(
+        *_BURST,
+        "origin AS heir",
+        "if(search_event_id IS NULL, 0L, 1L) AS searches",
+        "if(search_term IS NULL, 0L, 1L) AS terms",
+    )
+    measures = {
+        "burst_start": "min(burst_start)",
+        "burst_end": "max(burst_end)",
+        **{name: f"sum(if(origin = heir, {name}, 0))" for name in ("searches", "terms")},
+        "converted": "max(converted)",
+        "end_date": "date(max(burst_end))",
+    }
+    grown = aggregate(union_all([parts, gains]), ["device_id", "heir"], measures)
+    return grown.withColumnRenamed("heir", "origin")
 
 
 BURSTS_JOB = StreamJob("search_bursts", ("search_facts",), _update_bursts, LIVE_BURSTS.read)
@@ -114,4 +142,4 @@ def stream_search_bursts(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Replay the searches as a stream into bursts: runs without a pause of over 30 minutes."""
-    return replay(BURSTS_JOB, spark, data_dir, rules).drop("end_date")
+    return replay(BURSTS_JOB, spark, data_dir, rules).drop("origin", "end_date")

@@ -1,8 +1,10 @@
 """Search-driven orders as they stream in, and the searches that preceded them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from searchtide.functions.dates import interval_literal, time_slot
@@ -10,85 +12,92 @@ from searchtide.marts.attribution import checkouts_with_stores, order_values, se
 from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate, union_all
 from searchtide.operators.lineage import checkpoint
-from searchtide.operators.lookup import lookup, lookup_many
+from searchtide.operators.lookup import KeySet, lookup, lookup_many
 from searchtide.rules import DEFAULT_RULES, Rules
+from searchtide.sinks.ledger import Ledger
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sinks.upsert import upsert
 from searchtide.sources.tables import Sources
-from searchtide.streaming.job import StreamJob, holds_batch, once_per_batch
+from searchtide.streaming.job import StreamJob, once_per_batch
 from searchtide.streaming.replay import replay
 
 LIVE_ORDERS = TableSpec("live_attributed_orders", day_column="event_date")
+# A pair is listed under its search's day; on two days only if both were logged again on another.
 LIVE_MATCHES = TableSpec("live_search_to_checkout", day_column="dte")
 # The narrow searches and checkouts that a later arrival may still have to be matched with.
-SESSION_EVENTS = TableSpec("live_session_events", day_column="dte")
+SESSION_EVENTS = TableSpec("live_session_events", day_column="dte", internal=True)
+_ORDER_VALUES = "_state/order_values"
 
 # How long after a search a checkout in the same session is still put down to it.
 CHECKOUT_WINDOW = timedelta(hours=1)
 
 _SESSION = ["device_id", "session_id"]
-_PAIR = ["search_event_id", "attribution_event_id"]
+_PAIR = ("search_event_id", "attribution_event_id")
+_DATED_PAIR = (*_PAIR, "dte")
+_WINDOW = interval_literal(CHECKOUT_WINDOW)
+_SLOT = time_slot("moment", CHECKOUT_WINDOW)
 
 
 def _update_orders(sources: Sources, target: Target, rules: Rules) -> DataStreamWriter:
-    """The state store sums up each order's events; a batch values the orders that changed."""
+    """The state store holds each order's value, events and days, so a batch looks nothing up."""
     table = target.table(LIVE_ORDERS)
     orders = aggregate(
-        checkouts_with_stores(sources, rules),
+        union_all([checkouts_with_stores(sources, rules), _value_changes(sources, target)]),
         ["order_uuid"],
         {
             "first_event_time": "min(conversion_event_time)",
             "event_date": "min(event_date)",
             "features": "CAST(size(collect_set(product_feature)) AS bigint)",
+            "gmv": "max_by(gmv, valued_at)",
             "is_vertical": "count(new_vertical_store_id) > 0",
+            "days": "collect_set(event_date)",
         },
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = batch.where("order_uuid IS NOT NULL")
-        wanted = changed.selectExpr("order_uuid AS order_cart_uuid")
-        deliveries = lookup(sources["deliveries"], wanted, ["order_cart_uuid"], "left_semi")
-        valued = changed.join(order_values(deliveries), "order_uuid", "left")
-        upsert(table, valued, ["order_uuid"], _fullest_orders, batch_id=batch_id)
-
-    return once_per_batch(orders, table, apply, "update")
-
-
-def _fullest_orders(states: DataFrame) -> DataFrame:
-    """More events only make an order earlier and give it more features, so extremes are newest."""
-    return aggregate(
-        states,
-        ["order_uuid"],
-        {
-            "first_event_time": "min(first_event_time)",
-            "event_date": "min(event_date)",
-            "features": "max(features)",
-            "gmv": "CAST(max(gmv) AS decimal(31, 2))",
-            "is_vertical": "max(is_vertical)",
-        },
-    )
+        days = table.days_of(changed.selectExpr("explode(days) AS event_date"))
+        rows = changed.drop("days")
+        if table.exists():
+            key = ["order_uuid"]
+            standing = lookup(table.read_computed(days), changed.select(*key), key, "left_anti")
+            rows = rows.unionByName(standing)
+        table.replace_days(rows, days, batch_id=batch_id)
+
+    return once_per_batch(orders.where("features > 0"), table, apply, "update")
+
+
+def _value_changes(sources: Sources, target: Target) -> DataFrame:
+    """Write the order values that are new or changed since the last start, and stream them in."""
+    folder = target.folder / _ORDER_VALUES
+    values = order_values(sources["deliveries"]).selectExpr("*", "now() AS valued_at")
+    if folder.names():
+        written = sources.spark.read.schema(values.schema).parquet(folder.path)
+        current = aggregate(written, ["order_uuid"], {"gmv": "max_by(gmv, valued_at)"})
+        unchanged = F.expr("order_uuid = known_order AND gmv <=> known_gmv")
+        values = values.join(current.toDF("known_order", "known_gmv"), unchanged, "left_anti")
+    values.write.mode("append").parquet(folder.path)
+    return sources.spark.readStream.schema(values.schema).parquet(folder.path)
 
 
 def _update_matches(sources: Sources, target: Target, rules: Rules) -> DataStreamWriter:
-    """Each batch is matched with the events of its own and the adjoining days.
+    """Each batch is matched with the stored events of its own sessions within an hour or two.
 
     A join of the two streams would fix a session to one task for good. Joining batch by batch
     lets copies be folded first, and whichever sessions are hot at the time be split.
     """
-    table, events = target.table(LIVE_MATCHES), target.table(SESSION_EVENTS)
+    table, events = target.table(LIVE_MATCHES), Ledger(target.table(SESSION_EVENTS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = events.days_of(batch)
-        if not holds_batch(events, batch_id):
-            stamped = batch.distinct().selectExpr("*", f"{batch_id}L AS batch_id")
-            events.append(stamped, days, batch_id=batch_id)
-        near = events.read_computed({day + timedelta(step) for day in days for step in (-1, 0, 1)})
-        searches, checkouts = near.where("is_search"), near.where("NOT is_search")
-        is_new = f"batch_id = {batch_id}"
-        matches = _match(searches.where(is_new), checkouts).unionByName(
-            _match(searches.where(f"NOT {is_new}"), checkouts.where(is_new))
+        events.add(batch)
+        entry = events.accounted_in(table)
+        reach = events.since(entry).selectExpr(
+            *_SESSION, f"explode(array(moment - {_WINDOW}, moment, moment + {_WINDOW})) AS moment"
         )
-        upsert(table, checkpoint(matches), _PAIR, _closest_matches, batch_id=batch_id)
+        days = events.table.days_of(reach.selectExpr("date(moment) AS dte"))
+        near = KeySet(reach, [*_SESSION, _SLOT]).within(events.on_days(days))
+        matches = checkpoint(_match(checkpoint(near.selectExpr("*", f"entry > {entry} AS is_new"))))
+        upsert(table, matches, _DATED_PAIR, _closest_matches, batch_id=batch_id, **events.receipt)
 
     return once_per_batch(_session_events(sources, rules), table, apply)
 
@@ -107,33 +116,38 @@ def _session_events(sources: Sources, rules: Rules) -> DataFrame:
     return union_all([searches, checkouts]).dropna().selectExpr("*", "date(moment) AS dte")
 
 
-def _match(searches: DataFrame, checkouts: DataFrame) -> DataFrame:
-    """Pair searches with their session's checkouts up to `CHECKOUT_WINDOW` later.
+def _match(events: DataFrame) -> DataFrame:
+    """Pair searches with their session's checkouts up to `CHECKOUT_WINDOW` later, if either is new.
 
     Time slots as long as the window are part of the join key. A checkout looks into its own slot
     and the one before, so even in an endless session it meets only nearby searches.
     """
-    slot = time_slot("moment", CHECKOUT_WINDOW)
-    searched = searches.selectExpr(
-        *_SESSION, f"{slot} AS slot", "id AS search_event_id", "moment AS searched_at", "dte"
+    searched = events.where("is_search").selectExpr(
+        *_SESSION,
+        f"{_SLOT} AS slot",
+        "is_new AS search_is_new",
+        "id AS search_event_id",
+        "moment AS searched_at",
+        "dte",
     )
-    ordered = checkouts.selectExpr(
+    ordered = events.where("NOT is_search").selectExpr(
         *_SESSION,
-        f"explode(array({slot} - 1, {slot})) AS slot",
+        f"explode(array({_SLOT} - 1, {_SLOT})) AS slot",
+        "explode(if(is_new, array(true, false), array(true))) AS search_is_new",
         "id AS attribution_event_id",
         "moment AS ordered_at",
     )
     delay = "(ordered_at - searched_at)"
     return (
-        lookup_many(searched, ordered, [*_SESSION, "slot"])
-        .where(f"ordered_at >= searched_at AND {delay} <= {interval_literal(CHECKOUT_WINDOW)}")
-        .selectExpr(*_PAIR, f"{delay} div INTERVAL '1' SECOND AS delay_seconds", "dte")
+        lookup_many(searched, ordered, [*_SESSION, "slot", "search_is_new"])
+        .where(f"ordered_at >= searched_at AND {delay} <= {_WINDOW}")
+        .selectExpr(*_DATED_PAIR, f"{delay} div INTERVAL '1' SECOND AS delay_seconds")
     )
 
 
-def _closest_matches(matches: DataFrame) -> DataFrame:
+def _closest_matches(matches: DataFrame, key: Sequence[str] = _DATED_PAIR) -> DataFrame:
     """An event that is logged again with another time can match twice; the least delay counts."""
-    return aggregate(matches, _PAIR, {"delay_seconds": "min(delay_seconds)", "dte": "min(dte)"})
+    return aggregate(matches, key, {"delay_seconds": "min(delay_seconds)"})
 
 
 ORDERS_JOB = StreamJob(
@@ -155,4 +169,4 @@ def stream_search_to_checkout(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Replay searches and checkouts as streams, matching those of one session within an hour."""
-    return replay(MATCHES_JOB, spark, data_dir, rules).drop("dte")
+    return _closest_matches(replay(MATCHES_JOB, spark, data_dir, rules), _PAIR)

@@ -11,6 +11,9 @@ from searchtide.sinks.table import Table
 from searchtide.sinks.target import Target
 from searchtide.sources.tables import Sources
 
+# A running stream removes what it wrote itself once that is this many versions out of date.
+KEPT_VERSIONS = 12
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -42,6 +45,7 @@ class StreamJob:
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         progress = target.folder / "_streams" / self.name
+        target.expose()
         writer = self.define(sources, target, rules)
         return writer.trigger(**trigger).start(checkpointLocation=progress.path)
 
@@ -60,15 +64,16 @@ def once_per_batch(
         try:
             # Spark saves a batch's state only as the batch is read, so even a known one is read.
             batch.count()
-            if not holds_batch(table, batch_id):
+            if not _holds_batch(table, batch_id):
                 apply(batch, batch_id)
+                table.tidy(KEPT_VERSIONS)
         finally:
             batch.unpersist()
 
     return changes.writeStream.outputMode(mode).foreachBatch(handle)
 
 
-def holds_batch(table: Table, batch_id: int) -> bool:
+def _holds_batch(table: Table, batch_id: int) -> bool:
     """Whether a micro-batch has been published to a table."""
     published = table.properties.get("batch_id", -1)
     if published not in (batch_id - 1, batch_id):

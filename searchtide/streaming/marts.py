@@ -5,31 +5,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from searchtide.functions.funnel import ALL_SESSIONS
 from searchtide.marts.searches import normalise_searches, search_base_rows
-from searchtide.marts.usage import USAGE_SOURCES, activity_rows, measure_usage, visit_rows
+from searchtide.marts.usage import USAGE_SOURCES
 from searchtide.marts.volume import add_sessions
-from searchtide.operators.combine import union_all
+from searchtide.plans.running_usage import RunningUsage, usage_events
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sources.tables import Sources
-from searchtide.streaming.job import StreamJob, holds_batch, once_per_batch
+from searchtide.streaming.job import StreamJob, once_per_batch
 from searchtide.streaming.replay import replay
 from searchtide.streaming.sessions import first_occurrences
 
-LIVE_SEARCH_BASE = "live_search_base"
+LIVE_BASE = TableSpec("live_search_base", day_column="dte")
 LIVE_BUCKETS = TableSpec("live_volume_bucket")
 LIVE_USAGE = TableSpec("live_usage_daily", day_column="dte")
-# The narrow visit, search and order rows from which a day of usage can be counted again.
-USAGE_EVENTS = TableSpec("live_usage_events", day_column="dte")
 
 
 def _append_search_base(sources: Sources, target: Target, rules: Rules) -> DataStreamWriter:
-    """Spark's file sink logs the files of each batch, which makes appending exactly-once."""
-    path = (target.folder / LIVE_SEARCH_BASE).path
-    return search_base_rows(sources, rules).writeStream.format("parquet").option("path", path)
+    table = target.table(LIVE_BASE)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch, table.days_of(batch), batch_id=batch_id)
 
-def _read_search_base(target: Target) -> DataFrame:
-    return target.folder.spark.read.parquet((target.folder / LIVE_SEARCH_BASE).path)
+    return once_per_batch(search_base_rows(sources, rules), table, apply)
 
 
 def _update_buckets(sources: Sources, target: Target, rules: Rules) -> DataStreamWriter:
@@ -46,26 +43,17 @@ def _update_buckets(sources: Sources, target: Target, rules: Rules) -> DataStrea
 
 
 def _update_usage(sources: Sources, target: Target, rules: Rules) -> DataStreamWriter:
-    """A visit may come weeks before or after its searches, so they meet in a table kept by day."""
-    table, events = target.table(LIVE_USAGE), target.table(USAGE_EVENTS)
-    visits, activity = visit_rows(sources, rules), activity_rows(sources, rules)
+    """A visit may come weeks before or after its searches, so they meet in a ledger."""
+    usage = RunningUsage(target, LIVE_USAGE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = events.days_of(batch)
-        if not holds_batch(events, batch_id):
-            events.append(batch, days, batch_id=batch_id)
-        known = events.read_computed(days)
-        rows = measure_usage(
-            known.where("is_visit").selectExpr(*visits.columns),
-            known.where("is_visit IS NULL").selectExpr(*activity.columns),
-        )
-        table.replace_days(rows, days, batch_id=batch_id)
+        usage.events.add(batch)
+        usage.publish(batch_id=batch_id)
 
-    arrivals = union_all([visits.selectExpr("*", "true AS is_visit"), activity])
-    return once_per_batch(arrivals, table, apply)
+    return once_per_batch(usage_events(sources, rules), usage.table, apply)
 
 
-BASE_JOB = StreamJob("search_base", ("search_facts",), _append_search_base, _read_search_base)
+BASE_JOB = StreamJob("search_base", ("search_facts",), _append_search_base, LIVE_BASE.read)
 BUCKET_JOB = StreamJob("volume_bucket", ("search_facts",), _update_buckets, LIVE_BUCKETS.read)
 USAGE_JOB = StreamJob("usage_daily", USAGE_SOURCES, _update_usage, LIVE_USAGE.read)
 

@@ -35,7 +35,7 @@ def _update_null_rate(sources: Sources, target: Target, rules: Rules) -> DataStr
     )
 
     def apply(increments: DataFrame, batch_id: int) -> None:
-        upsert(table, checkpoint(_add_up(increments)), _KEYS, _add_up, batch_id=batch_id)
+        upsert(table, checkpoint(_add_up(increments)), [*_KEYS, "dte"], _add_up, batch_id=batch_id)
 
     return once_per_batch(first_occurrences(windowed, _KEYS, _COUNTS), table, apply, "update")
 

@@ -9,13 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from searchtide import Sources
+from searchtide.plans import running_usage
+from searchtide.session import SHUFFLE_TASKS_SETTING
 from searchtide.sinks.table import Table
+from searchtide.streaming import bursts as bursts_module
+from searchtide.streaming import checkouts as checkouts_module
 from searchtide.streaming.bursts import BURSTS_JOB
 from searchtide.streaming.checkouts import MATCHES_JOB, ORDERS_JOB
 from searchtide.streaming.marts import BASE_JOB, BUCKET_JOB, LIVE_BUCKETS, USAGE_JOB
 from searchtide.streaming.outages import NULL_RATE_JOB
 from searchtide.streaming.replay import replay
-from tests.made_up import NOON, checkout, search, visit, write_table
+from tests.made_up import NOON, checkout, search, visit, write_table, write_tables
+from tests.support import counting, settings
 
 
 @pytest.fixture
@@ -23,13 +28,13 @@ def feed(spark, empty_dir, tmp_path, target):
     """Land rows for a job, resume it until it has worked them off, and return its output."""
     numbers = count()
 
-    def run(job, **tables):
+    def run(job, static_dir=empty_dir, **tables):
         for name in job.streamed:
             folder = tmp_path / "landing" / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             if name in tables:
                 write_table(folder / f"{next(numbers)}.parquet", name, tables[name])
-        static = Sources.from_folder(spark, empty_dir)
+        static = Sources.from_folder(spark, static_dir)
         streams = static.streaming(job.streamed, str(tmp_path / "landing"))
         job.start(streams, target).awaitTermination()
         return job.read(target)
@@ -51,6 +56,48 @@ def test_late_search_joins_two_bursts_across_midnight(feed):
     assert sorted(bursts.collect()) == [(NOON, NOON, 1), (moments[1], moments[2], 3)]
 
 
+def test_an_endless_burst_costs_the_same_in_every_batch(feed, monkeypatch):
+    intervals = counting(monkeypatch, bursts_module, "_merge_intervals")
+    counted = counting(monkeypatch, bursts_module, "_grown_bursts", argument=1)
+    for day in range(3):
+        ids = range(72 * day, 72 * day + 72)
+        rows = [search(search_event_id=n, search_event_start_ts=later(minutes=20 * n)) for n in ids]
+        bursts = feed(BURSTS_JOB, search_facts=rows)
+    assert bursts.select("burst_start", "searches", "terms").collect() == [(NOON, 216, 1)]
+    assert (intervals, counted) == ([48, 49, 49], [73, 72, 72])
+
+
+def test_fusing_bursts_survives_a_stop_between_ledger_and_table(feed, monkeypatch):
+    feed(BURSTS_JOB, search_facts=[search(), search(search_event_start_ts=later(hours=1))])
+    bridge = search(search_event_id=2, search_term="sushi", search_event_start_ts=later(hours=0.5))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by zero"):
+        patch.setattr(Table, "replace_days", lambda *arguments, **properties: 1 / 0)
+        feed(BURSTS_JOB, search_facts=[bridge])
+    assert feed(BURSTS_JOB).select("searches", "terms").collect() == [(2, 2)]
+
+
+def test_a_late_row_meets_only_its_own_device_or_session(feed, monkeypatch):
+    devices = [f"device {number}" for number in range(30)]
+    crowd = [search(search_event_id=n, device_id=device) for n, device in enumerate(devices)]
+    feed(USAGE_JOB, search_facts=crowd, daily_visitors=[visit(device_id=each) for each in devices])
+    feed(MATCHES_JOB)
+    recounted = counting(monkeypatch, running_usage, "usage_subtotals", argument=1)
+    matched = counting(monkeypatch, checkouts_module, "_match")
+    usage = feed(USAGE_JOB, attribution_events=[checkout(device_id=devices[7])])
+    assert usage.select("search_sessions", "daily_search_order_devices").collect() == [(30, 1)]
+    assert feed(MATCHES_JOB).drop("dte").collect() == [(7, 1, 0)]
+    assert (recounted, matched) == ([1, 2], [2])
+
+
+def test_order_gets_the_value_of_a_delivery_that_is_known_at_the_next_start(feed, tmp_path, target):
+    target.schema = "live"
+    feed(ORDERS_JOB, attribution_events=[checkout()])
+    deliveries = [{"delivery_id": n, "order_cart_uuid": f"o{n}", "gov": 500} for n in (1, 2)]
+    orders = feed(ORDERS_JOB, write_tables(tmp_path, deliveries=deliveries))
+    by_name = orders.sparkSession.table("live.live_attributed_orders")
+    assert by_name.select("order_uuid", "gmv").collect() == [("o1", 5)]
+
+
 def test_order_moves_to_the_day_of_an_earlier_event_that_comes_last(feed):
     feed(ORDERS_JOB, attribution_events=[checkout(conversion_event_time=later(days=40))])
     orders = feed(ORDERS_JOB, attribution_events=[checkout(product_feature="Autocomplete")])
@@ -113,9 +160,10 @@ def test_file_with_an_old_date_is_still_taken(feed, tmp_path):
     assert feed(BUCKET_JOB).first().search_sessions == 2
 
 
-def test_replay_streams_a_partitioned_table_in_place_and_stops_midway(spark, tmp_path):
+@pytest.mark.parametrize("files", [3, 9])
+def test_replay_streams_a_partitioned_table_in_place_and_stops_midway(spark, tmp_path, files):
     write_table(tmp_path / "districts.parquet", "districts", [])
-    for load in range(9):
+    for load in range(files):
         folder = tmp_path / "search_facts.parquet" / f"load={load}"
         folder.mkdir(parents=True)
         write_table(folder / "rows.parquet", "search_facts", [search(search_event_id=load)])
@@ -123,9 +171,11 @@ def test_replay_streams_a_partitioned_table_in_place_and_stops_midway(spark, tmp
 
     def define(sources, target, rules):
         assert not target.folder.has("_copies")
+        assert spark.conf.get(SHUFFLE_TASKS_SETTING) == "99"
         rows_at_start.append(BASE_JOB.read(target).count() if rows_at_start else 0)
         return BASE_JOB.define(sources, target, rules)
 
-    rows = replay(replace(BASE_JOB, define=define), spark, str(tmp_path), restart=True).collect()
-    assert rows_at_start == [0, 3]
-    assert sorted(row.search_event_id for row in rows) == list(range(9))
+    with settings(spark, {SHUFFLE_TASKS_SETTING: "99"}):
+        rows = replay(replace(BASE_JOB, define=define), spark, str(tmp_path), restart=True)
+    assert rows_at_start == [0, files // 3]
+    assert sorted(row.search_event_id for row in rows.collect()) == list(range(files))
