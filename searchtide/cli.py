@@ -11,6 +11,7 @@ from pathlib import Path
 
 from searchtide.plans.history import backfill_dashboard, roll_archive_forward
 from searchtide.plans.incremental import merge_buckets, merge_dashboard, merge_usage
+from searchtide.plans.landing import land_sources
 from searchtide.plans.refresh import Refresh
 from searchtide.registry import QUERIES, STREAM_JOBS
 from searchtide.rules import DEFAULT_RULES, Rules
@@ -30,13 +31,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("searchtide").setLevel(logging.INFO)
     try:
-        exit_code = args.command(args)
+        return args.command(args) or 0
     except TargetBusyError as error:
         logging.getLogger(__name__).error("%s", error)
         return EXIT_TRY_LATER
-    if getattr(args, "views", None):
-        _target(args).expose(args.views)
-    return exit_code or 0
 
 
 def _refresh(args: argparse.Namespace) -> int:
@@ -60,6 +58,11 @@ def _merge(args: argparse.Namespace) -> None:
     _MERGES[args.table](_sources(args), _target(args), args.rules, args.loaded_before)
 
 
+def _land(args: argparse.Namespace) -> None:
+    """Copy a range of loads of the event sources into tables divided by load date."""
+    land_sources(_sources(args), _target(args), args.loaded_since, args.loaded_before)
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Recompute a range of days of the dashboard."""
     backfill_dashboard(_sources(args), _target(args), args.first, args.last, args.rules)
@@ -112,7 +115,7 @@ def _sources(args: argparse.Namespace) -> Sources:
 
 
 def _target(args: argparse.Namespace) -> Target:
-    return Target(build_session(), args.target)
+    return Target(build_session(), args.target, getattr(args, "views", None))
 
 
 def _location(path: str) -> str:
@@ -133,7 +136,7 @@ def _job_options() -> argparse.ArgumentParser:
     origin.add_argument("--sources", help="folder with one <table>.parquet per source table")
     origin.add_argument("--source-schema", help="catalog schema that holds the source tables")
     job.add_argument("--target", type=_location, required=True, help="folder to publish to")
-    job.add_argument("--views", metavar="SCHEMA", help="afterwards, expose the tables as views")
+    job.add_argument("--views", metavar="SCHEMA", help="catalog schema in which to name the tables")
     job.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="TOML file of rules")
     return job
 
@@ -158,6 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     option("table", choices=_MERGES)
     option("--loaded-before", type=datetime.fromisoformat, help="leave later loads for next time")
 
+    option = add("land", _land, job)
+    option("--loaded-since", type=datetime.fromisoformat, help="first load time to take")
+    option("--loaded-before", type=datetime.fromisoformat, help="leave later loads for next time")
+
     option = add("backfill", _backfill, job)
     option("first", type=date.fromisoformat)
     option("last", type=date.fromisoformat)

@@ -9,6 +9,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searchtide.marts.dashboard import DASHBOARD_KEYS, DASHBOARD_MEASURES
+from searchtide.marts.usage import USAGE_MEASURES
 from searchtide.operators.combine import union_all
 from searchtide.operators.concurrency import map_concurrently
 from searchtide.plans.publish import (
@@ -23,6 +25,7 @@ from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.folders import Folder
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sources.readiness import GATE_TABLE, has_rows
+from searchtide.sources.schemas import SCHEMAS
 from searchtide.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -114,7 +117,7 @@ class Refresh:
         return self.target.folder / "_runs" / self.run_id / spec.name
 
     def _describe(self, spec: TableSpec) -> DataFrame:
-        rows = self.target.table(spec).read()
+        rows = spec.read(self.target)
         day = spec.day_column or "CAST(NULL AS date)"
         return rows.selectExpr(
             f"'{spec.name}' AS table_name",
@@ -138,3 +141,24 @@ def daily_refresh(
     refresh = Refresh(Sources.from_folder(spark, data_dir), Target.at(spark, target_dir), rules)
     refresh.run()
     return refresh.report().drop("status", "attempts")
+
+
+def daily_refresh_approx(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, target_dir: str | None = None
+) -> DataFrame:
+    """Run the daily refresh on estimates, the dashboard taking the estimated buckets.
+
+    Returns the rows of all published tables under their `table_name`, null in the columns that a
+    table lacks.
+    """
+    target = Target.at(spark, target_dir)
+    Refresh(Sources.from_folder(spark, data_dir), target, rules, approximate=True).run()
+    columns = [*DASHBOARD_KEYS, *DASHBOARD_MEASURES, *USAGE_MEASURES, "volume_cum_sum"]
+    types = dict(spark.createDataFrame([], SCHEMAS["dashboard_archive"]).dtypes)
+    layout = [f"CAST(NULL AS {types.get(n, 'bigint')}) AS {n}" for n in dict.fromkeys(columns)]
+    tables = [
+        spec.read(target).selectExpr(f"'{spec.name}' AS table_name", "*")
+        for spec in _PUBLISHERS
+        if target.table(spec).exists()
+    ]
+    return union_all([spark.range(0).selectExpr("'' AS table_name", *layout), *tables])

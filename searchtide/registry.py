@@ -2,7 +2,7 @@
 
 from searchtide.marts import attribution, intent, searches
 from searchtide.models import conversion, forecast, intent_scores, related_terms
-from searchtide.plans import current_rows, history, incremental, publish, refresh
+from searchtide.plans import changes, current_rows, history, incremental, landing, publish, refresh
 from searchtide.quality import estimates, loads, lookups, raw_searches, totals
 from searchtide.reports import funnels, guarded, orders, reach, sketches
 from searchtide.sources import readiness
@@ -27,6 +27,9 @@ _QUERIES = (
     publish.search_dashboard,
     publish.search_dashboard_approx,
     refresh.daily_refresh,
+    refresh.daily_refresh_approx,
+    changes.dashboard_change_feed,
+    landing.source_landing,
     readiness.source_readiness,
     estimates.bucket_estimate_drift,
     loads.archive_audit,

@@ -1,14 +1,22 @@
 """Estimates stay within their error bounds, on tables large enough for sketches to estimate."""
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from searchtide.functions.funnel import BASIC_FUNNEL, FULL_FUNNEL
+from searchtide.marts.volume import BUCKETS
+from searchtide.operators.combine import union_all
+from searchtide.operators.distinct import estimate_distinct
 from searchtide.registry import QUERIES
 from searchtide.reports import sketches
-from tests.support import expected, records
+from tests.made_up import checkout, search, visit, write_tables
+from tests.support import expected, records, settings
+
+TABLES = ("search_volume_bucket", "search_usage_daily", "search_dashboard")
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -47,8 +55,54 @@ def test_approximate_buckets_follow_from_their_estimates(spark, folder):
     exact = {row["search_term"]: row for row in expected(folder, "search_volume_bucket")}
     assert Counter(row.search_term for row in rows) == Counter(list(exact))
     assert_close([(row.search_sessions, exact[row.search_term]["search_sessions"]) for row in rows])
-    for sessions, total in {(row.search_sessions, row.volume_cum_sum) for row in rows}:
+    everything = sum(row.search_sessions for row in rows)
+    for sessions, total, bucket in {row[1:] for row in rows}:
         assert total == sum(row[1] for row in rows if row[1] >= sessions)
+        assert bucket == BUCKETS[sum(100 * total > share * everything for share in (57, 80, 90))]
+
+
+def test_estimates_hold_from_no_id_to_many_more_than_there_are_registers(spark):
+    sizes = [1, 2, 30, 1000, 60_000, 250_000, 270_000, 1_500_000]
+    groups = [spark.range(size).selectExpr(f"{size} AS size", "string(id) id") for size in sizes]
+    rows = union_all([*groups, spark.range(1).selectExpr("0 AS size")])
+    estimates = dict(estimate_distinct(rows, ["size"], "id", "ids").collect())
+    assert estimates == pytest.approx({size: size for size in [0, *sizes]}, rel=0.025)
+
+
+@pytest.fixture(scope="module")
+def reordered_dirs(tmp_path_factory):
+    """One group of 20,000 sessions; and the same with reversed copies in front, in many pieces."""
+    facts = [search(device_id=f"d{number}") for number in range(20_000)]
+    visits = [visit(device_id=row["device_id"]) for row in facts]
+    once = write_tables(tmp_path_factory.mktemp("once"), search_facts=facts, daily_visitors=visits)
+    doubled = {"search_facts": facts[::-1] + facts, "daily_visitors": visits[::-1] + visits}
+    twice = write_tables(tmp_path_factory.mktemp("twice"), **doubled)
+    path = f"{twice}/search_facts.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=3000)
+    return once, twice
+
+
+@pytest.mark.parametrize("name", [*(f"{name}_approx" for name in TABLES), "session_sketch_rollup"])
+def test_estimates_ignore_repeats_order_and_partitioning(spark, reordered_dirs, name):
+    once, twice = reordered_dirs
+    wanted = QUERIES[name](spark, once).collect()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        assert QUERIES[name](spark, twice).collect() == wanted
+
+
+def test_approximate_refresh_gives_the_dashboard_the_estimated_buckets(spark, tmp_path, target):
+    # Two terms that tie exactly, so that only their estimates can put them into different buckets.
+    facts = [search(search_term=term, session_id=str(n)) for term in "ab" for n in range(6000)]
+    folder = write_tables(tmp_path, search_facts=facts, daily_visitors=[visit()])
+    published = QUERIES["daily_refresh_approx"](spark, folder, target_dir=target.folder.path)
+    assert len(published.columns) == 33
+    rows = published.collect()
+    buckets, usage, cells = ([row for row in rows if row.table_name == name] for name in TABLES)
+    estimated = {row.search_term: row.volume_bucket for row in buckets}
+    assert sorted(estimated.values()) == ["head", "long tail"]
+    assert {row.search_term: row.volume_bucket for row in cells} == estimated
+    assert_close([(row.search_sessions, 6000) for row in buckets + cells])
+    assert_close([(usage[0].search_sessions, 12_000), (usage[0].daily_visits, 1)])
 
 
 def test_drift_accounts_for_every_term_of_both_bucket_tables(spark, folder):
@@ -113,6 +167,13 @@ def test_order_value_quantiles(spark, folder):
             assert error <= 0.005 * len(values) + 1
 
 
+def test_a_quantile_is_a_real_value_however_many_digits_it_has(spark, tmp_path):
+    deliveries = [{"delivery_id": 1, "order_cart_uuid": "o1", "gov": 123456789012345678}]
+    folder = write_tables(tmp_path, attribution_events=[checkout()], deliveries=deliveries)
+    quantiles = sketches.order_value_quantiles_approx(spark, folder).first()[3:]
+    assert quantiles == (Decimal("1234567890123456.78"),) * 3
+
+
 def test_audience_overlap(spark, folder):
     intents, audiences = defaultdict(list), defaultdict(set)
     for row in expected(folder, "term_intents"):

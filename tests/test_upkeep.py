@@ -4,8 +4,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from searchtide import Rules, Sources
-from searchtide.plans import incremental
+from searchtide import Rules, Sources, Target
+from searchtide.marts.dashboard import DASHBOARD_KEYS
+from searchtide.plans import incremental, running_usage
+from searchtide.plans.changes import dashboard_change_feed
 from searchtide.plans.current_rows import upsert_search_facts, upsert_term_scores
 from searchtide.plans.history import (
     archive_roll_forward,
@@ -19,11 +21,17 @@ from searchtide.plans.incremental import (
     merge_usage,
     volume_bucket_incremental,
 )
-from tests.made_up import NOON, search, visit, write_tables
-from tests.support import assert_same_rows, expected
+from searchtide.plans.landing import EVENT_TIMES, land_sources
+from tests.made_up import NOON, checkout, search, visit, write_tables
+from tests.support import assert_same_rows, counting, expected, records
 
 MARCH = datetime(2024, 3, 1)
 DAYS = [NOON + timedelta(days=offset) for offset in range(3)]
+MERGES = {
+    "search_usage_daily": merge_usage,
+    "search_volume_bucket": merge_buckets,
+    "search_dashboard": merge_dashboard,
+}
 
 
 def last_written_days(table):
@@ -60,6 +68,71 @@ def test_dashboard_merge_restates_only_the_days_of_a_newly_scored_term(spark, tm
     assert merge_dashboard(sources, target).version.number == 2
 
 
+@pytest.mark.parametrize("name", MERGES)
+def test_late_rows_under_a_seen_load_time_are_merged(spark, tmp_path_factory, target, name):
+    first = {"search_facts": [search()], "daily_visitors": [visit(loaded_at=MARCH)]}
+    later = {
+        "search_facts": [search(), search(session_id="same load")],
+        "daily_visitors": [visit(loaded_at=MARCH), visit(loaded_at=MARCH, device_id="other")],
+        "attribution_events": [checkout()],
+        "term_scores": [{"search_term": "pizza", "rx_score": 1.0, "loaded_at": NOON}],
+    }
+    for tables in (first, later, later):
+        folder = write_tables(tmp_path_factory.mktemp("loads"), **tables)
+        table = MERGES[name](Sources.from_folder(spark, folder), target)
+        assert_same_rows(table.read(), expected(folder, name))
+    assert table.version.number == 2
+
+
+def test_a_late_search_recounts_its_own_cell_and_device_and_reads_no_old_load(
+    spark, tmp_path, target, monkeypatch
+):
+    crowd = [search(device_id=f"d{n}", search_term=f"term {n % 10}") for n in range(50)]
+    late = search(device_id="d3", search_term="term 3", session_id="late", loaded_at=MARCH)
+    visits = [visit(device_id=f"d{n}") for n in range(50)]
+    folder = write_tables(
+        tmp_path,
+        search_facts=[*crowd, search(loaded_at=DAYS[2]), late],
+        daily_visitors=[*visits, visit(loaded_at=DAYS[2])],
+    )
+    sources = land_sources(Sources.from_folder(spark, folder), Target(spark, f"{tmp_path}/landed"))
+    for merge in (merge_usage, merge_dashboard):
+        merge(sources, target, loaded_before=MARCH)
+    old_loads = list(tmp_path.glob(f"landed/*/load_date={NOON.date()}/part-*"))
+    assert len(old_loads) == 2
+    for file in old_loads:
+        file.write_text("deliberately corrupted, so that reading it fails")
+
+    devices = counting(monkeypatch, running_usage, "usage_subtotals", argument=1)
+    cells = counting(monkeypatch, incremental, "dashboard_rows")
+    for name in ("search_usage_daily", "search_dashboard"):
+        assert_same_rows(MERGES[name](sources, target).read(), expected(folder, name))
+    assert (devices, cells) == ([1, 2], [6])
+
+
+def test_landing_overlapping_batches_keeps_each_row_as_often_as_the_source(awkward, target):
+    noon = MARCH + timedelta(hours=12)
+    for since, before in ((None, noon), (MARCH, None), (None, noon)):
+        landed = land_sources(awkward, target, since, before)
+    for name in EVENT_TIMES:
+        assert_same_rows(landed[name], records(awkward[name]))
+
+
+def test_change_feed_turns_the_old_build_into_the_new(spark, awkward_dir):
+    def build(**filters):
+        rows = expected(awkward_dir, "computed_dashboard", **filters)
+        return {tuple(row[key] for key in DASHBOARD_KEYS): row for row in rows}
+
+    early = "loaded_at < '2024-03-01'"
+    old, new = build(search_facts=early, term_scores=early), build()
+    wanted = [{"change_type": "delete", **old[key]} for key in old.keys() - new.keys()]
+    for key, row in new.items():
+        if old.get(key) != row:
+            wanted.append({"change_type": "update" if key in old else "insert", **row})
+    assert {row["change_type"] for row in wanted} >= {"insert", "delete"}
+    assert_same_rows(dashboard_change_feed(spark, awkward_dir), wanted)
+
+
 def test_merge_recounts_days_that_a_backfill_built_from_other_scores(spark, tmp_path, target):
     folder = write_tables(tmp_path, search_facts=[search()])
     sources = Sources.from_folder(spark, folder)
