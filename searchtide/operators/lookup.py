@@ -46,7 +46,7 @@ def lookup(
         null_safe: whether null keys match each other.
         small: the outcome of `fits_broadcast`, for loops that already know it.
         skew_of: rows with the same hot keys that are cheaper to evaluate than `rows`.
-        weight: the column of `skew_of` that says how many rows each stands for, if it is a summary.
+        weight: if `skew_of` is already a summary or sample, SQL for what each of its rows counts.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in on):
@@ -75,22 +75,19 @@ def lookup_many(
     if not _is_large_on_disk(table) and fits_broadcast(table):
         return lookup(rows, table, on, small=True)
     table = table.dropna(subset=list(on))
-    hot = _hot_keys(_sample(table), on)
+    hot = _hot_keys(_sample(table), on).withColumnRenamed("_splits", "_slices")
 
-    def with_slice(side: DataFrame, number: str) -> DataFrame:
-        return lookup(side, hot, on).fillna({"_splits": 1}).selectExpr("*", f"{number} AS _slice")
+    def with_slice(side: DataFrame, number: str = "explode(sequence(0, _slices - 1))") -> DataFrame:
+        marked = lookup(side, hot, on, small=True).fillna({"_slices": 1})
+        return marked.selectExpr("*", f"{number} AS _slice")
 
-    def per_slice(side: DataFrame) -> DataFrame:
-        repeated = with_slice(side, "explode(sequence(0, _splits - 1))")
-        return repeated.withColumnRenamed("_splits", "_slices")
-
-    sliced = with_slice(table, f"pmod(hash({', '.join(table.columns)}), _splits)")
+    sliced = with_slice(table, f"pmod(xxhash64({', '.join(table.columns)}), _slices)")
     joined = lookup(
-        per_slice(rows),
-        sliced.drop("_splits").withColumn("_found", F.lit(True)),
+        with_slice(rows),
+        sliced.drop("_slices").withColumn("_found", F.lit(True)),
         [*on, "_slice"],
         small=False,
-        skew_of=per_slice(_sample(rows if skew_of is None else skew_of)),
+        skew_of=with_slice(_sample(rows if skew_of is None else skew_of)),
         weight="1",
     )
     # A hot key is certainly in the table, so its rows need no trace of a slice that is empty.

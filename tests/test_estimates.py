@@ -93,7 +93,8 @@ def test_estimates_ignore_repeats_order_and_partitioning(spark, reordered_dirs,
 def test_approximate_refresh_gives_the_dashboard_the_estimated_buckets(spark, tmp_path, target):
     # Two terms that tie exactly, so that only their estimates can put them into different buckets.
     facts = [search(search_term=term, session_id=str(n)) for term in "ab" for n in range(6000)]
-    folder = write_tables(tmp_path, search_facts=facts, daily_visitors=[visit()])
+    others = {"daily_visitors": [visit()], "term_scores": [{"search_term": "a"}]}
+    folder = write_tables(tmp_path, search_facts=facts, **others)
     published = QUERIES["daily_refresh_approx"](spark, folder, target_dir=target.folder.path)
     assert len(published.columns) == 33
     rows = published.collect()
