@@ -1,9 +1,9 @@
 """Cut records into shards of equal bytes by sampled splitters.
 
-Records are ordered by the hash of their group, then by that of their id. Keys sampled in proportion
-to size split that order into many small ranges, which are then weighed exactly. A range that lies
-across a shard's end and is too full to place it well is sampled again. The driver holds only the
-splitters, whose number follows from the numbers of shards and tasks.
+Records are ordered by a key, then by the hash of their id. Keys sampled in proportion to size split
+that order into many small ranges, which are then weighed exactly. A range that lies across a
+shard's end and is too full to place it well is sampled again. Only the splitters are collected, and
+their number follows from the numbers of shards and tasks.
 """
 
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def assign_shards(
     records: DataFrame,
     shards: int = 16,
     size: Column | None = None,
-    group: Column | None = None,
+    key: Column | None = None,
     tolerance: float = 0.02,
 ) -> DataFrame:
     """Add each record's `size`, its `shard`, and its `slot` in that shard, gapless from 0.
@@ -48,7 +49,8 @@ def assign_shards(
         records: rows with a `doc_id`.
         shards: how many shards to fill.
         size: a record's bytes, counted as at least 1; by default those of its `text` plus one.
-        group: what records that belong together have in common; by default their `text`.
+        key: the integer to order by, null first; by default a hash of the `text`. Records with
+            equal keys are a group.
         tolerance: the share of a shard that may be given up to keep a group whole.
     """
     if shards < 1:
@@ -56,7 +58,7 @@ def assign_shards(
     rows = pack(
         records,
         size=F.greatest((text_size() if size is None else size).cast("long"), F.lit(1)),
-        major=F.xxhash64(F.col("text") if group is None else group),
+        major=F.xxhash64("text") if key is None else F.coalesce(key.cast("long"), F.lit(_LEAST)),
         minor=F.xxhash64("doc_id"),
     )
     tasks = shuffle_tasks(records)
@@ -82,6 +84,20 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def stored_order(records: DataFrame) -> Column | None:
+    """A key that keeps the order in which Spark wrote these Parquet rows; None for other rows."""
+    try:
+        file = records.metadataColumn("_metadata")
+        records.select(file.row_index)
+    except AnalysisException:
+        return None
+    task, piece = (
+        F.coalesce(F.regexp_extract(file.file_name, pattern, 1).try_cast("long"), F.lit(0))
+        for pattern in (r"^part-(\d+)", r"[-.]c(\d+)\.")
+    )
+    return F.shiftleft(F.shiftleft(task, 10) + piece, 31) + file.row_index
+
+
 def text_size() -> Column:
     """The UTF-8 bytes of a record's `text`, and one for its end."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1

@@ -100,9 +100,9 @@ def read_vocabulary(model: sentencepiece.SentencePieceProcessor) -> tuple[dict[s
 def with_token_counts(documents: DataFrame, model_path: str) -> DataFrame:
     """Add `n_tokens`: the length of each whole `text` under unigram decoding of a vocabulary.
 
-    `model_path` is a SentencePiece model on the driver's machine, which gives the normalisation,
-    the pieces and their scores. If it was trained for pair merging, its own encoder cuts texts
-    somewhat differently. No start or end token is counted, and their names are ordinary text.
+    `model_path` is a local SentencePiece file, which gives the normalisation, the pieces and their
+    scores. If it was trained for pair merging, its own encoder cuts texts differently and arrives
+    at other counts. No start or end token is counted, and their names are ordinary text.
 
     Null and empty texts have no tokens. Every row is counted on its own, without a shuffle, and all
     columns but an earlier `n_tokens` pass through.

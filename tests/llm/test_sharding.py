@@ -6,7 +6,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from searchtide.llm.sharding import assign_shards, document_shards, write_shards
+from searchtide.llm.sharding import assign_shards, document_shards, stored_order, write_shards
 from tests.llm import plain
 
 
@@ -61,6 +61,17 @@ def test_odd_rows_come_back_from_their_files(spark, tmp_path):
     assert_even_and_gapless(found, 16)
 
 
+def test_shards_can_continue_the_order_of_a_written_table(spark, tmp_path):
+    texts = spark.range(0, 900, 1, 12).selectExpr("id AS doc_id", "repeat('x', int(id)) AS text")
+    assert stored_order(texts) is None
+    texts.write.option("maxRecordsPerFile", 40).parquet(str(tmp_path / "sorted"))
+    records = spark.read.parquet(str(tmp_path / "sorted"))
+    found = assign_shards(records, 5, key=stored_order(records)).collect()
+    assert_even_and_gapless(found, 5)
+    in_order = sorted(found, key=lambda row: (row.shard, row.slot))
+    assert [row.doc_id for row in in_order] == list(range(900))
+
+
 def test_no_records_or_one_shard(spark):
     assert assign_shards(plain.table(spark, [])).collect() == []
     assert_even_and_gapless(assign_shards(plain.table(spark, enumerate("abc")), 1).collect(), 1)
