@@ -11,7 +11,7 @@ from searchtide.llm.frames import read_table
 from searchtide.llm.jaccard import drop_near_duplicates
 from searchtide.llm.mixing import Curriculum, ramped_schedules
 from searchtide.llm.quality import drop_low_quality, is_held_out
-from searchtide.llm.sharding import assign_shards
+from searchtide.llm.sharding import assign_shards, stored_order
 from searchtide.operators.lineage import stage, staging
 
 
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, its `size`, and a `slot` in one of 16 equal shards."""
-    return assign_shards(docs, shards=16)
+    """Cut the training order into 16 shards of equal bytes, adding `size`, `shard` and `slot`."""
+    return assign_shards(docs, shards=16, key=stored_order(docs))
 
 
 STAGES = [
