@@ -81,7 +81,7 @@ def lookup_many(
         marked = lookup(side, hot, on, small=True).fillna({"_slices": 1})
         return marked.selectExpr("*", f"{number} AS _slice")
 
-    sliced = with_slice(table, f"pmod(xxhash64({', '.join(table.columns)}), _slices)")
+    sliced = with_slice(table, f"int(pmod(xxhash64({', '.join(table.columns)}), _slices))")
     joined = lookup(
         with_slice(rows),
         sliced.drop("_slices").withColumn("_found", F.lit(True)),
