@@ -51,34 +51,42 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 # Classes that tell an element's state or topic, not what it is.
 _INCIDENTAL = re.compile(r"(?:category|has|is|no|tag|with)[-_]")
+_ARTICLE_NAME = re.compile(r"^main|article|entry|post|story")
 _NUMBERED = re.compile(r"(?<![^\W_])[^\W_]*?\d[^\W_]*")
 
 _PATH_STEPS = 8
 _MAX_DEPTH = 512
 # Prose counts for this much less in each further container around it.
-_DECAY = 0.7
-_ARTICLE_BONUS, _HEADLINE_BONUS = 2.5, 2.2
+_DECAY = 0.45
+# Prose counts this many times in an article element, and again right beside a headline.
+_BONUS = 3
+_HEADING_CHARS = 250
 
 
 class Element:
-    """An element, with totals over all that it holds once the page is read."""
+    """An element, with totals over all that it holds once the page is read.
+
+    `prose` counts the characters outside links and furniture, `own_prose` those of them that are in
+    no inner container, and `credit` all of them with the deeper ones discounted.
+    """
 
     __slots__ = (
         "tag", "parent", "path", "hints", "furniture", "chars", "link_chars", "links", "in_link",
-        "in_article", "landmarks", "credit", "has_headline",
+        "in_article", "landmarks", "prose", "own_prose", "credit", "has_headline", "is_container",
     )
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
         step, self.hints = _describe(tag, attributes) if attributes else (tag, frozenset())
         self.path = parent.path if parent else ()
-        if tag in _CONTAINERS or not parent:
+        self.is_container = tag in _CONTAINERS or not parent
+        if self.is_container:
             self.path = (*self.path[1 - _PATH_STEPS :], step)
         self.furniture = bool(self.hints) or tag in _FURNITURE
         self.in_link = tag == "a" or bool(parent and parent.in_link)
         self.in_article = tag == "article" or bool(parent and parent.in_article)
         self.landmarks = frozenset([tag] if tag in ("article", "h1", "main") else [])
-        self.chars = self.link_chars = self.credit = 0
+        self.chars = self.link_chars = self.prose = self.own_prose = self.credit = 0
         self.links, self.has_headline = int(tag == "a"), tag == "h1"
 
 
@@ -98,8 +106,16 @@ class Page:
 
     def best_path(self) -> str | None:
         """The path of the container that looks most like the article; None without any prose."""
-        best = max(self._containers(), key=_score)
-        return ">".join(best.path) if best.credit else None
+        containers = self._containers()
+        best = headed = max(containers, key=_score)
+        if not best.prose:
+            return None
+        # Widen the choice to take in the headline, if little else comes with it.
+        while headed and not (headed.has_headline and headed.is_container):
+            headed = headed.parent
+        prose = sum(container.prose for container in containers if container.path == best.path)
+        widens = headed and headed.prose <= 1.1 * prose + _HEADING_CHARS
+        return ">".join((headed if widens else best).path)
 
     def paths(self) -> set[str]:
         """The paths of all containers that are not page furniture or inside it."""
@@ -124,7 +140,7 @@ class Page:
         return "\n\n".join(filter(None, blocks))
 
     def _containers(self) -> list[Element]:
-        return [one for one in self._readable if one.tag in _CONTAINERS or not one.parent]
+        return [element for element in self._readable if element.is_container]
 
     def _read(self, html: str) -> None:
         stack = self._elements[:1]
@@ -160,8 +176,8 @@ class Page:
         """From the leaves up, settle what is furniture and credit the prose to its containers."""
         for element in self._elements:
             element.link_chars = element.chars if element.in_link else 0
-            element.credit = element.chars - element.link_chars
-        prose = sum(element.credit for element in self._elements)
+            element.prose = element.own_prose = element.credit = element.chars - element.link_chars
+        prose = sum(element.prose for element in self._elements)
         for element in reversed(self._elements[1:]):
             element.furniture = _is_furniture(element, prose)
             parent = element.parent
@@ -170,15 +186,16 @@ class Page:
             parent.links += element.links
             parent.landmarks |= element.landmarks
             if not element.furniture:
-                decays = element.tag in _CONTAINERS and not parent.in_article
+                decays = element.is_container and not parent.in_article
+                parent.prose += element.prose
+                parent.own_prose += 0 if element.is_container else element.own_prose
                 parent.credit += element.credit * (_DECAY if decays else 1)
                 parent.has_headline |= element.has_headline
 
 
 def _score(container: Element) -> float:
-    bonus = _ARTICLE_BONUS if container.tag == "article" else 1
-    headed = container.has_headline and container.parent
-    return container.credit * bonus * (_HEADLINE_BONUS if headed else 1)
+    beside_headline = container.own_prose * (_BONUS - 1) if container.has_headline else 0
+    return (container.credit + beside_headline) * (_BONUS if container.tag == "article" else 1)
 
 
 def _is_furniture(element: Element, page_prose: int) -> bool:
@@ -187,7 +204,7 @@ def _is_furniture(element: Element, page_prose: int) -> bool:
         is_menu = element.links >= 3 and element.link_chars > 0.8 * element.chars
         return is_menu and not (element.in_article or element.landmarks or element.tag == "p")
     if element.hints <= {"header"} and (element.hints or element.tag == "header"):
-        titles_article = element.in_article or element.parent.tag == "main"
+        titles_article = element.in_article or _ARTICLE_NAME.search(element.path[-1])
         if titles_article and element.has_headline:
             return False
     # Layouts wrap whole pages in a form, or in something like `<div class="sidebar-left">`.

@@ -33,6 +33,10 @@ def extracted(html):
         f"<aside>{CHATTER}</aside><div role='contentinfo'>Legal</div>",
         f"<div class='a'>{LINKS}</div><div class='b'><h2>Title</h2>{BODY}</div><div>Legal</div>",
         f"<form><div class='sidebar-left'><div><h1>Title</h1>{BODY}</div>{LINKS}</div></form>",
+        f"<div class='k'><div class='m'><h1>Title</h1>{BODY}</div>"
+        f"<div class='q'>{'<div><p>A reader has much to say on this.</p></div>' * 8}</div></div>",
+        f"<div class='post'><div class='post-header'><h1>Title</h1></div><div><div>{BODY}",
+        f"<div><h1>Title</h1>{BODY.replace('p>', 'section>')}</div><div>Legal</div>",
         f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<tr><td>Legal</table>",
         f"<body class='has-sidebar'><article class='post tag-social'><h1>Title</h1>{BODY}"
         "<p hidden>No</p><span style='display: none'>No</span></article>",
