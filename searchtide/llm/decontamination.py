@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from searchtide.llm.arrays import bounds_of, list_array, small_batches, spread
 from searchtide.llm.bloom import build_filter, possible_members
@@ -21,7 +23,8 @@ from searchtide.llm.words import NOT_ALPHANUMERIC, Words
 from searchtide.operators.combine import aggregate
 from searchtide.operators.lineage import Stage, stage, staging
 
-_PROBE = "struct<shingle: long, position: int, context_start: int, context: array<string>>"
+_PROBE = "shingle long, position int, context_start int, context array<string>"
+_CONTEXT_WORDS_AT_ONCE = 1 << 20
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -66,7 +69,8 @@ def find_contamination(
         spans = ranges.select("document", _joined_ranges("ranges").alias("spans"))
         named = found.join(item_windows.select("window_id", "item_id"), "window_id")
         items = aggregate(named, ["document"], {"item_ids": "sort_array(collect_set(item_id))"})
-        results = probed.drop("probes").join(spans.join(items, "document"), "document", "left")
+        sizes = probed.where("shingle IS NULL").select("document", "n_words")
+        results = sizes.join(spans.join(items, "document"), "document", "left")
         return stage(
             results.selectExpr(
                 "document.*",
@@ -170,48 +174,45 @@ def _shingle_counts(texts: DataFrame, wanted: Broadcast, widths: list[int]) -> D
 
 
 def _probes(texts: DataFrame, wanted: Broadcast, reaches: Mapping[int, int]) -> DataFrame:
-    """Per `document`, `n_words` and the shingles that pass the filter, with the words around."""
+    """A row per shingle that passes the filter, in its context, and one of nulls per text."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words(batch["text"], NOT_ALPHANUMERIC)
-            columns = [batch["document"], words.counts, _probe_lists(words, wanted.value, reaches)]
-            yield pa.record_batch(columns, ["document", "n_words", "probes"])
-
+            sizes = pa.record_batch({"document": batch["document"], "n_words": words.counts})
+            nulls = [pa.nulls(len(sizes), field.type) for field in probe_schema]
+            names = [*sizes.column_names, *probe_schema.names]
+            yield pa.record_batch([*sizes.columns, *nulls], names)
+            for width, reach in reaches.items():
+                for owners, *columns in _in_context(words, wanted.value, width, reach):
+                    yield pa.record_batch([*sizes.take(owners).columns, *columns], names)
+
+    probe_schema = to_arrow_schema(StructType.fromDDL(_PROBE))
     key = f"struct<doc_id: {dict(texts.dtypes)['doc_id']}, text_hash: long>"
     keyed = texts.select(F.struct("doc_id", "text_hash").cast(key).alias("document"), "text")
-    return keyed.mapInArrow(probe, f"document {key}, n_words long, probes array<{_PROBE}>")
+    return keyed.mapInArrow(probe, f"document {key}, n_words long, {_PROBE}")
 
 
-def _probe_lists(words: Words, wanted: np.ndarray, reaches: Mapping[int, int]) -> pa.ListArray:
-    found = [np.empty((5, 0), np.int64)]
-    for width, reach in reaches.items():
-        hashes, bounds = words.shingles(width)
-        places = possible_members(wanted, hashes)
+def _in_context(words: Words, wanted: np.ndarray, width: int, reach: int) -> Iterator[tuple]:
+    """In pieces of bounded size, the text's number and the `_PROBE` of each shingle that passes."""
+    hashes, bounds = words.shingles(width)
+    passing = possible_members(wanted, hashes)
+    step = max(_CONTEXT_WORDS_AT_ONCE // (width + 2 * reach), 1)
+    for first in range(0, len(passing), step):
+        places = passing[first : first + step]
         texts = np.searchsorted(bounds, places, "right") - 1
-        positions = places - bounds[texts]
+        positions = (places - bounds[texts]).astype(np.int32)
         starts = np.maximum(positions - reach, 0)
-        ends = np.minimum(positions + width + reach, words.counts[texts])
-        found.append(np.stack([texts, hashes[places], positions, starts, ends - starts]))
-    probes = np.concatenate(found, axis=1)
-    texts, shingles, positions, starts, lengths = probes[:, np.argsort(probes[0], kind="stable")]
-    owners, offsets = spread(lengths)
-    around = words.strings((words.bounds[texts] + starts)[owners] + offsets)
-    fields = {
-        "shingle": pa.array(shingles),
-        "position": pa.array(positions, pa.int32()),
-        "context_start": pa.array(starts, pa.int32()),
-        "context": list_array(around, bounds_of(lengths)),
-    }
-    per_text = np.bincount(texts, minlength=len(words.counts))
-    return list_array(pa.record_batch(fields).to_struct_array(), bounds_of(per_text))
+        lengths = np.minimum(positions + width + reach, words.counts[texts]) - starts
+        owners, offsets = spread(lengths)
+        around = words.strings((words.bounds[texts] + starts)[owners] + offsets)
+        yield texts, hashes[places], positions, starts, list_array(around, bounds_of(lengths))
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Join on prefix shingles, keep windows that fit the document there, and compare the words."""
     placed = (
-        probed.selectExpr("document", "n_words", "inline(probes)")
-        .join(prefixes, "shingle")
+        probed.join(prefixes, "shingle")
         .where("size(words) <= n_words AND position - offset BETWEEN 0 AND n_words - size(words)")
         .withColumn("start", F.expr("position - offset"))
         .withColumn("passage", F.expr("slice(context, start - context_start + 1, size(words))"))

@@ -63,6 +63,12 @@ def test_odd_rows(spark):
     assert sorted(row[:2] for row in kept.collect()) == [*rows[:2], rows[1], *rows[3:5]]
 
 
+def test_a_long_text_that_matches_at_every_word(spark):
+    benchmark = plain.table(spark, [(1, "la " * 12)], ITEMS)
+    found = find_contamination(plain.table(spark, [(1, "la " * 150_000)]), benchmark)
+    assert found.first().spans == [(0, 150_000)]
+
+
 def test_lower_containment_allows_for_a_changed_word(spark):
     item = "a b c d e f g h i j k l"
     rows = [(1, f"x {item.replace('f', 'F2')} x"), (2, item.replace("f g", "F2 G2")), (3, item[2:])]
