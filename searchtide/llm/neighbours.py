@@ -57,7 +57,7 @@ def search_index(
     count: int = 20,
     beam: int = 192,
     exclude_own: bool = True,
-    block_size: int = 4096,
+    block_size: int = 20_000,
 ) -> DataFrame:
     """The `count` nearest found for each of `queries` (`vec_id`, `embedding`).
 
@@ -71,7 +71,7 @@ def search_index(
         count: how many neighbours to return; all candidates if there are fewer.
         beam: how many nodes a search keeps per shard. More gives better recall.
         exclude_own: whether a query passes over the indexed row with its own id.
-        block_size: about how many queries meet a shard at once.
+        block_size: about how many queries meet a shard at once. The index is copied per block.
     """
     asked, block_counts = _dealt(queries, block_size, "block")
     shard_counts = dict(index.groupBy("dimensions").agg(F.max("shard") + 1).collect())
