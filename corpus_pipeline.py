@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder with the
-`labels` and `benchmark` tables. All but the last return the columns that they were given.
+`labels` and `benchmark` tables. All but the last return the columns that they were given, whatever
+their names. Texts are taken whole, however long, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,47 @@ from searchtide.operators.lineage import stage, staging
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learnt from the labels that are not held out."""
+    """Drop what a classifier rejects that has learnt from the labels that are not held out.
+
+    A null text is scored as an empty one, repeated rows fare alike, and a score of exactly 0.5
+    stays. Without labels everything stays.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep the least id of each group linked by a similarity of 0.8 on five-word shingles.
+
+    Texts without words are linked with nothing and stay. Of rows with the same id one stays, and
+    rows without an id go.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten words in a row of a benchmark item, or all of a shorter."""
+    """Drop the documents that have ten words in a row of a benchmark item, or all of a shorter.
+
+    Texts without words stay, and so does everything if there are no items. Each row is decided by
+    its own text, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents to reach mean weights of 5, 2 and 1, in training order."""
+    """Leave out or repeat documents to reach mean weights of 5, 2 and 1, in training order.
+
+    Texts without words go. Null is a source of its own, repeated rows are separate documents, and
+    equal positions are ordered by id.
+    """
     return Curriculum(docs, ramped_schedules(docs)).training_order(annotate=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the training order into 16 shards of equal bytes, adding `size`, `shard` and `slot`."""
+    """Cut the training order into 16 shards of equal bytes, adding `size`, `shard` and `slot`.
+
+    Every row gets a slot, repeats and null texts included. The added columns replace any of the
+    same name. Rows that do not come from files are ordered by the hash of their text.
+    """
     return assign_shards(docs, shards=16, key=stored_order(docs))
 
 
