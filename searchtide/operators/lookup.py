@@ -166,7 +166,8 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], weight: str = "1") -> DataFram
     tasks = int(rows.sparkSession.conf.get(SHUFFLE_TASKS_SETTING))
     counts = aggregate(rows, on, {"_rows": f"sum({weight})"})
     frequent = counts.orderBy(F.desc("_rows")).limit(HOT_KEYS)
-    splits = f"CAST(ceil({4 * tasks} * try_divide(_rows, sum(_rows) OVER ())) AS int) AS _splits"
+    quarters = f"ceil({4 * tasks} * try_divide(_rows, sum(_rows) OVER ()))"
+    splits = f"CAST(least({quarters}, _rows) AS int) AS _splits"
     return checkpoint(frequent.selectExpr(*on, splits).where("_splits > 1"))
 
 
