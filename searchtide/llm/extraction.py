@@ -46,7 +46,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     joined by an empty line.
 
     Null or empty HTML, and a page with nothing but furniture, give an empty text. A page without a
-    URL is judged alone. Repeated rows get the same text. Other columns pass through unless an added
+    URL chooses alone. Repeated rows get the same text. Other columns pass through unless an added
     one takes their name.
 
     Args:

@@ -24,7 +24,7 @@ from searchtide.operators.lineage import stage, staging
 
 _LINE = "hash binary, position int"
 _HASHED = f"doc_id long, text_hash long, n_lines long, lines array<struct<{_LINE}>>"
-_VERDICTS = f"doc_id long, text_hash long, {_LINE}, settled boolean"
+_OUTCOMES = f"doc_id long, text_hash long, {_LINE}, settled boolean"
 _DOCUMENT = "struct(doc_id, text_hash) AS document"
 
 
@@ -47,9 +47,9 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 40, min_documents: int =
         lines = hashed.dropna(subset="doc_id").selectExpr("doc_id", "text_hash", "inline(lines)")
         ranges = lines.repartitionByRange("hash", F.desc("doc_id"))
         ordered = ranges.sortWithinPartitions("hash", F.desc("doc_id"), "position")
-        verdicts = keep(ordered.mapInArrow(lambda rows: _stream(rows, min_documents), _VERDICTS))
+        outcomes = keep(ordered.mapInArrow(lambda rows: _stream(rows, min_documents), _OUTCOMES))
 
-        dropped = _dropped_lines(verdicts, min_documents)
+        dropped = _dropped_lines(outcomes, min_documents)
         sizes = hashed.selectExpr(_DOCUMENT, "n_lines")
         per_document = aggregate(
             sizes.unionByName(dropped, allowMissingColumns=True),
@@ -114,7 +114,7 @@ def _stream(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[p
     documents are yielded as not settled; any later one loses its lines whatever lies outside.
     """
 
-    def verdicts(rows: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
+    def outcomes(rows: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
         return rows.append_column("settled", pa.repeat(settled, len(rows)))
 
     held = first_hash = None
@@ -131,22 +131,22 @@ def _stream(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[p
         unfinished = early & (runs == runs[-1])
         at_start = early & ~unfinished & (runs == 0) & (rows["hash"][0] == first_hash)
         repeated = (places > 1) & (holders >= min_documents)
-        yield verdicts(rows.filter(repeated & ~unfinished & ~at_start), True)
-        yield verdicts(rows.filter(at_start), False)
+        yield outcomes(rows.filter(repeated & ~unfinished & ~at_start), True)
+        yield outcomes(rows.filter(at_start), False)
         held = rows.filter(unfinished)
     if held is not None:
-        yield verdicts(held, False)
+        yield outcomes(held, False)
 
 
-def _dropped_lines(verdicts: DataFrame, min_documents: int) -> DataFrame:
+def _dropped_lines(outcomes: DataFrame, min_documents: int) -> DataFrame:
     """The settled lines, and those of the few at the edges of ranges that turn out to go too."""
     at_edges = (
-        verdicts.where("NOT settled")
+        outcomes.where("NOT settled")
         .selectExpr("*", "dense_rank() OVER (PARTITION BY hash ORDER BY doc_id DESC) AS place")
         .selectExpr("*", "max(place) OVER (PARTITION BY hash) AS holders")
         .where(f"place > 1 AND holders >= {min_documents}")
     )
-    dropped = verdicts.where("settled").union(at_edges.select(*verdicts.columns))
+    dropped = outcomes.where("settled").union(at_edges.select(*outcomes.columns))
     return dropped.selectExpr(_DOCUMENT, "position")
 
 

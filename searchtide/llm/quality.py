@@ -176,7 +176,7 @@ def is_held_out() -> Column:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, from a model that saw no held-out label."""
+    """Every document's quality score and class, from a model that saw no held-out label."""
     documents = read_table(spark, sf_dir, "documents")
     statistics = stage(documents.select("doc_id", text_statistics("text").alias("statistics")))
     model = fit_quality_model(statistics, read_table(spark, sf_dir, "labels").where(~is_held_out()))

@@ -37,8 +37,8 @@ def test_held_out_accuracy_without_held_out_labels(spark, sample_dir, sample_row
     labels = sample_rows("labels", "doc_id", "quality")
     for kind in (0, 1):
         of_kind = [scored[doc_id] for doc_id, label in labels if label == kind]
-        verdicts = [row.predicted for row in of_kind if row.held_out]
-        assert verdicts.count(kind) >= 0.9 * len(verdicts) > 0
+        outcomes = [row.predicted for row in of_kind if row.held_out]
+        assert outcomes.count(kind) >= 0.9 * len(outcomes) > 0
 
     flipped = [(doc_id, label ^ scored[doc_id].held_out) for doc_id, label in labels]
     spark.createDataFrame(flipped, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
