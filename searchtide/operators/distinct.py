@@ -14,7 +14,7 @@ from searchtide.functions.text import fingerprint
 from searchtide.operators.combine import aggregate
 
 # 2^16 registers give a standard error of 0.4%. Ranks end where a sum of 2^-rank stays exact.
-_REGISTER_BITS, _MAX_RANK = 16, 46
+_REGISTER_BITS, _MAX_RANK = 16, 42
 # The values 0 to 62 each have a bit in a positive bigint.
 SET_BITS = 63
 
@@ -95,21 +95,28 @@ def estimate_distinct(rows: DataFrame, keys: Sequence[str], id_column: str, name
 
     A task shuffles at most 2^16 short rows for a huge group and a single one for a tiny group, all
     in generated code. The estimate depends on the set of ids alone, not on repeats or order.
+
+    An id also sets one of its register's 64 marks. Up to three million ids, the share of marks that
+    are set is the far better guide, and for small groups it is all but exact.
     """
-    registers = 1 << _REGISTER_BITS
+    registers, marks = 1 << _REGISTER_BITS, 64 << _REGISTER_BITS
     rest = f"(shiftright(_hash, {_REGISTER_BITS}) | {1 << _MAX_RANK - 1}L)"
-    ranked = rows.selectExpr(*keys, f"{fingerprint(id_column)} AS _hash").selectExpr(
-        *keys, f"_hash & {registers - 1} AS _register", f"bit_count({rest} ^ ({rest} - 1)) AS _rank"
+    hashed = rows.selectExpr(*keys, f"{fingerprint(id_column)} AS _hash")
+    used = aggregate(
+        hashed.selectExpr("*", f"_hash & {registers - 1} AS _register"),
+        [*keys, "_register"],
+        {
+            "_rank": f"max(bit_count({rest} ^ ({rest} - 1)))",
+            "_marks": "bit_or(shiftleft(1L, int(shiftrightunsigned(_hash, 58))))",
+        },
     )
-    used = aggregate(ranked, [*keys, "_register"], {"_rank": "max(_rank)"})
-    unused = f"({registers} - count(_rank))"
-    harmonic = f"({unused} + sum(shiftleft(1L, {_MAX_RANK} - _rank)) / {1 << _MAX_RANK}D)"
-    # While a fiftieth of the registers are unused, their number is the better guide.
+    unmarked = f"({marks} - coalesce(sum(bit_count(_marks)), 0))"
+    harmonic = f"(sum(shiftleft(1L, {_MAX_RANK} - _rank)) / {1 << _MAX_RANK}D)"
     estimate = (
-        f"if({unused} > {registers // 50}, ln({registers} / {unused}),"
-        f" {registers} / (2 * ln(2) * {harmonic}))"
+        f"if({unmarked} > {marks // 2}, {marks} * ln({marks} / {unmarked}),"
+        f" {registers**2}L / (2 * ln(2) * {harmonic}))"
     )
-    return aggregate(used, keys, {name: f"CAST(rint({registers} * {estimate}) AS bigint)"})
+    return aggregate(used, keys, {name: f"CAST(rint({estimate}) AS bigint)"})
 
 
 def _sum_of_bit_numbers(bits: str) -> str:

@@ -62,7 +62,7 @@ def test_approximate_buckets_follow_from_their_estimates(spark, folder):
 
 
 def test_estimates_hold_from_no_id_to_many_more_than_there_are_registers(spark):
-    sizes = [1, 2, 30, 1000, 60_000, 250_000, 270_000, 1_500_000]
+    sizes = [1, 2, 30, 1000, 60_000, 250_000, 270_000, 1_500_000, 3_200_000]
     groups = [spark.range(size).selectExpr(f"{size} AS size", "string(id) id") for size in sizes]
     rows = union_all([*groups, spark.range(1).selectExpr("0 AS size")])
     estimates = dict(estimate_distinct(rows, ["size"], "id", "ids").collect())
