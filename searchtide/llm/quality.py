@@ -8,7 +8,7 @@ partition adds its own sums, so every labelled document takes part however many
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +48,7 @@ _FOLDS = 4
 # Ridge scores are calibrated in steps of 1 / 200 between -1 and 2.
 _STEPS, _LOWEST, _HIGHEST = 200, -1.0, 2.0
 _ROWS_AT_ONCE = 2048
+_LINES = "line long, sums array<double>"
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -218,11 +219,11 @@ def _deviations(examples: DataFrame) -> np.ndarray:
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarray:
-    """Per fold, Z'Z with Z'y as a last column: summed in each partition, then up a tree."""
-    shape = (_FOLDS, len(features.phases) + 1, len(features.phases) + 2)
+    """Per fold, Z'Z with Z'y as a last column: summed in each partition, then line by line."""
+    count = len(features.phases) + 1
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
+    def add_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((_FOLDS, count, count + 1))
         for batch in batches:
             labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
             for part, block in features.blocks(batch["statistics"]):
@@ -230,12 +231,23 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndar
                 for fold in range(_FOLDS):
                     rows = with_label[folds[part] == fold]
                     sums[fold] += (rows.T @ rows)[:-1]
-        if sums.any():
-            yield pa.record_batch({"sums": [sums.tobytes()]})
+        yield as_lines(sums)
 
-    partial = examples.mapInArrow(add_up, "sums binary").rdd
-    total = partial.map(lambda row: np.frombuffer(row.sums)).treeAggregate(0, np.add, np.add)
-    return (np.zeros(np.prod(shape)) + total).reshape(shape)
+    def add_lines(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros((_FOLDS * count, count + 1))
+        for batch in batches:
+            np.add.at(sums, batch["line"].to_numpy(), matrix(batch["sums"], count + 1))
+        return sums.reshape(_FOLDS, count, count + 1)
+
+    def as_lines(sums: np.ndarray) -> pa.RecordBatch:
+        lines = sums.reshape(-1, count + 1)
+        used = np.flatnonzero(lines.any(axis=1))
+        lists = list_array(lines[used].ravel(), np.arange(len(used) + 1) * (count + 1))
+        return pa.record_batch({"line": used, "sums": lists})
+
+    partial = examples.mapInArrow(add_examples, _LINES).repartition("line")
+    total = partial.mapInArrow(lambda batches: iter([as_lines(add_lines(batches))]), _LINES)
+    return add_lines(total.toArrow().to_batches())
 
 
 def _solve(equations: np.ndarray, ridge: float) -> np.ndarray:
