@@ -158,10 +158,18 @@ def _groups(visits: DataFrame) -> list[str]:
 
 def _summarise_devices(activity: DataFrame) -> DataFrame:
     """Per device and day, one summary row and one row per shared id or outlying position."""
-    ids = aggregate(activity, [*DEVICE_DAY, "id", *_POSITIONS.outliers], _MERGED_SETS)
-    # An id contains its device, so few devices can share it. Rows without id spread by device.
-    devices = "count(id) OVER (PARTITION BY dte, coalesce(id, device_id))"
-    marked = ids.selectExpr("*", f"id IS NOT NULL AND {devices} > 1 AS is_shared")
+    sets = ", ".join(_MERGED_SETS)
+    # An id contains its device, so it has few different uses. Rows without id spread by device.
+    ids = aggregate(
+        activity.selectExpr("*", "if(id IS NULL, device_id, NULL) AS spread"),
+        ["dte", "id", "spread", *_POSITIONS.outliers],
+        {**_MERGED_SETS, "uses": f"collect_set(struct(device_id, {sets}))"},
+    )
+    is_shared = "array_min(uses.device_id) != array_max(uses.device_id) AS is_shared"
+    as_one_use = f"array(struct(uses[0].device_id AS device_id, {sets}))"
+    marked = ids.selectExpr("*", is_shared).selectExpr(
+        "dte", "id", "is_shared", *_POSITIONS.outliers, f"inline(if(is_shared, uses, {as_one_use}))"
+    )
     # A shared id is counted on its own row, but still marks its device's summary row as active.
     routed = marked.selectExpr(
         "*", "explode(if(is_shared, array(NULL, id), array(NULL))) AS shared_id"
