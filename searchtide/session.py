@@ -9,6 +9,8 @@ SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Writing a folder per day takes time by the file, so even a small table should use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Streams keep their state for ever so that no late row is lost, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
