@@ -1,94 +1,25 @@
-"""Count the tokens of a unigram tokenizer without building them.
+"""Count the tokens of documents under a SentencePiece vocabulary, for budgets and mixing.
 
-A unigram tokenizer cuts a text into the vocabulary pieces with the greatest total score (Kudo,
-"Subword regularization", 2018). An Aho-Corasick automaton lists all pieces in a text by where they
-end, and the Viterbi recursion keeps just a score and a count for each place: no lattice, no way
-back, no ids.
+Tasks run the count-only recursions of `piece_counters`, so no token is ever built or shuffled.
 """
 
-import math
 import os
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from functools import cached_property
 from pathlib import Path
 
-import ahocorasick
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from searchtide.llm.frames import read_table
+from searchtide.llm.frames import pack, read_table, unpack
+from searchtide.llm.piece_counters import MergeCounter, PieceCounter, UnigramCounter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# SentencePiece's stand-in for a space, and how far below the worst piece it scores an unknown.
-SPACE_MARK = "▁"
-UNKNOWN_PENALTY = 10.0
 
-_WORD = re.compile(f"{SPACE_MARK}*+[^{SPACE_MARK}]+|{SPACE_MARK}+")
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 600_000, 40
 
-
-class UnigramCounter(dict):
-    """Counts the pieces of normalised text; as a mapping, it remembers the counts of words.
-
-    Of two cuts with equal scores, the one whose last piece is longer wins. A character that is no
-    piece is unknown: with `byte_fallback` it takes a token per UTF-8 byte, else a run of such
-    characters takes one. Scores add up in double precision.
-    """
-
-    def __init__(self, scores: Mapping[str, float], byte_fallback: bool) -> None:
-        super().__init__()
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._automaton.add_word(piece, (len(piece), score, 1))
-        self._automaton.make_automaton()
-        self._characters = frozenset(piece for piece in scores if len(piece) == 1)
-        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self._byte_fallback = byte_fallback
-        # If no piece or unknown run reaches from a word into the next, words are cut on their own.
-        ends_unknown_runs = byte_fallback or SPACE_MARK in scores
-        self._by_word = ends_unknown_runs and all(_WORD.fullmatch(piece) for piece in scores)
-
-    def count(self, text: str) -> int:
-        """The number of tokens in a text whose spaces are already `SPACE_MARK`."""
-        return sum(map(self.__getitem__, _WORD.findall(text))) if self._by_word else self[text]
-
-    def __missing__(self, word: str) -> int:
-        count = self._viterbi(word)
-        if len(word) <= _LONGEST_REMEMBERED and len(self) < _REMEMBERED_WORDS:
-            self[word] = count
-        return count
-
-    def _viterbi(self, text: str) -> int:
-        # Place i is after character i, so that place -1, the extra entry, is the start.
-        best, counts = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1)
-        known = self._characters.issuperset(text)
-        last_unknown = None
-        for end, (length, score, tokens) in (
-            self._automaton.iter(text) if known else self._matches_and_unknowns(text)
-        ):
-            # Matches with one end come longest first, so only a better score may replace one.
-            score += best[end - length]
-            if score > best[end]:
-                if tokens is None:
-                    tokens, last_unknown = int(last_unknown != end - 1), end
-                best[end], counts[end] = score, counts[end - length] + tokens
-        return counts[len(text) - 1]
-
-    def _matches_and_unknowns(self, text: str) -> Iterator[tuple[int, tuple]]:
-        matches = self._automaton.iter(text)
-        match = next(matches, None)
-        for end, character in enumerate(text):
-            while match and match[0] == end:
-                yield match
-                match = next(matches, None)
-            if character not in self._characters:
-                tokens = len(character.encode()) if self._byte_fallback else None
-                yield end, (1, self._unknown_score, tokens)
-
-
-def read_vocabulary(model: sentencepiece.SentencePieceProcessor) -> tuple[dict[str, float], bool]:
+def read_vocabulary(model: SentencePieceProcessor) -> tuple[dict[str, float], bool]:
     """The scores of the pieces that can stand for text, and whether the model has byte tokens."""
     ids = range(model.get_piece_size())
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
@@ -97,36 +28,74 @@ def read_vocabulary(model: sentencepiece.SentencePieceProcessor) -> tuple[dict[s
     return scores, any(map(model.is_byte, ids))
 
 
-def with_token_counts(documents: DataFrame, model_path: str) -> DataFrame:
-    """Add `n_tokens`: the length of each whole `text` under unigram decoding of a vocabulary.
+def own_counter(model_path: str) -> type[PieceCounter]:
+    """The counter that cuts texts as a unigram or pair-merging file's own encoder does."""
+    model = SentencePieceProcessor(model_file=model_path)
+    # A file does not tell its kind, but only a unigram model can rank several cuts.
+    try:
+        model.nbest_encode_as_ids("a", 2)
+    except RuntimeError:
+        return MergeCounter
+    return UnigramCounter
 
-    `model_path` is a local SentencePiece file, which gives the normalisation, the pieces and their
-    scores. If it was trained for pair merging, its own encoder cuts texts differently and arrives
-    at other counts. No start or end token is counted, and their names are ordinary text.
 
-    Null and empty texts have no tokens. Every row is counted on its own, without a shuffle, and all
-    columns but an earlier `n_tokens` pass through.
-    """
-    proto = Path(model_path).read_bytes()
-    vocabulary = read_vocabulary(sentencepiece.SentencePieceProcessor(model_proto=proto))
-    # A worker keeps a broadcast value between tasks, and with it the counter that it puts there.
-    shared = documents.sparkSession.sparkContext.broadcast((proto, vocabulary, {}))
+def with_token_counts(
+    documents: DataFrame, model_path: str, counters: Mapping[str, type[PieceCounter]] | None = None
+) -> DataFrame:
+    """Add the number of tokens in each whole `text`.
+
+    No start or end token is counted, and their names are ordinary text; user-defined symbols are
+    pieces like any other. Null and empty texts have no tokens. Every row is counted on its own,
+    without a shuffle, and other columns pass through unless an added one takes their name.
 
-    @F.arrow_udf("long")
+    Args:
+        documents: rows with a `text`.
+        model_path: a local SentencePiece file, which gives the normalisation, pieces and scores.
+        counters: the columns to add, each with its way of cutting. They share one pass over the
+            texts. By default there is `n_tokens`, by the file's `own_counter`.
+    """
+    counters = counters or {"n_tokens": own_counter(model_path)}
+    # A worker keeps a broadcast value between tasks, and with it the words that it has counted.
+    shared = documents.sparkSession.sparkContext.broadcast(
+        _Tokenizer(Path(model_path).read_bytes(), list(counters.values()))
+    )
+    counts_type = pa.struct(dict.fromkeys(counters, pa.int64()))
+
+    @F.arrow_udf(", ".join(f"{name} long" for name in counters))
     def count_tokens(texts: pa.Array) -> pa.Array:
-        model_proto, (scores, byte_fallback), tools = shared.value
-        if not tools:
-            model = sentencepiece.SentencePieceProcessor(model_proto=model_proto)
-            counter = UnigramCounter(scores, byte_fallback)
-            tools.update(normalise=model.normalize, count=counter.count)
-        normalised = (tools["normalise"](text.as_py() or "") for text in texts)
-        return pa.array(map(tools["count"], normalised), pa.int64())
+        return pa.array([shared.value.counts(text.as_py() or "") for text in texts], counts_type)
 
-    return documents.withColumn("n_tokens", count_tokens("text"))
+    counted = pack(documents, counts=count_tokens("text"))
+    return unpack(counted.select("row", "counts.*"), *counters)
 
 
 def token_counts(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
-    """Every document's number of tokens; by default under `DEFAULT_MODEL` in `$TOKENIZER_DIR`."""
+    """Every document's number of tokens; by default under `DEFAULT_MODEL` in `$TOKENIZER_DIR`.
+
+    `n_unigram_tokens` is the length of the best-scoring cut, and `n_tokens` that of the file's own
+    encoding. They are equal unless the file was made for pair merging.
+    """
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    counters = {"n_tokens": own_counter(model_path), "n_unigram_tokens": UnigramCounter}
     documents = read_table(spark, sf_dir, "documents")
-    return with_token_counts(documents, model_path).select("doc_id", "n_tokens")
+    return with_token_counts(documents, model_path, counters).select("doc_id", *counters)
+
+
+class _Tokenizer:
+    """A model file that travels as bytes, and builds its counters where it is first used."""
+
+    def __init__(self, proto: bytes, kinds: list[type[PieceCounter]]) -> None:
+        self._proto, self._kinds = proto, kinds
+
+    def counts(self, text: str) -> tuple[int, ...]:
+        words = self._counters[0].words(self._model.normalize(text))
+        return tuple(counter.count_words(words) for counter in self._counters)
+
+    @cached_property
+    def _model(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._proto)
+
+    @cached_property
+    def _counters(self) -> list[PieceCounter]:
+        vocabulary = read_vocabulary(self._model)
+        return [kind(*vocabulary) for kind in self._kinds]

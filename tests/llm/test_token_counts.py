@@ -1,6 +1,7 @@
-"""Counts equal the lengths of what a full unigram tokenizer makes of the same vocabulary."""
+"""Counts equal the lengths of what full tokenizers make of the same vocabulary."""
 
 import os
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
+from searchtide.llm.piece_counters import MergeCounter, UnigramCounter
 from searchtide.llm.token_counts import (
     DEFAULT_MODEL,
-    UnigramCounter,
+    own_counter,
     read_vocabulary,
     token_counts,
     with_token_counts,
@@ -20,6 +22,8 @@ from tests.llm import plain
 
 # So few different scores that most texts have several best cuts.
 SCORES = st.dictionaries(st.text("ab▁é", min_size=1, max_size=3), st.integers(-3, -1), min_size=1)
+# Appended to a model file, this protocol buffer sets `trainer_spec.model_type` to unigram.
+AS_UNIGRAM = b"\x12\x02\x18\x01"
 
 
 def full_tokenizer(scores, byte_fallback):
@@ -27,16 +31,43 @@ def full_tokenizer(scores, byte_fallback):
     return Unigram([("\0unknown", 0.0), *byte_pieces, *scores.items()], 0, byte_fallback)
 
 
+def count_by_merging(scores, text, byte_fallback):
+    symbols = list(text)
+    while merges := [
+        (-scores[one + other], place)
+        for place, (one, other) in enumerate(pairwise(symbols))
+        if one + other in scores
+    ]:
+        _, place = min(merges)
+        symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+    if byte_fallback:
+        return sum(1 if symbol in scores else len(symbol.encode()) for symbol in symbols)
+    runs = groupby(symbols, lambda symbol: symbol in scores)
+    return sum(len(list(run)) if known else 1 for known, run in runs)
+
+
 @pytest.fixture(scope="module")
 def model_path():
     return str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL)
 
 
 @pytest.fixture(scope="module")
-def true_count(model_path):
-    model = SentencePieceProcessor(model_file=model_path)
-    tokenizer = full_tokenizer(*read_vocabulary(model))
-    return lambda text: len(tokenizer.tokenize(model.normalize(text or "")))
+def model(model_path):
+    return SentencePieceProcessor(model_file=model_path)
+
+
+@pytest.fixture(scope="module")
+def merge_counter(model):
+    return MergeCounter(*read_vocabulary(model))
+
+
+@pytest.fixture(scope="module")
+def true_counts(model):
+    unigram = full_tokenizer(*read_vocabulary(model))
+    return lambda text: (
+        len(model.encode(text or "")),
+        len(unigram.tokenize(model.normalize(text or ""))),
+    )
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
@@ -44,6 +75,28 @@ def true_count(model_path):
 def test_ties_and_unknown_characters(scores, text, byte_fallback):
     wanted = len(full_tokenizer(scores, byte_fallback).tokenize(text))
     assert UnigramCounter(scores, byte_fallback).count(text) == wanted
+    wanted = count_by_merging(scores, text, byte_fallback)
+    assert MergeCounter(scores, byte_fallback).count(text) == wanted
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(
+    st.dictionaries(st.text("ab", min_size=1, max_size=5), st.integers(-3, -1), min_size=12),
+    st.text("ab", min_size=8, max_size=30),
+)
+def test_merges_that_tie_or_outrank_their_own_parts(scores, text):
+    assert MergeCounter(scores, True).count(text) == count_by_merging(scores, text, True)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.text() | st.text("the rin \n=-.0é語", max_size=60))
+def test_merge_counts_are_those_of_the_encoder(model, merge_counter, text):
+    assert merge_counter.count(model.normalize(text)) == len(model.encode(text))
+
+
+def test_runs_of_one_character_merge_from_the_left(model, merge_counter):
+    for text in (f"{character * length}x" for character in " =-a" for length in range(70)):
+        assert merge_counter.count(model.normalize(text)) == len(model.encode(text))
 
 
 def test_a_tie_goes_to_the_longer_last_piece_even_if_that_takes_more_tokens():
@@ -51,15 +104,25 @@ def test_a_tie_goes_to_the_longer_last_piece_even_if_that_takes_more_tokens():
     assert UnigramCounter(scores, byte_fallback=False).count("abcd") == 3
 
 
-def test_sample_corpus(spark, sample_dir, sample_rows, true_count):
-    wanted = {n: true_count(text) for n, text in sample_rows("documents", "doc_id", "text")}
-    assert dict(token_counts(spark, sample_dir).collect()) == wanted
+def test_a_file_is_counted_by_its_own_kind(model_path, tmp_path):
+    relabelled = tmp_path / "unigram.model"
+    relabelled.write_bytes(Path(model_path).read_bytes() + AS_UNIGRAM)
+    assert (own_counter(model_path), own_counter(str(relabelled))) == (MergeCounter, UnigramCounter)
+
+
+def test_sample_corpus(spark, sample_dir, sample_rows, true_counts):
+    wanted = [(n, *true_counts(text)) for n, text in sample_rows("documents", "doc_id", "text")]
+    assert sorted(token_counts(spark, sample_dir).collect()) == sorted(wanted)
 
 
-def test_odd_rows(spark, model_path, true_count):
+def test_odd_rows(spark, model_path, true_counts):
     texts = [None, "", " ", "a   b\n\n", "</s>", "ꙮꙮ\U0010ffff\0", "ab" * 100_000, "same", "same"]
-    documents = plain.table(spark, [(None, text) for text in texts], clashing=["n_tokens"])
+    merged, unigram = zip(*map(true_counts, texts))
+    rows = [(None, text) for text in texts]
+    documents = plain.table(spark, rows, clashing=["counts", "n_tokens"])
     counted = with_token_counts(documents, model_path)
     assert counted.columns == documents.columns
-    assert [row.n_tokens for row in counted.collect()] == [true_count(text) for text in texts]
+    assert tuple(row.n_tokens for row in counted.collect()) == merged
+    counted = with_token_counts(documents, model_path, {"n_tokens": UnigramCounter})
+    assert tuple(row.n_tokens for row in counted.collect()) == unigram
     assert with_token_counts(documents.limit(0), model_path).collect() == []
