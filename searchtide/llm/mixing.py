@@ -124,17 +124,22 @@ def ramped_schedules(documents: DataFrame, weights: Sequence[float] = (5, 2, 1))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document a mix with mean weights 5, 2, 1 takes, and where."""
+    """How many words of each document a mix with mean weights 5, 2, 1 takes, and where.
+
+    Every row reports its own uses, even if its id is repeated or null.
+    """
     documents = read_table(spark, sf_dir, "documents")
-    sized = stage(documents.select("doc_id", "source", word_count("text").alias("size")))
+    sized = documents.select("doc_id", "source", word_count("text").alias("size"))
+    # Once written, these numbers are the same for every later task and retry.
+    sized = stage(sized.withColumn("row_id", F.monotonically_increasing_id()))
     curriculum = Curriculum(sized, ramped_schedules(sized), F.col("size"))
     uses = aggregate(
         curriculum.training_order(),
-        ["doc_id"],
+        ["row_id"],
         {"taken": "sum(size)", "positions": "sort_array(collect_list(position))"},
     )
     targeted = lookup(sized, curriculum.targets, ["source"], null_safe=True)
-    return targeted.join(uses, "doc_id", "left").selectExpr(
+    return targeted.join(uses, "row_id", "left").selectExpr(
         "doc_id",
         "size",
         "source_size",

@@ -81,6 +81,14 @@ def test_repeated_and_unnamed_rows_are_documents_of_their_own(spark):
     assert Counter(row.doc_id for row in mix.training_order().collect()) == {1: 4, None: 2}
 
 
+def test_repeated_and_unnamed_rows_report_their_own_uses(spark, tmp_path):
+    rows = [(1, "a", "x"), (1, "a", "x"), (1, "a", "x y"), (None, "a", "x y z")]
+    rows += [(1, "b", "x " * 99)]
+    plain.table(spark, rows, SOURCED, ["row_id"]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = source_mix(spark, str(tmp_path)).select("size", "taken").collect()
+    assert sorted(found) == [(1, 3), (1, 3), (2, 6), (3, 9), (99, 99)]
+
+
 def test_demand_is_inverted_across_a_pause(spark):
     shares = spark.createDataFrame([(0.0,), (0.375,), (0.625,), (1.0,)], "share double")
     position = position_of_demand(F.lit([2.0, 0.0, 0.0, 2.0]), F.col("share"))
