@@ -87,11 +87,15 @@ def similar_pairs(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """Keep one row, with all its columns, of the least id of each of the `similarity_classes`."""
+    """Keep one row, with all its columns, of the least id of each of the `similarity_classes`.
+
+    Of several texts under that id, it is the one that was compared with the other documents.
+    """
     classes = similarity_classes(documents, shingle_words, threshold)
     firsts = classes.where("doc_id = component_id").select("doc_id")
     rows = pack(documents, doc_id=F.col("doc_id").cast("long"))
-    return unpack(rows.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    kept = rows.join(firsts, "doc_id", "left_semi")
+    return unpack(aggregate(kept, ["doc_id"], {"row": "max_by(row, xxhash64(row.text))"}))
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

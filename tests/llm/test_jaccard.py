@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from searchtide.llm import jaccard
 from searchtide.llm.jaccard import (
@@ -84,6 +85,14 @@ def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) <= 3 * len(rows)
 
 
+def test_of_several_texts_under_one_id_the_compared_one_stays(spark):
+    texts = plain.table(spark, enumerate(["one", "two", "three"])).orderBy(F.xxhash64("text"))
+    copied, first, second = (row.text for row in texts.collect())
+    rows = [(0, copied), (1, copied), (1, first), (2, second), (2, copied)]
+    kept = drop_near_duplicates(plain.table(spark, rows)).select("doc_id", "text")
+    assert sorted(kept.collect()) == [(0, copied), (1, first), (2, second)]
+
+
 def test_prefixes_grow_only_while_that_saves_work():
     rows_met = np.array([[0, 0, 1, 2], [9, 10, 11, 12], [9, 10, 9000, 18000]])
     assert jaccard.cheapest_match_count(rows_met, np.full(3, 100)).tolist() == [1, 3, 2]
