@@ -1,13 +1,13 @@
-"""Count the pieces that a vocabulary cuts a text into, without building them.
+"""Count the pieces that a vocabulary cuts a text into, without encoding it.
 
-An Aho-Corasick automaton lists all pieces in a text by where they end, and a recursion over those
-places keeps a count and one more value for each: no lattice, no way back, no ids.
+An Aho-Corasick automaton lists all pieces in a word by where they end, and each kind of tokenizer
+finds its own cut among them. Only the count of a word is kept.
 """
 
 import math
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,7 +18,6 @@ import ahocorasick
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-_WORD = re.compile(f"{SPACE_MARK}*+[^{SPACE_MARK}]+|{SPACE_MARK}+")
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED, _REMEMBERED_PAIRS = 600_000, 40, 200_000
 
 
@@ -38,8 +37,11 @@ class PieceCounter(ABC):
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         # If no piece or unknown run reaches from a word into the next, words are cut on their own.
-        ends_unknown_runs = byte_fallback or SPACE_MARK in scores
-        self._by_word = ends_unknown_runs and all(_WORD.fullmatch(piece) for piece in scores)
+        letters = _letters(scores)
+        listed, space = re.escape("".join(letters)), SPACE_MARK
+        self._word = re.compile(f"{space}*+[{listed}]+|{space}*+[^{listed}{space}]+|{space}+")
+        ends_unknown_runs = byte_fallback or letters | {space} <= self._characters
+        self._by_word = ends_unknown_runs and all(map(self._word.fullmatch, scores))
         self._known = _WordCounts(self._count_word)
 
     def count(self, text: str) -> int:
@@ -48,7 +50,7 @@ class PieceCounter(ABC):
 
     def words(self, text: str) -> list[str]:
         """Parts of a text that no piece of the vocabulary reaches across."""
-        return _WORD.findall(text) if self._by_word else [text]
+        return self._word.findall(text) if self._by_word else [text]
 
     def count_words(self, words: list[str]) -> int:
         """The number of tokens in the `words` of a text."""
@@ -56,7 +58,7 @@ class PieceCounter(ABC):
 
     @abstractmethod
     def _count_word(self, word: str) -> int:
-        """Run the recursion. Place i is after character i, so that place -1 is the start."""
+        """Cut one word. Place i is after character i, so that place -1 is the start."""
 
     def _matches(self, word: str) -> Iterator[tuple[int, tuple]]:
         """Each end with a piece, its length, score and tokens; those of one end longest first.
@@ -81,8 +83,9 @@ class PieceCounter(ABC):
 class UnigramCounter(PieceCounter):
     """Counts the cut with the greatest total score (Kudo, "Subword regularization", 2018).
 
-    The Viterbi recursion carries the best score. Of two cuts with equal scores, the one whose last
-    piece is longer wins. Scores add up in double precision.
+    The Viterbi recursion keeps just a score and a count for each place: no lattice, no way back, no
+    ids. Of two cuts with equal scores, the one whose last piece is longer wins. Scores add up in
+    double precision.
     """
 
     def _count_word(self, word: str) -> int:
@@ -101,29 +104,48 @@ class MergeCounter(PieceCounter):
     """Counts the cut that merging neighbours leaves: the best score first, of equals the leftmost.
 
     That is the only cut in which every two neighbours, merged on their own, come out as those two
-    (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). So the recursion carries the
-    last piece, and takes the one match that can follow the last piece before it.
+    (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). It is searched from the end of
+    a word, longest match first. Every suffix has one such cut, so no place is reached twice.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool) -> None:
         super().__init__(scores, byte_fallback)
         self._steps = lru_cache(2 * len(scores))(self._merge_alone)
-        self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._fit = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._shorter = lru_cache(2 * len(scores))(self._next_match)
 
     def _count_word(self, word: str) -> int:
-        last, counts = [None] * len(word) + [""], [0] * (len(word) + 1)
-        last_unknown = None
-        for end, (piece, length, _, tokens) in self._matches(word):
-            if last[end] is None and self._can_follow(last[end - length], piece):
-                if tokens is None:
-                    tokens, last_unknown = int(last_unknown != end - 1), end
-                last[end], counts[end] = piece, counts[end - length] + tokens
-        return counts[len(word) - 1]
+        longest = self._longest_matches(word)
+        end, cut, right = len(word) - 1, [], ""
+        match = longest.get(end)
+        while end >= 0:
+            if match is None:
+                taken_back = cut.pop()[0]
+                end, right = end + len(taken_back), cut[-1][0] if cut else ""
+                match = self._shorter(taken_back)
+            elif self._fit(piece := match[0], right):
+                cut.append(match)
+                end, right = end - len(piece), piece
+                match = longest.get(end)
+            else:
+                match = self._shorter(piece)
+        count, in_unknown_run = 0, False
+        for *_, tokens in cut:
+            count += tokens or not in_unknown_run
+            in_unknown_run = tokens is None
+        return count
+
+    def _longest_matches(self, word: str) -> dict[int, tuple]:
+        return dict(reversed(list(self._matches(word))))
+
+    def _next_match(self, piece: str) -> tuple | None:
+        """The longest match that ends where a piece does and is shorter than it."""
+        return self._longest_matches(piece[1:]).get(len(piece) - 2)
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Replay the merges of two pieces side by side, and see that none across them is better."""
-        if not (left and self._steps(right)):
-            return bool(self._steps(right))
+        if not (right and self._steps(left)):
+            return bool(self._steps(left))
         lefts, rights = iter(self._steps(left)), iter(self._steps(right))
         before, after = next(lefts), next(rights)
         while before:
@@ -169,3 +191,16 @@ class _WordCounts(dict):
         if len(word) <= _LONGEST_REMEMBERED and len(self) < _REMEMBERED_WORDS:
             self[word] = count
         return count
+
+
+def _letters(pieces: Iterable[str]) -> set[str]:
+    """The characters that a chain of pieces connects with "e". No piece mixes them with others.
+
+    Cutting at their edges parts words from punctuation, so that far fewer words are new.
+    """
+    spellings = [set(piece) - {SPACE_MARK} for piece in pieces]
+    letters, reached = set(), {"e"}
+    while reached != letters:
+        letters = reached
+        reached = letters.union(*(other for other in spellings if not other.isdisjoint(letters)))
+    return letters

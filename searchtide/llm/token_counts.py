@@ -1,6 +1,6 @@
 """Count the tokens of documents under a SentencePiece vocabulary, for budgets and mixing.
 
-Tasks run the count-only recursions of `piece_counters`, so no token is ever built or shuffled.
+Tasks count with `piece_counters`, so no text is ever encoded or shuffled.
 """
 
 import os

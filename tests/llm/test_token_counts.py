@@ -79,6 +79,19 @@ def test_ties_and_unknown_characters(scores, text, byte_fallback):
     assert MergeCounter(scores, byte_fallback).count(text) == wanted
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(
+    st.dictionaries(st.text("ex▁]^", min_size=1, max_size=2), st.integers(-3, -1), min_size=1),
+    st.text("ex▁]^", max_size=14),
+    st.booleans(),
+)
+def test_parting_letters_from_punctuation_changes_no_count(scores, text, byte_fallback):
+    wanted = len(full_tokenizer(scores, byte_fallback).tokenize(text))
+    assert UnigramCounter(scores, byte_fallback).count(text) == wanted
+    wanted = count_by_merging(scores, text, byte_fallback)
+    assert MergeCounter(scores, byte_fallback).count(text) == wanted
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(
     st.dictionaries(st.text("ab", min_size=1, max_size=5), st.integers(-3, -1), min_size=12),
