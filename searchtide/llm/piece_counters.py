@@ -104,8 +104,8 @@ class MergeCounter(PieceCounter):
     """Counts the cut that merging neighbours leaves: the best score first, of equals the leftmost.
 
     That is the only cut in which every two neighbours, merged on their own, come out as those two
-    (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). It is searched from the end of
-    a word, longest match first. Every suffix has one such cut, so no place is reached twice.
+    (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). It is searched from the end
+    of a word, longest match first. Every suffix has one such cut, so no place is reached twice.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool) -> None:
