@@ -37,10 +37,10 @@ def matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
 
 
-def text_slices(*columns: pa.Array) -> Iterator[slice]:
-    """Cut rows into runs with about `SLICE_BYTES` of text. No text is cut, however long."""
+def text_slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut rows into runs with about `size` bytes of text. No text is cut, however long."""
     sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() + 64 for column in columns)
-    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // size)) + 1
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 

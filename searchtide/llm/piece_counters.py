@@ -1,28 +1,45 @@
-"""Count the pieces that a vocabulary cuts a text into, without encoding it.
+"""Count the pieces that a vocabulary cuts texts into, without encoding them.
 
-An Aho-Corasick automaton lists all pieces in a word by where they end, and each kind of tokenizer
-finds its own cut among them. Only the count of a word is kept.
+A batch of texts is parted into words wherever no piece can reach across, and each distinct word is
+counted once. Ordinary words advance together, one array operation a step. Long ones would leave
+such steps nearly empty, so they are counted singly, as are those with unknown characters.
 """
 
 import math
-import re
+import sys
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Iterator, Mapping, Sequence
+from heapq import heappop, heappush
+from itertools import groupby
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-# SentencePiece's stand-in for a space, and how far below the worst piece it scores an unknown.
-SPACE_MARK = "▁"
+from searchtide.llm.arrays import bounds_of, sum_lists
+from searchtide.llm.automaton import Automaton
+
+# How far below the worst piece SentencePiece scores an unknown character.
 UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED, _REMEMBERED_PAIRS = 600_000, 40, 200_000
+LONGEST_ORDINARY_WORD = 32
+# Neighbours are told apart by this many low bits each. A mix-up only leaves two words joined.
+_NEIGHBOUR_BITS = 11
+
+
+class DistinctWords(NamedTuple):
+    """The spelling of each distinct word, and each text as a list of their numbers."""
+
+    code_points: np.ndarray
+    word_bounds: np.ndarray
+    numbers: np.ndarray
+    text_bounds: np.ndarray
 
 
 class PieceCounter(ABC):
-    """Counts the tokens of normalised text, in which spaces are `SPACE_MARK`.
+    """Counts the tokens of normalised text.
 
     A character that is no piece is unknown: with `byte_fallback` it takes a token per UTF-8 byte,
     else a run of such characters takes one.
@@ -30,68 +47,105 @@ class PieceCounter(ABC):
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool) -> None:
         self._scores, self._byte_fallback = scores, byte_fallback
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), score, 1))
-        self._automaton.make_automaton()
-        self._characters = frozenset(piece for piece in scores if len(piece) == 1)
-        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        # If no piece or unknown run reaches from a word into the next, words are cut on their own.
-        letters = _letters(scores)
-        listed, space = re.escape("".join(letters)), SPACE_MARK
-        self._word = re.compile(f"{space}*+[{listed}]+|{space}*+[^{listed}{space}]+|{space}+")
-        ends_unknown_runs = byte_fallback or letters | {space} <= self._characters
-        self._by_word = ends_unknown_runs and all(map(self._word.fullmatch, scores))
-        self._known = _WordCounts(self._count_word)
+        self._piece_of_character = np.full(sys.maxunicode + 1, -1, np.int32)
+        for number, piece in enumerate(scores):
+            if len(piece) == 1:
+                self._piece_of_character[ord(piece)] = number
+        lefts = _code_points([piece[:-1] for piece in scores])
+        rights = _code_points([piece[1:] for piece in scores])
+        self._in_one_piece = np.zeros(1 << 2 * _NEIGHBOUR_BITS, bool)
+        self._in_one_piece[_neighbour_keys(lefts, rights)] = True
 
     def count(self, text: str) -> int:
         """The number of tokens in a text."""
-        return self.count_words(self.words(text))
-
-    def words(self, text: str) -> list[str]:
-        """Parts of a text that no piece of the vocabulary reaches across."""
-        return self._word.findall(text) if self._by_word else [text]
-
-    def count_words(self, words: list[str]) -> int:
-        """The number of tokens in the `words` of a text."""
-        return sum(map(self._known.__getitem__, words))
+        return int(self.count_words(self.words([text]))[0])
+
+    def words(self, texts: Sequence[str]) -> DistinctWords:
+        """Part texts between all neighbours that no piece, and no unknown run, holds together."""
+        codes, text_starts = _code_points(texts), bounds_of([len(text) for text in texts])
+        joined = np.zeros(len(codes) + 1, bool)
+        joined[1:-1] = self._in_one_piece[_neighbour_keys(codes[:-1], codes[1:])]
+        if not self._byte_fallback:
+            unknown = self._piece_of_character[codes] < 0
+            joined[1:-1] |= unknown[:-1] & unknown[1:]
+        joined[text_starts] = False
+        cuts = np.flatnonzero(~joined)
+        buffers = [None, pa.py_buffer(cuts * codes.itemsize), pa.py_buffer(codes)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        _, offsets, spellings = words.dictionary.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(words.dictionary) + 1) // codes.itemsize
+        return DistinctWords(
+            np.frombuffer(spellings, codes.dtype, bounds[-1]),
+            bounds,
+            words.indices.to_numpy(),
+            np.searchsorted(cuts, text_starts),
+        )
+
+    def count_words(self, words: DistinctWords) -> np.ndarray:
+        """The number of tokens in each text, from the `words` of any counter of this vocabulary."""
+        codes, bounds = words.code_points, words.word_bounds
+        lengths, unknowns = np.diff(bounds), sum_lists(self._piece_of_character[codes] < 0, bounds)
+        is_ordinary = (lengths <= LONGEST_ORDINARY_WORD) & (unknowns == 0)
+        counts = np.zeros(len(lengths), np.int64)
+        if len(ordinary := np.flatnonzero(is_ordinary)):
+            ordinary = ordinary[np.argsort(-lengths[ordinary], kind="stable")]
+            counts[ordinary] = self._count_together(codes, bounds[ordinary], lengths[ordinary])
+        for word in np.flatnonzero(~is_ordinary):
+            spelling = codes[bounds[word] : bounds[word + 1]].tobytes().decode("utf-32-le")
+            counts[word] = self._count_singly(spelling)
+        return sum_lists(counts[words.numbers], words.text_bounds)
 
     @abstractmethod
-    def _count_word(self, word: str) -> int:
-        """Cut one word. Place i is after character i, so that place -1 is the start."""
-
-    def _matches(self, word: str) -> Iterator[tuple[int, tuple]]:
-        """Each end with a piece, its length, score and tokens; those of one end longest first.
-
-        The tokens are None for an unknown character that shares one with its unknown neighbours.
-        """
-        known = self._characters.issuperset(word)
-        return self._automaton.iter(word) if known else self._matches_and_unknowns(word)
+    def _count_together(
+        self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Count ordinary words, which are given longest first as stretches of `codes`."""
 
-    def _matches_and_unknowns(self, word: str) -> Iterator[tuple[int, tuple]]:
-        matches = self._automaton.iter(word)
-        match = next(matches, None)
-        for end, character in enumerate(word):
-            while match and match[0] == end:
-                yield match
-                match = next(matches, None)
-            if character not in self._characters:
-                tokens = len(character.encode()) if self._byte_fallback else None
-                yield end, (character, 1, self._unknown_score, tokens)
+    @abstractmethod
+    def _count_singly(self, word: str) -> int:
+        """Count one word of any length and characters."""
 
 
 class UnigramCounter(PieceCounter):
     """Counts the cut with the greatest total score (Kudo, "Subword regularization", 2018).
 
-    The Viterbi recursion keeps just a score and a count for each place: no lattice, no way back, no
-    ids. Of two cuts with equal scores, the one whose last piece is longer wins. Scores add up in
-    double precision.
+    An Aho-Corasick automaton lists the pieces that end at each place, and the Viterbi recursion
+    keeps just a score and a count for it: no lattice, no way back, no ids. Of two cuts with equal
+    scores, the one whose last piece is longer wins. Scores add up in double precision.
     """
 
-    def _count_word(self, word: str) -> int:
+    def __init__(self, scores: Mapping[str, float], byte_fallback: bool) -> None:
+        super().__init__(scores, byte_fallback)
+        self._piece_scores = np.array(list(scores.values()), float)
+        self._piece_lengths = np.array([len(piece) for piece in scores])
+        self._for_many, self._for_one = Automaton(list(scores)), ahocorasick.Automaton()
+        for piece, score in scores.items():
+            self._for_one.add_word(piece, (len(piece), score, 1))
+        self._for_one.make_automaton()
+        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+
+    def _count_together(
+        self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        # Cell `rows[n] + w` is about the first n characters of word w, if it has as many.
+        reaching = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), "right")
+        rows, states = bounds_of(reaching), np.zeros(len(starts), np.int64)
+        best, counts = np.full(rows[-1], -math.inf), np.zeros(rows[-1], np.int16)
+        best[: rows[1]] = 0
+        for read, active in enumerate(reaching[1:], 1):
+            states = self._for_many.advance(states[:active], codes[starts[:active] + read - 1])
+            for words, pieces in self._for_many.matches(states):
+                before, cells = rows[read - self._piece_lengths[pieces]] + words, rows[read] + words
+                scores = best[before] + self._piece_scores[pieces]
+                wins = np.flatnonzero(scores > best[cells])
+                best[cells[wins]], counts[cells[wins]] = scores[wins], counts[before[wins]] + 1
+        return counts[rows[lengths] + np.arange(len(starts))]
+
+    def _count_singly(self, word: str) -> int:
+        # Place i is after character i, so that place -1 is the start.
         best, counts = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1)
         last_unknown = None
-        for end, (_, length, score, tokens) in self._matches(word):
+        for end, (length, score, tokens) in self._matches(word):
             score += best[end - length]
             if score > best[end]:
                 if tokens is None:
@@ -99,108 +153,96 @@ class UnigramCounter(PieceCounter):
                 best[end], counts[end] = score, counts[end - length] + tokens
         return counts[len(word) - 1]
 
+    def _matches(self, word: str) -> Iterator[tuple[int, tuple]]:
+        """Each end with a piece's length, score and tokens; those of one end longest first.
 
-class MergeCounter(PieceCounter):
-    """Counts the cut that merging neighbours leaves: the best score first, of equals the leftmost.
+        The tokens are None for an unknown character that shares one with its unknown neighbours.
+        """
+        matches = self._for_one.iter(word)
+        match = next(matches, None)
+        for end, character in enumerate(word):
+            while match and match[0] == end:
+                yield match
+                match = next(matches, None)
+            if character not in self._scores:
+                tokens = len(character.encode()) if self._byte_fallback else None
+                yield end, (1, self._unknown_score, tokens)
 
-    That is the only cut in which every two neighbours, merged on their own, come out as those two
-    (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). It is searched from the end
-    of a word, longest match first. Every suffix has one such cut, so no place is reached twice.
-    """
+
+class MergeCounter(PieceCounter):
+    """Counts what merging neighbours leaves: the best score first, of equals the leftmost."""
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool) -> None:
         super().__init__(scores, byte_fallback)
-        self._steps = lru_cache(2 * len(scores))(self._merge_alone)
-        self._fit = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._shorter = lru_cache(2 * len(scores))(self._next_match)
-
-    def _count_word(self, word: str) -> int:
-        longest = self._longest_matches(word)
-        end, cut, right = len(word) - 1, [], ""
-        match = longest.get(end)
-        while end >= 0:
-            if match is None:
-                taken_back = cut.pop()[0]
-                end, right = end + len(taken_back), cut[-1][0] if cut else ""
-                match = self._shorter(taken_back)
-            elif self._fit(piece := match[0], right):
-                cut.append(match)
-                end, right = end - len(piece), piece
-                match = longest.get(end)
+        numbers = {piece: number for number, piece in enumerate(scores)}
+        merges = {
+            numbers[piece[:cut]] * len(scores) + numbers[piece[cut:]]: piece
+            for piece in scores
+            for cut in range(1, len(piece))
+            if piece[:cut] in scores and piece[cut:] in scores
+        }
+        self._pairs = pd.Index(list(merges), np.int64)
+        self._merged = np.array([numbers[piece] for piece in merges.values()], np.int64)
+        # A pair that is no piece is found at -1.
+        self._merge_scores = np.array([*(scores[piece] for piece in merges.values()), -math.inf])
+
+    def _count_together(
+        self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        # Each round merges once in all words of one width, which then join the next narrower ones.
+        counts = np.ones(len(starts), np.int64)
+        words, symbols = np.empty(0, np.int64), np.empty((0, lengths[0]), np.int64)
+        for width in range(lengths[0], 1, -1):
+            fresh = np.flatnonzero(lengths == width)
+            spelt = self._piece_of_character[codes[starts[fresh, None] + np.arange(width)]]
+            words, symbols = np.concatenate([words, fresh]), np.concatenate([symbols, spelt])
+            counts[words] = width
+            keys = symbols[:, :-1] * len(self._scores) + symbols[:, 1:]
+            pairs = self._pairs.get_indexer(keys.ravel()).reshape(keys.shape)
+            places = self._merge_scores[pairs].argmax(axis=1)
+            chosen = pairs[np.arange(len(words)), places]
+            going_on = chosen >= 0
+            symbols[going_on, places[going_on]] = self._merged[chosen[going_on]]
+            kept = going_on[:, None] & (np.arange(width) != places[:, None] + 1)
+            words, symbols = words[going_on], symbols[kept].reshape(-1, width - 1)
+        counts[words] = 1
+        return counts
+
+    def _count_singly(self, word: str) -> int:
+        # A symbol lies where its first character did. The places of its others are left empty.
+        symbols, previous, queue = [*word, ""], list(range(-1, len(word))), []
+
+        def pair_at(start: int) -> str:
+            following = symbols[start + len(symbols[start])]
+            return following and symbols[start] + following
+
+        def offer(start: int) -> None:
+            if (piece := pair_at(start)) in self._scores:
+                heappush(queue, (-self._scores[piece], start, len(piece)))
+
+        for start in range(len(word)):
+            offer(start)
+        while queue:
+            _, start, length = heappop(queue)
+            if len(piece := pair_at(start)) == length:
+                symbols[start + len(symbols[start])] = ""
+                symbols[start], previous[start + length] = piece, start
+                offer(previous[start])
+                offer(start)
+
+        count = 0
+        for known, run in groupby(filter(None, symbols), self._scores.__contains__):
+            if known:
+                count += len(list(run))
             else:
-                match = self._shorter(piece)
-        count, in_unknown_run = 0, False
-        for *_, tokens in cut:
-            count += tokens or not in_unknown_run
-            in_unknown_run = tokens is None
+                count += len("".join(run).encode()) if self._byte_fallback else 1
         return count
 
-    def _longest_matches(self, word: str) -> dict[int, tuple]:
-        return dict(reversed(list(self._matches(word))))
-
-    def _next_match(self, piece: str) -> tuple | None:
-        """The longest match that ends where a piece does and is shorter than it."""
-        return self._longest_matches(piece[1:]).get(len(piece) - 2)
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Replay the merges of two pieces side by side, and see that none across them is better."""
-        if not (right and self._steps(left)):
-            return bool(self._steps(left))
-        lefts, rights = iter(self._steps(left)), iter(self._steps(right))
-        before, after = next(lefts), next(rights)
-        while before:
-            across = self._scores.get(before.last + after.first, -math.inf)
-            if across > before.next_score and across >= after.next_score:
-                return False
-            if before.next_score >= after.next_score:
-                before = next(lefts, None)
-            else:
-                after = next(rights)
-        return True
-
-    def _merge_alone(self, piece: str) -> list["_Step"]:
-        """The steps by which a piece's characters become that piece; none if they never do."""
-        symbols, steps = list(piece), []
-        while len(symbols) > 1:
-            scores = [self._scores.get(one + other, -math.inf) for one, other in pairwise(symbols)]
-            if (best := max(scores)) == -math.inf:
-                return []
-            steps.append(_Step(symbols[0], symbols[-1], best))
-            place = scores.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return [*steps, _Step(piece, piece, -math.inf)]
-
-
-class _Step(NamedTuple):
-    """The outer symbols of a partly merged piece, and the score of its next merge."""
-
-    first: str
-    last: str
-    next_score: float
 
+def _code_points(texts: Sequence[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
 
-class _WordCounts(dict):
-    """Counts words on demand, and remembers a bounded number of short ones."""
 
-    def __init__(self, count: Callable[[str], int]) -> None:
-        super().__init__()
-        self._count = count
-
-    def __missing__(self, word: str) -> int:
-        count = self._count(word)
-        if len(word) <= _LONGEST_REMEMBERED and len(self) < _REMEMBERED_WORDS:
-            self[word] = count
-        return count
-
-
-def _letters(pieces: Iterable[str]) -> set[str]:
-    """The characters that a chain of pieces connects with "e". No piece mixes them with others.
-
-    Cutting at their edges parts words from punctuation, so that far fewer words are new.
-    """
-    spellings = [set(piece) - {SPACE_MARK} for piece in pieces]
-    letters, reached = set(), {"e"}
-    while reached != letters:
-        letters = reached
-        reached = letters.union(*(other for other in spellings if not other.isdisjoint(letters)))
-    return letters
+def _neighbour_keys(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    low_bits = (1 << _NEIGHBOUR_BITS) - 1
+    return (lefts & low_bits) << _NEIGHBOUR_BITS | rights & low_bits

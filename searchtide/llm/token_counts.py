@@ -8,16 +8,21 @@ from collections.abc import Mapping
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from searchtide.llm.arrays import text_slices
 from searchtide.llm.frames import pack, read_table, unpack
 from searchtide.llm.piece_counters import MergeCounter, PieceCounter, UnigramCounter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+# The more text is counted at once, the fewer of its words are new, but the more memory it takes.
+_BYTES_AT_ONCE = 1 << 22
+
 
 def read_vocabulary(model: SentencePieceProcessor) -> tuple[dict[str, float], bool]:
     """The scores of the pieces that can stand for text, and whether the model has byte tokens."""
@@ -55,15 +60,17 @@ def with_token_counts(
             texts. By default there is `n_tokens`, by the file's `own_counter`.
     """
     counters = counters or {"n_tokens": own_counter(model_path)}
-    # A worker keeps a broadcast value between tasks, and with it the words that it has counted.
+    # A worker keeps a broadcast value between tasks, and with it the tables of its counters.
     shared = documents.sparkSession.sparkContext.broadcast(
         _Tokenizer(Path(model_path).read_bytes(), list(counters.values()))
     )
-    counts_type = pa.struct(dict.fromkeys(counters, pa.int64()))
+    names = list(counters)
 
-    @F.arrow_udf(", ".join(f"{name} long" for name in counters))
+    @F.arrow_udf(", ".join(f"{name} long" for name in names))
     def count_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.counts(text.as_py() or "") for text in texts], counts_type)
+        parts = text_slices(texts, size=_BYTES_AT_ONCE)
+        counts = np.hstack([shared.value.counts(texts[part]) for part in parts])
+        return pa.StructArray.from_arrays(list(counts), names)
 
     counted = pack(documents, counts=count_tokens("text"))
     return unpack(counted.select("row", "counts.*"), *counters)
@@ -87,9 +94,11 @@ class _Tokenizer:
     def __init__(self, proto: bytes, kinds: list[type[PieceCounter]]) -> None:
         self._proto, self._kinds = proto, kinds
 
-    def counts(self, text: str) -> tuple[int, ...]:
-        words = self._counters[0].words(self._model.normalize(text))
-        return tuple(counter.count_words(words) for counter in self._counters)
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """A row for each counter and a column for each text."""
+        normalised = [self._model.normalize(text or "") for text in texts.to_pylist()]
+        words = self._counters[0].words(normalised)
+        return np.array([counter.count_words(words) for counter in self._counters])
 
     @cached_property
     def _model(self) -> SentencePieceProcessor:

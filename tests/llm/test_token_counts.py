@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from searchtide.llm.piece_counters import MergeCounter, UnigramCounter
+from searchtide.llm.piece_counters import LONGEST_ORDINARY_WORD, MergeCounter, UnigramCounter
 from searchtide.llm.token_counts import (
     DEFAULT_MODEL,
     own_counter,
@@ -107,6 +107,25 @@ def test_merge_counts_are_those_of_the_encoder(model, merge_counter, text):
     assert merge_counter.count(model.normalize(text)) == len(model.encode(text))
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=200)
+@given(
+    st.dictionaries(st.text("ab", min_size=1, max_size=5), st.integers(-3, -1), min_size=8),
+    st.lists(
+        st.text("ab🌮", max_size=12)
+        | st.text("ab", min_size=LONGEST_ORDINARY_WORD - 2, max_size=LONGEST_ORDINARY_WORD + 9),
+        max_size=8,
+    ),
+    st.booleans(),
+)
+def test_texts_of_one_batch_are_counted_apart_whatever_their_lengths(scores, texts, byte_fallback):
+    scores = {"a": -3, "b": -2} | scores
+    unigram, merging = UnigramCounter(scores, byte_fallback), MergeCounter(scores, byte_fallback)
+    words, full = unigram.words(texts), full_tokenizer(scores, byte_fallback)
+    assert unigram.count_words(words).tolist() == [len(full.tokenize(text)) for text in texts]
+    wanted = [count_by_merging(scores, text, byte_fallback) for text in texts]
+    assert merging.count_words(words).tolist() == wanted
+
+
 def test_runs_of_one_character_merge_from_the_left(model, merge_counter):
     for text in (f"{character * length}x" for character in " =-a" for length in range(70)):
         assert merge_counter.count(model.normalize(text)) == len(model.encode(text))
