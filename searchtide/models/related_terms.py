@@ -15,7 +15,7 @@ from searchtide.marts.searches import count_sessions, read_searches
 from searchtide.operators.combine import aggregate, top_per_group
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import lookup
-from searchtide.operators.sequence import with_previous
+from searchtide.operators.sequence import with_previous_in_slices
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.terms.journeys import session_steps
 
@@ -81,7 +81,7 @@ def _moves(searches: DataFrame) -> DataFrame:
 def _with_decoys(moves: DataFrame) -> DataFrame:
     """Add to each move one that leads to another's destination, its neighbour in hashed order."""
     drawn = moves.selectExpr("*", "1 AS urn", "xxhash64(device_id, origin, destination) AS draw")
-    return with_previous(drawn, ["urn"], ["draw"], "destination").selectExpr(
+    return with_previous_in_slices(drawn, ["urn"], ["draw"], "destination").selectExpr(
         "device_id",
         "origin",
         "stack(2, false, destination, true, previous) AS (is_decoy, destination)",

@@ -17,9 +17,12 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Every key that is not among this many most frequent ones holds under a thousandth of the rows.
 HOT_KEYS = 1000
 # A stream's hot keys cannot be known beforehand, so all its keys are split this many ways.
-STREAM_SPLITS = 16
+STREAM_SPLITS_SETTING = "spark.searchtide.streamSplits"
+DEFAULT_STREAM_SPLITS = 16
 # Hot keys are looked for in the first rows of some files. That steers the plan, not the result.
 _SAMPLED_FILES, _SAMPLED_ROWS = 32, 1000
+# Rows that were sorted or grouped start with untypical keys, so this share of all is drawn instead.
+_SAMPLED_SHARE = 0.01
 
 
 def lookup(
@@ -94,6 +97,17 @@ def lookup_many(
     return joined.where("_found OR _slices = 1").drop("_slice", "_slices", "_found")
 
 
+def part_by_frequency(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of the at most `HOT_KEYS` that could overfill a task.
+
+    All rows of a key are on one side, nulls being equal. `rows` is evaluated three times.
+    """
+    hot = _hot_hashes(rows.select(*on).sample(_SAMPLED_SHARE, seed=0), on, "1")
+    hashed = rows.withColumn("_key", F.xxhash64(*on))
+    sides = (lookup(hashed, hot, ["_key"], how, small=True) for how in ("left_anti", "left_semi"))
+    return tuple(side.drop("_key") for side in sides)
+
+
 class KeySet:
     """The keys of a few rows, by which a large table is split without shuffling it if they fit.
 
@@ -173,7 +187,8 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], weight: str = "1") -> DataFram
 
 def _with_splits(rows: DataFrame, hot: DataFrame | None, on: Sequence[str]) -> DataFrame:
     if hot is None:
-        return rows.withColumn("_splits", F.lit(STREAM_SPLITS))
+        splits = rows.sparkSession.conf.get(STREAM_SPLITS_SETTING, str(DEFAULT_STREAM_SPLITS))
+        return rows.withColumn("_splits", F.lit(max(int(splits), 1)))
     marked = rows.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot), "_key", "left")
     return marked.fillna({"_splits": 1}).drop("_key")
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from searchtide.operators.combine import aggregate
-from searchtide.operators.lineage import checkpoint
-from searchtide.operators.lookup import lookup
+from searchtide.operators.lineage import checkpoint, stage
+from searchtide.operators.lookup import lookup, part_by_frequency
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -19,6 +19,18 @@ def with_previous(
     Rows are ordered by `order`, then by `value`. With a value on every row this is `lag`; over a
     union of two kinds of rows, of which one has values, it is an as-of join.
 
+    Ordinary sequences take one shuffle and a plain window. Only the longest are cut into slices.
+    """
+    ordinary, hot = part_by_frequency(stage(rows), keys)
+    windowed = ordinary.selectExpr("*", f"{_last_earlier(keys, order, value)} AS previous")
+    return windowed.unionByName(with_previous_in_slices(hot, keys, order, value))
+
+
+def with_previous_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """`with_previous` for rows that are known to form a few long sequences.
+
     A window partitioned by `keys` would put a whole sequence into one task. Instead, the rows are
     cut by range into slices of even size, whatever their keys. Each slice is handled on its own,
     and one row per slice hands its last value on to the slices after it.
@@ -34,13 +46,15 @@ def with_previous(
     handovers = aggregate(sliced, ["_slice"], {"_last": f"max({entry})"}).selectExpr(
         "_slice", f"last(_last, true) OVER (ORDER BY _slice {_EARLIER_ROWS}) AS _handed"
     )
-    in_slice = (
-        f"last({value}, true)"
-        f" OVER (PARTITION BY {key_list}, _slice ORDER BY {ordering} {_EARLIER_ROWS})"
-    )
+    in_slice = _last_earlier([*keys, "_slice"], order, value)
     handed_on = f"if(_handed._keys = struct({key_list}), _handed.{value}, NULL)"
     task_per_slice = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     windowed = task_per_slice.selectExpr("*", f"{in_slice} AS _in_slice")
     return lookup(windowed, checkpoint(handovers), ["_slice"], skew_of=sliced).selectExpr(
         *rows.columns, f"coalesce(_in_slice, {handed_on}) AS previous"
     )
+
+
+def _last_earlier(keys: Sequence[str], order: Sequence[str], value: str) -> str:
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join([*order, value])}"
+    return f"last({value}, true) OVER ({window} {_EARLIER_ROWS})"

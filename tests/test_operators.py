@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from searchtide.operators.combine import aggregate, top_per_group
 from searchtide.operators.distinct import count_distinct
 from searchtide.operators.graph import connected_components, find_roots
-from searchtide.operators.lookup import BROADCAST_BYTES_SETTING, fits_broadcast, lookup, lookup_many
+from searchtide.operators.lookup import (
+    BROADCAST_BYTES_SETTING,
+    STREAM_SPLITS_SETTING,
+    fits_broadcast,
+    lookup,
+    lookup_many,
+    part_by_frequency,
+)
 from searchtide.operators.one_edit import least_neighbours, one_edit_links
-from searchtide.operators.sequence import with_previous
+from searchtide.operators.sequence import with_previous, with_previous_in_slices
 from tests import brute_force
 from tests.support import assert_same_rows, plan_of, records, settings
 
@@ -119,16 +126,38 @@ def test_top_per_group_limits_before_the_shuffle(spark, capsys):
 
 
 @pytest.mark.parametrize("value", ["id", "if(id % 1499 = 0, id, NULL)"])
-def test_with_previous_equals_a_window_across_slices(spark, value):
+@pytest.mark.parametrize("look_back", [with_previous, with_previous_in_slices])
+def test_with_previous_equals_a_window_across_slices(spark, value, look_back):
     rows = skewed(spark, 6000).selectExpr("*", f"{value} AS value")
     earlier = "PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     wanted = records(rows.selectExpr("*", f"last(value, true) OVER ({earlier}) AS previous"))
     with settings(spark, MANY_TASKS):
-        result = with_previous(rows, ["key"], ["id"], "value")
+        result = look_back(rows, ["key"], ["id"], "value")
         assert_same_rows(result, wanted)
         assert largest_share(result.where("previous IS DISTINCT FROM -1")) < 0.25
 
 
+def test_only_frequent_keys_are_set_apart_and_each_as_a_whole(spark):
+    rows = skewed(spark, 200_000)
+    sides = (rows, *part_by_frequency(rows, ["key"]))
+    sizes, ordinary, hot = (dict(side.groupBy("key").count().collect()) for side in sides)
+    assert hot == {key: sizes.pop(key) for key in (0, None)}
+    assert ordinary == sizes
+
+
+def test_a_stream_is_split_as_many_ways_as_the_session_says(spark, table, tmp_path):
+    rows, path = skewed(spark, 2000), str(tmp_path / "rows")
+    rows.write.parquet(path)
+    stream, batches = spark.readStream.schema(rows.schema).parquet(path), []
+    with settings(spark, {STREAM_SPLITS_SETTING: "5"}):
+        joined = lookup(stream, table, ["key"], small=False)
+    assert "5 AS _splits" in joined._jdf.queryExecution().analyzed().toString()
+    writer = joined.writeStream.foreachBatch(lambda batch, _: batches.append(records(batch)))
+    writer = writer.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(rows.join(table, "key", "left"), *batches)
+
+
 def test_connected_components_of_chains_stars_and_tangles(spark):
     rng = random.Random(1)
     links = [(node, node + 1) for node in range(300)]
