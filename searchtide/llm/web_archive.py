@@ -6,6 +6,8 @@ the two gives back each record byte for byte.
 """
 
 import hashlib
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -15,11 +17,17 @@ from pyspark.sql import functions as F
 from searchtide.llm.frames import read_table
 from searchtide.llm.warc import RECORD_END, UNKNOWN_DATE, header_field, page_heads, page_of
 from searchtide.operators.lineage import staging
+from searchtide.operators.lookup import lookup
 from searchtide.sinks.folders import scratch_folder
 
 _HEADS = "head binary, digest binary, omits_payload boolean"
 _PAYLOADS = "digest binary, compressed binary"
 _DIGEST = "unhex(sha2(payload, 256)) AS digest"
+_UNPACKED = "head binary, omits_payload boolean, payload binary"
+# The share of heads in which common payloads are looked for. That steers the plan, not the result.
+_SAMPLED_SHARE = 0.01
+
+UNPACKED_BYTES_AT_ONCE = 1 << 23
 
 
 def archive_records(records: DataFrame, path: str) -> None:
@@ -55,16 +63,41 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """`head`, the full `payload` and the original bytes as `record`, for every stored record.
 
     Each payload is checked against its digest; one that is damaged or missing fails the job. The
-    heads of a very common payload are a skewed join partition, which adaptive execution splits.
+    heads of a very common payload are split over several tasks.
     """
     heads = spark.read.schema(_HEADS).parquet(f"{path}/heads")
     payloads = spark.read.schema(_PAYLOADS).parquet(f"{path}/payloads")
-    payload = F.arrow_udf(_verified_payloads, "binary")("digest", "compressed")
-    rows = heads.join(payloads, "digest", "left").withColumn("payload", payload)
+    drawn = heads.select("digest").sample(_SAMPLED_SHARE, seed=0)
+    joined = lookup(heads, payloads, ["digest"], small=False, skew_of=drawn, weight="1")
+    rows = joined.mapInArrow(unpack_payloads, _UNPACKED)
     record = F.concat("head", F.expr("if(omits_payload, X'', payload)"), F.lit(RECORD_END.encode()))
     return rows.select("head", "payload", record.alias("record"))
 
 
+def unpack_payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace `digest` and `compressed` by the verified `payload`, in batches cut by its size.
+
+    A small batch can stand for gigabytes, if it holds many heads of a payload that packs well.
+    """
+    decompress = zstandard.ZstdDecompressor().decompress
+
+    @lru_cache(1)
+    def verified(digest: bytes, stored: bytes | None) -> bytes:
+        content = stored and decompress(stored)
+        if content is None or hashlib.sha256(content).digest() != digest:
+            raise ValueError(f"The payload {digest.hex()} is missing or damaged")
+        return content
+
+    for batch in batches:
+        rest, ready, size = batch.drop_columns(["digest", "compressed"]), [], 0
+        for payload in map(verified, batch["digest"].to_pylist(), batch["compressed"].to_pylist()):
+            ready.append(payload)
+            size += len(payload)
+            if size >= UNPACKED_BYTES_AT_ONCE or len(ready) == len(rest):
+                yield rest[: len(ready)].append_column("payload", pa.array(ready, pa.binary()))
+                rest, ready, size = rest[len(ready) :], [], 0
+
+
 def archived_pages(spark: SparkSession, sf_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Archive all pages, read the archive back, and describe each record as it was read."""
     archive_dir = archive_dir or scratch_folder(spark).path
@@ -95,15 +128,3 @@ def _addressed(payloads: pa.Array) -> pa.Array:
     contents = (payload.as_py() for payload in payloads)
     stored = [(hashlib.sha256(content).digest(), compress(content)) for content in contents]
     return pa.array(stored, pa.struct({"digest": pa.binary(), "compressed": pa.binary()}))
-
-
-def _verified_payloads(digests: pa.Array, compressed: pa.Array) -> pa.Array:
-    decompress = zstandard.ZstdDecompressor().decompress
-
-    def verified(digest: bytes, stored: bytes | None) -> bytes:
-        content = stored and decompress(stored)
-        if content is None or hashlib.sha256(content).digest() != digest:
-            raise ValueError(f"The payload {digest.hex()} is missing or damaged")
-        return content
-
-    return pa.array(map(verified, digests.to_pylist(), compressed.to_pylist()), pa.binary())

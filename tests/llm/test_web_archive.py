@@ -11,7 +11,14 @@ import pytest
 import zstandard
 
 from searchtide.llm.warc import parse_records, read_warc_files, write_warc_files
-from searchtide.llm.web_archive import archive_pages, archive_records, archived_pages, read_archive
+from searchtide.llm.web_archive import (
+    UNPACKED_BYTES_AT_ONCE,
+    archive_pages,
+    archive_records,
+    archived_pages,
+    read_archive,
+    unpack_payloads,
+)
 from tests.llm import plain
 
 PAGES = "page_id long, url string, html string"
@@ -84,6 +91,19 @@ def test_a_damaged_payload_is_noticed(spark, tmp_path):
         read_archive(spark, str(tmp_path)).collect()
 
 
+def test_many_heads_of_one_large_payload_are_unpacked_a_few_at_a_time():
+    payloads = [b"first", *[b"page " * 200_000] * 40, b""]
+    stored = {
+        "head": [b"%d" % number for number in range(len(payloads))],
+        "digest": [hashlib.sha256(payload).digest() for payload in payloads],
+        "compressed": [zstandard.compress(payload) for payload in payloads],
+    }
+    batches = list(unpack_payloads([pa.record_batch(stored)]))
+    assert max(batch.nbytes for batch in batches) < UNPACKED_BYTES_AT_ONCE + len(payloads[1])
+    unpacked = pa.Table.from_batches(batches).to_pydict()
+    assert unpacked == {"head": stored["head"], "payload": payloads}
+
+
 def test_no_pages_and_no_overwriting(spark, tmp_path):
     archive_pages(plain.table(spark, [], PAGES), str(tmp_path))
     assert read_archive(spark, str(tmp_path)).collect() == []
