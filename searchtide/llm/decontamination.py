@@ -24,7 +24,7 @@ from searchtide.operators.combine import aggregate
 from searchtide.operators.lineage import Stage, stage, staging
 
 _PROBE = "shingle long, position int, context_start int, context array<string>"
-_CONTEXT_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 20
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -112,20 +112,34 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _item_windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
     """`item_id`, `window_id` and `words` for every window of every item."""
 
-    @F.arrow_udf("array<array<string>>")
-    def cut_windows(texts: pa.Array) -> pa.Array:
-        words = Words(texts, NOT_ALPHANUMERIC)
-        lengths = np.minimum(words.counts, window_words or words.counts)
-        counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
-        items, starts = spread(counts)
-        windows, offsets = spread(lengths[items])
-        strings = words.strings((words.bounds[items] + starts)[windows] + offsets)
-        return list_array(list_array(strings, bounds_of(lengths[items])), bounds_of(counts))
-
-    windows = benchmark.select("item_id", F.explode(cut_windows("text")).alias("words"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = Words(batch["text"], NOT_ALPHANUMERIC)
+            for owners, runs in _windows_of(words, window_words):
+                yield pa.record_batch({"item_id": batch["item_id"].take(owners), "words": runs})
+
+    items = benchmark.select("item_id", "text")
+    windows = items.mapInArrow(cut, f"item_id {dict(items.dtypes)['item_id']}, words array<string>")
     return windows.withColumn("window_id", F.expr("unhex(md5(array_join(words, ' ')))"))
 
 
+def _windows_of(words: Words, window_words: int | None) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """In pieces of bounded size, the text's number and the words of each window."""
+    lengths = np.minimum(words.counts, window_words or words.counts)
+    texts, starts = spread(np.where(lengths > 0, words.counts - lengths + 1, 0))
+    step = max(_WORDS_AT_ONCE // (window_words or 1), 1)
+    for first in range(0, len(texts), step):
+        some = texts[first : first + step]
+        yield some, _passages(words, some, starts[first : first + step], lengths[some])
+
+
+def _passages(words: Words, texts: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """For each of these texts, the list of so many words from its start on."""
+    owners, offsets = spread(lengths)
+    strings = words.strings((words.bounds[texts] + starts)[owners] + offsets)
+    return list_array(strings, bounds_of(lengths))
+
+
 def _distinct_windows(item_windows: DataFrame, containment: float, shingle_words: int) -> DataFrame:
     """Each window once, with its shingles' `width` and how many of them a passage `needs`."""
     windows = item_windows.select("window_id", "words").distinct()
@@ -197,16 +211,14 @@ def _in_context(words: Words, wanted: np.ndarray, width: int, reach: int) -> Ite
     """In pieces of bounded size, the text's number and the `_PROBE` of each shingle that passes."""
     hashes, bounds = words.shingles(width)
     passing = possible_members(wanted, hashes)
-    step = max(_CONTEXT_WORDS_AT_ONCE // (width + 2 * reach), 1)
+    step = max(_WORDS_AT_ONCE // (width + 2 * reach), 1)
     for first in range(0, len(passing), step):
         places = passing[first : first + step]
         texts = np.searchsorted(bounds, places, "right") - 1
         positions = (places - bounds[texts]).astype(np.int32)
         starts = np.maximum(positions - reach, 0)
         lengths = np.minimum(positions + width + reach, words.counts[texts]) - starts
-        owners, offsets = spread(lengths)
-        around = words.strings((words.bounds[texts] + starts)[owners] + offsets)
-        yield texts, hashes[places], positions, starts, list_array(around, bounds_of(lengths))
+        yield texts, hashes[places], positions, starts, _passages(words, texts, starts, lengths)
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:

@@ -81,3 +81,13 @@ def test_no_documents_or_no_items(spark):
     documents, benchmark = plain.table(spark, [(1, "a b")]), plain.table(spark, [(1, "a")], ITEMS)
     assert find_contamination(documents.limit(0), benchmark).collect() == []
     assert outcome(find_contamination(documents, benchmark.limit(0)).first()) == (2, set(), [])
+
+
+def test_an_item_too_long_to_cut_at_once_loses_no_window(spark):
+    words = [f"w{number}" for number in range(110_000)]
+    starts = [0, *range(104_850, 104_865), len(words) - 10]
+    documents = plain.table(spark, [(at, " ".join(words[at : at + 10])) for at in starts])
+    items = [("blank", ""), ("long", " ".join(words))]
+    found = find_contamination(documents, plain.table(spark, items, "item_id string, text string"))
+    wanted = [(at, [(0, 10)], ["long"]) for at in starts]
+    assert sorted(found.select("doc_id", "spans", "item_ids").collect()) == wanted
