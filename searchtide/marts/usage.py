@@ -27,6 +27,8 @@ from searchtide.marts.attribution import STORE_VISIT_ID, checkouts_with_stores
 from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate, union_all
 from searchtide.operators.distinct import DistinctSums
+from searchtide.operators.lineage import checkpoint
+from searchtide.operators.lookup import lookup
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sources.tables import Sources
 
@@ -128,8 +130,8 @@ def usage_subtotals(visits: DataFrame, activity: DataFrame) -> DataFrame:
         **{name: f"coalesce(sum({name}), 0)" for name in _ID_COUNTS},
         **_POSITIONS.merged(),
     }
-    summaries = _summarise_devices(_POSITIONS.encode(activity, "id"))
-    credited = visits.distinct().join(summaries, DEVICE_DAY, "left")
+    summaries = _summarise_devices(activity)
+    credited = visits.repartition(*DEVICE_DAY).distinct().join(summaries, DEVICE_DAY, "left")
     return aggregate(credited, [*_groups(visits), *_EXCEPTIONS], measures)
 
 
@@ -156,19 +158,33 @@ def _groups(visits: DataFrame) -> list[str]:
     return [column for column in visits.columns if column != "device_id"]
 
 
-def _summarise_devices(activity: DataFrame) -> DataFrame:
-    """Per device and day, one summary row and one row per shared id or outlying position."""
-    sets = ", ".join(_MERGED_SETS)
-    # An id contains its device, so it has few different uses. Rows without id spread by device.
-    ids = aggregate(
-        activity.selectExpr("*", "if(id IS NULL, device_id, NULL) AS spread"),
-        ["dte", "id", "spread", *_POSITIONS.outliers],
-        {**_MERGED_SETS, "uses": f"collect_set(struct(device_id, {sets}))"},
+def _mark_shared(activity: DataFrame) -> DataFrame:
+    """Add `is_shared`, true where several devices use the id that day and otherwise null.
+
+    Only numbers are shuffled. An id contains its device, so place and length tell its devices
+    apart; those of a fingerprint are hashed. An id that is marked because another has the same hash
+    is still counted exactly.
+    """
+    hashed = activity.selectExpr("*", "xxhash64(dte, id) AS id_hash")
+    place = "shiftleft(bigint(nullif(instr(id, device_id), 0)), 32) + octet_length(device_id)"
+    uses = hashed.where("id IS NOT NULL").selectExpr(
+        "id_hash", f"coalesce({place}, xxhash64(device_id)) AS device"
     )
-    is_shared = "array_min(uses.device_id) != array_max(uses.device_id) AS is_shared"
-    as_one_use = f"array(struct(uses[0].device_id AS device_id, {sets}))"
-    marked = ids.selectExpr("*", is_shared).selectExpr(
-        "dte", "id", "is_shared", *_POSITIONS.outliers, f"inline(if(is_shared, uses, {as_one_use}))"
+    ids = aggregate(uses, ["id_hash"], {"is_shared": "min(device) != max(device)"})
+    return lookup(hashed, checkpoint(ids.where("is_shared")), ["id_hash"])
+
+
+def _summarise_devices(activity: DataFrame) -> DataFrame:
+    """Per device and day, one summary row and one row per shared id or outlying position.
+
+    Ids are nearly all different, so grouping them first would save nothing. One shuffle by device
+    and day serves both groupings and the join to the visits.
+    """
+    encoded = _POSITIONS.encode(_mark_shared(activity).repartition(*DEVICE_DAY), "id")
+    marked = aggregate(
+        encoded,
+        [*DEVICE_DAY, "id", *_POSITIONS.outliers],
+        {**_MERGED_SETS, "is_shared": "count(if(is_shared, id, NULL)) > 0"},
     )
     # A shared id is counted on its own row, but still marks its device's summary row as active.
     routed = marked.selectExpr(

@@ -185,7 +185,10 @@ def _restate_dashboard(
     if not days:
         return
     recounted = _count_cells(cells.within(searches.on_days(recounted_days)), sources, labels)
-    standing = cells.without(table.read_computed(days - days_out_of_step(table)))
+    # `cells` may hold more than it was given, so it takes cells only from the recounted days.
+    carried = days - days_out_of_step(table)
+    beside_recounted = cells.without(table.read_computed(carried & recounted_days))
+    standing = beside_recounted.unionByName(table.read_computed(carried - recounted_days))
     rows = union_all([recounted, relabel(terms.within(standing), labels), terms.without(standing)])
     table.replace_days(rows, days, **_record(searches, recorded, labels), **out_of_step([]))
 

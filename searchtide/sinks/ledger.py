@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from searchtide.operators.combine import aggregate, union_all
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import KeySet
 from searchtide.sinks.table import Table
@@ -53,24 +54,24 @@ class Ledger:
 
     def restart(self, batch: DataFrame, **properties: Any) -> None:
         """Forget all rows, and with them all receipts, and begin again with these."""
-        rows = checkpoint(batch.dropDuplicates(self._identity))
-        entered, record = self._entered(rows, self.table.days_of(rows), {})
-        self.table.replace(entered, first_entry=record["entry"], **record, **properties)
+        entered, record = self._entered(self._distinct(batch), self.table.days_of(batch), {})
+        record["first_entry"] = record["entry"]
+        self.table.replace(entered, arranged=self._is_daily, **record, **properties)
 
     def add(self, batch: DataFrame, **properties: Any) -> None:
-        """Enter the rows of a batch that are not there yet. Only their equals are shuffled."""
+        """Enter the rows of a batch that are not there yet. Only their likely equals are shuffled.
+
+        The batch is evaluated several times, so persist a costly one.
+        """
         if not self.table.exists():
             self.restart(batch, **properties)
             return
-        identity = self._identity or batch.columns
-        rows = checkpoint(batch.dropDuplicates(identity))
-        days = self.table.days_of(rows) if self.table.day_column in identity else None
-        known = KeySet(rows, identity).within(self.table.read_computed(days))
-        same = [rows[column].eqNullSafe(known[column]) for column in identity]
-        new = checkpoint(rows.join(known, same, "left_anti"))
+        stored = self.table.read_computed(self.table.days_of(batch) if self._is_daily else None)
+        known = KeySet(batch, self._identity or batch.columns).within(stored)
+        new = checkpoint(self._distinct(batch, known))
         days = self.table.days_of(new)
         entered, record = self._entered(new, days, self.table.properties["newest_entries"])
-        self.table.append(entered, days, **record, **properties)
+        self.table.append(entered, days, arranged=self._is_daily, **record, **properties)
 
     def restate(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows` all there is of `days`, as a new entry. Only for tables that recount."""
@@ -78,6 +79,22 @@ class Ledger:
         entered, record = self._entered(distinct, days, self.table.properties["newest_entries"])
         self.table.replace_days(entered, days, **record)
 
+    @property
+    def _is_daily(self) -> bool:
+        return not self._identity or self.table.day_column in self._identity
+
+    def _distinct(self, batch: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """One shuffle drops copies and known rows and, if equals share a day, arranges the rest."""
+        identity = self._identity or batch.columns
+        rows = batch.selectExpr("*", "true AS _is_new")
+        if known is not None:
+            rows = union_all([rows, known.selectExpr(*identity, "false AS _is_new")])
+        if self._is_daily:
+            rows = self.table.arrange(rows, identity)
+        others = {name: f"first({name})" for name in batch.columns if name not in identity}
+        folded = aggregate(rows, identity, {"_is_new": "min(_is_new)", **others})
+        return folded.where("_is_new").select(*batch.columns)
+
     def _entered(
         self, rows: DataFrame, days: Collection[date], newest: dict[str, int]
     ) -> tuple[DataFrame, dict[str, Any]]:

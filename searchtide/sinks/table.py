@@ -14,7 +14,7 @@ progress (its *properties*), so data and progress can never disagree.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
@@ -137,23 +137,40 @@ class Table:
         days = union_all(rows.select(self.day_column) for rows in frames).distinct()
         return {row[0] for row in days.collect()}
 
-    def replace(self, rows: DataFrame, archive: DataFrame | None = None, **properties: Any) -> None:
+    def arrange(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Shuffle rows into even runs of days, keeping together those that are equal in `by`.
+
+        They can then be grouped by these columns and written as `arranged` with no other shuffle.
+        """
+        return rows.repartitionByRange(*dict.fromkeys([self.day_column, *by]))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        archive: DataFrame | None = None,
+        *,
+        arranged: bool = False,
+        **properties: Any,
+    ) -> None:
         """Make `rows` the table, followed by `archive` with the columns that it lacks as null."""
+        ready = rows if arranged else self._by_day(rows)
         if archive is None:
-            builds = [Build(self._write(rows))]
+            builds = [Build(self._write(ready))]
         else:
-            widened = rows.limit(0).unionByName(archive, allowMissingColumns=True)
-            computed, archived = map_concurrently(self._spark, self._write, [rows, widened])
+            widened = self._by_day(rows.limit(0).unionByName(archive, allowMissingColumns=True))
+            computed, archived = map_concurrently(self._spark, self._write, [ready, widened])
             builds = [Build(computed), Build(archived, is_archive=True)]
         self._commit(self.version, rows, builds, properties)
 
     def replace_days(self, rows: DataFrame, days: Collection[date], **properties: Any) -> None:
         """Make `rows` the computed rows of `days`. Files of other days are not touched."""
-        self._add(rows, days, days, properties)
+        self._add(self._by_day(rows), days, days, properties)
 
-    def append(self, rows: DataFrame, days: Collection[date], **properties: Any) -> None:
+    def append(
+        self, rows: DataFrame, days: Collection[date], *, arranged: bool = False, **properties: Any
+    ) -> None:
         """Add `rows`, which fall on `days`."""
-        self._add(rows, days, (), properties)
+        self._add(rows if arranged else self._by_day(rows), days, (), properties)
 
     def expose(self) -> None:
         """Point the table's view, if it has one, at the table as it is now."""
@@ -203,19 +220,26 @@ class Table:
         if len(partial) <= MAX_BUILDS:
             return
         small = sorted(partial, key=lambda build: build.writes)[: MAX_BUILDS // 2 + 1]
-        rows = self._read(version, small)
+        rows = self._by_day(self._read(version, small))
         days = frozenset().union(*(build.days - build.superseded for build in small))
         merged = Build(self._write(rows), days, writes=sum(build.writes for build in small))
         others = [build for build in version.builds if build not in small]
         self._commit(version, rows, [*others, merged], version.properties)
 
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Bring each day's rows together, or every task would write a file for every day."""
+        day = self.day_column
+        if day is None:
+            return rows
+        return rows.hint("rebalance", day)
+
     def _write(self, rows: DataFrame) -> str:
         name = self._builds.new_name()
         path = (self._builds / name).path
         if self.day_column is None:
             rows.write.parquet(path)
         else:
-            rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column).parquet(path)
+            rows.write.partitionBy(self.day_column).parquet(path)
         return name
 
     def _commit(

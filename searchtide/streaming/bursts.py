@@ -52,7 +52,7 @@ def _update_bursts(sources: Sources, target: Target, rules: Rules) -> DataStream
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch_days = bursts.days_of(batch.selectExpr("date(moment) AS end_date"))
         parts = checkpoint(_merge_intervals(_intervals(batch, batch_days, bursts)))
-        members.add(_candidate_members(batch, parts, members))
+        members.add(checkpoint(_candidate_members(batch, parts, members).distinct()))
         rows = _grown_bursts(parts, members.since(members.accounted_in(bursts)))
         days = bursts.days_of(parts.selectExpr("date(burst_end) AS end_date"))
         if bursts.exists():
