@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from searchtide.functions.funnel import FULL_FUNNEL, POSITION_SUMS
 from searchtide.functions.text import fingerprint
 from searchtide.marts.intent import FLAG_COLUMNS, UNSCORED_FLAGS, flag_scores
-from searchtide.marts.searches import count_sessions, normalise_searches, search_base_rows
+from searchtide.marts.searches import normalise_searches, search_base_rows
 from searchtide.marts.volume import bucket_terms
+from searchtide.operators.distinct import count_distinct
 from searchtide.operators.lineage import checkpoint
-from searchtide.operators.lookup import lookup
+from searchtide.operators.lookup import salt_groups
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sources.tables import Sources
 
@@ -30,6 +31,8 @@ DASHBOARD_KEYS = (*_SEARCH_KEYS, "volume_bucket", "is_user_id_null", *FLAG_COLUM
 DASHBOARD_MEASURES = (*FULL_FUNNEL, *POSITION_SUMS)
 
 _VOLUME = "term_sessions"
+_SALT = "term_salt"
+_SALTED_TERM = ["search_term", _SALT]
 
 
 def term_labels(buckets: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -44,13 +47,16 @@ def term_labels(buckets: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RU
 def dashboard_rows(searches: DataFrame, labels: DataFrame, approximate: bool = False) -> DataFrame:
     """The computed dashboard rows for some rows of the search base.
 
-    Searches are counted into cells first and labelled afterwards, so labels never pass through
-    the counting shuffles and conflicting scores repeat cells rather than searches. Most cells hold
-    one session, too few for a sketch to pay, so `approximate` counts short fingerprints of the ids.
+    One shuffle by term, with hot terms split between cells, serves to count the cells and then to
+    label them. So conflicting scores repeat cells rather than searches. Most cells hold one
+    session, too few for a sketch to pay, so `approximate` counts short fingerprints of the ids.
     """
     if approximate:
         searches = searches.withColumn("search_id", F.expr(fingerprint("search_id")))
-    return _label(count_sessions(searches, CELL_KEYS, FULL_FUNNEL, POSITION_SUMS), labels)
+    searches, labels = _salted(searches, labels)
+    keys = [*CELL_KEYS, _SALT]
+    cells = count_distinct(searches, keys, "search_id", FULL_FUNNEL, POSITION_SUMS, _SALTED_TERM)
+    return _label(cells, labels)
 
 
 def computed_dashboard(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -69,9 +75,15 @@ def relabelled_terms(earlier: DataFrame, labels: DataFrame) -> DataFrame:
 
 def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Give published dashboard rows new labels; all counts stay as they are."""
-    return _label(rows.selectExpr(*CELL_KEYS, *DASHBOARD_MEASURES).distinct(), labels)
+    cells, labels = _salted(rows.selectExpr(*CELL_KEYS, *DASHBOARD_MEASURES), labels)
+    return _label(cells.distinct(), labels)
+
+
+def _salted(rows: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return salt_groups(rows, labels, ["search_term"], CELL_KEYS, _VOLUME, _SALT)
 
 
 def _label(cells: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = lookup(cells, labels.drop(_VOLUME), ["search_term"], skew_of=labels, weight=_VOLUME)
+    """A task hashes its share of the labels, so that the far more numerous cells are not sorted."""
+    labelled = cells.join(labels.drop(_VOLUME).hint("shuffle_hash"), _SALTED_TERM, "left")
     return labelled.fillna(UNSCORED_FLAGS).selectExpr(*DASHBOARD_KEYS, *DASHBOARD_MEASURES)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from searchtide.functions.dates import among_days
 from searchtide.operators.combine import union_all
 from searchtide.operators.concurrency import map_concurrently
+from searchtide.operators.packing import shuffle_packed
 from searchtide.sinks.folders import Folder
 
 # Beyond this many builds for single days, some are merged so that reading stays quick.
@@ -231,7 +232,7 @@ class Table:
         day = self.day_column
         if day is None:
             return rows
-        return rows.hint("rebalance", day)
+        return shuffle_packed(rows, lambda packed: packed.hint("rebalance", day), [day])
 
     def _write(self, rows: DataFrame) -> str:
         name = self._builds.new_name()
