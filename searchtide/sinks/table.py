@@ -232,6 +232,9 @@ class Table:
         day = self.day_column
         if day is None:
             return rows
+        # The hint is ignored without adaptive execution, which a stream with state turns off.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+            return self.arrange(rows, rows.columns)
         return shuffle_packed(rows, lambda packed: packed.hint("rebalance", day), [day])
 
     def _write(self, rows: DataFrame) -> str:

@@ -12,7 +12,7 @@ from searchtide.marts.attribution import checkouts_with_stores, order_values, se
 from searchtide.marts.searches import normalise_searches
 from searchtide.operators.combine import aggregate, union_all
 from searchtide.operators.lineage import checkpoint
-from searchtide.operators.lookup import KeySet, lookup, lookup_many
+from searchtide.operators.lookup import KeySet, fits_broadcast, lookup_many
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.ledger import Ledger
 from searchtide.sinks.target import TableSpec, Target
@@ -59,8 +59,11 @@ def _update_orders(sources: Sources, target: Target, rules: Rules) -> DataStream
         days = table.days_of(changed.selectExpr("explode(days) AS event_date"))
         rows = changed.drop("days")
         if table.exists():
-            key = ["order_uuid"]
-            standing = lookup(table.read_computed(days), changed.select(*key), key, "left_anti")
+            # A second use of the batch in one plan would miss its cache and update the state again.
+            keys = checkpoint(changed.select("order_uuid"))
+            # Both sides hold an order once, so there is no hot key to look for.
+            keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+            standing = table.read_computed(days).join(keys, "order_uuid", "left_anti")
             rows = rows.unionByName(standing)
         table.replace_days(rows, days, batch_id=batch_id)
 

@@ -104,6 +104,15 @@ def test_order_moves_to_the_day_of_an_earlier_event_that_comes_last(feed):
     assert orders.collect() == [("o1", NOON, NOON.date(), 2, None, False)]
 
 
+def test_orders_are_not_written_as_a_file_per_task_and_day(feed):
+    for batch in range(2):
+        times = {f"o{batch}-{n}": later(days=n % 10) for n in range(200)}
+        events = [checkout(order, conversion_event_time=at) for order, at in times.items()]
+        orders = feed(ORDERS_JOB, attribution_events=events)
+    assert orders.count() == 400
+    assert len(orders.inputFiles()) < 10 + int(orders.sparkSession.conf.get(SHUFFLE_TASKS_SETTING))
+
+
 def test_search_still_meets_a_checkout_that_came_months_before_it(feed):
     events = [checkout(conversion_event_time=at) for at in (later(hours=1), later(days=90))]
     assert feed(MATCHES_JOB, attribution_events=events).count() == 0
