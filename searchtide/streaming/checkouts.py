@@ -36,6 +36,7 @@ _PAIR = ("search_event_id", "attribution_event_id")
 _DATED_PAIR = (*_PAIR, "dte")
 _WINDOW = interval_literal(CHECKOUT_WINDOW)
 _SLOT = time_slot("moment", CHECKOUT_WINDOW)
+_SLOT_KEY = [*_SESSION, _SLOT]
 
 
 def _update_orders(sources: Sources, target: Target, rules: Rules) -> DataStreamWriter:
@@ -94,17 +95,29 @@ def _update_matches(sources: Sources, target: Target, rules: Rules) -> DataStrea
     def apply(batch: DataFrame, batch_id: int) -> None:
         events.add(batch)
         entry = events.accounted_in(table)
-        reach = events.since(entry).selectExpr(
-            *_SESSION, f"explode(array(moment - {_WINDOW}, moment, moment + {_WINDOW})) AS moment"
-        )
-        days = events.table.days_of(reach.selectExpr("date(moment) AS dte"))
-        near = KeySet(reach, [*_SESSION, _SLOT]).within(events.on_days(days))
+        days = events.table.days_of(_reach(events.since(entry)).selectExpr("date(moment) AS dte"))
+        candidates = _around_checkouts(events.on_days(days))
+        near = KeySet(_reach(candidates.where(f"entry > {entry}")), _SLOT_KEY).within(candidates)
         matches = checkpoint(_match(checkpoint(near.selectExpr("*", f"entry > {entry} AS is_new"))))
         upsert(table, matches, _DATED_PAIR, _closest_matches, batch_id=batch_id, **events.receipt)
 
     return once_per_batch(_session_events(sources, rules), table, apply)
 
 
+def _reach(events: DataFrame) -> DataFrame:
+    """A moment in each slot of an event's session in which it can have a match."""
+    moments = f"array(moment - {_WINDOW}, moment, moment + {_WINDOW})"
+    return events.selectExpr(*_SESSION, f"explode({moments}) AS moment")
+
+
+def _around_checkouts(events: DataFrame) -> DataFrame:
+    """All checkouts, and the searches that one may follow. Most have none and need no shuffle."""
+    slots = events.where("NOT is_search").selectExpr(
+        *_SESSION, f"explode(array(moment - {_WINDOW}, moment)) AS moment"
+    )
+    return KeySet(slots, _SLOT_KEY).within(events)
+
+
 def _session_events(sources: Sources, rules: Rules) -> DataFrame:
     searches = normalise_searches(sources["search_facts"], rules).selectExpr(
         *_SESSION, "search_event_id AS id", "search_event_start_ts AS moment", "true AS is_search"

@@ -113,6 +113,13 @@ def test_orders_are_not_written_as_a_file_per_task_and_day(feed):
     assert len(orders.inputFiles()) < 10 + int(orders.sparkSession.conf.get(SHUFFLE_TASKS_SETTING))
 
 
+def test_searches_that_no_checkout_follows_are_not_joined(feed, monkeypatch):
+    matched = counting(monkeypatch, checkouts_module, "_match")
+    idle = [search(search_event_id=n, session_id=f"idle {n}") for n in range(2, 30)]
+    pairs = feed(MATCHES_JOB, search_facts=[search(), *idle], attribution_events=[checkout()])
+    assert (pairs.drop("dte").collect(), matched) == ([(1, 1, 0)], [2])
+
+
 def test_search_still_meets_a_checkout_that_came_months_before_it(feed):
     events = [checkout(conversion_event_time=at) for at in (later(hours=1), later(days=90))]
     assert feed(MATCHES_JOB, attribution_events=events).count() == 0
