@@ -76,7 +76,7 @@ def relabelled_terms(earlier: DataFrame, labels: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Give published dashboard rows new labels; all counts stay as they are."""
     cells, labels = _salted(rows.selectExpr(*CELL_KEYS, *DASHBOARD_MEASURES), labels)
-    return _label(cells.distinct(), labels)
+    return _label(cells.repartition(*_SALTED_TERM).distinct(), labels)
 
 
 def _salted(rows: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -23,7 +23,7 @@ from searchtide.plans.incremental import (
 )
 from searchtide.plans.landing import EVENT_TIMES, land_sources
 from tests.made_up import NOON, checkout, search, visit, write_tables
-from tests.support import assert_same_rows, counting, expected, records
+from tests.support import assert_same_rows, counting, expected, plan_of, records
 
 MARCH = datetime(2024, 3, 1)
 DAYS = [NOON + timedelta(days=offset) for offset in range(3)]
@@ -133,6 +133,14 @@ def test_change_feed_turns_the_old_build_into_the_new(spark, awkward_dir):
     assert_same_rows(dashboard_change_feed(spark, awkward_dir), wanted)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_relabelling_shuffles_rows_and_labels_once_each(awkward, target, capsys):
+    rows = merge_dashboard(awkward, target).read_computed()
+    relabelled = incremental.relabel(rows, target.table(incremental.DASHBOARD_LABELS).read())
+    assert plan_of(relabelled, capsys).count("Exchange hashpartitioning") == 2
+    assert_same_rows(relabelled, records(rows))
+
+
 def test_merge_recounts_days_that_a_backfill_built_from_other_scores(spark, tmp_path, target):
     folder = write_tables(tmp_path, search_facts=[search()])
     sources = Sources.from_folder(spark, folder)
