@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtide.marts.dashboard import DASHBOARD_KEYS, DASHBOARD_MEASURES, computed_dashboard
 from searchtide.operators.combine import aggregate
 from searchtide.operators.concurrency import map_concurrently
+from searchtide.operators.packing import shuffle_packed
 from searchtide.rules import DEFAULT_RULES, Rules
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sources.tables import Sources
 
 DASHBOARD_CHANGES = TableSpec("search_dashboard_changes", day_column="dte")
 
+# However hot a term is, its rows of one day are bounded by the places and kinds of search.
+_DAILY_TERM = ("dte", "search_term")
+
 
 def compare_dashboards(old: DataFrame, new: DataFrame) -> DataFrame:
     """The groups that differ between the computed rows of two builds, null keys being equal.
@@ -25,6 +29,8 @@ def compare_dashboards(old: DataFrame, new: DataFrame) -> DataFrame:
         sides |= {f"old_{name}": f"min_by({name}, is_new)", name: f"max_by({name}, is_new)"}
     same = " AND ".join(f"old_{name} <=> {name}" for name in DASHBOARD_MEASURES)
     change_type = "if(in_old, if(in_new, 'update', 'delete'), 'insert')"
+    # A group has one row per build, so aggregating before the shuffle would only widen the rows.
+    both = shuffle_packed(both, lambda packed: packed.repartition(*_DAILY_TERM), _DAILY_TERM)
     changed = aggregate(both, DASHBOARD_KEYS, sides).where(f"NOT (in_old AND in_new AND {same})")
     return changed.selectExpr(f"{change_type} AS change_type", *DASHBOARD_KEYS, *DASHBOARD_MEASURES)
 
