@@ -42,8 +42,9 @@ def test_ledger_shuffles_each_batch_once(spark, target, monkeypatch, capsys):
     monkeypatch.setattr(ledger, "checkpoint", lambda rows: checkpoint(noted(rows)))
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, at: (noted(to._df), write(to, at)))
     notes = ledger.Ledger(target.table(TableSpec("notes", day_column="dte")))
+    day = "date_add(DATE'2024-01-01', int(id % 2)) AS dte"
     for size in (10, 20):
-        notes.add(spark.range(100).selectExpr("DATE'2024-01-01' dte", f"nullif(id % {size}, 0) n"))
+        notes.add(spark.range(100).selectExpr(day, f"nullif(id % {size}, 0) n"))
     assert (notes.since(0).count(), notes.since(1).count()) == (20, 10)
     assert len(SHUFFLE.findall("".join(plans))) == 2
 
