@@ -7,6 +7,7 @@ days twice, without and with the new events, and applying the difference to stor
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from searchtide.marts.usage import (
     DEVICE_DAY,
@@ -21,7 +22,7 @@ from searchtide.operators.combine import union_all
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import KeySet
 from searchtide.rules import Rules
-from searchtide.sinks.ledger import Ledger
+from searchtide.sinks.ledger import Addition, Ledger
 from searchtide.sinks.target import TableSpec, Target
 from searchtide.sources.tables import Sources
 
@@ -34,9 +35,14 @@ class RunningUsage:
         self.events = Ledger(target.table(TableSpec(f"{spec.name}_events", "dte", internal=True)))
         self._subtotals = target.table(TableSpec(f"{spec.name}_subtotals", "dte", internal=True))
 
-    def publish(self, archive: DataFrame | None = None, **properties: Any) -> None:
-        """Account for all events. With none that is new and no properties, nothing is written."""
-        self._update_subtotals()
+    def publish(
+        self, archive: DataFrame | None = None, added: Addition | None = None, **properties: Any
+    ) -> None:
+        """Account for all events. With none that is new and no properties, nothing is written.
+
+        `added` is what the last `events.add` returned, which then need not be read back.
+        """
+        self._update_subtotals(added)
         entry, receipt = self.events.accounted_in(self.table), self.events.receipt
         days = self.events.days_since(entry)
         rows = usage_totals(self._subtotals.read_computed(days))
@@ -45,14 +51,17 @@ class RunningUsage:
         elif days or properties:
             self.table.replace_days(rows, days, **receipt, **properties)
 
-    def _update_subtotals(self) -> None:
+    def _update_subtotals(self, added: Addition | None) -> None:
         entry, receipt = self.events.accounted_in(self._subtotals), self.events.receipt
         days = self.events.days_since(entry)
         if not entry:
             self._subtotals.replace(_subtotals(self.events.on_days(days)), **receipt)
         elif days:
-            affected = checkpoint(affected_events(self.events.on_days(days), f"entry > {entry}"))
-            before, after = _subtotals(affected.where(f"entry <= {entry}")), _subtotals(affected)
+            # After a failure the subtotals can lack more than the last entry.
+            if added is None or added.since != entry:
+                added = self.events.added_since(entry)
+            affected = checkpoint(affected_events(added.earlier, added.new))
+            before, after = _subtotals(affected), _subtotals(affected.unionByName(added.new))
             amended = amend_subtotals(self._subtotals.read_computed(days), before, after)
             self._subtotals.replace_days(amended, days, **receipt)
 
@@ -63,12 +72,21 @@ def usage_events(sources: Sources, rules: Rules) -> DataFrame:
     return union_all([visits, activity_rows(sources, rules).selectExpr("*", "false AS is_visit")])
 
 
-def affected_events(events: DataFrame, is_new: str) -> DataFrame:
-    """The whole day of each device with a new event, and of any that shares an id with one."""
-    new = events.where(is_new)
-    with_id = events.where("id IS NOT NULL")
-    ids = KeySet(KeySet(new, DEVICE_DAY).within(with_id), ["dte", "id"])
-    return KeySet(new.unionByName(ids.within(with_id)), DEVICE_DAY).within(events)
+def affected_events(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored events that have to be counted again beside the new ones, found in two scans.
+
+    A device's whole day is taken if the device is *active*, with a new event, or has the id of one.
+    Other uses of an active device's earlier ids are taken as well, to show that these are shared.
+    """
+    events = KeySet(new, DEVICE_DAY).mark(stored, "is_active")
+    new_ids = KeySet(new.where("id IS NOT NULL"), ["dte", "id"])
+    near = new_ids.mark(events.where("id IS NOT NULL"), "is_reused").where("is_active OR is_reused")
+    leads = near.selectExpr("dte", "if(is_active, id, device_id) AS link")
+    links = KeySet(leads, ["dte", "link"])
+    for column in ("device_id", "id"):
+        events = links.mark(events.withColumn("link", F.col(column)), f"by_{column}")
+    wanted = "is_active OR by_device_id OR (by_id AND id IS NOT NULL)"
+    return events.where(wanted).select(*stored.columns)
 
 
 def _subtotals(events: DataFrame) -> DataFrame:

@@ -1,17 +1,34 @@
 """What an incremental job has taken in so far, and which of it a table has yet to account for."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from searchtide.functions.dates import among_days
 from searchtide.operators.combine import aggregate, union_all
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import KeySet
 from searchtide.sinks.table import Table
 
 
+@dataclass(frozen=True)
+class Addition:
+    """What a ledger has gained after one of its entries.
+
+    Attributes:
+        since: the number of that entry.
+        new: the rows of all later entries, checkpointed.
+        earlier: the other rows of their days.
+    """
+
+    since: int
+    new: DataFrame
+    earlier: DataFrame
+
+
 class Ledger:
     """A growing set of distinct rows, kept by day, each with the number of its `entry`.
 
@@ -48,6 +65,11 @@ class Ledger:
         """The rows that were added after an entry."""
         return self.on_days(self.days_since(entry)).where(f"entry > {entry}")
 
+    def added_since(self, entry: int) -> Addition:
+        """The rows `since` an entry, read back once, beside those that their days had before."""
+        earlier = self.on_days(self.days_since(entry)).where(f"entry <= {entry}")
+        return Addition(entry, checkpoint(self.since(entry)), earlier)
+
     def on_days(self, days: Collection[date]) -> DataFrame:
         """All rows of some days."""
         return self.table.read_computed(days)
@@ -58,20 +80,26 @@ class Ledger:
         record["first_entry"] = record["entry"]
         self.table.replace(entered, arranged=self._is_daily, **record, **properties)
 
-    def add(self, batch: DataFrame, **properties: Any) -> None:
+    def add(self, batch: DataFrame, **properties: Any) -> Addition | None:
         """Enter the rows of a batch that are not there yet. Only their likely equals are shuffled.
 
-        The batch is evaluated several times, so persist a costly one.
+        The batch is evaluated several times, so persist a costly one. Returns what was added, so
+        that it need not be read back, unless this is the ledger's first entry.
         """
         if not self.table.exists():
             self.restart(batch, **properties)
-            return
+            return None
         stored = self.table.read_computed(self.table.days_of(batch) if self._is_daily else None)
         known = KeySet(batch, self._identity or batch.columns).within(stored)
+        if self._is_daily:
+            # Arranging rows samples them first, which would scan the stored days a second time.
+            known = checkpoint(known)
         new = checkpoint(self._distinct(batch, known))
         days = self.table.days_of(new)
         entered, record = self._entered(new, days, self.table.properties["newest_entries"])
         self.table.append(entered, days, arranged=self._is_daily, **record, **properties)
+        earlier = stored.where(among_days(self.table.day_column, days))
+        return Addition(record["entry"] - 1, entered, earlier)
 
     def restate(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make `rows` all there is of `days`, as a new entry. Only for tables that recount."""

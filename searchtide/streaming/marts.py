@@ -47,8 +47,8 @@ def _update_usage(sources: Sources, target: Target, rules: Rules) -> DataStreamW
     usage = RunningUsage(target, LIVE_USAGE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        usage.events.add(batch)
-        usage.publish(batch_id=batch_id)
+        added = usage.events.add(batch)
+        usage.publish(added=added, batch_id=batch_id)
 
     return once_per_batch(usage_events(sources, rules), usage.table, apply)
 
