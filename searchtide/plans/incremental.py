Read new searches once per merge in dashboard_incremental_merge

Symptom: The two merges of dashboard_incremental_merge scanned the whole of search_facts 15 times, however few of its rows were new.
Evidence: At ten times sf0.1 that table made up 24.2 of the 32.4 million rows read. The bucket and the dashboard ledger each looked up the newest load, then evaluated the batch anew for its days, its keys, the range sample and the shuffle.
Fix: A dashboard merge checkpoints the needed columns of the new searches once. Both ledgers share those rows and the newest load time if they have got equally far; otherwise each reads its own range.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1606 -> 1532 s, shuffle 5.01 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 2.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 956 -> 956 MB; at 6 GB of input CPU 4993 -> 4663 s, shuffle 29.41 -> 29.42 GB, spill 0.00 -> 0.00 GB, read 35.90 -> 17.83 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1619 -> 1441 s, shuffle 4.88 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 2.87 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -25,7 +25,7 @@ from searchtide.marts.volume import add_sessions
 from searchtide.operators.combine import union_all
 from searchtide.operators.lineage import checkpoint
 from searchtide.operators.lookup import KeySet, lookup
-from searchtide.plans.progress import as_taken, days_out_of_step, out_of_step, take_loads
+from searchtide.plans.progress import Loads, as_taken, days_out_of_step, out_of_step, take_loads
 from searchtide.plans.publish import BUCKET_TABLE, DASHBOARD_TABLE, USAGE_TABLE, dashboard_period
 from searchtide.plans.running_usage import RunningUsage, usage_events
 from searchtide.rules import DEFAULT_RULES, Rules
@@ -63,7 +63,8 @@ def merge_usage(
     with target.exclusive():
         usage = RunningUsage(target, USAGE_TABLE)
         events, table = usage.events, usage.table
-        take_loads(events, table, sources, USAGE_SOURCES, usage_events, rules, loaded_before)
+        loads = Loads(sources, USAGE_SOURCES, usage_events, rules, loaded_before)
+        take_loads(events, table, loads, USAGE_SOURCES)
         usage.publish(sources["usage_archive"])
         return table
 
@@ -77,7 +78,8 @@ def merge_buckets(
     """Add newly loaded sessions to their terms and bucket all terms again."""
     with target.exclusive():
         sources, rules = dashboard_period(sources, target, rules)
-        return _advance_buckets(sources, target, rules, loaded_before)
+        loads = Loads(sources, ["search_facts"], _loaded_searches, rules, loaded_before)
+        return _advance_buckets(loads, target, rules)
 
 
 def merge_dashboard(
@@ -93,15 +95,17 @@ def merge_dashboard(
     """
     with target.exclusive():
         sources, rules = dashboard_period(sources, target, rules)
-        buckets = _advance_buckets(sources, target, rules, loaded_before)
+        loads = Loads(sources, ["search_facts"], _shared_searches, rules, loaded_before)
+        buckets = _advance_buckets(loads, target, rules)
         table, searches = target.table(DASHBOARD_TABLE), Ledger(target.table(DASHBOARD_SEARCHES))
-        take_loads(searches, table, sources, _DASHBOARD_SOURCES, _searches, rules, loaded_before)
+        take_loads(searches, table, loads, _DASHBOARD_SOURCES, _searches)
         known = as_taken(searches, sources, _DASHBOARD_SOURCES)
         labels = checkpoint(term_labels(buckets.read(), known["term_scores"], rules))
         recorded = target.table(DASHBOARD_LABELS)
         if searches.accounted_in(table):
             if days := days_out_of_step(table):
-                searches.restate(_searches(known, rules).where(among_days("dte", days)), days)
+                again = _loaded_searches(known, rules).where(among_days("dte", days))
+                searches.restate(_searches(again), days)
             _restate_dashboard(table, searches, sources, recorded, labels)
         else:
             rows = _count_cells(searches.since(0), sources, labels)
@@ -158,9 +162,18 @@ def dashboard_incremental_merge(
     return merge_dashboard(sources, target, rules).read()
 
 
-def _searches(sources: Sources, rules: Rules) -> DataFrame:
+def _loaded_searches(sources: Sources, rules: Rules) -> DataFrame:
     searches = normalise_searches(sources["search_facts"], rules)
-    return searches.select(*_CELLS, "district_id", "search_id", *_OUTCOME)
+    return searches.select(*_CELLS, "district_id", "search_id", *_OUTCOME, "loaded_at")
+
+
+def _shared_searches(sources: Sources, rules: Rules) -> DataFrame:
+    """Two ledgers evaluate a batch several times each, and every time would scan the source."""
+    return checkpoint(_loaded_searches(sources, rules))
+
+
+def _searches(loaded: DataFrame) -> DataFrame:
+    return loaded.drop("loaded_at")
 
 
 def _count_cells(searches: DataFrame, sources: Sources, labels: DataFrame) -> DataFrame:
@@ -193,12 +206,10 @@ def _restate_dashboard(
     table.replace_days(rows, days, **_record(searches, recorded, labels), **out_of_step([]))
 
 
-def _advance_buckets(
-    sources: Sources, target: Target, rules: Rules, before: datetime | None
-) -> Table:
+def _advance_buckets(loads: Loads, target: Target, rules: Rules) -> Table:
     table = target.table(BUCKET_TABLE)
     counted = Ledger(target.table(COUNTED_SESSIONS), ["search_term", "search_id"])
-    take_loads(counted, table, sources, ["search_facts"], _sessions, rules, before)
+    take_loads(counted, table, loads, ["search_facts"], _sessions)
     entry = counted.accounted_in(table)
     if not entry or counted.days_since(entry):
         new = counted.since(entry).selectExpr(
@@ -208,6 +219,5 @@ def _advance_buckets(
     return table
 
 
-def _sessions(sources: Sources, rules: Rules) -> DataFrame:
-    searches = normalise_searches(sources["search_facts"], rules)
-    return searches.selectExpr("search_term", "search_id", "date(loaded_at) AS load_date")
+def _sessions(loaded: DataFrame) -> DataFrame:
+    return loaded.selectExpr("search_term", "search_id", "date(loaded_at) AS load_date")

@@ -1,6 +1,6 @@
 """How far loading has got in each source, as recorded with a merge's ledger."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,29 +17,71 @@ from searchtide.sources.tables import Sources
 LOAD_OVERLAP = timedelta(hours=3)
 
 
+class Loads:
+    """The loads that one merge may take. Ledgers that have got equally far share their reading.
+
+    Args:
+        sources: the tables to read.
+        names: those of them that `extract` reads.
+        extract: makes the rows from which the ledgers take theirs.
+        rules: the business rules.
+        before: where the loads end, or None for all.
+    """
+
+    def __init__(
+        self,
+        sources: Sources,
+        names: Sequence[str],
+        extract: Callable[[Sources, Rules], DataFrame],
+        rules: Rules,
+        before: datetime | None,
+    ) -> None:
+        self.rules = rules
+        self._sources, self._names, self._extract, self._before = sources, names, extract, before
+        self._rows: dict[tuple[datetime | None, ...], DataFrame] = {}
+        self._newest: dict[tuple[str, datetime | None], datetime | None] = {}
+
+    def rows(self, since: Mapping[str, datetime]) -> DataFrame:
+        """What `extract` makes of the loads from each source's moment on, or else of all."""
+        key = tuple(since.get(name) for name in self._names)
+        if key not in self._rows:
+            self._rows[key] = self._extract(self._loaded(self._names, since), self.rules)
+        return self._rows[key]
+
+    def newest(self, names: Sequence[str], since: Mapping[str, datetime]) -> dict[str, datetime]:
+        """The newest load time of each named source that has rows from its moment on."""
+        if unread := [name for name in names if (name, since.get(name)) not in self._newest]:
+            new = self._loaded(unread, since)
+            found = union_all(new[n].selectExpr(f"'{n}' AS name", "max(loaded_at)") for n in unread)
+            self._newest |= {(name, since.get(name)): at for name, at in found.collect()}
+        return {name: at for name in names if (at := self._newest[name, since.get(name)])}
+
+    def _loaded(self, names: Sequence[str], since: Mapping[str, datetime]) -> Sources:
+        sources = self._sources
+        for name in names:
+            sources = sources.loaded([name], since.get(name), self._before)
+        return sources
+
+
 def take_loads(
     ledger: Ledger,
     table: Table,
-    sources: Sources,
+    loads: Loads,
     names: Sequence[str],
-    extract: Callable[[Sources, Rules], DataFrame],
-    rules: Rules,
-    before: datetime | None,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Enter what `extract` makes of the named sources' new loads, with a mark for each source.
+    """Enter what `narrow` keeps of the new loads, with a mark for each of the named sources.
 
     The ledger starts over if the rules have changed or another job has replaced the table.
     """
-    resumes = ledger.accounted_in(table) and ledger.table.properties["under_rules"] == repr(rules)
+    rules = repr(loads.rules)
+    resumes = ledger.accounted_in(table) and ledger.table.properties["under_rules"] == rules
     marks = _load_marks(ledger) if resumes else {}
-    for name in names:
-        since = marks[name] - LOAD_OVERLAP if name in marks else None
-        sources = sources.loaded([name], since, before)
-    newest = union_all(sources[n].selectExpr(f"'{n}' AS name", "max(loaded_at)") for n in names)
-    marks |= {name: max(at, marks.get(name, at)) for name, at in newest.collect() if at}
+    since = {name: mark - LOAD_OVERLAP for name, mark in marks.items()}
+    marks |= {name: max(at, marks.get(name, at)) for name, at in loads.newest(names, since).items()}
     enter = ledger.add if resumes else ledger.restart
     loaded_until = {name: moment.isoformat() for name, moment in marks.items()}
-    enter(extract(sources, rules), loaded_until=loaded_until, under_rules=repr(rules))
+    enter(narrow(loads.rows(since)), loaded_until=loaded_until, under_rules=rules)
 
 
 def as_taken(ledger: Ledger, sources: Sources, names: Sequence[str]) -> Sources:

@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 
 import duckdb
+from pyspark.sql import DataFrameWriter
 
 from searchtide.definitions import definition_sql
 from searchtide.operators.lookup import BROADCAST_BYTES_SETTING
@@ -57,6 +58,27 @@ def counting(monkeypatch, module, name, argument=0):
     return counts
 
 
+def actions_scanning(monkeypatch, spark, table):
+    """Note, in the returned list, each collect, checkpoint and write that scans a source table."""
+    frame, actions = type(spark.range(0)), []
+
+    def watch(owner, name):
+        action = getattr(owner, name)
+
+        def watched(self, *arguments):
+            rows = self if owner is frame else self._df
+            if any(f"/{table}.parquet" in file for file in rows.inputFiles()):
+                actions.append(name)
+            return action(self, *arguments)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(frame, "collect")
+    watch(frame, "checkpoint")
+    watch(DataFrameWriter, "parquet")
+    return actions
+
+
 def plan_of(frame, capsys):
     frame.explain()
     return capsys.readouterr().out

@@ -23,7 +23,7 @@ from searchtide.plans.incremental import (
 )
 from searchtide.plans.landing import EVENT_TIMES, land_sources
 from tests.made_up import NOON, checkout, search, visit, write_tables
-from tests.support import assert_same_rows, counting, expected, plan_of, records
+from tests.support import actions_scanning, assert_same_rows, counting, expected, plan_of, records
 
 MARCH = datetime(2024, 3, 1)
 DAYS = [NOON + timedelta(days=offset) for offset in range(3)]
@@ -68,6 +68,28 @@ def test_dashboard_merge_restates_only_the_days_of_a_newly_scored_term(spark, tm
     assert merge_dashboard(sources, target).version.number == 2
 
 
+def test_dashboard_merge_scans_the_searches_once_beside_their_load_times(
+    spark, awkward, awkward_dir, target, monkeypatch
+):
+    scans = actions_scanning(monkeypatch, spark, "search_facts")
+    merge_dashboard(awkward, target, loaded_before=MARCH)
+    table = merge_dashboard(awkward, target)
+    assert scans == ["collect", "checkpoint"] * 2
+    assert_same_rows(table.read(), expected(awkward_dir, "search_dashboard"))
+
+
+def test_dashboard_merge_catches_up_with_buckets_that_are_ahead(spark, tmp_path, target):
+    odd = [search(loaded_at=DAYS[1], **{name: None}) for name in ("search_term", "device_id")]
+    unreported = search(search_type=None, loaded_at=MARCH)
+    folder = write_tables(tmp_path, search_facts=[search(), *odd, *odd, unreported])
+    sources = Sources.from_folder(spark, folder)
+    merge_dashboard(sources, target, loaded_before=DAYS[1])
+    merge_buckets(sources, target)
+    assert_same_rows(merge_dashboard(sources, target).read(), expected(folder, "search_dashboard"))
+    for spec in (incremental.COUNTED_SESSIONS, incremental.DASHBOARD_SEARCHES):
+        assert target.table(spec).properties["loaded_until"] == {"search_facts": MARCH.isoformat()}
+
+
 @pytest.mark.parametrize("name", MERGES)
 def test_late_rows_under_a_seen_load_time_are_merged(spark, tmp_path_factory, target, name):
     first = {"search_facts": [search()], "daily_visitors": [visit(loaded_at=MARCH)]}
