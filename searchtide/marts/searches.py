Read the searches once per refresh in catalog_publish

Symptom: Each full refresh scanned, filtered and normalised search_facts four times: for the buckets, for the dashboard and twice for usage.
Evidence: At ten times sf0.1 the three refreshes of catalog_publish scanned that table 9 times, which made up 14.3 of the 23.6 million rows read.
Fix: A refresh that has all three tables to build for the same period checkpoints the needed columns of the normalised searches and passes them to each build. In a resumed run, or if that reading fails, each build reads its own as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1788 -> 1787 s, shuffle 8.33 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.25 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 975 -> 975 MB; at 6 GB of input CPU 6193 -> 6303 s, shuffle 49.18 -> 49.18 GB, spill 0.00 -> 0.00 GB, read 26.28 -> 13.36 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 967 -> 967 MB; with hot keys, at 1 GB of input CPU 1630 -> 1794 s, shuffle 8.16 -> 8.17 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 1044 -> 1044 MB.

@@ -110,13 +110,21 @@ def read_searches(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 
 
 def search_base_rows(
-    sources: Sources, rules: Rules = DEFAULT_RULES, days: Collection[date] | None = None
+    sources: Sources,
+    rules: Rules = DEFAULT_RULES,
+    days: Collection[date] | None = None,
+    searches: DataFrame | None = None,
 ) -> DataFrame:
-    """Normalised searches of all or some days, with their district's name if it is known."""
-    searches = normalise_searches(sources["search_facts"], rules)
+    """Normalised searches of all or some days, with their district's name if it is known.
+
+    Given `searches` that are normalised already, the result lacks the columns that they lack.
+    """
+    if searches is None:
+        searches = normalise_searches(sources["search_facts"], rules)
     if days is not None:
         searches = searches.where(among_days("dte", days))
-    return lookup(searches, sources["districts"], ["district_id"]).selectExpr(*SEARCH_BASE_COLUMNS)
+    named = lookup(searches, sources["districts"], ["district_id"])
+    return named.selectExpr(*(name for name in SEARCH_BASE_COLUMNS if name in named.columns))
 
 
 def count_sessions(

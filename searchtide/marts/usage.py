@@ -69,10 +69,14 @@ USAGE_MEASURES = (
 
 
 def usage_rows(
-    sources: Sources, rules: Rules = DEFAULT_RULES, approximate: bool = False
+    sources: Sources,
+    rules: Rules = DEFAULT_RULES,
+    approximate: bool = False,
+    searches: DataFrame | None = None,
 ) -> DataFrame:
-    """The computed rows of the usage table."""
-    return measure_usage(visit_rows(sources, rules), activity_rows(sources, rules), approximate)
+    """The computed rows of the usage table, from the normalised `searches` if they are at hand."""
+    visits, activity = visit_rows(sources, rules), activity_rows(sources, rules, searches)
+    return measure_usage(visits, activity, approximate)
 
 
 def visit_rows(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -81,7 +85,9 @@ def visit_rows(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return visits.where(f"dte >= {date_literal(rules.cutoff)}").selectExpr(*USAGE_KEYS, "device_id")
 
 
-def activity_rows(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def activity_rows(
+    sources: Sources, rules: Rules = DEFAULT_RULES, searches: DataFrame | None = None
+) -> DataFrame:
     """One narrow row per search or search-driven order of a known device."""
     orders = checkouts_with_stores(sources, rules).where("device_id IS NOT NULL")
     order_activity = orders.selectExpr(
@@ -90,7 +96,8 @@ def activity_rows(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
         f"{STORE_VISIT_ID} AS id",
         f"{_STEPS.bits['ordered']} AS steps",
     )
-    searches = normalise_searches(sources["search_facts"], rules)
+    if searches is None:
+        searches = normalise_searches(sources["search_facts"], rules)
     return union_all([search_activity(searches), order_activity])
 
 

@@ -1,4 +1,7 @@
-"""Build each of the three reporting tables from scratch and publish it."""
+"""Build each of the three reporting tables from scratch and publish it.
+
+A caller that builds several may pass each the same normalised `searches`, to read them only once.
+"""
 
 from dataclasses import replace
 from datetime import date
@@ -41,11 +44,13 @@ def publish_buckets(
     target: Target,
     rules: Rules = DEFAULT_RULES,
     approximate: bool = False,
+    searches: DataFrame | None = None,
     **properties: Any,
 ) -> Table:
     """Replace the table of terms with their sessions and volume bucket."""
     sources, rules = dashboard_period(sources, target, rules)
-    searches = normalise_searches(sources["search_facts"], rules)
+    if searches is None:
+        searches = normalise_searches(sources["search_facts"], rules)
     table = target.table(BUCKET_TABLE)
     table.replace(bucket_terms(searches, rules, approximate=approximate), **properties)
     return table
@@ -56,11 +61,12 @@ def publish_usage(
     target: Target,
     rules: Rules = DEFAULT_RULES,
     approximate: bool = False,
+    searches: DataFrame | None = None,
     **properties: Any,
 ) -> Table:
     """Replace the usage table. The whole archive is appended, even where it overlaps."""
-    table = target.table(USAGE_TABLE)
-    table.replace(usage_rows(sources, rules, approximate), sources["usage_archive"], **properties)
+    table, rows = target.table(USAGE_TABLE), usage_rows(sources, rules, approximate, searches)
+    table.replace(rows, sources["usage_archive"], **properties)
     return table
 
 
@@ -69,12 +75,13 @@ def publish_dashboard(
     target: Target,
     rules: Rules = DEFAULT_RULES,
     approximate: bool = False,
+    searches: DataFrame | None = None,
     **properties: Any,
 ) -> Table:
     """Replace the dashboard, with buckets as published in the target and the archive appended."""
     sources, rules = dashboard_period(sources, target, rules)
     labels = published_labels(sources, target, rules)
-    rows = dashboard_rows(search_base_rows(sources, rules), labels, approximate)
+    rows = dashboard_rows(search_base_rows(sources, rules, searches=searches), labels, approximate)
     table = target.table(DASHBOARD_TABLE)
     table.replace(rows, sources["dashboard_archive"], **properties)
     return table

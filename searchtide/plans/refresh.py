@@ -6,17 +6,21 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.marts.dashboard import DASHBOARD_KEYS, DASHBOARD_MEASURES
+from searchtide.marts.searches import normalise_searches
 from searchtide.marts.usage import USAGE_MEASURES
 from searchtide.operators.combine import union_all
 from searchtide.operators.concurrency import map_concurrently
+from searchtide.operators.lineage import checkpoint
 from searchtide.plans.publish import (
     BUCKET_TABLE,
     DASHBOARD_TABLE,
     USAGE_TABLE,
+    dashboard_period,
     publish_buckets,
     publish_dashboard,
     publish_usage,
@@ -35,6 +39,17 @@ _PUBLISHERS = {
     USAGE_TABLE: publish_usage,
     DASHBOARD_TABLE: publish_dashboard,
 }
+# Columns of the normalised searches that none of the three tables is made from.
+_UNUSED_COLUMNS = (
+    "search_event_id",
+    "search_event_start_ts",
+    "search_date",
+    "loaded_at",
+    "session_id",
+    "raw_parent_term",
+    "raw_search_term",
+    "experience",
+)
 
 
 @dataclass(frozen=True)
@@ -78,7 +93,8 @@ class Refresh:
             else:
                 log.warning("%s has no rows: buckets and dashboard are left as is", GATE_TABLE)
             threads = len(chains) if self.concurrent else 1
-            map_concurrently(self.sources.spark, self._build_all, chains, threads)
+            build_all = partial(self._build_all, searches=self._read_searches() if ready else None)
+            map_concurrently(self.sources.spark, build_all, chains, threads)
         return ready
 
     def report(self) -> DataFrame:
@@ -87,20 +103,36 @@ class Refresh:
             self._describe(spec) for spec in _PUBLISHERS if self.target.table(spec).exists()
         )
 
-    def _build_all(self, chain: Sequence[TableSpec]) -> None:
+    def _read_searches(self) -> DataFrame | None:
+        """The searches for all three builds, which would scan them four times between them.
+
+        None leaves the reading to each build. A resumed run has too few scans left for a checkpoint
+        to pay, and once the archive has rolled on, the tables cover different periods.
+        """
+        try:
+            _, rules = dashboard_period(self.sources, self.target, self.rules)
+            if rules != self.rules or any(map(self._is_finished, _PUBLISHERS)):
+                return None
+            searches = normalise_searches(self.sources["search_facts"], rules)
+            return checkpoint(searches.drop(*_UNUSED_COLUMNS))
+        except Exception:
+            # The builds have retries, and the failure of one must not hold up the others.
+            log.exception("Reading the searches for all builds failed; each will read its own")
+            return None
+
+    def _build_all(self, chain: Sequence[TableSpec], searches: DataFrame | None) -> None:
         for spec in chain:
             if self._is_finished(spec):
                 log.info("%s was already published by run %s", spec.name, self.run_id)
             else:
-                self._build(spec)
+                self._build(spec, searches)
 
-    def _build(self, spec: TableSpec) -> None:
+    def _build(self, spec: TableSpec, searches: DataFrame | None) -> None:
+        publish = partial(_PUBLISHERS[spec], searches=searches, run_id=self.run_id)
         for retries_left in range(self.retries, -1, -1):
             self._attempts(spec).write_text(uuid.uuid4().hex, "")
             try:
-                _PUBLISHERS[spec](
-                    self.sources, self.target, self.rules, self.approximate, run_id=self.run_id
-                )
+                publish(self.sources, self.target, self.rules, self.approximate)
             except Exception:
                 if not retries_left:
                     raise

@@ -6,10 +6,12 @@ from datetime import timedelta
 import pytest
 
 from searchtide import Sources
+from searchtide.plans.publish import ROLLED_ARCHIVE
 from searchtide.plans.refresh import Refresh
 from searchtide.sinks.target import TargetBusyError
 from searchtide.sources.readiness import check_sources, source_readiness
-from tests.support import assert_same_rows, expected
+from tests.made_up import NOON, write_tables
+from tests.support import actions_scanning, assert_same_rows, expected
 
 TABLES = ("search_volume_bucket", "search_usage_daily", "search_dashboard")
 
@@ -35,6 +37,31 @@ def column(refresh, name):
     return [values[table] for table in TABLES]
 
 
+def test_refresh_scans_the_searches_once(spark, awkward, awkward_dir, target, monkeypatch):
+    scans = actions_scanning(monkeypatch, spark, "search_facts")
+    refresh = Refresh(awkward, target)
+    for _ in range(2):
+        refresh.run()
+        assert scans == ["checkpoint"]
+    for name in TABLES:
+        assert_same_rows(target.read(name), expected(awkward_dir, name))
+
+
+def test_builds_read_their_own_searches_after_an_outage(spark, tmp_path, target):
+    folder = write_tables(tmp_path, term_scores=[{"search_term": "pizza", "loaded_at": NOON}])
+    sources = failing(Sources.from_folder(spark, folder), "search_facts", times=1)
+    assert Refresh(sources, target, retries=0).run()
+    assert [target.read(name).count() for name in TABLES] == [0, 0, 0]
+
+
+def test_usage_keeps_its_cutoff_when_the_archive_has_rolled_on(awkward, awkward_dir, target):
+    target.table(ROLLED_ARCHIVE).replace(awkward["dashboard_archive"], cutoff="2024-01-01")
+    Refresh(awkward, target).run()
+    for name in TABLES:
+        live = "true" if name == "search_usage_daily" else "search_event_start_ts >= '2024-01-01'"
+        assert_same_rows(target.read(name), expected(awkward_dir, name, search_facts=live))
+
+
 def test_restart_builds_only_what_is_missing(awkward, awkward_dir, target):
     refresh = Refresh(failing(awkward, "districts", times=7), target, retry_wait=timedelta(0))
     with pytest.raises(OSError, match="made-up outage"):
